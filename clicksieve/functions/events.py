@@ -10,14 +10,21 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clicksieve.functions.text import fold, is_one_of, label
-from clicksieve.schemas import CURRENCIES
+from clicksieve.functions.text import fold, fold_literal, is_one_of, label
+from clicksieve.schemas import CURRENCIES, EVENT_NAMES
+
+
+@cache
+def event_kind() -> Column:
+    """The key that groups all spellings of the event's name. Planned names are their own keys."""
+    name = F.col("event_name")
+    return F.when(name.isin(*EVENT_NAMES), name).otherwise(fold(name)).alias("event_kind")
 
 
 @cache
 def is_event(name: str) -> Column:
     """Whether the event has this name, in any spelling."""
-    return is_one_of("event_name", [name])
+    return event_kind().eqNullSafe(fold_literal(name))
 
 
 @cache

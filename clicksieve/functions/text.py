@@ -10,7 +10,7 @@ import operator
 import re
 import string
 import unicodedata
-from collections.abc import Iterable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from clicksieve.schemas import NULL_LABEL
 
-_ACCENT_MARKS = "[̀-ͯ]"
+# The Unicode block of combining diacritical marks, in a form that both Java and Python understand.
+_ACCENT_MARKS = r"[\u0300-\u036f]"
 
 # Variants of a plain letter that Unicode does not decompose.
 _UNDECOMPOSED = {"ø": "o", "đ": "d", "ħ": "h", "ł": "l", "ς": "σ"}
@@ -51,17 +52,22 @@ def fold_literal(text: str) -> str:
     return unmarked.translate(str.maketrans(_PLAIN_LETTERS))
 
 
-def is_one_of(text: Column | str, accepted: Iterable[str]) -> Column:
+def is_one_of(text: str, accepted: Sequence[str]) -> Column:
     """Whether the text is a spelling of an accepted value; false for null."""
-    return F.coalesce(fold(text).isin([fold_literal(value) for value in accepted]), F.lit(False))
+    return _as_written_or_folded(text, accepted, lambda form, values: form.isin(values))
 
 
-def starts_with_any(text: Column | str, prefixes: Iterable[str]) -> Column:
+def starts_with_any(text: str, prefixes: Sequence[str]) -> Column:
     """Whether the text starts with a spelling of one of the literal prefixes; false for null."""
-    folded = [F.lit(fold_literal(prefix)) for prefix in prefixes]
-    # Trying the text as it stands first spares most long values from being folded.
-    tests = [F.startswith(form, prefix) for form in (text, fold(text)) for prefix in folded]
-    return F.coalesce(reduce(operator.or_, tests, F.lit(False)), F.lit(False))
+    return _as_written_or_folded(
+        text, prefixes, lambda form, values: reduce(operator.or_, map(form.startswith, values), F.lit(False))
+    )
+
+
+def _as_written_or_folded(text: str, values: Sequence[str], test: Callable[[Column, list[str]], Column]) -> Column:
+    """Most text is spelled as expected, so it is tested as it stands before it is folded."""
+    folded = test(fold(text), [fold_literal(value) for value in values])
+    return F.when(test(F.col(text), list(values)), True).otherwise(F.coalesce(folded, F.lit(False)))
 
 
 def is_filled(text: Column | str) -> Column:

@@ -86,7 +86,8 @@ def merge_batches(spark: SparkSession, feed_path: str, table_path: str, seed_pat
 def append_events(rows: DataFrame, table_path: str, as_of: datetime, order: Sequence[str]) -> None:
     """Append rows from any source as one unit, with new ids in ``order``. One breach refuses them all."""
     table = _open_table(rows.sparkSession, table_path, None)
-    numbered = assign_ids(feed.conform_events(rows, as_of), order, highest_id(table.read()))
+    conformed = materialize(feed.conform_events(rows, as_of), "conformed")
+    numbered = assign_ids(conformed, order, highest_id(table.read()))
     with table.next_commit() as folder:
         writer(numbered.select(*EVENTS.names), "event_date").mode("append").parquet(folder)
 

@@ -1,8 +1,8 @@
 """Sessions that pass the gate but do not behave like people: crawlers, stuck ids and looping tags.
 
-Normal behaviour is the distribution of a few traits over all sessions. A session's score adds up how
-rare it is to reach its value of each trait, as in Li et al., "ECOD: Unsupervised Outlier Detection
-Using Empirical Cumulative Distribution Functions" (2022), so every flag comes with its reason.
+Normal behaviour is learned for a few counts of a session: the usual value, and how quickly sessions
+thin out above it, as a geometric tail. The most extreme values are capped in that fit, so that they
+cannot make themselves look normal. A session is judged by its rarest trait, which is the flag's reason.
 """
 
 from __future__ import annotations
@@ -31,8 +31,11 @@ TRAITS = {
     "purchases_beyond_views": "mis_tagged",
 }
 
-# Traits are graded on a logarithmic scale, which bounds the model at about 250 rows per trait.
-_GRADES_PER_DOUBLING = 4
+# Values beyond this quantile count as the quantile itself when the tail is fitted.
+_TRUSTED_SHARE = 0.999
+
+# One more of anything is never taken to be more than fifty times as rare.
+_MIN_DECAY = 0.02
 
 
 def session_traits(events: DataFrame, as_of: Clock) -> DataFrame:
@@ -62,46 +65,38 @@ def session_traits(events: DataFrame, as_of: Clock) -> DataFrame:
     )
 
 
-def _grade(value: Column | str) -> Column:
-    return F.floor(F.log1p(value) * (_GRADES_PER_DOUBLING / math.log(2)))
-
-
-def learn_rarity(traits: DataFrame) -> DataFrame:
-    """For each trait and grade, the ``rarity``: one in how many sessions reaches it."""
+def learn_normal_behaviour(traits: DataFrame) -> DataFrame:
+    """For each trait: its ``usual`` value, the share of sessions ``above`` it, and the tail's ``decay``."""
     values = traits.unpivot([], list(TRAITS), "trait", "value")
-    grades = values.groupBy("trait", _grade("value").alias("grade")).count()
-    trait = Window.partitionBy("trait")
-    rarity = F.sum("count").over(trait) / F.sum("count").over(trait.orderBy(F.desc("grade")))
-    return grades.select("trait", "grade", rarity.alias("rarity"))
-
-
-def score_sessions(traits: DataFrame, rarity: DataFrame) -> DataFrame:
-    """Add each session's ``score``, the log10 of its combined rarity, and its rarest trait and what that suggests."""
-    tables = (
-        F.map_from_entries(F.collect_list(F.when(F.col("trait") == trait, F.struct("grade", "rarity")))).alias(trait)
-        for trait in TRAITS
-    )
-    surprises = {
-        trait: F.log10(F.coalesce(F.col("model")[trait][_grade(trait)], F.array_max(F.map_values(f"model.{trait}"))))
-        for trait in TRAITS
-    }
-    rarest = F.greatest(
-        *(
-            F.struct(surprise.alias("surprise"), F.lit(trait).alias("rarest_trait"), F.lit(TRAITS[trait]).alias("suspicion"))
-            for trait, surprise in surprises.items()
+    usual, ceiling = (F.percentile_approx("value", [0.5, _TRUSTED_SHARE])[place] for place in (0, 1))
+    quantiles = values.groupBy("trait").agg(usual.alias("usual"), ceiling.alias("ceiling"))
+    excess = F.when(F.col("value") > F.col("usual"), F.least("value", "ceiling") - F.col("usual"))
+    # There is one row of quantiles per trait.
+    return (
+        values.join(F.broadcast(quantiles), "trait")
+        .groupBy("trait", "usual")
+        .agg(
+            ((F.count(excess) + 1) / (F.count("*") + 1)).alias("above"),
+            F.greatest(1 - F.try_divide(F.lit(1), F.avg(excess)), F.lit(_MIN_DECAY)).alias("decay"),
         )
     )
-    scored = traits.withColumn("model", overall(rarity, *tables)).select(
-        *traits.columns, sum(surprises.values()).alias("score"), rarest.alias("rarest")
-    )
-    return scored.select(*traits.columns, "score", "rarest.rarest_trait", "rarest.suspicion")
 
 
-def anomalous_sessions(events: DataFrame, as_of: Clock, model_path: str, min_score: float = 6) -> DataFrame:
-    """Learn and save what is normal, and return the sessions that score at least ``min_score``.
+def score_sessions(traits: DataFrame, model: DataFrame) -> DataFrame:
+    """Add each session's rarest trait, what that suggests, and the ``score``: 1 in 10**score goes so far."""
+
+    def judge(trait: str, usual: int = 0, above: float = 1, decay: float = 1) -> Column:
+        excess = F.col(trait) - usual
+        score = F.when(excess > 0, -math.log10(above) - (excess - 1) * math.log10(decay)).otherwise(0.0)
+        return F.struct(score.alias("score"), F.lit(trait).alias("rarest_trait"), F.lit(TRAITS[trait]).alias("suspicion"))
+
+    learned = {trait: tail for trait, *tail in model.collect()}
+    verdict = F.greatest(*(judge(trait, *learned.get(trait, ())) for trait in TRAITS))
+    return traits.withColumn("verdict", verdict).select(*traits.columns, "verdict.*")
+
 
-    A score of 6 would be one session in a million if the traits were independent.
-    """
+def anomalous_sessions(events: DataFrame, as_of: Clock, model_path: str, min_score: float = 4.5) -> DataFrame:
+    """Learn and save what is normal, and return the sessions that score at least ``min_score``."""
     traits = materialize(session_traits(events, as_of), "session-traits")
-    rarity = replace_table(learn_rarity(traits), model_path)
-    return score_sessions(traits, rarity).where(F.col("score") >= min_score)
+    model = replace_table(learn_normal_behaviour(traits), model_path)
+    return score_sessions(traits, model).where(F.col("score") >= min_score)

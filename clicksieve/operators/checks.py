@@ -95,9 +95,9 @@ class Check:
             case "not_blank":
                 return ~is_filled(value)
             case "allowed":
-                return ~is_one_of(value, self.accepted)
+                return ~is_one_of(self.column, self.accepted)
             case "prefix":
-                return value.isNotNull() & ~starts_with_any(value, self.accepted)
+                return value.isNotNull() & ~starts_with_any(self.column, self.accepted)
             case "range":
                 outside = (value < F.lit(self.min_value)) | (value > F.lit(self.max_value))
                 return F.coalesce(outside, value.isNull())

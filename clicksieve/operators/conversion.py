@@ -108,17 +108,13 @@ def record_totals(events: DataFrame, as_of: Clock) -> DataFrame:
 
 def channel_counts(events: DataFrame, as_of: Clock) -> DataFrame:
     """Each channel's name, sessions, purchases and records in both scenarios, from one scan."""
-    # One grouping set finds the sessions, the other counts the records of each spelling. Taking the
-    # smallest spelling along with the sessions would make Spark sort the events instead of hashing.
+    # Each event is grouped once with its session and once with its spelling. Taking the smallest
+    # spelling along with the sessions would make Spark sort the events instead of hashing them.
+    both_groups = F.stack(F.lit(2), "session_id", F.lit(None), F.lit(None), label("source_medium"))
     grouped = (
         mark_events(events, as_of)
-        .withColumn("source_medium", label("source_medium"))
-        .groupingSets(
-            [["channel_key", "session_id"], ["channel_key", "source_medium"]],
-            "channel_key",
-            "session_id",
-            "source_medium",
-        )
+        .select("channel_key", "is_clean", *SESSION_COUNTS.values(), both_groups.alias("session_id", "source_medium"))
+        .groupBy("channel_key", "session_id", "source_medium")
         .agg(*flag_aggregates())
     )
     records = [total(name, F.col("source_medium").isNotNull()).alias(name) for name in RECORD_COUNTS]

@@ -111,7 +111,9 @@ def conform_events(rows: DataFrame, as_of: datetime) -> DataFrame:
     received_at = F.coalesce(given.get("ingested_at", F.lit(None)).cast("timestamp_ntz"), moment(as_of))
     typed = type_lines(rows.select(*others, *as_text, received_at.alias("received_at")), *others)
     refusal = F.raise_error(F.concat(F.lit("the event table cannot take a row: "), "breaches"))
-    return typed.where(F.when(F.col("breaches").isNull(), True).otherwise(refusal)).drop("breaches")
+    # As a generator the test is neither pruned away nor, like a filter, copied below the parsing.
+    passed = F.explode(F.when(F.col("breaches").isNull(), F.array(F.lit(True))).otherwise(refusal))
+    return typed.withColumn("passed", passed).drop("breaches", "passed")
 
 
 def audit_batches(lines: DataFrame, as_of: Clock) -> DataFrame:

@@ -31,7 +31,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     typed = split.select(*lines.columns, *map(_typed_field, range(len(_PLAIN_FIELDS)), _PLAIN_FIELDS), "sample_json")
     complete = F.expr(" AND ".join(f"{field.name} IS NOT NULL" for field in _PLAIN_FIELDS))
     sample = F.col("sample_json")
-    bare_text = F.btrim("line_text", F.lit("﻿\r\t "))
+    bare_text = F.btrim("line_text", F.lit("\N{BYTE ORDER MARK}\r\t "))
     kind = (
         F.when(complete & (sample.isNull() | is_json_array(sample)), "record")
         .when(bare_text == ",".join(AUDIT.names), "header")

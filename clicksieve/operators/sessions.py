@@ -7,9 +7,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicksieve.functions.events import channel_key, is_event
+from clicksieve.functions.events import channel_key, event_kind, is_event
 from clicksieve.functions.numbers import total
-from clicksieve.functions.text import fold
 from clicksieve.functions.times import Clock, time_slot
 from clicksieve.operators.conversion import SCENARIOS, channel_names
 from clicksieve.operators.gate import is_clean
@@ -47,11 +46,11 @@ def ordered_funnel(events: DataFrame, as_of: Clock) -> DataFrame:
         channel_key(),
         "session_id",
         "id",
-        fold("event_name").alias("name"),
+        event_kind(),
         F.struct("event_ts", "id").alias("at"),
         F.explode(scenarios).alias("scenario"),
     )
-    view, cart, checkout, purchase = (F.col("name") == name for name in EVENT_NAMES)
+    view, cart, checkout, purchase = (F.col("event_kind") == name for name in EVENT_NAMES)
     at = F.col("at")
 
     ends = (

@@ -112,13 +112,13 @@ breaches AS (
                 THEN if(column_name IN ('event_ts', 'event_date', 'user_pseudo_id', 'event_name'), 'missing', NULL)
                 WHEN column_name IN ('event_ts', 'event_date', 'session_id', 'items', 'value', 'is_mobile')
                 THEN if(CASE column_name
-                    WHEN 'event_ts' THEN raw_text ~ '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?'
+                    WHEN 'event_ts' THEN raw_text ~ '^\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?$'
                                          AND year(try_cast(raw_text AS TIMESTAMP)) > 0
-                    WHEN 'event_date' THEN raw_text ~ '\d{4}-\d\d-\d\d' AND year(try_cast(raw_text AS DATE)) > 0
-                    WHEN 'session_id' THEN raw_text ~ '-?\d+' AND try_cast(raw_text AS BIGINT) IS NOT NULL
-                    WHEN 'items' THEN raw_text ~ '-?\d+' AND try_cast(raw_text AS INTEGER) IS NOT NULL
-                    WHEN 'is_mobile' THEN raw_text ~ '-?\d+' AND try_cast(raw_text AS TINYINT) IS NOT NULL
-                    ELSE raw_text ~ '-?\d+(\.\d+)?' AND abs(try_cast(raw_text AS DECIMAL(20, 2))) < 100000000
+                    WHEN 'event_date' THEN raw_text ~ '^\d{4}-\d\d-\d\d$' AND year(try_cast(raw_text AS DATE)) > 0
+                    WHEN 'session_id' THEN raw_text ~ '^-?\d+$' AND try_cast(raw_text AS BIGINT) IS NOT NULL
+                    WHEN 'items' THEN raw_text ~ '^-?\d+$' AND try_cast(raw_text AS INTEGER) IS NOT NULL
+                    WHEN 'is_mobile' THEN raw_text ~ '^-?\d+$' AND try_cast(raw_text AS TINYINT) IS NOT NULL
+                    ELSE raw_text ~ '^-?\d+(\.\d+)?$' AND abs(try_cast(raw_text AS DECIMAL(20, 2))) < 100000000
                     END, NULL, 'unfit')
                 WHEN length(raw_text) > CASE column_name WHEN 'source_medium' THEN 128 WHEN 'page_location' THEN 512
                                              WHEN 'currency' THEN 10 WHEN 'user_agent' THEN 255 ELSE 64 END
@@ -159,7 +159,7 @@ export_records AS (
            try_cast(trim(f6, '"') AS BIGINT) AS threshold_violations, try_cast(trim(f7, '"') AS BIGINT) AS violations,
            trim(f8, '"') AS status, if(f9 = 'NULL', NULL, f9[2:-2]) AS sample_json
     FROM export_fields
-    WHERE (f1 || f6 || f7) ~ '[\d"]+' AND f2 ~ '"?\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d"?'
+    WHERE (f1 || f6 || f7) ~ '^[\d"]+$' AND f2 ~ '^"?\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d"?$'
       AND id >= 0 AND threshold_violations >= 0 AND violations >= 0 AND year(run_at) > 0
       AND severity IN ('LOW', 'MEDIUM', 'HIGH') AND status IN ('PASS', 'FAIL')
       AND (sample_json IS NULL OR (json_valid(sample_json) AND regexp_matches(sample_json, '^\s*\[')))
