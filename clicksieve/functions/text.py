@@ -7,7 +7,6 @@ aggregation and code generation, and ASCII text, which is nearly all of it, only
 from __future__ import annotations
 
 import operator
-import re
 import string
 import unicodedata
 from collections.abc import Callable, Sequence
@@ -18,38 +17,42 @@ from pyspark.sql import functions as F
 
 from clicksieve.schemas import NULL_LABEL
 
-# The Unicode block of combining diacritical marks, in a form that both Java and Python understand.
-_ACCENT_MARKS = r"[\u0300-\u036f]"
+# The Unicode block of combining diacritical marks.
+_MARKS = "".join(map(chr, range(0x0300, 0x0370)))
 
 # Variants of a plain letter that Unicode does not decompose.
 _UNDECOMPOSED = {"ø": "o", "đ": "d", "ħ": "h", "ł": "l", "ς": "σ"}
 
 
-def _plain_letters() -> dict[str, str]:
-    """Map each accented lower-case Latin, Greek and Cyrillic letter to its base letter."""
+def _accented_and_plain() -> tuple[str, str]:
+    """The accented lower-case Latin, Greek and Cyrillic letters, and their base letters in the same order."""
     plain = dict(_UNDECOMPOSED)
     for letter in map(chr, range(0x00C0, 0x2000)):
-        base = re.sub(_ACCENT_MARKS, "", unicodedata.normalize("NFD", letter))
+        base = unicodedata.normalize("NFD", letter).rstrip(_MARKS)
         if letter.islower() and len(base) == 1 and base != letter:
             plain[letter] = plain.get(base, base)
-    return plain
+    return "".join(plain), "".join(plain.values())
 
 
-_PLAIN_LETTERS = _plain_letters()
+_ACCENTED, _PLAIN = _accented_and_plain()
+_TRANSLATION = str.maketrans(_ACCENTED, _PLAIN, _MARKS)
 
 
 def fold(text: Column | str) -> Column:
     """The key under which all spellings of a text compare and group as equal."""
     lower = F.lower(text)
-    unmarked = F.replace(F.regexp_replace(lower, _ACCENT_MARKS, ""), F.lit("ß"), F.lit("ss"))
-    plain = F.translate(unmarked, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
-    return F.when(F.length(text) == F.octet_length(text), lower).otherwise(plain)
+    # The marks have no counterpart in the plain letters, so they are deleted.
+    plain = F.translate(F.replace(lower, F.lit("ß"), F.lit("ss")), _ACCENTED + _MARKS, _PLAIN)
+    return F.when(_is_ascii(text), lower).otherwise(plain)
 
 
 def fold_literal(text: str) -> str:
     """What :func:`fold` gives for a constant."""
-    unmarked = re.sub(_ACCENT_MARKS, "", text.lower()).replace("ß", "ss")
-    return unmarked.translate(str.maketrans(_PLAIN_LETTERS))
+    return text.lower().replace("ß", "ss").translate(_TRANSLATION)
+
+
+def _is_ascii(text: Column | str) -> Column:
+    return F.length(text) == F.octet_length(text)
 
 
 def is_one_of(text: str, accepted: Sequence[str]) -> Column:
@@ -82,6 +85,5 @@ def label(text: Column | str) -> Column:
 
 def lower_ascii(text: Column | str) -> Column:
     """Lower-case A to Z and leave every other character alone."""
-    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(
-        F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    )
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(_is_ascii(text), F.lower(text)).otherwise(letter_by_letter)

@@ -7,20 +7,27 @@ from pyspark.sql import functions as F
 
 from clicksieve.functions.text import lower_ascii
 
-_HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
+def _address(url: str) -> Column:
+    """What lies between the scheme and the query or fragment; null without a scheme."""
+    bare = F.substring_index(F.substring_index(url, "?", 1), "#", 1)
+    return F.substr(bare, F.nullif(F.instr(url, "://"), F.lit(0)) + len("://"))
 
-def host(url: Column | str) -> Column:
+
+def _authority(url: str) -> Column:
+    return F.substring_index(_address(url), "/", 1)
+
+
+def host(url: str) -> Column:
     """The lower-cased host, with its port."""
-    return lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1))
+    return lower_ascii(_authority(url))
 
 
-def path(url: Column | str) -> Column:
+def path(url: str) -> Column:
     """The path without query and fragment; ``/`` if there is none."""
-    found = F.regexp_extract(url, _HOST_AND_PATH, 2)
-    return F.when(found == "", "/").otherwise(found)
+    return F.concat(F.lit("/"), F.substr(_address(url), F.length(_authority(url)) + 2))
 
 
-def section(url: Column | str) -> Column:
+def section(url: str) -> Column:
     """The first step of the path, which tells product pages from landing pages and guides."""
-    return F.lower(F.regexp_extract(url, "://[^/?#]*/([^/?#]*)", 1))
+    return F.lower(F.substring_index(path(url), "/", 2))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clicksieve.operators import feed
 from clicksieve.operators.duplicates import mark_copies
 from clicksieve.operators.repair import repair_events
-from clicksieve.operators.skew import every_salt, join_groups
+from clicksieve.operators.skew import join_lookup
 from clicksieve.schemas import FEED
 from clicksieve.sources.storage import materialize
 from clicksieve.sources.tables import read_events, read_table, replace_table
@@ -41,8 +41,8 @@ def publish_audited_batches(
     decisions = materialize(feed.audit_batches(lines, as_of), "decisions")
 
     def decided(decision: str) -> DataFrame:
-        batches = decisions.where(F.col("decision") == decision).select("batch_id", every_salt())
-        return join_groups(typed, batches, ["batch_id"], "line_no", "left_semi").select(*feed.TYPED_LINE)
+        batches = decisions.where(F.col("decision") == decision).select("batch_id")
+        return join_lookup(typed, batches, ["batch_id"], "line_no", "left_semi").select(*feed.TYPED_LINE)
 
     replace_table(decided("PUBLISH"), published_path, "event_date")
     replace_table(decided("HOLD"), quarantine_path)

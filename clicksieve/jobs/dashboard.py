@@ -13,7 +13,7 @@ from clicksieve.functions.times import run_date
 from clicksieve.operators.conversion import channel_names, mart_report
 from clicksieve.operators.history import summarise_audit
 from clicksieve.operators.impact import calendar
-from clicksieve.operators.skew import every_salt, join_groups
+from clicksieve.operators.skew import join_lookup
 from clicksieve.operators.violations import flag_events, is_bad, per_failure
 from clicksieve.schemas import AUDIT, AUDIT_SUMMARY, MART
 from clicksieve.sources.csv_files import SECONDS, write_csv
@@ -63,8 +63,8 @@ def build_model(
     days = calendar(events.select("event_date"), audit.select("calendar_date"))
 
     flagged = flag_events(events, as_of, *events.drop("id").columns, channel_key()).withColumn("is_bad", is_bad())
-    channels = channel_names(events).toDF("channel_key", "channel").select("*", every_salt())
-    facts = join_groups(flagged, channels, ["channel_key"], "id").drop("channel_key")
+    channels = channel_names(events).toDF("channel_key", "channel")
+    facts = join_lookup(flagged, channels, ["channel_key"], "id").drop("channel_key")
     stored_facts = replace_table(facts, f"{model_path}/events", "event_date")
     links = per_failure(stored_facts).select("id", "check_name", "severity")
     return DashboardModel(

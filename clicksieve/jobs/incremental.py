@@ -1,33 +1,30 @@
 """Keep the audit and the mart current by reading only the events that arrived since the last run.
 
-Each run ends in one commit that holds both its results and the state for the next run, so a run
-happens completely or not at all. A run whose clock is not past the last one changes nothing.
-Events must be stored by the time that a run's clock passes their ``ingested_at``.
+A run reads the events ingested before ``run_at``, or with ``drain`` all that remain. Repeating a run
+changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 
-from clicksieve.functions.numbers import total
 from clicksieve.functions.text import label
-from clicksieve.functions.times import MICROSECOND, moment, utc
+from clicksieve.functions.times import moment
 from clicksieve.operators.checks import STANDARD_CHECKS, Check
-from clicksieve.operators.conversion import SESSION_COUNTS, add_channel_counts, mark_events, running_mart
-from clicksieve.operators.gate import is_clean
+from clicksieve.operators.conversion import SESSION_COUNTS, add_channel_counts, running_mart, with_session_flags
+from clicksieve.operators.gate import gate_conditions, is_clean
 from clicksieve.operators.skew import unseen
 from clicksieve.operators.violations import count_violations, row_failures, validate, verdict
 from clicksieve.schemas import CHANNEL_COUNTS, EVENTS
-from clicksieve.sources.storage import publishing
-from clicksieve.sources.tables import commit_path, empty_table, last_commit, read_events, read_table, replace_table
+from clicksieve.sources.increments import Increment, last_state, next_increment
+from clicksieve.sources.storage import materialize
+from clicksieve.sources.tables import read_events, read_table, replace_table
 
 INCREMENTAL_AUDIT = (
     StructType()
@@ -38,61 +35,9 @@ INCREMENTAL_AUDIT = (
     .add("status", StringType())
 )
 
-_CURSOR = StructType().add("run_at", TimestampNTZType()).add("read_until", TimestampNTZType())
 _STAMPED_COUNTS = StructType(list(CHANNEL_COUNTS)).add("updated_at", TimestampNTZType())
 
 
-def _state_path(commit_folder: str, name: str) -> str:
-    return f"{commit_folder}/_state/{name}"
-
-
-@dataclass(frozen=True)
-class _Increment:
-    """One run's view of its table of commits: the unread events, and the state that earlier runs left."""
-
-    table: str
-    previous: int
-    run_at: datetime
-    read_until: datetime
-    events: DataFrame
-
-    @classmethod
-    def begin(cls, spark: SparkSession, events_path: str, table: str, run_at: datetime, drain: bool) -> _Increment | None:
-        """The next run, or None if this clock has had its run."""
-        previous = last_commit(spark, table)
-        unread, read_from = read_events(spark, events_path), datetime.min
-        if previous >= 0:
-            last_run_at, read_from = read_table(spark, _state_path(commit_path(table, previous), "cursor"), _CURSOR).first()
-            if utc(run_at) <= last_run_at:
-                return None
-            unread = unread.where(F.col("ingested_at") >= moment(read_from))
-        read_until = max(read_from, utc(run_at))
-        if drain and (latest := unread.agg(F.max("ingested_at")).first()[0]):
-            read_until = max(read_until, latest + MICROSECOND)
-        return cls(table, previous, run_at, read_until, unread.where(F.col("ingested_at") < moment(read_until)))
-
-    def last_state(self, name: str, schema: StructType) -> DataFrame:
-        """State that every run writes anew."""
-        return self._state(commit_path(self.table, self.previous), name, schema)
-
-    def all_state(self, name: str, schema: StructType) -> DataFrame:
-        """State that every run adds to."""
-        return self._state(f"{self.table}/commit=*", name, schema)
-
-    def _state(self, folder: str, name: str, schema: StructType) -> DataFrame:
-        spark = self.events.sparkSession
-        return read_table(spark, _state_path(folder, name), schema) if self.previous >= 0 else empty_table(spark, schema)
-
-    @contextmanager
-    def commit(self) -> Iterator[str]:
-        """A folder that becomes this run's commit if the block succeeds."""
-        spark = self.events.sparkSession
-        with publishing(spark, commit_path(self.table, self.previous + 1)) as folder:
-            yield folder
-            cursor = spark.range(1, numPartitions=1).select(moment(self.run_at), moment(self.read_until))
-            cursor.toDF(*_CURSOR.names).write.parquet(_state_path(folder, "cursor"))
-
-
 def update_audit(
     spark: SparkSession,
     events_path: str,
@@ -103,43 +48,46 @@ def update_audit(
 ) -> DataFrame:
     """Append a run with the counts of a full audit, and return all runs so far.
 
-    The run reads the events ingested before ``run_at``, or with ``drain`` all that remain. It remembers
-    the keys seen, since repeats span runs, and the times still ahead of the clock, since those catch up.
+    The job remembers the keys seen, since repeats span runs, and the times still ahead of the clock,
+    since it catches up with those. Every run of one table must use the same checks.
     """
-    if run := _Increment.begin(spark, events_path, audit_path, run_at, drain):
-        validate(checks, run.events)
-        with run.commit() as folder:
-            counted = count_violations(run.events.select(row_failures(run_at, checks)), checks=checks)
-            earlier = run.last_state("counts", StructType().add("position", IntegerType()).add("violations", LongType()))
-            changes = [earlier]
-            for position, check in enumerate(checks):
-                if track := {"unique": _track_keys, "not_future": _track_times_ahead}.get(check.kind):
-                    changes.append(track(run, check, f"check-{position}", folder).select(F.lit(position), "change"))
-            carried = reduce(DataFrame.union, changes).groupBy("position").agg(total("violations").alias("carried"))
-            violations = F.col("violations") + F.zeroifnull("carried")
-            counts = replace_table(
-                counted.join(carried, "position", "left").withColumn("violations", violations),
-                _state_path(folder, "counts"),
-            )
-            results = counts.select(moment(run_at), "check_name", "records", "violations", verdict())
-            results.toDF(*INCREMENTAL_AUDIT.names).write.mode("append").parquet(folder)
+    events = read_events(spark, events_path)
+    validate(checks, events)
+    with next_increment(events, audit_path, run_at, drain) as run:
+        if run:
+            run.store("results", _audit_results(run, checks)).write.mode("append").parquet(run.folder)
     return read_table(spark, audit_path, INCREMENTAL_AUDIT)
 
 
-def _track_keys(run: _Increment, check: Check, name: str, folder: str) -> DataFrame:
+def _audit_results(run: Increment, checks: Sequence[Check]) -> DataFrame:
+    """The new events' own violations, plus the previous run's, plus what the remembered state changes."""
+    parts = [run.last_state("results", INCREMENTAL_AUDIT).select("check_name", "violations")]
+    for position, check in enumerate(checks):
+        if track := {"unique": _track_keys, "not_future": _track_times_ahead}.get(check.kind):
+            parts.append(track(run, check, f"check-{position}").select(F.lit(check.name), "change"))
+    carried = reduce(DataFrame.union, parts).groupBy("check_name").agg(F.sum("violations").alias("carried"))
+    return (
+        count_violations(run.events.select(row_failures(run.run_at, checks)), checks=checks)
+        .join(F.broadcast(carried), "check_name", "left")
+        .withColumn("violations", F.col("violations") + F.zeroifnull("carried"))
+        .select(moment(run.run_at), "check_name", "records", "violations", verdict())
+        .toDF(*INCREMENTAL_AUDIT.names)
+    )
+
+
+def _track_keys(run: Increment, check: Check, name: str) -> DataFrame:
     """Store the keys seen for the first time; every other row with a key is one more violation."""
     keys = run.events.select(check.unique_key(EVENTS).alias("key")).dropna()
-    first_seen = unseen(keys.distinct(), run.all_state(name, keys.schema), ["key"])
-    stored = replace_table(first_seen, _state_path(folder, name))
-    return keys.selectExpr("1L AS change").union(stored.selectExpr("-1L"))
+    first_seen = run.store(name, unseen(keys.distinct(), run.all_state(name, keys.schema), ["key"]))
+    return keys.selectExpr("1L AS change").union(first_seen.selectExpr("-1L"))
 
 
-def _track_times_ahead(run: _Increment, check: Check, name: str, folder: str) -> DataFrame:
+def _track_times_ahead(run: Increment, check: Check, name: str) -> DataFrame:
     """Store the times that are still ahead; each one that the clock has caught up with is a violation less."""
     offends = check.offends(run.run_at)
     new = run.events.where(offends).select("event_name", check.column)
     earlier = run.last_state(name, new.schema)
-    new.union(earlier.where(offends)).write.parquet(_state_path(folder, name))
+    run.store(name, new.union(earlier.where(offends)))
     return earlier.where(~offends).selectExpr("-1L AS change")
 
 
@@ -148,39 +96,44 @@ def update_mart(
 ) -> DataFrame:
     """Add the new events to their channels' counts, and return a mart equal to a full rebuild.
 
-    The run remembers which counts each session has been added to, so a session that continues is not
-    added twice. Events that only fail the gate's clock wait until a later run can count them as clean.
-    ``updated_at`` is the last run that brought the channel an event.
+    ``updated_at`` is the last run that brought the channel an event; other channels keep their rows.
     """
-    if run := _Increment.begin(spark, events_path, state_path, run_at, drain):
-        arrived = run.events.withColumn("updated_at", moment(run_at))
-        events = arrived.unionByName(run.last_state("waiting", EVENTS), allowMissingColumns=True)
-        marked = mark_events(events, run_at)
-        with run.commit() as folder:
-            waiting = marked.where(~F.col("is_clean") & is_clean(run_at, waived="clock"))
-            waiting.select(*EVENTS.names).write.parquet(_state_path(folder, "waiting"))
-
-            marks = _session_marks(marked)
-            new_marks = unseen(marks, run.all_state("sessions", marks.schema), marks.columns)
-            new_marks = replace_table(new_marks, _state_path(folder, "sessions"))
-            new_sessions = new_marks.groupBy("channel_key").agg(
-                *(F.count_if(F.col("measure") == name).alias(name) for name in SESSION_COUNTS)
-            )
+    with next_increment(read_events(spark, events_path), state_path, run_at, drain) as run:
+        if run:
+            marked = _mark_due_events(run)
             new_records = marked.groupBy("channel_key", label("source_medium").alias("source_medium")).agg(
                 F.count_if("is_clean").alias("quality_records"),
                 F.count("updated_at").alias("all_records"),
                 F.max("updated_at").alias("updated_at"),
             )
-            parts = [run.last_state("channels", _STAMPED_COUNTS), new_sessions, new_records]
-            channels = add_channel_counts(parts, F.max("updated_at").alias("updated_at"))
-            channels.write.parquet(_state_path(folder, "channels"))
-
-    latest = _state_path(commit_path(state_path, last_commit(spark, state_path)), "channels")
-    mart = running_mart(read_table(spark, latest, _STAMPED_COUNTS))
+            parts = [run.last_state("channels", _STAMPED_COUNTS), new_records, _new_sessions(run, marked)]
+            run.store("channels", add_channel_counts(parts, F.max("updated_at").alias("updated_at")))
+    mart = running_mart(last_state(spark, state_path, "channels", _STAMPED_COUNTS))
     return replace_table(mart.select(*mart.drop("updated_at").columns, "updated_at"), mart_path)
 
 
-def _session_marks(marked: DataFrame) -> DataFrame:
-    """One row for every session and ``measure`` that the events make it count towards."""
+def _mark_due_events(run: Increment) -> DataFrame:
+    """Mark the new events, and the earlier ones that failed the gate only for being ahead of the clock.
+
+    Such an event waits until a run can count it as clean. Only new events have ``updated_at``.
+    """
+    is_sound = is_clean(run.run_at, waived="clock").alias("is_sound")
+    new = run.events.select("source_medium", "session_id", "event_name", "event_ts", is_sound)
+    events = (
+        materialize(new, "increment")
+        .withColumn("updated_at", moment(run.run_at))
+        .unionByName(run.last_state("waiting", new.schema), allowMissingColumns=True)
+    )
+    is_due = gate_conditions(run.run_at)["clock"]
+    run.store("waiting", events.where(F.col("is_sound") & ~is_due).select(*new.columns))
+    return with_session_flags(events, F.col("is_sound") & is_due)
+
+
+def _new_sessions(run: Increment, marked: DataFrame) -> DataFrame:
+    """Remember which counts each session has entered, so that one that continues is not added twice."""
     measures = F.array(*(F.when(F.col(flag), name) for name, flag in SESSION_COUNTS.items()))
-    return marked.select("channel_key", "session_id", F.explode(measures).alias("measure")).dropna().distinct()
+    entries = marked.select("channel_key", "session_id", F.explode(measures).alias("measure")).dropna().distinct()
+    new_entries = run.store("sessions", unseen(entries, run.all_state("sessions", entries.schema), entries.columns))
+    return new_entries.groupBy("channel_key").agg(
+        *(F.count_if(F.col("measure") == name).alias(name) for name in SESSION_COUNTS)
+    )

@@ -17,7 +17,6 @@ from clicksieve.sources.storage import exists, make_folder, materialize
 from clicksieve.sources.tables import (
     commit_path,
     empty_table,
-    highest_id,
     last_commit,
     read_table,
     replace_partitions,
@@ -53,8 +52,8 @@ def load_batches(
     table = _open_table(spark, table_path, seed_path)
     lines = _waiting_lines(table, feed_path, through_batch)
     if not lines.isEmpty():
-        numbered = assign_ids(feed.accepted_lines(lines), feed.LINE_KEY, highest_id(table.read()))
-        with table.next_commit() as folder:
+        with table.next_commit() as (folder, after_id):
+            numbered = assign_ids(feed.accepted_lines(lines), feed.LINE_KEY, after_id)
             # The files keep each row's batch and line, so the ledger can count what was really written.
             writer(numbered, "event_date").mode("append").parquet(folder)
             _record_batches(lines, read_table(spark, folder, numbered.schema), folder)
@@ -70,11 +69,11 @@ def merge_batches(spark: SparkSession, feed_path: str, table_path: str, seed_pat
     table = _open_table(spark, table_path, seed_path)
     lines = _waiting_lines(table, feed_path)
     if not lines.isEmpty():
-        stored = table.read(STORED_EVENTS)
-        changes = feed.merge_changes(stored, feed.accepted_lines(lines), highest_id(stored))
-        changes = materialize(changes.withColumn("old", F.struct(*(f"old.{name}" for name in PARTITIONS))), "changes")
-        new_rows = changes.where(F.col("action") != "UNCHANGED")
-        with table.next_commit() as folder:
+        with table.next_commit() as (folder, after_id):
+            changes = feed.merge_changes(table.read(STORED_EVENTS), feed.accepted_lines(lines), after_id)
+            old_partition = F.struct(*(f"old.{name}" for name in PARTITIONS))
+            changes = materialize(changes.withColumn("old", old_partition), "changes")
+            new_rows = changes.where(F.col("action") != "UNCHANGED")
             writer(new_rows.select(*EVENTS.names), "event_date").mode("append").parquet(folder)
             changes.select(*feed.LINE_KEY, "action", "id", "old.*").write.parquet(log_path(folder, "merged"))
             _record_batches(lines, new_rows, folder)
@@ -87,8 +86,8 @@ def append_events(rows: DataFrame, table_path: str, as_of: datetime, order: Sequ
     """Append rows from any source as one unit, with new ids in ``order``. One breach refuses them all."""
     table = _open_table(rows.sparkSession, table_path, None)
     conformed = materialize(feed.conform_events(rows, as_of), "conformed")
-    numbered = assign_ids(conformed, order, highest_id(table.read()))
-    with table.next_commit() as folder:
+    with table.next_commit() as (folder, after_id):
+        numbered = assign_ids(conformed, order, after_id)
         writer(numbered.select(*EVENTS.names), "event_date").mode("append").parquet(folder)
 
 

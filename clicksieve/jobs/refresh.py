@@ -19,7 +19,7 @@ from clicksieve.sources.audit_table import AuditTable
 from clicksieve.sources.csv_files import read_csv
 from clicksieve.sources.event_table import EventTable
 from clicksieve.sources.storage import exists, make_folder
-from clicksieve.sources.tables import create_table, highest_id, read_table
+from clicksieve.sources.tables import create_table, highest_id, read_table, single_row
 
 STAGES = ("load", "audit", "mart", "export")
 
@@ -76,8 +76,8 @@ def _starting_point(spark: SparkSession, at: Locations, path: str) -> Row:
         events, audit = EventTable(spark, at.events), AuditTable(spark, at.audit)
         events.create(at.event_seed)
         audit.create(at.audit_seed)
-        marks = (F.lit(highest_id(table.read())).cast("long") for table in (events, audit))
-        create_table(spark.range(1, numPartitions=1).select(*marks).toDF("event_id", "audit_id"), path)
+        event_id, audit_id = (F.lit(mark).cast("long") for mark in (events.highest_id(), highest_id(audit.read())))
+        create_table(single_row(spark, event_id=event_id, audit_id=audit_id), path)
     return spark.read.schema("event_id long, audit_id long").parquet(path).first()
 
 

@@ -10,11 +10,11 @@ from __future__ import annotations
 import math
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.functions.events import channel_key, is_event
-from clicksieve.functions.numbers import overall, total
+from clicksieve.functions.numbers import total
 from clicksieve.functions.times import Clock, time_slot
 from clicksieve.operators.gate import quality_gate
 from clicksieve.sources.storage import materialize
@@ -23,7 +23,6 @@ from clicksieve.sources.tables import replace_table
 # The traits of a session, and what an unusually high value of each suggests.
 TRAITS = {
     "records": "bot_like",
-    "pages": "bot_like",
     "busiest_minute": "bot_like",
     "visitors": "mis_tagged",
     "channels": "mis_tagged",
@@ -40,12 +39,11 @@ _MIN_DECAY = 0.02
 
 def session_traits(events: DataFrame, as_of: Clock) -> DataFrame:
     """The traits of every session id, over the clean events that conversion figures count."""
-    facets = ["page", "minute", "user_pseudo_id", "channel_key"]
+    facets = ["minute", "user_pseudo_id", "channel_key"]
     clean = quality_gate(events, as_of).select(
         "session_id",
         "user_pseudo_id",
         channel_key(),
-        F.xxhash64("page_location").alias("page"),
         time_slot(F.col("event_ts"), timedelta(minutes=1)).alias("minute"),
         is_event("page_view").alias("view"),
         is_event("purchase").alias("purchase"),
@@ -56,7 +54,6 @@ def session_traits(events: DataFrame, as_of: Clock) -> DataFrame:
     by_minute = F.col("minute").isNotNull()
     return parts.groupBy("session_id").agg(
         total("events", by_minute).alias("records"),
-        F.count("page").alias("pages"),
         F.max(F.when(by_minute, F.col("events"))).alias("busiest_minute"),
         F.count("user_pseudo_id").alias("visitors"),
         F.count("channel_key").alias("channels"),
@@ -88,7 +85,8 @@ def score_sessions(traits: DataFrame, model: DataFrame) -> DataFrame:
     def judge(trait: str, usual: int = 0, above: float = 1, decay: float = 1) -> Column:
         excess = F.col(trait) - usual
         score = F.when(excess > 0, -math.log10(above) - (excess - 1) * math.log10(decay)).otherwise(0.0)
-        return F.struct(score.alias("score"), F.lit(trait).alias("rarest_trait"), F.lit(TRAITS[trait]).alias("suspicion"))
+        reason = F.lit(trait).alias("rarest_trait"), F.lit(TRAITS[trait]).alias("suspicion")
+        return F.struct(score.alias("score"), *reason)
 
     learned = {trait: tail for trait, *tail in model.collect()}
     verdict = F.greatest(*(judge(trait, *learned.get(trait, ())) for trait in TRAITS))

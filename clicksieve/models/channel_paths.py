@@ -94,7 +94,8 @@ def _removal_losses(moves: DataFrame, states: list[str], has_tail: bool) -> tupl
         moves = materialize(moves, "moves")
         from_leading, to_leading = F.col("source").isin(states), F.col("target").isin(states)
         into_tail = moves.where(from_leading & ~to_leading)
-        within_tail = _expected_visits(moves.where(~to_leading).select("target"), moves.where(~from_leading & ~to_leading))
+        tail = moves.where(~to_leading).select("target")
+        within_tail = _expected_visits(tail, moves.where(~from_leading & ~to_leading))
         out_of_tail = materialize(_multiply(within_tail, moves.where(~from_leading & to_leading)), "exits")
         moves = _add(moves.where(from_leading & to_leading), _multiply(into_tail, out_of_tail))
 

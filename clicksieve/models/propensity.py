@@ -45,12 +45,18 @@ def session_purchase_propensity(events: DataFrame, train_before: datetime, model
     )
     hasher = FeatureHasher(inputCols=list(_TRAITS), outputCol="features", numFeatures=_HASHED_FEATURES)
 
-    # One imagined session of each outcome keeps the odds finite, however little there is to learn from.
-    prior = events.sparkSession.range(2, numPartitions=1).select(F.col("id").alias("label"))
-    training = sessions.where("is_training").select(F.col("purchased").cast("long").alias("label"), *_TRAITS)
-    training = training.unionByName(prior, allowMissingColumns=True)
+    # Sessions that start alike are counted once with a weight, so the optimizer's passes are tiny. One
+    # imagined session of each outcome keeps the odds finite, however little there is to learn from.
+    outcomes = sessions.where("is_training").select(F.col("purchased").cast("long").alias("label"), *_TRAITS)
+    imagined = events.sparkSession.range(2, numPartitions=1).toDF("label")
+    alike = outcomes.unionByName(imagined, allowMissingColumns=True).groupBy(*outcomes.columns).count()
+    training = materialize(alike, "training")
     regression = LogisticRegression(
-        regParam=_PRIOR_PRECISION / training.count(), standardization=False, maxIter=30, tol=1e-4
+        weightCol="count",
+        regParam=_PRIOR_PRECISION / training.agg(F.sum("count")).first()[0],
+        standardization=False,
+        maxIter=30,
+        tol=1e-4,
     )
     regression.fit(hasher.transform(training)).write().overwrite().save(model_path)
 

@@ -29,34 +29,40 @@ def purchase_value_limits(events: DataFrame, deviations: float = 3) -> DataFrame
     """Limits per currency, found by clipping the amounts' logarithms until no outlier remains."""
     positive = _priced_purchases(events).where("value > 0")
     logs = materialize(positive.select("currency", F.ln("value").alias("log_value")), "amounts")
-    log_value = F.col("log_value")
     bounds = dict.fromkeys(CURRENCIES, (-math.inf, math.inf))
     while True:
-        within = (F.when(F.col("currency") == code, log_value.between(*bound)) for code, bound in bounds.items())
-        kept = F.when(F.coalesce(*within), log_value)
-        fits = logs.groupBy("currency").agg(
-            F.count("*").alias("purchases"),
-            F.count_if(kept.isNull()).alias("outliers"),
-            F.avg(kept).alias("mean"),
-            (deviations * F.stddev_pop(kept)).alias("reach"),
-            F.min(kept).alias("lowest"),
-            F.max(kept).alias("highest"),
-        )
-        narrowed = {
-            fit.currency: (max(fit.lowest, fit.mean - fit.reach - _SLACK), min(fit.highest, fit.mean + fit.reach + _SLACK))
-            for fit in fits.collect()
-            if max(fit.mean - fit.lowest, fit.highest - fit.mean) > fit.reach + 2 * _SLACK
-        }
+        fits = _fit_within(logs, bounds, deviations)
+        narrowed = {}
+        # One row per accepted currency.
+        for fit in fits.collect():
+            low, high = fit.mean - fit.reach - _SLACK, fit.mean + fit.reach + _SLACK
+            if fit.lowest < fit.highest and (fit.lowest < low or fit.highest > high):
+                narrowed[fit.currency] = max(low, fit.lowest), min(high, fit.highest)
         if not narrowed:
-            return fits.selectExpr(
-                "currency",
-                "purchases",
-                "outliers",
-                "exp(mean - reach) AS lower_limit",
-                "exp(mean) AS typical_value",
-                "exp(mean + reach) AS upper_limit",
-            )
-        bounds.update(narrowed)
+            break
+        bounds |= narrowed
+    return fits.selectExpr(
+        "currency",
+        "purchases",
+        "outliers",
+        "exp(mean - reach) AS lower_limit",
+        "exp(mean) AS typical_value",
+        "exp(mean + reach) AS upper_limit",
+    )
+
+
+def _fit_within(logs: DataFrame, bounds: dict[str, tuple[float, float]], deviations: float) -> DataFrame:
+    log_value = F.col("log_value")
+    within = (F.when(F.col("currency") == code, log_value.between(*bound)) for code, bound in bounds.items())
+    kept = F.when(F.coalesce(*within), log_value)
+    return logs.groupBy("currency").agg(
+        F.count("*").alias("purchases"),
+        F.count_if(kept.isNull()).alias("outliers"),
+        F.avg(kept).alias("mean"),
+        (deviations * F.stddev_pop(kept)).alias("reach"),
+        F.min(kept).alias("lowest"),
+        F.max(kept).alias("highest"),
+    )
 
 
 def estimate_purchase_values(events: DataFrame, train_before: datetime, model_path: str) -> DataFrame:

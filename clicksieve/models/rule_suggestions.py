@@ -11,11 +11,11 @@ from collections.abc import Iterator
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
-from clicksieve.functions.text import fold, fold_literal, is_one_of
+from clicksieve.functions.events import event_kind
+from clicksieve.functions.text import fold, fold_literal, is_filled
 from clicksieve.functions.times import moment
 from clicksieve.operators.checks import STANDARD_CHECKS, Check
 from clicksieve.operators.rules import checks_to_rules, custom_rule_checks, load_checks
@@ -35,10 +35,11 @@ TOLERANCE = 1.5
 # A leading word and its separator, as in "ord-" or "https://".
 _PREFIX = r"\A[a-z]+(?:://|[-_])"
 
+# The columns that may be unique, share a prefix, take a few values, or keep within a range.
 _IDENTIFIERS = ("event_id", "session_id", "transaction_id", "user_pseudo_id")
-_MEASURES = tuple(
-    name for name in SENT_FIELDS if isinstance(EVENTS[name].dataType, NumericType) and name not in _IDENTIFIERS
-)
+_PATTERNED = ("event_id", "transaction_id", "user_pseudo_id", "page_location")
+_CATEGORIES = ("event_name", "source_medium", "currency", "page_location", "user_agent")
+_MEASURES = ("items", "value", "is_mobile")
 
 
 def suggest_quality_rules(events: DataFrame, rules: DataFrame, learn_before: datetime, as_of: datetime) -> DataFrame:
@@ -66,7 +67,7 @@ def suggest_quality_rules(events: DataFrame, rules: DataFrame, learn_before: dat
         for name, period in (("past", is_past), ("later", ~is_past))
     )
 
-    def tolerated(tested: str):
+    def tolerated(tested: str) -> Column:
         expected = F.col("past_rate") * F.expr(tested)
         return F.ceil(TOLERANCE * expected + 3 * F.sqrt(expected))
 
@@ -85,31 +86,28 @@ def _subject(check: Check) -> tuple[str, str, str | None]:
 def _profiles(events: DataFrame) -> DataFrame:
     """One row of sketches for each column, in every planned event name's scope and in that of all events."""
     hours_ahead = (F.col("event_ts") - F.col("ingested_at")).cast("long") / 3600
-    texts = {name: fold(F.col(name).cast("string")) for name in (*TEXT_LIMITS, *_IDENTIFIERS)}
-    numbers = {"event_ts": hours_ahead, **{name: F.col(name).cast("double") for name in _MEASURES}}
-    cells = (
-        F.struct(
+    scope = F.when(event_kind().isin(*EVENT_NAMES), event_kind()).otherwise("unplanned")
+    values = events.withColumns({"scope": scope, "event_ts": hours_ahead, **{name: fold(name) for name in TEXT_LIMITS}})
+    prefixed = values.withColumns({f"{name}_prefix": F.regexp_extract(name, _PREFIX, 0) for name in _PATTERNED})
+
+    def sketches(name: str) -> Column:
+        wanted = {
+            "distinct": (_IDENTIFIERS, f"hll_sketch_estimate(hll_sketch_agg({name}))"),
+            "common_values": (_CATEGORIES, f"approx_top_k({name}, {MAX_ENTRIES}, 1000)"),
+            "common_prefixes": (_PATTERNED, f"approx_top_k({name}_prefix, {MAX_ENTRIES}, 1000)"),
+            "usual_range": (("event_ts", *_MEASURES), f"percentile_approx(double({name}), array(0.05, 0.95), 1000)"),
+        }
+        return F.struct(
             F.lit(name).alias("column"),
-            texts.get(name, F.lit(None)).alias("text"),
-            numbers.get(name, F.lit(None)).alias("number"),
+            (F.count_if(is_filled(name)) if name in TEXT_LIMITS else F.count(name)).alias("filled"),
+            *(F.expr(sql if name in columns else "NULL").alias(field) for field, (columns, sql) in wanted.items()),
         )
-        for name in (*texts, *numbers)
-    )
-    planned_name = F.when(is_one_of("event_name", EVENT_NAMES), fold("event_name"))
-    scoped = events.select(F.explode(F.array_distinct(F.array(F.lit(None), planned_name))).alias("scope"), "*")
+
     return (
-        scoped.select("scope", F.inline(F.array(*cells)))
-        .withColumn("prefix", F.regexp_extract("text", _PREFIX, 0))
-        .groupBy("scope", "column")
-        .agg(
-            F.count("*").alias("events"),
-            F.expr("count_if(text != '' OR number IS NOT NULL) AS filled"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("text")).alias("distinct"),
-            F.expr(f"approx_top_k(text, {MAX_ENTRIES}, 1000) AS common_values"),
-            F.expr(f"approx_top_k(prefix, {MAX_ENTRIES}, 1000) AS common_prefixes"),
-            F.percentile_approx("number", [0.05, 0.95], 1_000).alias("usual_range"),
-        )
-        .where(F.col("events") >= MIN_EVENTS)
+        prefixed.rollup("scope")
+        .agg(F.count("*").alias("events"), F.array(*map(sketches, SENT_FIELDS)).alias("columns"))
+        .where((F.col("events") >= MIN_EVENTS) & ~F.col("scope").eqNullSafe("unplanned"))
+        .select("scope", "events", F.inline("columns"))
     )
 
 
@@ -120,22 +118,21 @@ def _candidates(profile: Row) -> Iterator[Check]:
         name = "_".join(filter(None, (profile.scope, profile.column, kind)))
         return Check(name, severity, kind, profile.column, scope_event=profile.scope, **settings)
 
-    def common(entries: list[Row]) -> tuple[str, ...]:
-        frequent = {item: count for item, count in entries if item and count >= MIN_ENTRY_SHARE * profile.events}
+    def common(entries: list[Row] | None) -> tuple[str, ...]:
+        frequent = {item: rows for item, rows in entries or () if item and rows >= MIN_ENTRY_SHARE * profile.events}
         return tuple(sorted(frequent)) if sum(frequent.values()) >= MIN_SUPPORT * profile.events else ()
 
     if profile.filled < MIN_SUPPORT * profile.events:
         return
-    is_text = profile.column in TEXT_LIMITS
-    if is_text:
+    if profile.column in TEXT_LIMITS:
         yield check("not_blank", "MEDIUM")
     elif EVENTS[profile.column].nullable:
         yield check("not_null", "MEDIUM")
     if profile.column in _IDENTIFIERS and profile.distinct >= MIN_SUPPORT * profile.filled:
         yield check("unique", "MEDIUM")
-    if is_text and (values := common(profile.common_values)):
+    if values := common(profile.common_values):
         yield check("allowed", "LOW", accepted=values)
-    elif is_text and (prefixes := common(profile.common_prefixes)):
+    elif prefixes := common(profile.common_prefixes):
         yield check("prefix", "LOW", accepted=prefixes)
     if profile.column == "event_ts":
         yield check("not_future", "MEDIUM", max_value=max(math.ceil(profile.usual_range[1]), 1))

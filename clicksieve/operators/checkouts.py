@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clicksieve.functions.events import is_event
 from clicksieve.functions.times import epoch_seconds
 from clicksieve.operators.ordering import look_along, max_before
-from clicksieve.operators.skew import every_salt, join_groups
+from clicksieve.operators.skew import join_lookup
 from clicksieve.sources.storage import materialize
 
 LOOK_BACK = timedelta(minutes=60)
@@ -74,9 +74,9 @@ def _search_by_arrival(purchases: DataFrame, checkouts: DataFrame) -> DataFrame:
     first, last = block_of(arrival - (_GAP_SECONDS + 1)) + 1, block_of(arrival + (_GAP_SECONDS + 1)) - 1
     covering = F.when(first <= last, F.array_distinct(F.array(first, last)))
     asking = purchases.select("*", levels).withColumn("block", F.explode(covering))
-    sessions = purchases.select("session_id").distinct().select("*", every_salt())
+    sessions = purchases.select("session_id").distinct()
     offered = (
-        join_groups(checkouts, sessions, ["session_id"], "id", "left_semi")
+        join_lookup(checkouts, sessions, ["session_id"], "id", "left_semi")
         .select("*", levels)
         .withColumn("block", block_of(arrival))
     )

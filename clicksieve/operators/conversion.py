@@ -18,7 +18,7 @@ from clicksieve.functions.numbers import exact, overall, rate, total, totals
 from clicksieve.functions.text import label
 from clicksieve.functions.times import Clock, moment
 from clicksieve.operators.gate import is_clean
-from clicksieve.operators.skew import every_salt, join_groups
+from clicksieve.operators.skew import join_lookup
 from clicksieve.schemas import MART
 
 SCENARIOS = ("quality", "all")
@@ -36,10 +36,15 @@ COUNTS = (*SESSION_COUNTS, *RECORD_COUNTS)
 
 def mark_events(events: DataFrame, as_of: Clock) -> DataFrame:
     """Add the channel key, whether the event is clean, and the session flags that it raises."""
+    return with_session_flags(events, is_clean(as_of))
+
+
+def with_session_flags(events: DataFrame, clean: Column) -> DataFrame:
+    """Mark the events as :func:`mark_events` does, with another condition for being clean."""
     marked = events.select(
         "*",
         channel_key(),
-        is_clean(as_of).alias("is_clean"),
+        clean.alias("is_clean"),
         is_event("page_view").alias("all_has_view"),
         is_event("purchase").alias("all_has_purchase"),
     )
@@ -80,10 +85,7 @@ def name_channels(rows: DataFrame, events: DataFrame, spread_by: str | None = No
     Give ``spread_by`` if a channel can have many rows, so that they are joined in many tasks.
     """
     names = channel_names(events)
-    if spread_by:
-        named = join_groups(rows, names.select("*", every_salt()), ["channel_key"], spread_by)
-    else:
-        named = rows.join(names, "channel_key")
+    named = join_lookup(rows, names, ["channel_key"], spread_by) if spread_by else rows.join(names, "channel_key")
     return named.select(*("source_medium" if name == "channel_key" else name for name in rows.columns))
 
 

@@ -50,9 +50,9 @@ def mark_copies(events: DataFrame) -> DataFrame:
 
 def duplicate_event_ids(events: DataFrame) -> DataFrame:
     """Every repeated event id. One variant means plain resends; more mean events that share an id."""
-    repeats = with_first_copy(events.select("id", event_key()), ["event_key"]).dropna(subset="first_id")
     variants = (
-        events.join(repeats.select("id", "first_id"), "id")
+        with_first_copy(events.select("*", event_key()), ["event_key"])
+        .where(F.col("first_id").isNotNull())
         .groupBy("first_id", *PAYLOAD_FIELDS)
         .agg(F.min("event_id").alias("event_id"), F.count("*").alias("copies"), F.max("id").alias("last_id"))
     )

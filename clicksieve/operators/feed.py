@@ -16,7 +16,7 @@ from clicksieve.functions.events import event_key
 from clicksieve.functions.parsing import parse
 from clicksieve.functions.times import Clock, moment
 from clicksieve.operators.ordering import assign_ids
-from clicksieve.operators.skew import with_group_aggregates
+from clicksieve.operators.skew import join_lookup
 from clicksieve.operators.violations import count_failed, flag_events, is_bad
 from clicksieve.schemas import EVENTS, FIELD_DEFAULTS, PAYLOAD_FIELDS, SENT_FIELDS, SEVERITIES, TEXT_LIMITS
 from clicksieve.sources.storage import materialize
@@ -94,9 +94,8 @@ def batch_verdicts(lines: DataFrame) -> DataFrame:
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
     """The lines of the batches that have no breach at all."""
-    breaching = F.count("breaches").alias("breaching")
-    judged = with_group_aggregates(lines, ["batch_id"], breaching, having=F.col("breaching") > 0, spread_by="line_no")
-    return judged.where(F.col("breaching").isNull()).select(*TYPED_LINE)
+    refused = lines.where(F.col("breaches").isNotNull()).select("batch_id").distinct()
+    return join_lookup(lines.select(*TYPED_LINE), refused, ["batch_id"], "line_no", "left_anti")
 
 
 def conform_events(rows: DataFrame, as_of: datetime) -> DataFrame:

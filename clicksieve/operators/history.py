@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clicksieve.functions.events import event_key
 from clicksieve.functions.times import run_date
 from clicksieve.operators.ordering import assign_ids, look_along, max_before, min_after
-from clicksieve.operators.skew import every_salt, join_groups
+from clicksieve.operators.skew import join_lookup
 from clicksieve.schemas import SEVERITIES
 
 _RUN_ORDER = ("run_at", "id")
@@ -104,8 +104,8 @@ def sampled_events(audit: DataFrame, events: DataFrame) -> DataFrame:
     by_row = events.join(_tally_samples(row_ids, "id"), "id")
 
     event_ids = samples.where(names_event_id).withColumn("event_id", _sample_field("event_id", "STRING"))
-    keys = _tally_samples(event_ids.select("*", event_key()), "event_key").select("*", every_salt())
-    by_event_id = join_groups(events.select("*", event_key()), keys, ["event_key"], "id").drop("event_key")
+    keys = _tally_samples(event_ids.select("*", event_key()), "event_key")
+    by_event_id = join_lookup(events.select("*", event_key()), keys, ["event_key"], "id").drop("event_key")
 
     return by_row.unionByName(by_event_id).select(
         "check_name", "times_sampled", "first_run_at", "last_run_at", *events.columns

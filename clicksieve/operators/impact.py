@@ -111,10 +111,11 @@ def financial_impact(events: DataFrame, as_of: Clock) -> DataFrame:
 
 def page_quality(events: DataFrame, as_of: Clock) -> DataFrame:
     """Records, bad records and the sessions that they touch, for each well-formed host and path."""
-    host = F.when(starts_with_any("page_location", WEB_SCHEMES), urls.host("page_location"))
-    flagged = flag_events(events, as_of, "session_id", host.alias("host"), urls.path("page_location").alias("path"))
+    page = urls.host("page_location").alias("host"), urls.path("page_location").alias("path")
+    is_web_page = starts_with_any("page_location", WEB_SCHEMES).alias("is_web_page")
+    flagged = flag_events(events, as_of, "session_id", is_web_page, *page).where("is_web_page")
     bad_sessions = F.count_distinct(F.when(is_bad(), F.col("session_id"))).alias("bad_sessions")
-    return flagged.where(F.col("host").isNotNull()).groupBy("host", "path").agg(*_record_counts(), bad_sessions)
+    return flagged.groupBy("host", "path").agg(*_record_counts(), bad_sessions)
 
 
 def gate_audit_reconciliation(events: DataFrame, as_of: Clock) -> DataFrame:

@@ -16,33 +16,34 @@ from clicksieve.schemas import AUDIT, EXPORT_LINES, SEVERITIES, STATUSES
 _PLAIN_FIELDS = AUDIT.fields[:-1]
 _VALUES = {"severity": SEVERITIES, "status": STATUSES}
 
-_FIELD = '(?:"[^"]+"|[^",]+),'
-_HEAD = rf"\A((?:{_FIELD}){{{len(_PLAIN_FIELDS)}}})"
-_LINE = rf'(?s){_HEAD}(?:NULL|"(.+)")\r?\z'
+# A field and its comma, directly after the field before; and the rest of the line after the last of them.
+_NEXT_FIELD = r'\G(?:"[^"]++"|[^",]++),'
+_SAMPLE = r'(?s)\A"(.+)"\r?\z'
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Add the typed audit columns and each line's ``kind``: record, header, blank or damaged."""
-    split = lines.select(
-        "*",
-        F.regexp_extract_all(F.regexp_extract("line_text", _LINE, 1), F.lit(_FIELD), 0).alias("fields"),
-        F.nullif(F.regexp_extract("line_text", _LINE, 2), F.lit("")).alias("sample_json"),
+    fields = F.slice(F.regexp_extract_all("line_text", F.lit(_NEXT_FIELD), 0), 1, len(_PLAIN_FIELDS))
+    rest = F.substr("line_text", F.length(F.array_join("fields", "")) + 1)
+    typed = (
+        lines.withColumn("fields", fields)
+        .select(*lines.columns, *map(_typed_field, range(len(_PLAIN_FIELDS)), _PLAIN_FIELDS), rest.alias("rest"))
+        .withColumn("sample_json", F.nullif(F.regexp_extract("rest", _SAMPLE, 1), F.lit("")))
     )
-    typed = split.select(*lines.columns, *map(_typed_field, range(len(_PLAIN_FIELDS)), _PLAIN_FIELDS), "sample_json")
     complete = F.expr(" AND ".join(f"{field.name} IS NOT NULL" for field in _PLAIN_FIELDS))
-    sample = F.col("sample_json")
+    has_sample = F.col("rest").isin("NULL", "NULL\r") | is_json_array(F.col("sample_json"))
     bare_text = F.btrim("line_text", F.lit("\N{BYTE ORDER MARK}\r\t "))
     kind = (
-        F.when(complete & (sample.isNull() | is_json_array(sample)), "record")
+        F.when(complete & has_sample, "record")
         .when(bare_text == ",".join(AUDIT.names), "header")
         .when(bare_text == "", "blank")
         .otherwise("damaged")
     )
-    return typed.withColumn("kind", kind)
+    return typed.withColumn("kind", kind).drop("rest")
 
 
 def _typed_field(position: int, field: StructField) -> Column:
-    text = F.regexp_replace(F.get("fields", position), r'"|,\z', "")
+    text = F.btrim(F.rtrim(F.get("fields", position), F.lit(",")), F.lit('"'))
     if isinstance(field.dataType, LongType):
         return F.when(~text.startswith("-"), parse(text, field.dataType)).alias(field.name)
     if isinstance(field.dataType, TimestampNTZType):

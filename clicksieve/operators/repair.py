@@ -16,68 +16,65 @@ from clicksieve.operators.sessions import IDLE_LIMIT
 from clicksieve.sources.storage import materialize
 
 
-def _with_session_donor(events: DataFrame, reach: timedelta) -> DataFrame:
-    """Add ``donor`` to events without a session: the visitor's nearest event that has one."""
+def session_repairs(events: DataFrame, reach: timedelta = IDLE_LIMIT) -> DataFrame:
+    """For each event without a session id, the visitor's nearest event that has one, and how far off it is."""
     has_session = F.col("session_id").isNotNull()
     donor = F.struct("id", "session_id", "event_ts").alias("donor")
     # Events without a session sort after donors of the same instant. Among donors of one instant the
     # lowest id wins, which looking back means the greatest inverted id.
     looked = look_along(
-        events.withColumn("lacks_session", ~has_session),
+        events.select("id", "user_pseudo_id", "event_ts", "session_id", (~has_session).alias("lacks_session")),
         ["user_pseudo_id"],
         ["event_ts", "lacks_session", "id"],
         earlier=max_before(F.when(has_session, F.struct("event_ts", F.bitwise_not("id"), donor))),
         later=min_after(F.when(has_session, F.struct("event_ts", "id", donor))),
     )
     since, until = F.col("event_ts") - F.col("earlier.event_ts"), F.col("later.event_ts") - F.col("event_ts")
-    nearest = (
-        F.when(has_session, None)
-        .when(since <= F.least(until, F.lit(reach)), F.col("earlier.donor"))
-        .when(until <= reach, F.col("later.donor"))
+    if_earlier = F.when(since <= F.least(until, F.lit(reach)), F.col("earlier.donor"))
+    offset = micros_between(F.col("event_ts"), F.col("donor.event_ts"))
+    return (
+        looked.where("lacks_session")
+        .withColumn("donor", if_earlier.when(until <= reach, F.col("later.donor")))
+        .select("id", F.col("donor.id").alias("donor_id"), "donor.session_id", offset.alias("offset_micros"))
     )
-    return looked.select(*events.columns, nearest.alias("donor"))
 
 
-def _with_channel_donor(events: DataFrame) -> DataFrame:
-    """Add ``donor`` to events without a channel: the session's last event with one, or else its next."""
-    has_channel = F.col("source_medium").isNotNull()
+def channel_repairs(events: DataFrame) -> DataFrame:
+    """For each event without a channel, the session's last event before it that has one, or else the next."""
+    has_channel, in_session = F.col("source_medium").isNotNull(), F.col("session_id").isNotNull()
     donor = F.when(has_channel, F.struct("event_ts", "id", "source_medium"))
     looked = look_along(
-        events.where(F.col("session_id").isNotNull()),
+        events.where(in_session).select("id", "session_id", "event_ts", "source_medium"),
         ["session_id"],
         ["event_ts", "id"],
         earlier=max_before(donor),
         later=min_after(donor),
     )
-    in_session = looked.select(*events.columns, F.when(~has_channel, F.coalesce("earlier", "later")).alias("donor"))
-    return in_session.unionByName(events.where(F.col("session_id").isNull()), allowMissingColumns=True)
-
-
-def session_repairs(events: DataFrame, reach: timedelta = IDLE_LIMIT) -> DataFrame:
-    """For each event without a session id, its donor, that donor's session and how far away it is."""
-    offset = micros_between(F.col("event_ts"), F.col("donor.event_ts"))
     return (
-        _with_session_donor(events, reach)
-        .where(F.col("session_id").isNull())
-        .select("id", F.col("donor.id").alias("donor_id"), "donor.session_id", offset.alias("offset_micros"))
+        looked.where(~has_channel)
+        .select("id", F.coalesce("earlier", "later").alias("donor"))
+        .unionByName(events.where(~has_channel & ~in_session).select("id"), allowMissingColumns=True)
+        .select("id", F.col("donor.id").alias("donor_id"), "donor.source_medium")
     )
 
 
-def channel_repairs(events: DataFrame) -> DataFrame:
-    """For each event without a channel, its donor and that donor's channel."""
-    lacking = _with_channel_donor(events).where(F.col("source_medium").isNull())
-    return lacking.select("id", F.col("donor.id").alias("donor_id"), "donor.source_medium")
-
-
 def repair_events(events: DataFrame, reach: timedelta = IDLE_LIMIT) -> DataFrame:
     """All events with sessions, and then channels, filled in; ``*_filled`` marks what was recovered."""
-    with_sessions = materialize(_fill(_with_session_donor(events, reach), "session_id"), "sessions-filled")
-    return _fill(_with_channel_donor(with_sessions), "source_medium")
+    sessions = _recovered(session_repairs(events, reach), "session_id")
+    channels = _recovered(channel_repairs(_fill(events, sessions)), "source_medium")
+    return _fill(events, sessions.join(channels, "id", "full"))
+
+
+def _recovered(repairs: DataFrame, field: str) -> DataFrame:
+    return materialize(repairs.where(F.col("donor_id").isNotNull()).select("id", field), "repairs")
 
 
-def _fill(with_donor: DataFrame, field: str) -> DataFrame:
-    filled = {field: F.coalesce(field, f"donor.{field}"), f"{field}_filled": F.col("donor").isNotNull()}
-    return with_donor.withColumns(filled).drop("donor")
+def _fill(events: DataFrame, recovered: DataFrame) -> DataFrame:
+    fields = recovered.columns[1:]
+    joined = events.join(recovered.select("id", F.struct(*fields).alias("recovered")), "id", "left")
+    filled = {field: F.coalesce(field, f"recovered.{field}") for field in fields}
+    marks = {f"{field}_filled": F.col(f"recovered.{field}").isNotNull() for field in fields}
+    return joined.withColumns(filled | marks).drop("recovered")
 
 
 def repair_gains(original: DataFrame, repaired: DataFrame, as_of: Clock) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from clicksieve.functions.events import channel_key, event_kind, is_event
 from clicksieve.functions.numbers import total
 from clicksieve.functions.times import Clock, time_slot
-from clicksieve.operators.conversion import SCENARIOS, channel_names
+from clicksieve.operators.conversion import SCENARIOS, name_channels
 from clicksieve.operators.gate import is_clean
 from clicksieve.operators.skew import join_groups, salts_seen
 from clicksieve.schemas import EVENT_NAMES
@@ -40,48 +42,45 @@ def ordered_funnel(events: DataFrame, as_of: Clock) -> DataFrame:
     No session is sorted. Its first view and last purchase leave the most room, so it is enough to find
     the first cart after that view and the last checkout before that purchase.
     """
-    session = ["channel_key", "session_id", "scenario"]
-    scenarios = F.when(is_clean(as_of), F.lit(list(SCENARIOS))).otherwise(F.lit(["all"]))
-    steps = _in_session(events).select(
-        channel_key(),
-        "session_id",
-        "id",
-        event_kind(),
-        F.struct("event_ts", "id").alias("at"),
-        F.explode(scenarios).alias("scenario"),
-    )
+    session = ["channel_key", "session_id"]
+    at = F.struct("event_ts", "id")
+    # Each scenario has a column with the event's place in its session, or null if it leaves the event out.
+    places = F.when(is_clean(as_of), at).alias("quality"), F.when(F.col("session_id").isNotNull(), at).alias("all")
+    steps = events.select(channel_key(), "session_id", "id", event_kind(), *places)
     view, cart, checkout, purchase = (F.col("event_kind") == name for name in EVENT_NAMES)
-    at = F.col("at")
 
-    ends = (
-        steps.groupBy(*session)
-        .agg(
-            F.min(F.when(view, at)).alias("first_view"),
-            F.max(F.when(purchase, at)).alias("last_purchase"),
-            salts_seen("id", cart | checkout),
-        )
-        .where(F.col("first_view").isNotNull())
-    )
-    ends = materialize(ends, "funnel")
-    first_cart = F.min(F.when(cart & (at > F.col("first_view")), at))
-    middles = (
-        join_groups(steps.where(cart | checkout), ends, session, "id")
+    def outer_steps(scenario: str) -> Column:
+        place = F.col(scenario)
+        ends = F.min(F.when(view, place)).alias("first_view"), F.max(F.when(purchase, place)).alias("last_purchase")
+        return F.struct(*ends).alias(f"{scenario}_ends")
+
+    def inner_steps(scenario: str) -> Iterator[Column]:
+        place, ends = F.col(scenario), F.col(f"{scenario}_ends")
+        first_cart = F.min(F.when(cart & (place > ends["first_view"]), place))
+        before_purchase = place < ends["last_purchase"]
+        yield first_cart.isNotNull().alias(f"{scenario}_carted")
+        yield (F.max(F.when(checkout, place)) > first_cart).alias(f"{scenario}_checked_out")
+        yield (F.max(F.when(checkout & before_purchase, place)) > first_cart).alias(f"{scenario}_purchased")
+
+    def funnel(scenario: str) -> Column:
+        counts = (F.count_if(f"{scenario}_{step}").alias(step) for step in FUNNEL_STEPS)
+        return F.struct(F.lit(scenario).alias("scenario"), *counts)
+
+    outer = steps.groupBy(*session).agg(*map(outer_steps, SCENARIOS), salts_seen("id", cart | checkout))
+    outer = materialize(outer, "funnel")
+    inner = (
+        join_groups(steps.where(cart | checkout), outer, session, "id")
         .groupBy(*session)
-        .agg(
-            first_cart.isNotNull().alias("carted"),
-            (F.max(F.when(checkout, at)) > first_cart).alias("checked_out"),
-            (F.max(F.when(checkout & (at < F.col("last_purchase")), at)) > first_cart).alias("purchased"),
-        )
+        .agg(*chain.from_iterable(map(inner_steps, SCENARIOS)))
     )
-    counts = (
-        ends.select(*session, F.lit(True).alias("viewed"))
-        .unionByName(middles, allowMissingColumns=True)
-        .groupBy("channel_key", "scenario")
-        .agg(*(F.count_if(step).alias(step) for step in FUNNEL_STEPS))
+    viewed = {f"{scenario}_viewed": F.col(f"{scenario}_ends.first_view").isNotNull() for scenario in SCENARIOS}
+    funnels = (
+        outer.withColumns(viewed)
+        .unionByName(inner, allowMissingColumns=True)
+        .groupBy("channel_key")
+        .agg(F.array(*map(funnel, SCENARIOS)).alias("funnels"))
     )
-    every_row = channel_names(events).withColumn("scenario", F.explode(F.lit(list(SCENARIOS))))
-    funnel = every_row.join(counts, ["channel_key", "scenario"], "left").fillna(0)
-    return funnel.select("source_medium", "scenario", *FUNNEL_STEPS)
+    return name_channels(funnels, events).select("source_medium", F.inline("funnels"))
 
 
 def session_integrity(events: DataFrame) -> DataFrame:

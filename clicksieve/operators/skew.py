@@ -13,9 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicksieve.sources.storage import materialize
+
 # One bit of a long for each salt.
 SALTS = 64
 
+MAX_BROADCAST_ROWS = 200_000
+
 
 def _salt(spread_by: str) -> Column:
     return F.pmod(F.hash(spread_by), F.lit(SALTS))
@@ -27,11 +31,6 @@ def salts_seen(spread_by: str, joins: Column | None = None) -> Column:
     return F.bit_or(bit if joins is None else F.when(joins, bit)).alias("_salts")
 
 
-def every_salt() -> Column:
-    """Stands in for :func:`salts_seen` where the groups come from another table than the rows."""
-    return F.lit(-1).cast("long").alias("_salts")
-
-
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
@@ -44,6 +43,17 @@ def join_groups(
     return rows.withColumn("_salt", _salt(spread_by)).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows to a narrow table that is usually small. It is counted, and salted if it is not."""
+    stored = materialize(lookup, "lookup")
+    if stored.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), list(keys), how)
+    with_every_salt = stored.withColumn("_salts", F.lit(-1).cast("long")).hint("merge")
+    return join_groups(rows, with_every_salt, keys, spread_by, how)
+
+
 def with_group_aggregates(
     rows: DataFrame,
     keys: Sequence[str],

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from clicksieve.schemas import EVENTS, LEDGER
-from clicksieve.sources.storage import list_names, publishing
+from clicksieve.sources.storage import list_names, make_folder, publishing
 from clicksieve.sources.tables import (
     append_commit,
     commit_path,
@@ -49,9 +51,23 @@ class EventTable:
         """All stored events; none if the table is missing."""
         return read_or_empty(self.spark, self.path, schema)
 
-    def next_commit(self) -> AbstractContextManager[str]:
-        """A folder that becomes the table's next commit if the block succeeds."""
-        return publishing(self.spark, commit_path(self.path, last_commit(self.spark, self.path) + 1))
+    def highest_id(self) -> int:
+        """The id after which new rows count on. Only the newest commit has to be read for it."""
+        newest = last_commit(self.spark, self.path)
+        if newest < 0:
+            return 0
+        folder = commit_path(self.path, newest)
+        before = map(int, list_names(self.spark, log_path(folder, "ids-after/*")))
+        within = read_events(self.spark, folder).agg(F.max("id")).dropna().collect()
+        return max([*before, *(row_id for (row_id,) in within)], default=0)
+
+    @contextmanager
+    def next_commit(self) -> Iterator[tuple[str, int]]:
+        """Yield a folder that becomes the next commit if the block succeeds, and the id that its new rows follow."""
+        after_id = self.highest_id()
+        with publishing(self.spark, commit_path(self.path, last_commit(self.spark, self.path) + 1)) as folder:
+            make_folder(self.spark, log_path(folder, f"ids-after/{after_id}"))
+            yield folder, after_id
 
     def log(self, name: str, schema: StructType) -> DataFrame:
         """The rows of one log, over all commits."""

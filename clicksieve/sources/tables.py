@@ -6,7 +6,7 @@ column, so any Parquet reader can read the table. Each table takes one writer at
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,9 +24,14 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, EVENTS)
 
 
+def single_row(spark: SparkSession, **values: Column) -> DataFrame:
+    """One row of constants, made in the JVM so that no Python worker has to start."""
+    return spark.range(1, numPartitions=1).select(*(value.alias(name) for name, value in values.items()))
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
-    return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    return single_row(spark, **{field.name: F.lit(None).cast(field.dataType) for field in schema}).limit(0)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

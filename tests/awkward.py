@@ -18,7 +18,10 @@ ODD_VALUES = {
     "user_pseudo_id": ["", "Anon", "anon ", "NULL", "訪問者"],
     "session_id": [None, None, -1, 2**63 - 1],
     "event_name": ["PÚRCHASE", "Page_View", "pa\N{COMBINING ACUTE ACCENT}ge_view", "purchase ", "", "NULL", "🎁", "Éx"],
-    "source_medium": [None, None, "", "(null)", "(NULL)", "(all)", "NULL", "Promoção", "PROMOCAO", ' a,"b" \\', "#x\ny"],
+    "source_medium": [
+        *(None, None, "", "(null)", "(NULL)", "(all)", "NULL"),
+        *("Promoção", "PROMOCAO", ' a,"b" \\', "#x\ny"),
+    ],
     "page_location": [
         *(None, "", "http://", "htp:/x", " https://a", "HTTPS://Shop.Example:80?q=/a#b", "https://É.example/É#?"),
         *("https://a/b\nc?d", "https://a//b://c"),
@@ -47,7 +50,7 @@ ODD_TEXT = {
 # Steps from a midnight that land exactly on, or just beside, the limits that the queries test.
 _STEPS = [timedelta(minutes=minutes) for minutes in (0, 0, 0, 10, 30, 30, 60, 90, 120, 720)]
 _NUDGES = [timedelta(microseconds=micros) for micros in (0, 0, 0, 0, 1, -1)]
-_DELAYS = [timedelta(seconds=seconds) for seconds in (0, 0, 0, 1, 1800, 1801, 86_400, 86_401, -86_400, -86_401, 172_800)]
+_DELAYS = [timedelta(seconds=delay) for delay in (0, 0, 0, 1, 1800, 1801, 86_400, 86_401, -86_400, -86_401, 172_800)]
 _DAYS = [datetime(2024, 1, 1) + timedelta(days=days) for days in (-1, 0, 1, 7, 8, 10, 11, 20, 21, 24, 30, 31)]
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -56,3 +58,11 @@ def expected_rows(name: str, data_dir: str | Path) -> pa.Table:
 
 def assert_matches_statement(actual: DataFrame | pa.Table, name: str, data_dir: str | Path) -> None:
     assert_same_rows(actual, expected_rows(name, data_dir))
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run the query and return its physical plan."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()

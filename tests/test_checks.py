@@ -194,7 +194,11 @@ def test_suite_may_have_several_unique_checks(spark):
 
 @pytest.mark.parametrize(
     ("kind", "column", "complaint"),
-    [("checksum", "id", "unknown kind"), ("not_null", "coupon", "unknown column"), ("range", "currency", "cannot test")],
+    [
+        ("checksum", "id", "unknown kind"),
+        ("not_null", "coupon", "unknown column"),
+        ("range", "currency", "cannot test"),
+    ],
 )
 def test_unsuitable_check_is_refused(spark, kind, column, complaint):
     with pytest.raises(ValueError, match=complaint):

@@ -18,7 +18,8 @@ def test_invented_events_are_sound_and_clean(spark):
 
 def test_commands_work_on_each_others_tables(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda _master: spark)
-    events, history, mart, exports = (f"--{name}={tmp_path / name}" for name in ("events", "history", "mart", "exports"))
+    names = "events", "history", "mart", "exports"
+    events, history, mart, exports = (f"--{name}={tmp_path / name}" for name in names)
     clock = "--as-of=2024-01-30T21:00:00-03:00"
     cli.main(["generate", events, clock, "--rows=300", "--defects=50"])
     cli.main(["audit", events, history, clock])

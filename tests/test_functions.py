@@ -65,5 +65,6 @@ def test_clock_with_a_zone_becomes_utc(spark):
 def test_json_arrays_are_judged_like_a_strict_parser(spark):
     sound = ["[]", " [ ] ", '[{"a": 1, "a": [null, 1e5]}]', '["]", "\\""]', json.dumps(["é\n"])]
     broken = ["", "{}", '"[]"', "[", "[1,]", "[1]]", "[1],[2]", "[1] x", "['a']", "[NaN]", "[01]", '["\t"]', "[{a: 1}]"]
-    verdicts = evaluate(spark, [(text,) for text in sound + broken], "text string", "text", is_json_array(F.col("text")))
+    rows = [(text,) for text in sound + broken]
+    verdicts = evaluate(spark, rows, "text string", "text", is_json_array(F.col("text")))
     assert verdicts == [(text, text in sound) for text in sound + broken]

@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from clicksieve.operators import ordering
+from clicksieve.operators import ordering, skew
 from clicksieve.operators.ordering import assign_ids, look_along, max_before, min_after, sum_before
-from clicksieve.operators.skew import unseen, with_group_aggregates
-from tests.compare import assert_same_rows
+from clicksieve.operators.skew import join_lookup, unseen, with_group_aggregates
+from tests.compare import assert_same_rows, executed_plan
 
 ROWS = 60_000
 
@@ -75,5 +75,16 @@ def test_group_aggregates_equal_a_window_and_spread_a_dominant_key(lopsided):
     assert largest_partition(joined, "first") < ROWS / 3
 
 
+@pytest.mark.usefixtures("plain_shuffles")
+@pytest.mark.parametrize(("limit", "join"), [(100, "BroadcastHashJoin"), (99, "SortMergeJoin")])
+def test_lookup_is_broadcast_only_up_to_its_limit(spark, lopsided, monkeypatch, limit, join):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)
+    lookup = spark.range(100).selectExpr("int(id) AS key", "id * 2 AS found")
+    joined = join_lookup(lopsided.repartition(8), lookup, ["key"], "id", "left")
+    assert_same_rows(joined, lopsided.join(lookup, "key", "left"))
+    assert join in executed_plan(joined)
+    assert largest_partition(joined, "found") < ROWS / 3
+
+
 def test_unseen_keeps_only_new_keys(spark):
     assert sorted(row.id for row in unseen(spark.range(8, 12), spark.range(10), ["id"]).collect()) == [10, 11]

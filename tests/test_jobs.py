@@ -105,5 +105,5 @@ def test_incremental_mart_equals_a_rebuild_after_every_run(spark, awkward_dir, t
     for run_at in (datetime(2024, 1, 8), datetime(2024, 1, 9), datetime(2024, 1, 9)):
         kept = update_mart(spark, events_path(awkward_dir), str(tmp_path / "state"), str(tmp_path / "mart"), run_at)
         arrived = web_events(spark, awkward_dir).where(f"ingested_at < TIMESTAMP_NTZ '{run_at}'")
-        counts = kept.drop("source_medium", "updated_at")
-        assert_same_rows(kept.drop("updated_at"), channel_summary(arrived, run_at).select("source_medium", *counts.columns))
+        figures = kept.drop("updated_at")
+        assert_same_rows(figures, channel_summary(arrived, run_at).select(*figures.columns))

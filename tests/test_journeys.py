@@ -55,10 +55,8 @@ def test_repairs_chain_and_regain_what_the_gate_then_keeps(spark, awkward_dir, t
     assert {row["id"]: row for row in dicts(repair_events(web_events(spark, awkward_dir)))} == events
 
     counts = ("quality_records_by_source", "quality_sessions", "quality_purchases")
-    before, after = (
-        {row["source_medium"]: [row[name] for name in counts] for row in expected_rows("channel_summary", at).to_pylist()}
-        for at in (awkward_dir, stage)
-    )
+    marts = (expected_rows("channel_summary", data_dir).to_pylist() for data_dir in (awkward_dir, stage))
+    before, after = ({row["source_medium"]: [row[name] for name in counts] for row in mart} for mart in marts)
     expected = [(channel, *figures, *after.get(channel, [0, 0, 0])) for channel, figures in before.items()]
     assert sorted(repaired_channel_conversion(spark, awkward_dir).collect()) == sorted(expected)
 

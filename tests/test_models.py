@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from decimal import Decimal
 from itertools import pairwise
-from random import Random
 from statistics import fmean, median, pstdev
 
 import numpy as np
@@ -71,8 +70,9 @@ def test_removal_effects_without_any_purchase(spark):
 
 
 def priced_purchases(data_dir: str) -> list[dict]:
-    rows = ({**row, "currency": fold_literal(row["currency"] or "").upper()} for row in read_rows(data_dir) if row["value"])
-    return [row for row in rows if fold_literal(row["event_name"]) == "purchase" and row["currency"] in CURRENCIES]
+    rows = ({**row, "currency": fold_literal(row["currency"] or "").upper()} for row in read_rows(data_dir))
+    priced = (row for row in rows if row["value"] is not None and row["currency"] in CURRENCIES)
+    return [row for row in priced if fold_literal(row["event_name"]) == "purchase"]
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
@@ -175,13 +175,11 @@ def test_forecast_reveals_lost_tracking(spark, large_dir):
 
 
 def test_planted_crawler_and_looping_tag_stand_out(spark, medium_dir, tmp_path):
-    crawl = [
-        event(-n, session_id=-1, event_name="page_view", page_location=f"https://a/{n}", event_ts=NOON + timedelta(0, n))
-        for n in range(1, 150)
-    ]
+    crawl = [event(-n, session_id=-1, event_name="page_view", event_ts=NOON + timedelta(seconds=n)) for n in range(150)]
     loop = [event(-n, session_id=-2, event_ts=NOON + timedelta(minutes=n)) for n in range(200, 208)]
     events = web_events(spark, medium_dir).union(frame(spark, crawl + loop))
-    flagged = {row.session_id: row.suspicion for row in anomalous_sessions(events, AS_OF, str(tmp_path / "m")).collect()}
+    anomalies = anomalous_sessions(events, AS_OF, str(tmp_path / "model"))
+    flagged = dict(anomalies.select("session_id", "suspicion").collect())
     assert (flagged[-1], flagged[-2]) == ("bot_like", "mis_tagged")
     assert len(flagged) < 0.02 * events.select("session_id").distinct().count()
 
