@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clicksieve.functions.times import utc
 from clicksieve.jobs.audit import run_audit
 from clicksieve.jobs.dashboard import export_reports
-from clicksieve.jobs.load import append_events, load_batches, merge_batches
+from clicksieve.jobs.load import append_events, compact_events, load_batches, merge_batches
 from clicksieve.jobs.mart import refresh_mart
 from clicksieve.jobs.refresh import Locations, full_refresh
 from clicksieve.operators.defects import inject_defects
@@ -28,6 +28,7 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 _PATHS = {
     "feed": "the batches waiting to be loaded",
     "events": "the event table",
+    "to": "the new event table",
     "history": "the audit history",
     "mart": "the channel mart",
     "exports": "the folder for the CSV exports",
@@ -55,6 +56,11 @@ def merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return merge_batches(spark, options.feed, options.events, options.event_seed).groupBy("action").count()
 
 
+def compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy an event table of many small commits to a new one with a single commit."""
+    compact_events(spark, options.events, options.to)
+
+
 def audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run the standard checks and add the run to the history."""
     locations = options.events, options.history
@@ -115,6 +121,7 @@ def build_parser() -> argparse.ArgumentParser:
     inventing.add_argument("--seed", type=int, default=42, help="the same seed gives the same events")
     add(load, "feed", "events", seeds=["event"])
     add(merge, "feed", "events", seeds=["event"])
+    add(compact, "events", "to")
     auditing = add(audit, "events", "history", seeds=["audit"], clock=True)
     auditing.add_argument("--replace-day", action="store_true", help="replace the earlier runs of the clock's day")
     add(report, "history")

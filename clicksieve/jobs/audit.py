@@ -14,10 +14,10 @@ from clicksieve.operators import old_exports
 from clicksieve.operators.audit import run_quality_checks
 from clicksieve.operators.backfill import nightly_audits
 from clicksieve.operators.checks import STANDARD_CHECKS, Check
-from clicksieve.operators.history import summarise_audit
+from clicksieve.operators.history import SUMMARY_SQL
 from clicksieve.schemas import AUDIT, EXPORT_LINES
 from clicksieve.sources.audit_table import AuditTable
-from clicksieve.sources.storage import materialize
+from clicksieve.sources.storage import materialize, scratch_scope
 from clicksieve.sources.tables import highest_id, read_events, read_table, replace_partitions, replace_table
 
 # A restored row also names the export that it came from; other rows have null there.
@@ -49,11 +49,16 @@ def run_audit(
 
 
 def create_summary_view(spark: SparkSession, audit_path: str, name: str = "audit_summary") -> DataFrame:
-    """Offer the stored history's summary to this session's SQL under ``name``, and return it."""
-    summarise_audit(AuditTable(spark, audit_path).read()).createOrReplaceTempView(name)
+    """Offer the stored history's summary to this session's SQL as a view, which also shows later runs."""
+    summary = SUMMARY_SQL.format(audit=f"parquet.{_quoted(audit_path)}")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_quoted(name)} AS {summary}")
     return spark.table(name)
 
 
+def _quoted(identifier: str) -> str:
+    return f"`{identifier.replace('`', '``')}`"
+
+
 def backfill_audits(spark: SparkSession, events_path: str, history_path: str) -> DataFrame:
     """Store the audit that every past midnight would have given, replacing any stored for those dates."""
     runs = nightly_audits(read_events(spark, events_path))
@@ -61,11 +66,13 @@ def backfill_audits(spark: SparkSession, events_path: str, history_path: str) ->
     return read_table(spark, history_path, runs.schema)
 
 
+@scratch_scope()
 def import_exports(spark: SparkSession, lines_path: str, records_path: str, quarantine_path: str) -> DataFrame:
     """Store the records of old audit exports as a typed table, and their damaged lines beside it."""
     return replace_table(_sound_records(spark, lines_path, quarantine_path), records_path)
 
 
+@scratch_scope()
 def restore_history(
     spark: SparkSession, lines_path: str, audit_path: str, quarantine_path: str, seed_path: str | None = None
 ) -> DataFrame:

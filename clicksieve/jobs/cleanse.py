@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from clicksieve.operators import feed
 from clicksieve.operators.duplicates import mark_copies
 from clicksieve.operators.repair import repair_events
-from clicksieve.operators.skew import join_lookup
 from clicksieve.schemas import FEED
-from clicksieve.sources.storage import materialize
+from clicksieve.sources.storage import materialize, scratch_scope
 from clicksieve.sources.tables import read_events, read_table, replace_table
 
 
+@scratch_scope()
 def publish_deduplicated(spark: SparkSession, events_path: str, kept_path: str, quarantine_path: str) -> DataFrame:
     """Store the lowest id of each event id, and quarantine the others with the id kept in their place."""
     marked = materialize(mark_copies(read_events(spark, events_path)), "copies")
@@ -24,26 +24,25 @@ def publish_deduplicated(spark: SparkSession, events_path: str, kept_path: str,
     return replace_table(marked.where(is_kept).drop("kept_id"), kept_path, "event_date")
 
 
+@scratch_scope()
 def publish_repaired(spark: SparkSession, events_path: str, repaired_path: str) -> DataFrame:
     """Store the events with missing sessions and channels recovered, marking the fields that were filled."""
     return replace_table(repair_events(read_events(spark, events_path)), repaired_path, "event_date")
 
 
-def publish_audited_batches(
-    spark: SparkSession, feed_path: str, published_path: str, quarantine_path: str, as_of: datetime
-) -> DataFrame:
+@scratch_scope()
+def publish_audited_batches(spark: SparkSession, feed_path: str, output_path: str, as_of: datetime) -> DataFrame:
     """Publish the loadable batches that pass every high-severity check, and quarantine the others whole.
 
-    Returns each batch's counts and decision.
+    Writes the tables ``published``, ``held`` and ``decisions`` under ``output_path``, and returns the last.
     """
-    typed = materialize(feed.distinct_lines(read_table(spark, feed_path, FEED)), "lines")
-    lines = feed.accepted_lines(typed)
-    decisions = materialize(feed.audit_batches(lines, as_of), "decisions")
+    lines = materialize(feed.distinct_lines(read_table(spark, feed_path, FEED)), "lines")
+    decisions = replace_table(feed.audit_batches(feed.accepted_lines(lines), as_of), f"{output_path}/decisions")
 
     def decided(decision: str) -> DataFrame:
-        batches = decisions.where(F.col("decision") == decision).select("batch_id")
-        return join_lookup(typed, batches, ["batch_id"], "line_no", "left_semi").select(*feed.TYPED_LINE)
+        batches = decisions.where(F.col("decision") == decision)
+        return feed.lines_by_batch(lines.select(*feed.TYPED_LINE), batches, "left_semi")
 
-    replace_table(decided("PUBLISH"), published_path, "event_date")
-    replace_table(decided("HOLD"), quarantine_path)
+    replace_table(decided("PUBLISH"), f"{output_path}/published", "event_date")
+    replace_table(decided("HOLD"), f"{output_path}/held")
     return decisions

@@ -23,7 +23,7 @@ from clicksieve.operators.skew import unseen
 from clicksieve.operators.violations import count_violations, row_failures, validate, verdict
 from clicksieve.schemas import CHANNEL_COUNTS, EVENTS
 from clicksieve.sources.increments import Increment, last_state, next_increment
-from clicksieve.sources.storage import materialize
+from clicksieve.sources.storage import materialize, scratch_scope
 from clicksieve.sources.tables import read_events, read_table, replace_table
 
 INCREMENTAL_AUDIT = (
@@ -91,6 +91,7 @@ def _track_times_ahead(run: Increment, check: Check, name: str) -> DataFrame:
     return earlier.where(~offends).selectExpr("-1L AS change")
 
 
+@scratch_scope()
 def update_mart(
     spark: SparkSession, events_path: str, state_path: str, mart_path: str, run_at: datetime, drain: bool = False
 ) -> DataFrame:

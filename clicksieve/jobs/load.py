@@ -13,7 +13,7 @@ from clicksieve.operators import feed
 from clicksieve.operators.ordering import assign_ids
 from clicksieve.schemas import EVENTS, FEED, LEDGER
 from clicksieve.sources.event_table import PARTITIONS, STORED_EVENTS, EventTable, log_path
-from clicksieve.sources.storage import exists, make_folder, materialize
+from clicksieve.sources.storage import exists, make_folder, materialize, publishing, scratch_scope
 from clicksieve.sources.tables import (
     commit_path,
     empty_table,
@@ -36,6 +36,7 @@ MERGE_LOG = (
 )
 
 
+@scratch_scope()
 def load_batches(
     spark: SparkSession,
     feed_path: str,
@@ -60,6 +61,7 @@ def load_batches(
     return table.ledger()
 
 
+@scratch_scope()
 def merge_batches(spark: SparkSession, feed_path: str, table_path: str, seed_path: str | None = None) -> DataFrame:
     """Upsert the waiting batches by event id, so that resent events correct rows instead of doubling them.
 
@@ -82,6 +84,7 @@ def merge_batches(spark: SparkSession, feed_path: str, table_path: str, seed_pat
     return used.join(table.read(), "id").select(*feed.LINE_KEY, "action", *EVENTS.names)
 
 
+@scratch_scope()
 def append_events(rows: DataFrame, table_path: str, as_of: datetime, order: Sequence[str]) -> None:
     """Append rows from any source as one unit, with new ids in ``order``. One breach refuses them all."""
     table = _open_table(rows.sparkSession, table_path, None)
@@ -91,6 +94,19 @@ def append_events(rows: DataFrame, table_path: str, as_of: datetime, order: Sequ
         writer(numbered.select(*EVENTS.names), "event_date").mode("append").parquet(folder)
 
 
+def compact_events(spark: SparkSession, table_path: str, compacted_path: str) -> None:
+    """Copy a table of many commits to a new one with a single commit, and so a few large files per day.
+
+    The ledger goes along, so loads can carry on there. The old table is left for its readers.
+    """
+    table = _open_table(spark, table_path, None)
+    if exists(spark, compacted_path):
+        raise FileExistsError(f"{compacted_path} exists already")
+    with publishing(spark, commit_path(compacted_path, 0)) as folder:
+        writer(table.read(), "event_date").mode("append").parquet(folder)
+        table.ledger().write.parquet(log_path(folder, "batches"))
+
+
 def _open_table(spark: SparkSession, table_path: str, seed_path: str | None) -> EventTable:
     table = EventTable(spark, table_path)
     table.create(seed_path)
@@ -99,7 +115,7 @@ def _open_table(spark: SparkSession, table_path: str, seed_path: str | None) ->
 
 
 def _waiting_lines(table: EventTable, feed_path: str, through_batch: int | None = None) -> DataFrame:
-    waiting = read_table(table.spark, feed_path, FEED).join(table.ledger(), "batch_id", "left_anti")
+    waiting = feed.lines_by_batch(read_table(table.spark, feed_path, FEED), table.ledger(), "left_anti")
     if through_batch is not None:
         waiting = waiting.where(F.col("batch_id") <= through_batch)
     return materialize(feed.distinct_lines(waiting), "lines")

@@ -15,7 +15,7 @@ from clicksieve.functions import urls
 from clicksieve.functions.events import channel_key, device
 from clicksieve.functions.times import moment
 from clicksieve.operators.sessions import session_starts
-from clicksieve.operators.skew import join_groups, salts_seen
+from clicksieve.operators.skew import join_groups, join_lookup, salts_seen
 from clicksieve.sources.storage import materialize
 from clicksieve.sources.tables import replace_table
 
@@ -69,8 +69,7 @@ def _predict(sessions: DataFrame, model: DataFrame) -> DataFrame:
     """Answer each distinct landing with its most confident context, and hand that to its sessions."""
     landings = sessions.groupBy(*_LANDING).agg(salts_seen("session_id"))
     answers = (
-        landings.select("*", _contexts())
-        .join(model, "context")
+        join_lookup(landings.select("*", _contexts()), model, ["context"], "page")
         .groupBy(*landings.columns)
         .agg(F.max(F.struct("confidence", "predicted_channel")).alias("best"))
         .select(*landings.columns, "best.*")

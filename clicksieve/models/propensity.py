@@ -28,7 +28,7 @@ _PRIOR_PRECISION = 4.0
 def session_purchase_propensity(events: DataFrame, train_before: datetime, model_path: str) -> DataFrame:
     """Score the sessions that start with a page view from ``train_before`` on, beside what they did.
 
-    A logistic regression is trained on the earlier ones and saved; the saved copy gives the scores.
+    A logistic regression is trained on the earlier ones and saved at a new path; the saved copy gives the scores.
     """
     starts = session_starts(events, "event_name", "source_medium", "is_mobile", "page_location")
     sessions = materialize(
@@ -58,7 +58,7 @@ def session_purchase_propensity(events: DataFrame, train_before: datetime, model
         maxIter=30,
         tol=1e-4,
     )
-    regression.fit(hasher.transform(training)).write().overwrite().save(model_path)
+    regression.fit(hasher.transform(training)).save(model_path)
 
     scored = LogisticRegressionModel.load(model_path).transform(hasher.transform(sessions.where("NOT is_training")))
     return scored.select("session_id", "purchased", vector_to_array("probability")[1].alias("probability"))

@@ -69,7 +69,7 @@ def estimate_purchase_values(events: DataFrame, train_before: datetime, model_pa
     """Estimate the later purchases, and all with an unusable amount, from currency and item count.
 
     The amount's logarithm is regressed on the usable purchases ingested before ``train_before``. The
-    model is saved, and the saved copy gives the estimates. They are null if nothing could be learned.
+    model is saved at a new path, and that copy gives the estimates. They are null without training rows.
     """
     has_items = ~standard_check("PURCHASE_bad_items").offends(train_before)
     features = {
@@ -88,6 +88,6 @@ def estimate_purchase_values(events: DataFrame, train_before: datetime, model_pa
         scored = others.withColumn("prediction", F.lit(None))
     else:
         # The slight penalty settles the weight of a currency that training has not seen.
-        LinearRegression(solver="normal", regParam=1e-3).fit(training).write().overwrite().save(model_path)
+        LinearRegression(solver="normal", regParam=1e-3).fit(training).save(model_path)
         scored = LinearRegressionModel.load(model_path).transform(others)
     return scored.select("id", "currency", "value", "value_usable", F.exp("prediction").alias("estimated_value"))

@@ -51,6 +51,27 @@ def channel_conversion(events: DataFrame) -> DataFrame:
     return counts.withColumn("conversion_rate", rate(F.col("purchases"), F.col("sessions")))
 
 
+def conversion_distortion(events: DataFrame, as_of: Clock, deviations: float = 1.96) -> DataFrame:
+    """Whether bad data moves a channel's conversion by more than chance would.
+
+    The margin is that of the all-data rate as a ratio of two sums over sessions, by the delta method.
+    The rate is no proportion, because a session can buy without a page view.
+    """
+    sessions = mark_events(events, as_of).groupBy("channel_key", "session_id").agg(*flag_aggregates())
+    both = F.expr("count(session_id) FILTER (WHERE all_has_view AND all_has_purchase) AS both")
+    channels = name_channels(sessions.groupBy("channel_key").agg(*session_aggregates(), both), events)
+    quality_rate, all_rate = (F.try_divide(f"{scenario}_purchases", f"{scenario}_sessions") for scenario in SCENARIOS)
+    squared_residuals = F.col("all_purchases") - 2 * all_rate * F.col("both") + all_rate**2 * F.col("all_sessions")
+    return channels.select(
+        "source_medium",
+        "all_sessions",
+        quality_rate.alias("quality_rate"),
+        all_rate.alias("all_rate"),
+        (quality_rate - all_rate).alias("shift"),
+        F.try_divide(deviations * F.sqrt(squared_residuals), "all_sessions").alias("margin"),
+    ).withColumn("is_material", F.coalesce(F.abs("shift") > F.col("margin"), F.lit(False)))
+
+
 def gate_rule_sensitivity(events: DataFrame, as_of: Clock) -> DataFrame:
     """Each channel's clean conversion if one gate condition alone were waived, for every condition."""
     conditions = gate_conditions(as_of)

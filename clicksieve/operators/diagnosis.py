@@ -7,11 +7,12 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicksieve.functions.events import ingest_date
+from clicksieve.functions.events import channel_key, ingest_date
 from clicksieve.functions.numbers import exact, totals
 from clicksieve.functions.text import is_one_of, label, lower_ascii
 from clicksieve.functions.times import Clock
 from clicksieve.operators.checks import STANDARD_CHECKS
+from clicksieve.operators.skew import with_group_aggregates
 from clicksieve.operators.violations import count_violations, fails, flag_events, per_check
 from clicksieve.sources.storage import materialize
 
@@ -121,3 +122,19 @@ def invalid_value_suggestions(events: DataFrame) -> DataFrame:
     )
     nearest = spellings.withColumn("nearest", F.array_min(options))
     return nearest.select(*spellings.columns, "nearest.suggestion", "nearest.distance")
+
+
+def channel_alias_suggestions(events: DataFrame) -> DataFrame:
+    """Channels that differ from a busier one only in spacing and separators, and so split its figures."""
+    spellings = events.where(F.col("source_medium").isNotNull()).groupBy("source_medium").count()
+    channels = spellings.groupBy(channel_key()).agg(
+        F.min("source_medium").alias("source_medium"), F.sum("count").alias("records")
+    )
+    alike = materialize(channels.withColumn("outline", F.regexp_replace("channel_key", r"[\s_-]", "")), "channels")
+    busiest = F.min(F.struct(-F.col("records"), "source_medium", "records")).alias("busiest")
+    return (
+        with_group_aggregates(alike, ["outline"], busiest, spread_by="source_medium")
+        .where("source_medium != busiest.source_medium")
+        .select("source_medium", "records", "busiest.source_medium", "busiest.records")
+        .toDF("source_medium", "records", "suggestion", "suggestion_records")
+    )

@@ -16,7 +16,7 @@ from clicksieve.functions.events import event_key
 from clicksieve.functions.parsing import parse
 from clicksieve.functions.times import Clock, moment
 from clicksieve.operators.ordering import assign_ids
-from clicksieve.operators.skew import join_lookup
+from clicksieve.operators.skew import join_groups, join_lookup, salts_seen
 from clicksieve.operators.violations import count_failed, flag_events, is_bad
 from clicksieve.schemas import EVENTS, FIELD_DEFAULTS, PAYLOAD_FIELDS, SENT_FIELDS, SEVERITIES, TEXT_LIMITS
 from clicksieve.sources.storage import materialize
@@ -24,11 +24,16 @@ from clicksieve.sources.storage import materialize
 LINE_KEY = ("batch_id", "line_no")
 TYPED_LINE = (*LINE_KEY, *SENT_FIELDS, "ingested_at")
 
-_PARSED_FIELDS = tuple(name for name in SENT_FIELDS if name not in TEXT_LIMITS)
+PARSED_FIELDS = tuple(name for name in SENT_FIELDS if name not in TEXT_LIMITS)
+
+
+def is_required(name: str) -> bool:
+    """Whether a sender has to supply the field."""
+    return not EVENTS[name].nullable and name not in FIELD_DEFAULTS
 
 
 def _with_parsed(feed: DataFrame) -> DataFrame:
-    return feed.withColumns({f"parsed_{name}": _parsed(name) for name in _PARSED_FIELDS})
+    return feed.withColumns({f"parsed_{name}": _parsed(name) for name in PARSED_FIELDS})
 
 
 @cache
@@ -39,8 +44,7 @@ def _parsed(name: str) -> Column:
 @cache
 def _breach(name: str) -> Column:
     """Why the table cannot take this field of a line; null if it can."""
-    required = not EVENTS[name].nullable and name not in FIELD_DEFAULTS
-    if_null = F.when(F.col(name).isNull(), "missing" if required else None)
+    if_null = F.when(F.col(name).isNull(), "missing" if is_required(name) else None)
     if name in TEXT_LIMITS:
         return if_null.when(F.length(name) > TEXT_LIMITS[name], "too_long")
     return if_null.when(F.col(f"parsed_{name}").isNull(), "unfit")
@@ -92,6 +96,12 @@ def batch_verdicts(lines: DataFrame) -> DataFrame:
     )
 
 
+def lines_by_batch(lines: DataFrame, batches: DataFrame, how: str) -> DataFrame:
+    """Keep (``left_semi``) or drop (``left_anti``) the lines of some batches, of which one may be a huge backlog."""
+    present = lines.groupBy("batch_id").agg(salts_seen("line_no")).join(batches, "batch_id", "left_semi")
+    return join_groups(lines, present, ["batch_id"], "line_no", how)
+
+
 def accepted_lines(lines: DataFrame) -> DataFrame:
     """The lines of the batches that have no breach at all."""
     refused = lines.where(F.col("breaches").isNotNull()).select("batch_id").distinct()

@@ -39,7 +39,7 @@ def gate_conditions(as_of: Clock) -> Mapping[str, Column]:
     """What a clean event must meet, by name. No condition is ever null."""
     return {
         "session": F.col("session_id").isNotNull(),
-        "clock": F.coalesce(F.col("event_ts") <= moment(as_of) + CLOCK_TOLERANCE, F.lit(False)),
+        "clock": F.col("event_ts").isNotNull() & (F.col("event_ts") <= moment(as_of) + CLOCK_TOLERANCE),
         "name": is_one_of("event_name", EVENT_NAMES),
         "channel": channel_key() != NULL_LABEL,
         "url": starts_with_any("page_location", WEB_SCHEMES),

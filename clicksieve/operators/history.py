@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.functions.events import event_key
 from clicksieve.functions.times import run_date
+from clicksieve.operators.checks import STANDARD_CHECKS
 from clicksieve.operators.ordering import assign_ids, look_along, max_before, min_after
 from clicksieve.operators.skew import join_lookup
 from clicksieve.schemas import SEVERITIES
+from clicksieve.sources.storage import materialize
+
+SUMMARY_SQL = """
+    SELECT run_at, severity, status, count(*) AS checks, sum(violations) AS total_violations
+    FROM {audit}
+    GROUP BY run_at, severity, status
+"""
 
 _RUN_ORDER = ("run_at", "id")
 
@@ -23,9 +31,7 @@ def purge_day(audit: DataFrame, day: date) -> DataFrame:
 
 def summarise_audit(audit: DataFrame) -> DataFrame:
     """Checks and violations by run, severity and status."""
-    return audit.groupBy("run_at", "severity", "status").agg(
-        F.count("*").alias("checks"), F.sum("violations").alias("total_violations")
-    )
+    return audit.sparkSession.sql(SUMMARY_SQL, audit=audit)
 
 
 def is_latest(audit: DataFrame) -> Column:
@@ -91,6 +97,34 @@ def failure_streaks(audit: DataFrame) -> DataFrame:
     ).drop("recovery")
 
 
+def reassemble_runs(audit: DataFrame, longest_pause: timedelta = timedelta(minutes=1)) -> DataFrame:
+    """The runs as they really happened, with the standard checks that each never got to.
+
+    ``run_at`` alone splits a run that read the clock twice and merges two that started together. In order
+    of id, a run instead goes on while the checks keep their order and their stamps stay close.
+    """
+    names = [check.name for check in STANDARD_CHECKS]
+    place = F.nullif(F.array_position(F.lit(names), F.col("check_name")), F.lit(0)).alias("place")
+    results = audit.select("id", "run_at", "check_name", "status", "violations", place)
+    paused = F.abs(F.col("run_at") - F.col("previous.run_at")) > longest_pause
+    opens = F.col("previous").isNull() | paused | (F.col("place") <= F.col("previous.place"))
+    marked = look_along(results, [], ["id"], previous=max_before(F.struct("id", "run_at", "place")))
+    marked = materialize(marked.select(*results.columns, F.when(opens, F.col("id")).alias("opens")), "run-starts")
+    missing = F.concat_ws(",", *(F.when(~F.bool_or(F.col("check_name") == name), name) for name in names))
+    return (
+        look_along(marked, [], ["id"], opened=max_before(F.col("opens")))
+        .groupBy(F.coalesce("opens", "opened").alias("first_id"))
+        .agg(
+            F.min("run_at").alias("started_at"),
+            F.max("run_at").alias("finished_at"),
+            F.count("*").alias("checks"),
+            F.count_if(F.col("status") == "FAIL").alias("failed_checks"),
+            F.sum("violations").alias("total_violations"),
+            F.nullif(missing, F.lit("")).alias("missing_checks"),
+        )
+    )
+
+
 def sampled_events(audit: DataFrame, events: DataFrame) -> DataFrame:
     """Follow the stored samples back to the events that still exist, once per check and event.
 

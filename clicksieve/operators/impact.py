@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.functions import urls
-from clicksieve.functions.events import channel_key, is_event
+from clicksieve.functions.events import channel_key, currency_code, is_event
 from clicksieve.functions.numbers import overall, total, totals
 from clicksieve.functions.text import fold, label, starts_with_any
 from clicksieve.functions.times import Clock, run_date
+from clicksieve.operators.conversion import name_channels
+from clicksieve.operators.duplicates import with_first_copy
 from clicksieve.operators.gate import is_clean
-from clicksieve.operators.violations import flag_events, is_bad
+from clicksieve.operators.violations import flag_events, is_bad, row_failures
 from clicksieve.schemas import WEB_SCHEMES
 
 
@@ -109,6 +111,28 @@ def financial_impact(events: DataFrame, as_of: Clock) -> DataFrame:
     )
 
 
+def channel_revenue(events: DataFrame, as_of: Clock) -> DataFrame:
+    """Each channel's recorded purchase value per accepted currency, beside the part that can be trusted.
+
+    A purchase is trusted if it fails no row-level check and is the first such purchase of its order id.
+    """
+    order_key = F.when(row_failures(as_of) == 0, fold("transaction_id")).alias("order_key")
+    purchases = events.where(is_event("purchase")).select("id", channel_key(), currency_code(), "value", order_key)
+    trusted = F.col("order_key").isNotNull() & (F.col("id") == F.coalesce("first_id", "id"))
+    value = F.col("value").cast("decimal(18,2)")
+    revenue = (
+        with_first_copy(purchases, ["order_key"])
+        .groupBy("channel_key", "currency")
+        .agg(
+            F.count("*").alias("recorded_purchases"),
+            total(value).alias("recorded_value"),
+            F.count_if(trusted).alias("trusted_orders"),
+            total(value, trusted).alias("trusted_value"),
+        )
+    )
+    return name_channels(revenue.dropna(subset="currency"), events)
+
+
 def page_quality(events: DataFrame, as_of: Clock) -> DataFrame:
     """Records, bad records and the sessions that they touch, for each well-formed host and path."""
     page = urls.host("page_location").alias("host"), urls.path("page_location").alias("path")

@@ -5,6 +5,6 @@ WITH waivers AS (
 SELECT channel AS source_medium, waived, count(*) FILTER (passes AND met = 0) AS regained_records,
        count(DISTINCT session_id) FILTER (passes AND is_view) AS sessions,
        count(DISTINCT session_id) FILTER (passes AND is_purchase) AS purchases,
-       coalesce((20000 * purchases + sessions) // nullif(2 * sessions, 0), 0) * 0.0001 AS conversion_rate
+       coalesce((20000 * purchases + sessions) // nullif(2 * sessions, 0), 0) * 0.000100 AS conversion_rate
 FROM (SELECT *, list_sum(conditions) - met = 5 AS passes FROM waivers)
 GROUP BY channel, waived

@@ -13,8 +13,8 @@ SELECT updated_at, channel AS source_medium,
        count(DISTINCT session_id) FILTER (is_view) AS all_sessions,
        count(DISTINCT session_id) FILTER (is_purchase) AS all_purchases,
        count(*) FILTER (clean) AS quality_records_by_source, count(*) AS all_records_by_source,
-       coalesce((20000 * quality_purchases + quality_sessions) // nullif(2 * quality_sessions, 0), 0) * 0.0001
+       coalesce((20000 * quality_purchases + quality_sessions) // nullif(2 * quality_sessions, 0), 0) * 0.000100
            AS quality_conversion_rate,
-       coalesce((20000 * all_purchases + all_sessions) // nullif(2 * all_sessions, 0), 0) * 0.0001
+       coalesce((20000 * all_purchases + all_sessions) // nullif(2 * all_sessions, 0), 0) * 0.000100
            AS all_conversion_rate
 FROM seen GROUP BY updated_at, channel

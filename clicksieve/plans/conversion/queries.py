@@ -136,3 +136,8 @@ def approx_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors, and those who lost events to the gate, over 1, 7 and 28 days, from stored daily sketches."""
     stored = mart.store_reach_sketches(spark, events_path(data_dir), _new_table(spark, "reach"), AS_OF)
     return sketches.rolling_reach(stored)
+
+
+def conversion_distortion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channels whose conversion bad data moves by more than its margin of error."""
+    return breakdowns.conversion_distortion(web_events(spark, data_dir), AS_OF)

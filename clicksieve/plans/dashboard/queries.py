@@ -90,3 +90,8 @@ def financial_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that send bad events."""
     return impact.page_quality(web_events(spark, data_dir), AS_OF)
+
+
+def channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's recorded revenue beside that of its sound orders, each counted once."""
+    return impact.channel_revenue(web_events(spark, data_dir), AS_OF)

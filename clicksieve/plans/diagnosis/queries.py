@@ -61,3 +61,8 @@ def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_purchase_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How bad data shifts the percentiles of purchase amounts."""
     return sketches.approx_purchase_quantiles(web_events(spark, data_dir), AS_OF)
+
+
+def channel_alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The misspelled channels that split the figures of a busier one."""
+    return diagnosis.channel_alias_suggestions(web_events(spark, data_dir))

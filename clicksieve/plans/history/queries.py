@@ -61,3 +61,8 @@ def audit_history_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     return restore_history(
         spark, export_lines_path(data_dir), f"{folder}/history", f"{folder}/damaged", history_path(data_dir)
     )
+
+
+def audit_run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The real runs in the history, and the checks that each of them is missing."""
+    return history.reassemble_runs(audit_history(spark, data_dir))

@@ -9,6 +9,7 @@ from clicksieve.jobs import load
 from clicksieve.jobs.cleanse import publish_audited_batches
 from clicksieve.jobs.refresh import Locations, full_refresh
 from clicksieve.operators import feed, ordering
+from clicksieve.operators.feed_mending import repair_suggestions
 from clicksieve.operators.impact import daily_contents
 from clicksieve.plans.inputs import AS_OF, event_feed, events_path, feed_path, history_path, web_events
 from clicksieve.sources.storage import scratch_folder
@@ -70,8 +71,7 @@ def merge_feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_before_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each loadable batch is published or held, judging it on its own."""
-    folder = scratch_folder(spark, "publish")
-    return publish_audited_batches(spark, feed_path(data_dir), f"{folder}/published", f"{folder}/held", AS_OF)
+    return publish_audited_batches(spark, feed_path(data_dir), scratch_folder(spark, "publish"), AS_OF)
 
 
 def event_date_partitioning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +84,8 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "refresh")
     locations = Locations.under(folder, feed_path(data_dir), events_path(data_dir), history_path(data_dir))
     return full_refresh(spark, locations, AS_OF)
+
+
+def feed_repair_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each breach in the feed could be mended, and which refused batches that would save."""
+    return repair_suggestions(event_feed(spark, data_dir))

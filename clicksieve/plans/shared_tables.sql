@@ -85,15 +85,15 @@ channel_counts AS (
 -- (20000 * n + d) // (2 * d) is n / d in ten-thousandths, rounded half up.
 mart AS (
     SELECT source_medium, quality_sessions, quality_purchases,
-           coalesce((20000 * quality_purchases + quality_sessions) // nullif(2 * quality_sessions, 0), 0) * 0.0001
+           coalesce((20000 * quality_purchases + quality_sessions) // nullif(2 * quality_sessions, 0), 0) * 0.000100
                AS quality_conversion_rate,
            all_sessions, all_purchases,
-           coalesce((20000 * all_purchases + all_sessions) // nullif(2 * all_sessions, 0), 0) * 0.0001
+           coalesce((20000 * all_purchases + all_sessions) // nullif(2 * all_sessions, 0), 0) * 0.000100
                AS all_conversion_rate,
-           ((2000000 * q + q_total) // (2 * q_total))::BIGINT * 0.0001 AS pct_quality_records,
-           ((2000000 * a + a_total) // (2 * a_total))::BIGINT * 0.0001 AS pct_all_records,
+           ((2000000 * q + q_total) // (2 * q_total))::BIGINT * 0.000100 AS pct_quality_records,
+           ((2000000 * a + a_total) // (2 * a_total))::BIGINT * 0.000100 AS pct_all_records,
            ((2000000 * abs(q * a_total - a * q_total) + q_total * a_total) // (2 * q_total * a_total))::BIGINT
-               * sign(q * a_total - a * q_total) * 0.0001 AS pct_diff_quality_minus_all,
+               * sign(q * a_total - a * q_total) * 0.000100 AS pct_diff_quality_minus_all,
            q AS quality_records_by_source, a AS all_records_by_source,
            TIMESTAMP '2024-01-31' AS updated_at
     FROM channel_counts

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from clicksieve.functions.parsing import parse
+from clicksieve.sources.storage import require_replaceable
 
 NULL_TEXT = "NULL"
 SECONDS = "yyyy-MM-dd HH:mm:ss"
@@ -30,6 +31,7 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, path: str, time_format: str = MICROSECONDS) -> None:
     """Replace the export at ``path`` with the rows."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").options(
         **_DIALECT, timestampNTZFormat=time_format, maxRecordsPerFile=RECORDS_PER_FILE
     ).csv(path)

@@ -1,16 +1,23 @@
-"""Folders on the cluster's file system: publishing them atomically, and shared scratch space."""
+"""Folders on the cluster's file system: publishing them atomically, and shared scratch space.
+
+Nothing here removes a folder other than one that it has just made itself, under a random name.
+"""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+_scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds the path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -31,7 +38,8 @@ def list_names(spark: SparkSession, pattern: str) -> list[str]:
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents, if they are missing."""
     file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
+    if not file_system.mkdirs(location):
+        raise OSError(f"could not create {path}")
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -44,6 +52,24 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise unless the path is free or holds only Spark's own output, so that a mistyped one loses nothing."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location) or exists(spark, f"{path}/_SUCCESS"):
+        return
+    is_output = (name.startswith(("part-", "_", ".")) or "=" in name for name in list_names(spark, f"{path}/*"))
+    if not (file_system.getFileStatus(location).isDirectory() and all(is_output)):
+        raise FileExistsError(f"{path} is not an earlier output, and so is not replaced")
+
+
+def _new_folder(spark: SparkSession, prefix: str) -> tuple[str, Callable[[], object]]:
+    """Make a folder that nothing else can have written to; return its path and the means to remove it."""
+    path = prefix + uuid.uuid4().hex
+    make_folder(spark, path)
+    file_system, location = _locate(spark, path)
+    return path, lambda: file_system.delete(location, True)
+
+
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a hidden folder to write into, and rename it to ``path`` if the block succeeds.
@@ -52,13 +78,12 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     folders atomically. A failed block leaves nothing behind.
     """
     file_system, location = _locate(spark, path)
-    staging = f"{file_system.makeQualified(location).getParent().toString()}/_staging/{uuid.uuid4().hex}"
-    make_folder(spark, staging)
+    staging, discard = _new_folder(spark, f"{file_system.makeQualified(location).getParent().toString()}/_staging/")
     try:
         yield staging
         move(spark, staging, path)
     except Exception:
-        file_system.delete(_locate(spark, staging)[1], True)
+        discard()
         raise
 
 
@@ -74,14 +99,27 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    path = f"{_shared_root(spark)}/clicksieve-{purpose}-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    """Make a new folder under ``spark.checkpoint.dir``.
+
+    It lasts until the enclosing :func:`scratch_scope` ends or, outside one, until the application does.
+    """
+    path, discard = _new_folder(spark, f"{_shared_root(spark)}/clicksieve-{purpose}-")
+    if (scope := _scratch_scope.get()) is not None:
+        scope.callback(discard)
+    else:
+        file_system, location = _locate(spark, path)
+        file_system.deleteOnExit(location)
     return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back the scratch space that a block or function takes. Nothing that outlives it may read any."""
+    with ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once, into a scratch table, and return a reader of that table.
 

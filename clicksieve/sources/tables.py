@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clicksieve.schemas import EVENTS
-from clicksieve.sources.storage import exists, list_names, publishing
+from clicksieve.sources.storage import exists, list_names, publishing, require_replaceable
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -60,6 +60,7 @@ def create_table(rows: DataFrame, path: str, *partition_by: str) -> None:
 
 def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the whole table with the rows, and return a reader of it."""
+    require_replaceable(rows.sparkSession, path)
     writer(rows, *partition_by).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import BooleanType, LongType, StructType, TimestampNTZTyp
 
 from clicksieve.functions.times import moment
 from clicksieve.operators.checkouts import ARRIVAL_GAP, checkout_steps, match_checkouts
+from clicksieve.sources.storage import scratch_scope
 from clicksieve.sources.tables import append_commit, last_commit
 from clicksieve.streaming.carry_over import CarryOver
 
@@ -34,6 +35,7 @@ def settle_purchases(events: DataFrame, table_path: str, state_path: str) -> Dat
     """
     carried = CarryOver(state_path, _STEPS)
 
+    @scratch_scope()
     def settle(increment: DataFrame, batch_id: int) -> None:
         now = increment.agg(F.max("ingested_at")).first()[0] or datetime.min
         steps = checkout_steps(increment).unionByName(carried.left_by(increment.sparkSession, batch_id - 1))

@@ -20,7 +20,7 @@ ODD_VALUES = {
     "event_name": ["PÚRCHASE", "Page_View", "pa\N{COMBINING ACUTE ACCENT}ge_view", "purchase ", "", "NULL", "🎁", "Éx"],
     "source_medium": [
         *(None, None, "", "(null)", "(NULL)", "(all)", "NULL"),
-        *("Promoção", "PROMOCAO", ' a,"b" \\', "#x\ny"),
+        *("Promoção", "PROMOCAO", "Search ", "ma_il", ' a,"b" \\', "#x\ny"),
     ],
     "page_location": [
         *(None, "", "http://", "htp:/x", " https://a", "HTTPS://Shop.Example:80?q=/a#b", "https://É.example/É#?"),
@@ -36,13 +36,15 @@ ODD_VALUES = {
 
 ODD_TEXT = {
     "event_ts": [None, "", "2024-02-30 10:00:00", "2024-01-25 24:00:00", "2024-01-25T10:00:00", "2024-01-25 10:00:00.5"]
-    + ["2024-01-25 10:00:00.1234567", "2024-01-25 10:00:00\n", "2024-03-10 02:30:00", "2024-01-25 10:00:00."],
-    "event_date": [None, "0000-01-01", "2024-1-5", "2023-02-29", "2024-02-29", " 2024-01-25"],
+    + ["2024-01-25 10:00:00.1234567", "2024-01-25 10:00:00\n", "2024-03-10 02:30:00", "2024-01-25 10:00:00."]
+    + ["1706180400120"],
+    "event_date": [None, "0000-01-01", "2024-1-5", "2023-02-29", "2024-02-29", " 2024-01-25"]
+    + ["25/01/2024", "05/01/2024"],
     "user_pseudo_id": [None, "🎁" * 64, "🎁" * 65],
     "session_id": ["", "+1", "1.0", "٣", "-9223372036854775808", "9223372036854775808", "007"],
     "event_name": [None, "x" * 65],
     "items": ["2147483647", "2147483648", "1 ", "-0"],
-    "value": ["99999999.994", "99999999.995", "-3.125", "0.004", ".5", "5.", "1e3", "NaN", "40"],
+    "value": ["99999999.994", "99999999.995", "-3.125", "0.004", ".5", "5.", "1e3", "NaN", "40", "1,50", "1,500"],
     "currency": ["x" * 10, "x" * 10 + " "],
     "is_mobile": [None, "", "127", "128", "true"],
 }

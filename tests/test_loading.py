@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from clicksieve.jobs import load, refresh
 from clicksieve.jobs.cleanse import publish_audited_batches, publish_deduplicated
-from clicksieve.plans.inputs import AS_OF, events_path, feed_path, history_path
+from clicksieve.operators.feed import contract_breaches
+from clicksieve.operators.feed_mending import mend_feed, repair_suggestions
+from clicksieve.plans.inputs import AS_OF, event_feed, events_path, feed_path, history_path
 from clicksieve.plans.loading.queries import full_refresh_run
 from clicksieve.schemas import FEED
 from clicksieve.sources.event_table import EventTable
 from clicksieve.sources.tables import read_events
-from tests.compare import expected_rows
+from tests.compare import assert_same_rows, expected_rows
 from tests.rows import audit_row, dicts, event, feed_line, files, frame, read_rows, write_rows, write_tables
 
 
@@ -85,6 +87,32 @@ def test_merge_leaves_no_old_copy_even_if_it_is_stopped(spark, tmp_path, monkeyp
     assert files(table) == merged
 
 
+def test_compacted_table_has_the_same_rows_and_remembers_its_batches(spark, locations, tmp_path):
+    feed, table, _ = locations
+    compacted = str(tmp_path / "compacted")
+    load.load_batches(spark, *locations, through_batch=2)
+    load.compact_events(spark, table, compacted)
+    assert_same_rows(read_events(spark, compacted), read_events(spark, table))
+    assert len(read_events(spark, compacted).inputFiles()) == 1
+    load.load_batches(spark, feed, compacted)
+    assert [row_id for row_id, _ in stored_ids(spark, compacted)] == [7, 8, 9, 10]
+
+
+def test_ids_count_on_after_a_commit_that_refused_everything(spark, locations):
+    for last_batch in (1, 2, 3):
+        load.load_batches(spark, *locations, through_batch=last_batch)
+    assert [row_id for row_id, _ in stored_ids(spark, locations[1])] == [7, 8, 9, 10]
+
+
+def test_mending_removes_exactly_the_breaches_with_a_remedy(spark, awkward_dir):
+    lines = event_feed(spark, awkward_dir)
+    hopeless = repair_suggestions(lines).where("remedy IS NULL")
+    remaining = contract_breaches(mend_feed(lines))
+    assert_same_rows(remaining, hopeless.select(*remaining.columns))
+    sound = lines.join(contract_breaches(lines), ["batch_id", "line_no"], "left_anti")
+    assert_same_rows(mend_feed(sound), sound)
+
+
 def test_appending_fills_defaults_and_refuses_all_rows_for_one_breach(spark, tmp_path):
     table = str(tmp_path / "events")
     rows = frame(spark, [event(30), event(20)]).drop("is_mobile", "ingested_at")
@@ -99,7 +127,7 @@ def test_appending_fills_defaults_and_refuses_all_rows_for_one_breach(spark, tmp
 def test_held_batches_are_quarantined_whole(spark, tmp_path):
     lines = [feed_line(1, 1, session_id=None), feed_line(2, 1), feed_line(2, 2, value="0"), feed_line(3, 1, items="x")]
     published, held = str(tmp_path / "published"), str(tmp_path / "held")
-    publish_audited_batches(spark, write_rows(tmp_path / "feed.parquet", lines, FEED), published, held, AS_OF)
+    publish_audited_batches(spark, write_rows(tmp_path / "feed.parquet", lines, FEED), str(tmp_path), AS_OF)
     assert [row.batch_id for row in spark.read.parquet(published).collect()] == [1]
     assert [row.batch_id for row in spark.read.parquet(held).collect()] == [2, 2]
 

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql.types import LongType, StringType, StructType
 
 from clicksieve.sources.csv_files import read_csv, write_csv
-from clicksieve.sources.storage import materialize, publishing, scratch_folder
-from clicksieve.sources.tables import append_commit, last_commit
+from clicksieve.sources.storage import exists, materialize, publishing, scratch_folder, scratch_scope
+from clicksieve.sources.tables import append_commit, last_commit, replace_table
 from tests.awkward import ODD_VALUES
 from tests.compare import assert_same_rows
 from tests.rows import files, frame
@@ -43,6 +43,23 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_scope_gives_back_only_its_own_scratch_space(spark):
+    outside = scratch_folder(spark, "test")
+    with scratch_scope():
+        inside = scratch_folder(spark, "test")
+        assert exists(spark, inside)
+    assert exists(spark, outside) and not exists(spark, inside)
+
+
+@pytest.mark.parametrize("replace", [replace_table, write_csv])
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_replacing_never_destroys_what_is_not_an_output(spark, tmp_path, replace, target):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        replace(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
