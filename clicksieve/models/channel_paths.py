@@ -8,10 +8,11 @@ of leading channels; paths through the long tail are folded in with sparse produ
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,44 +91,63 @@ def _count_steps(events: DataFrame, as_of: Clock) -> DataFrame:
 def _removal_losses(moves: DataFrame, states: list[str], has_tail: bool) -> tuple[float, DataFrame]:
     """The chance of winning from the start, and the part of it that is lost without each channel."""
     spark = moves.sparkSession
-    if has_tail:
-        moves = materialize(moves, "moves")
-        from_leading, to_leading = F.col("source").isin(states), F.col("target").isin(states)
-        into_tail = moves.where(from_leading & ~to_leading)
-        tail = moves.where(~to_leading).select("target")
-        within_tail = _expected_visits(tail, moves.where(~from_leading & ~to_leading))
-        out_of_tail = materialize(_multiply(within_tail, moves.where(~from_leading & to_leading)), "exits")
-        moves = _add(moves.where(from_leading & to_leading), _multiply(into_tail, out_of_tail))
+    tail = _Tail.split_off(moves, states) if has_tail else None
+    visits = _invert(tail.reduced_moves if tail else moves, states)
+    start, won = states.index(START), states.index(WON)
+    lost = visits[start] / visits.diagonal() * visits[:, won]
+    losses = spark.createDataFrame(pa.table({"channel_key": states, "loss": lost}))
+    if tail:
+        entries = {"source": np.repeat(states, len(states)), "target": states * len(states), "weight": visits.ravel()}
+        losses = losses.union(tail.losses(spark.createDataFrame(pa.table(entries))))
+    return float(visits[start, won]), losses
 
+
+def _invert(moves: DataFrame, states: list[str]) -> np.ndarray:
+    """``N`` for a chain on the leading states, which has at most one move for each two of them."""
     index = {state: position for position, state in enumerate(states)}
     matrix = np.eye(len(states))
-    # At most one row for each two of the leading states.
     for source, target, weight in moves.collect():
         matrix[index[source], index[target]] -= weight
-    visits = np.linalg.inv(matrix)
-    start, won = index[START], index[WON]
-    leading_losses = pd.DataFrame({"channel_key": states, "loss": visits[start] / visits.diagonal() * visits[:, won]})
-    losses = spark.createDataFrame(leading_losses)
-
-    if has_tail:
-        entries = pd.DataFrame(visits, index=states, columns=states).stack().reset_index()
-        leading_visits = spark.createDataFrame(entries, "source string, target string, weight double")
-        losses = losses.union(_tail_losses(leading_visits, _multiply(into_tail, within_tail), within_tail, out_of_tail))
-    return float(visits[start, won]), losses
+    return np.linalg.inv(matrix)
 
 
-def _tail_losses(leading_visits: DataFrame, entering: DataFrame, within: DataFrame, leaving: DataFrame) -> DataFrame:
-    """The three entries of ``N`` that each tail channel needs, by the formula for a block inverse."""
-    onward = _multiply(leaving, leading_visits)
-    reached = _multiply(leading_visits.where(F.col("source") == START), entering)
-    came_back = onward.join(entering.toDF("target", "source", "back"), ["source", "target"])
-    parts = (
-        reached.selectExpr("target AS channel_key", "weight AS reached", "0D AS returns", "0D AS wins")
-        .union(within.where("source = target").selectExpr("source", "0D", "weight", "0D"))
-        .union(came_back.selectExpr("source", "0D", "weight * back", "0D"))
-        .union(onward.where(F.col("target") == WON).selectExpr("source", "0D", "0D", "weight"))
-    )
-    return parts.groupBy("channel_key").agg((F.sum("reached") / F.sum("returns") * F.sum("wins")).alias("loss"))
+@dataclass(frozen=True)
+class _Tail:
+    """The channels beyond the leading ones, as sparse matrices with rows of (source, target, weight).
+
+    ``within`` holds the expected visits during one stay in the tail. ``entering`` holds the same from each
+    leading state, and ``leaving`` the chance that the stay ends in each. In ``reduced_moves`` a whole stay
+    counts as a single move between leading states.
+    """
+
+    entering: DataFrame
+    within: DataFrame
+    leaving: DataFrame
+    reduced_moves: DataFrame
+
+    @classmethod
+    def split_off(cls, moves: DataFrame, leading_states: list[str]) -> _Tail:
+        """Solve the chain's tail in Spark."""
+        moves = materialize(moves, "moves")
+        from_leading, to_leading = F.col("source").isin(leading_states), F.col("target").isin(leading_states)
+        into_tail = moves.where(from_leading & ~to_leading)
+        within = _expected_visits(moves.where(~to_leading).select("target"), moves.where(~from_leading & ~to_leading))
+        leaving = materialize(_multiply(within, moves.where(~from_leading & to_leading)), "exits")
+        reduced_moves = _add(moves.where(from_leading & to_leading), _multiply(into_tail, leaving))
+        return cls(_multiply(into_tail, within), within, leaving, reduced_moves)
+
+    def losses(self, leading_visits: DataFrame) -> DataFrame:
+        """Each tail channel's loss. Its three entries of ``N`` follow from the formula for a block inverse."""
+        onward = _multiply(self.leaving, leading_visits)
+        reached = _multiply(leading_visits.where(F.col("source") == START), self.entering)
+        came_back = onward.join(self.entering.toDF("target", "source", "back"), ["source", "target"])
+        parts = (
+            reached.selectExpr("target AS channel_key", "weight AS reached", "0D AS returns", "0D AS wins")
+            .union(self.within.where("source = target").selectExpr("source", "0D", "weight", "0D"))
+            .union(came_back.selectExpr("source", "0D", "weight * back", "0D"))
+            .union(onward.where(F.col("target") == WON).selectExpr("source", "0D", "0D", "weight"))
+        )
+        return parts.groupBy("channel_key").agg((F.sum("reached") / F.sum("returns") * F.sum("wins")).alias("loss"))
 
 
 def _expected_visits(states: DataFrame, moves: DataFrame) -> DataFrame:

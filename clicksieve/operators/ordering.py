@@ -99,7 +99,9 @@ def _cut_into_slices(rows: DataFrame, keys: list[str], order: Sequence[str]) ->
         further = f"_slice + {1 << bit}"
         step = F.expr(f"IF(try_element_at(_cuts, {further}) <= _position, {further}, _slice)")
         sliced = sliced.withColumn("_slice", step)
-    return sliced
+    # The optimizer traces a join key back by substituting projections into each other, which triples the
+    # expression with every step. It stops at a generator.
+    return sliced.withColumn("_slice", F.explode(F.array("_slice")))
 
 
 def _pick_cuts(positioned: DataFrame, keys: list[str], limit: int) -> DataFrame:

@@ -17,6 +17,9 @@ from clicksieve.sources.storage import make_folder, move
 
 StreamingJob = Callable[[DataFrame], DataStreamWriter]
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_ROWS_PER_PARTITION = 250_000
+
 
 def read_inbox(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet files that arrive anywhere under ``path``, as a stream."""
@@ -36,15 +39,22 @@ def replay(table: DataFrame, arrival: str, job: StreamingJob, folder: str, incre
     """
     spark = table.sparkSession
     staged, inbox, checkpoint = (f"{folder}/{name}" for name in ("staged", "inbox", "checkpoint"))
-    first, last = table.agg(F.min(arrival), F.max(arrival)).first()
+    first, last, rows = table.agg(F.min(arrival), F.max(arrival), F.count("*")).first()
     bounds = [first + (last - first) * step / increments for step in range(1, increments)] if first else []
     increment = sum(((F.col(arrival) >= moment(bound)).cast("int") for bound in bounds), F.lit(0))
     table.withColumn("increment", increment).write.partitionBy("increment").parquet(staged)
 
     make_folder(spark, inbox)
     writer = job(read_inbox(spark, inbox, table.schema))
-    for number in range(len(bounds) + 1):
-        make_folder(spark, f"{staged}/increment={number}")
-        move(spark, f"{staged}/increment={number}", f"{inbox}/{number}")
-        run_available(writer, checkpoint)
+    with session_settings(spark, {_PARTITIONS: str(_partitions_for(spark, rows))}):
+        for number in range(len(bounds) + 1):
+            make_folder(spark, f"{staged}/increment={number}")
+            move(spark, f"{staged}/increment={number}", f"{inbox}/{number}")
+            run_available(writer, checkpoint)
     return checkpoint
+
+
+def _partitions_for(spark: SparkSession, rows: int) -> int:
+    """Spark cannot merge the partitions of a state store, so a small table gets no more than it can use."""
+    useful = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_PARTITION)
+    return min(useful, int(spark.conf.get(_PARTITIONS)))

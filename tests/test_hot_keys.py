@@ -1,5 +1,7 @@
 """The building blocks for dominant keys give plain results and do spread the work."""
 
+import time
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from clicksieve.operators import ordering, skew
 from clicksieve.operators.ordering import assign_ids, look_along, max_before, min_after, sum_before
 from clicksieve.operators.skew import join_lookup, unseen, with_group_aggregates
+from clicksieve.session import session_settings
 from tests.compare import assert_same_rows, executed_plan
 
 ROWS = 60_000
@@ -27,11 +30,8 @@ def lopsided(spark):
 def plain_shuffles(spark):
     """Keep Spark from broadcasting or merging partitions, as it would have to on a large table."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with session_settings(spark, settings):
+        yield
 
 
 def largest_partition(rows, result: str) -> int:
@@ -61,6 +61,13 @@ def test_ids_follow_the_order_however_the_rows_are_partitioned(lopsided):
     assert [row.number for row in in_order] == list(range(2**40 + 1, 2**40 + ROWS + 1))
 
 
+def test_planning_stays_quick_with_the_partitions_of_a_large_cluster(spark, lopsided):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        started = time.monotonic()
+        assign_ids(lopsided, ["key", "id"], name="number").explain()
+        assert time.monotonic() - started < 30
+
+
 @pytest.mark.usefixtures("plain_shuffles")
 def test_looking_along_spreads_a_dominant_key(lopsided):
     looked = look_along(lopsided, ["key"], ["time", "id"], total=sum_before(F.col("amount")))
