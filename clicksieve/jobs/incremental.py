@@ -24,7 +24,7 @@ from clicksieve.operators.violations import count_violations, row_failures, vali
 from clicksieve.schemas import CHANNEL_COUNTS, EVENTS
 from clicksieve.sources.increments import Increment, last_state, next_increment
 from clicksieve.sources.storage import materialize, scratch_scope
-from clicksieve.sources.tables import read_events, read_table, replace_table
+from clicksieve.sources.tables import read_table, replace_table
 
 INCREMENTAL_AUDIT = (
     StructType()
@@ -51,9 +51,8 @@ def update_audit(
     The job remembers the keys seen, since repeats span runs, and the times still ahead of the clock,
     since it catches up with those. Every run of one table must use the same checks.
     """
-    events = read_events(spark, events_path)
-    validate(checks, events)
-    with next_increment(events, audit_path, run_at, drain) as run:
+    validate(checks, EVENTS)
+    with next_increment(spark, events_path, audit_path, run_at, drain) as run:
         if run:
             run.store("results", _audit_results(run, checks)).write.mode("append").parquet(run.folder)
     return read_table(spark, audit_path, INCREMENTAL_AUDIT)
@@ -99,7 +98,7 @@ def update_mart(
 
     ``updated_at`` is the last run that brought the channel an event; other channels keep their rows.
     """
-    with next_increment(read_events(spark, events_path), state_path, run_at, drain) as run:
+    with next_increment(spark, events_path, state_path, run_at, drain) as run:
         if run:
             marked = _mark_due_events(run)
             new_records = marked.groupBy("channel_key", label("source_medium").alias("source_medium")).agg(

@@ -97,12 +97,13 @@ def append_events(rows: DataFrame, table_path: str, as_of: datetime, order: Sequ
 def compact_events(spark: SparkSession, table_path: str, compacted_path: str) -> None:
     """Copy a table of many commits to a new one with a single commit, and so a few large files per day.
 
-    The ledger goes along, so loads can carry on there. The old table is left for its readers.
+    The ledger and the numbering of commits go along, so loads and incremental jobs can carry on there.
+    The old table is left for its readers.
     """
     table = _open_table(spark, table_path, None)
     if exists(spark, compacted_path):
         raise FileExistsError(f"{compacted_path} exists already")
-    with publishing(spark, commit_path(compacted_path, 0)) as folder:
+    with publishing(spark, commit_path(compacted_path, last_commit(spark, table_path) + 1)) as folder:
         writer(table.read(), "event_date").mode("append").parquet(folder)
         table.ledger().write.parquet(log_path(folder, "batches"))
 

@@ -44,7 +44,7 @@ def _by_position(values: dict[int, Column]) -> Column:
 
 def check_verdicts(events: DataFrame, as_of: Clock, checks: Sequence[Check] = STANDARD_CHECKS) -> DataFrame:
     """Each check's violations and status; every check has a row, even without events."""
-    validate(checks, events)
+    validate(checks, events.schema)
     # Rows minus values: this reads the same columns as the samples do, so both share one shuffle.
     surplus = {
         position: repeats.agg(total("count") - F.count(checks[position].column)).scalar()
@@ -70,7 +70,7 @@ def violation_samples(
     The newest rows come first. A ``not_future`` check starts with the times furthest ahead, and
     a ``unique`` check with the most repeated values.
     """
-    validate(checks, events)
+    validate(checks, events.schema)
     shown_by: dict[str, list[int]] = {}
     for position, check in enumerate(checks):
         for field in _shown_fields(check):

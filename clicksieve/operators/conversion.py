@@ -63,8 +63,11 @@ def record_aggregates() -> list[Column]:
 def flag_aggregates() -> list[Column]:
     """Roll marked events up to a session: its records and flags on all events, then on clean ones."""
     quality_records, all_records = record_aggregates()
-    flags = [F.bool_or(flag).alias(flag) for flag in SESSION_COUNTS.values()]
-    return [all_records, *flags[2:], quality_records, *flags[:2]]
+    return [all_records, *_any_raises("all"), quality_records, *_any_raises("quality")]
+
+
+def _any_raises(scenario: str) -> list[Column]:
+    return [F.bool_or(flag).alias(flag) for flag in (f"{scenario}_has_view", f"{scenario}_has_purchase")]
 
 
 def session_aggregates() -> list[Column]:

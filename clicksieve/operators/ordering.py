@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 
 from clicksieve.functions.numbers import drawn
 
-# The share of rows that may become a cut, so a key with a few dozen rows is rarely cut at all.
+# The share of rows that may become a cut, and how many of those do for each shuffle partition.
 CUT_CANDIDATE_SHARE = 1 / 512
 CUTS_PER_PARTITION = 8
-# Bounds both broadcasts: the cuts themselves, and the summaries of at most twice as many slices.
+
+# A key that draws fewer cuts has about half a partition's rows or less, and stays whole.
+MIN_CUTS = 4
+
+# Bounds both broadcasts: the cuts themselves, and the summaries of the slices between them.
 MAX_CUTS = 2**16 - 1
 
 
@@ -56,27 +60,23 @@ def look_along(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **loo
     """Add one column for each look, going through each key's rows in ascending ``order``.
 
     Keys must not be null; without keys, the whole table is one sequence. Rows that tie in ``order``
-    come in any order. ``rows`` is read three times, so materialize it first if it is costly.
+    come in any order. ``rows`` is read at once to find the cuts, and up to twice more by the result,
+    so materialize it first if it is costly.
     """
     keys = list(keys)
     slice_keys = [*keys, "_slice"]
-    sliced = _cut_into_slices(rows, keys, order)
-
-    summaries = (
-        sliced.where(F.col("_cuts").isNotNull())
-        .groupBy(*slice_keys)
-        .agg(*(look.aggregate(look.value).alias(name) for name, look in looks.items()))
-    )
-    far = {f"_far_{name}": look.over_passed_rows(F.col(name), keys, ["_slice"]) for name, look in looks.items()}
+    sliced = rows.withColumns({"_position": F.struct(*order), "_slice": F.lit(0)})
     near = {f"_near_{name}": look.over_passed_rows(look.value, slice_keys, order) for name, look in looks.items()}
-    combined = (
-        look.combine(F.col(f"_near_{name}"), F.col(f"_far_{name}")).alias(name) for name, look in looks.items()
-    )
-    return (
-        sliced.withColumns(near)
-        .join(F.broadcast(summaries.withColumns(far).drop(*looks)), slice_keys, "left")
-        .select(*rows.columns, *combined)
-    )
+
+    cuts, most_cuts = _pick_cuts(sliced, keys)
+    if most_cuts:
+        sliced = _number_slices(sliced, keys, cuts, most_cuts)
+        looked = sliced.withColumns(near).join(F.broadcast(_other_slices(sliced, keys, looks)), slice_keys, "left")
+    else:
+        looked = sliced.withColumns(near | {f"_far_{name}": F.lit(None) for name in looks})
+
+    combined = (look.combine(F.col(f"_near_{name}"), F.col(f"_far_{name}")).alias(name) for name, look in looks.items())
+    return looked.select(*rows.columns, *combined)
 
 
 def assign_ids(rows: DataFrame, order: Sequence[str], after: int = 0, name: str = "id") -> DataFrame:
@@ -85,17 +85,28 @@ def assign_ids(rows: DataFrame, order: Sequence[str], after: int = 0, name: str
     return counted.withColumn(name, F.col("_earlier") + (after + 1)).drop("_earlier")
 
 
-def _cut_into_slices(rows: DataFrame, keys: list[str], order: Sequence[str]) -> DataFrame:
-    """Add ``_slice``: how many of the key's cuts lie at or before the row, found by binary search."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    limit = min(CUTS_PER_PARTITION * partitions - 1, MAX_CUTS)
-    positioned = rows.withColumns({"_position": F.struct(*order), "_slice": F.lit(0)})
-    cuts = _pick_cuts(positioned, keys, limit)
-    if keys:
-        sliced = positioned.join(F.broadcast(cuts), keys, "left")
-    else:
-        sliced = positioned.withColumn("_cuts", cuts.scalar())
-    for bit in reversed(range(limit.bit_length())):
+def _pick_cuts(positioned: DataFrame, keys: list[str]) -> tuple[DataFrame, int]:
+    """The sorted cut positions of each large key, and the greatest number that any key has."""
+    spark = positioned.sparkSession
+    limit = min(CUTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_CUTS)
+    hashed = positioned.select(F.xxhash64(*keys, "_position").alias("_hash"), *keys, "_position")
+    cuts = (
+        hashed.where(drawn(F.col("_hash"), CUT_CANDIDATE_SHARE))
+        .groupBy(F.pmod("_hash", F.lit(limit)))
+        .agg(F.min(F.struct(*hashed.columns)).alias("cut"))
+        .select("cut.*")
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+        .where(F.size("_cuts") >= MIN_CUTS)
+    )
+    picked = cuts.toArrow()
+    return spark.createDataFrame(picked, cuts.schema), max(map(len, picked["_cuts"]), default=0)
+
+
+def _number_slices(positioned: DataFrame, keys: list[str], cuts: DataFrame, most_cuts: int) -> DataFrame:
+    """Set ``_slice`` to the number of the key's cuts at or before the row, found by binary search."""
+    sliced = positioned.join(F.broadcast(cuts), keys, "left") if keys else positioned.withColumn("_cuts", cuts.scalar())
+    for bit in reversed(range(most_cuts.bit_length())):
         further = f"_slice + {1 << bit}"
         step = F.expr(f"IF(try_element_at(_cuts, {further}) <= _position, {further}, _slice)")
         sliced = sliced.withColumn("_slice", step)
@@ -104,14 +115,12 @@ def _cut_into_slices(rows: DataFrame, keys: list[str], order: Sequence[str]) ->
     return sliced.withColumn("_slice", F.explode(F.array("_slice")))
 
 
-def _pick_cuts(positioned: DataFrame, keys: list[str], limit: int) -> DataFrame:
-    """The sorted cut positions of each key that has any; at most ``limit`` over all keys."""
-    hashed = positioned.select(F.xxhash64(*keys, "_position").alias("_hash"), *keys, "_position")
-    return (
-        hashed.where(drawn(F.col("_hash"), CUT_CANDIDATE_SHARE))
-        .groupBy(F.pmod("_hash", F.lit(limit)))
-        .agg(F.min(F.struct(*hashed.columns)).alias("cut"))
-        .select("cut.*")
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+def _other_slices(sliced: DataFrame, keys: list[str], looks: dict[str, Look]) -> DataFrame:
+    """For each slice of a large key, what every look finds in the slices that it has passed."""
+    summaries = (
+        sliced.where(F.col("_cuts").isNotNull())
+        .groupBy(*keys, "_slice")
+        .agg(*(look.aggregate(look.value).alias(name) for name, look in looks.items()))
     )
+    far = (look.over_passed_rows(F.col(name), keys, ["_slice"]).alias(f"_far_{name}") for name, look in looks.items())
+    return summaries.select(*keys, "_slice", *far)

@@ -11,6 +11,7 @@ from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clicksieve.functions.times import Clock
 from clicksieve.operators.checks import STANDARD_CHECKS, Check
@@ -19,12 +20,12 @@ from clicksieve.operators.duplicates import with_first_copy
 MAX_CHECKS = 63
 
 
-def validate(checks: Sequence[Check], events: DataFrame) -> None:
-    """Raise ValueError unless the checks can run together on these events."""
+def validate(checks: Sequence[Check], schema: StructType) -> None:
+    """Raise ValueError unless the checks can run together on events with this schema."""
     if not 0 < len(checks) <= MAX_CHECKS:
         raise ValueError(f"a suite takes 1 to {MAX_CHECKS} checks, not {len(checks)}")
     for check in checks:
-        if problem := check.problem(events.schema):
+        if problem := check.problem(schema):
             raise ValueError(f"{check.name}: {problem}")
 
 
@@ -55,7 +56,7 @@ def flag_events(
     Repeats are judged over the whole table, or among the events that agree in the kept columns
     named by ``unique_within``.
     """
-    validate(checks, events)
+    validate(checks, events.schema)
     keys = {
         position: check.unique_key(events.schema).alias(f"_key_{position}")
         for position, check in enumerate(checks)

@@ -17,16 +17,27 @@ DEFAULT_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
+LOCAL_SETTINGS = {
+    # On one machine, listing a table's folders directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to spark-submit applies.
 
     The library gives the same results on any session; these settings only make it faster.
     """
-    builder = SparkSession.builder.appName("clicksieve").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("clicksieve").config(map=DEFAULT_SETTINGS)
     if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether the master runs everything in one process."""
+    return master.partition("[")[0] == "local"
 
 
 @contextmanager

@@ -13,13 +13,22 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType
+from pyspark.sql.types import IntegerType, StructType, TimestampNTZType
 
 from clicksieve.functions.times import MICROSECOND, moment, utc
+from clicksieve.sources.event_table import STORED_EVENTS
 from clicksieve.sources.storage import publishing
 from clicksieve.sources.tables import commit_path, empty_table, last_commit, read_table, replace_table, single_row
 
-_CURSOR = StructType().add("run_at", TimestampNTZType()).add("read_until", TimestampNTZType())
+# How far a run got: its clock, the arrival time before which it has read everything, and the first of
+# the event table's commits that may hold anything later.
+_CURSOR = (
+    StructType()
+    .add("run_at", TimestampNTZType())
+    .add("read_until", TimestampNTZType())
+    .add("open_commit", IntegerType())
+)
+_BEFORE_FIRST_RUN = (datetime.min, datetime.min, 0)
 
 
 def last_state(spark: SparkSession, table: str, name: str, schema: StructType) -> DataFrame:
@@ -56,21 +65,35 @@ class Increment:
 
 
 @contextmanager
-def next_increment(events: DataFrame, table: str, run_at: datetime, drain: bool) -> Iterator[Increment | None]:
+def next_increment(
+    spark: SparkSession, events_path: str, table: str, run_at: datetime, drain: bool
+) -> Iterator[Increment | None]:
     """Yield a run over the unread events ingested before ``run_at``, or with ``drain`` over all of them.
 
     Yields None if ``run_at`` is not past the last run's clock, so that a repeated run changes nothing.
     """
-    spark = events.sparkSession
-    last_run_at, read_from = last_state(spark, table, "cursor", _CURSOR).first() or (datetime.min, datetime.min)
+    last_run_at, read_from, open_commit = last_state(spark, table, "cursor", _CURSOR).first() or _BEFORE_FIRST_RUN
     if utc(run_at) <= last_run_at:
         yield None
         return
-    unread = events.where(F.col("ingested_at") >= moment(read_from))
-    read_until = max(read_from, utc(run_at))
-    if drain and (latest := unread.agg(F.max("ingested_at")).first()[0]):
-        read_until = max(read_until, latest + MICROSECOND)
+
+    # Spark cannot skip Parquet data by a zoneless timestamp. So finished commits are pruned, if the table
+    # has commits, and the new events' range of ids lets the run's own scans skip all other row groups.
+    commit, arrival = F.coalesce("commit", F.lit(open_commit)), F.col("ingested_at")
+    stored = read_table(spark, events_path, STORED_EVENTS)
+    unread = stored.where((commit >= open_commit) & (arrival >= moment(read_from)))
+    is_new = F.lit(True) if drain else arrival < moment(run_at)
+    first_id, last_id, latest, still_open = unread.agg(
+        F.min(F.when(is_new, F.col("id"))),
+        F.max(F.when(is_new, F.col("id"))),
+        F.coalesce(F.max(F.when(is_new, arrival)) + MICROSECOND, moment(read_from)),
+        F.coalesce(F.min(F.when(~is_new, commit)), F.max(commit), F.lit(open_commit)),
+    ).first()
+    events = unread.where(is_new & F.col("id").between(first_id, last_id)).drop("commit")
+
     with publishing(spark, commit_path(table, last_commit(spark, table) + 1)) as folder:
-        run = Increment(unread.where(F.col("ingested_at") < moment(read_until)), run_at, table, folder)
+        run = Increment(events, run_at, table, folder)
         yield run
-        run.store("cursor", single_row(spark, run_at=moment(run_at), read_until=moment(read_until)))
+        read_until = moment(max(latest, utc(run_at)))
+        cursor = single_row(spark, run_at=moment(run_at), read_until=read_until, open_commit=F.lit(still_open))
+        run.store("cursor", cursor)

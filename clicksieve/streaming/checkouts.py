@@ -11,7 +11,7 @@ from pyspark.sql.types import BooleanType, LongType, StructType, TimestampNTZTyp
 
 from clicksieve.functions.times import moment
 from clicksieve.operators.checkouts import ARRIVAL_GAP, checkout_steps, match_checkouts
-from clicksieve.sources.storage import scratch_scope
+from clicksieve.sources.storage import materialize, scratch_scope
 from clicksieve.sources.tables import append_commit, last_commit
 from clicksieve.streaming.carry_over import CarryOver
 
@@ -38,7 +38,8 @@ def settle_purchases(events: DataFrame, table_path: str, state_path: str) -> Dat
     @scratch_scope()
     def settle(increment: DataFrame, batch_id: int) -> None:
         now = increment.agg(F.max("ingested_at")).first()[0] or datetime.min
-        steps = checkout_steps(increment).unionByName(carried.left_by(increment.sparkSession, batch_id - 1))
+        earlier = carried.left_by(increment.sparkSession, batch_id - 1)
+        steps = materialize(checkout_steps(increment).unionByName(earlier), "steps")
         is_purchase, age = F.col("is_purchase"), moment(now) - F.col("ingested_at")
         waiting = is_purchase & (age <= ARRIVAL_GAP)
         carried.hand_on(steps.where(waiting | (~is_purchase & (age <= 2 * ARRIVAL_GAP))), batch_id)

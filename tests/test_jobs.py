@@ -101,6 +101,18 @@ def test_incremental_audit_reads_only_new_events_and_ignores_a_repeat(spark, tmp
     assert files(table) == stored
 
 
+def test_incremental_run_skips_finished_commits_but_not_unfinished_ones(spark, tmp_path):
+    events, table = tmp_path / "events", str(tmp_path / "audit")
+    commits = [[event(5)], [event(6), event(7, ingested_at=datetime(2024, 1, 20))], [event(8)]]
+    for number, rows in enumerate(commits):
+        write_rows(events / f"commit={number}" / "rows.parquet", rows)
+    update_audit(spark, str(events), table, datetime(2024, 1, 16))
+    (events / "commit=0" / "rows.parquet").write_bytes(b"made unreadable for the test")
+    write_rows(events / "commit=3" / "rows.parquet", [event(1, ingested_at=datetime(2024, 1, 21))])
+    runs = update_audit(spark, str(events), table, AS_OF).select("run_at", "new_records").distinct()
+    assert sorted(runs.collect()) == [(datetime(2024, 1, 16), 3), (AS_OF, 2)]
+
+
 def test_incremental_mart_equals_a_rebuild_after_every_run(spark, awkward_dir, tmp_path):
     for run_at in (datetime(2024, 1, 8), datetime(2024, 1, 9), datetime(2024, 1, 9)):
         kept = update_mart(spark, events_path(awkward_dir), str(tmp_path / "state"), str(tmp_path / "mart"), run_at)
