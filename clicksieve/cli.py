@@ -9,8 +9,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from clicksieve.functions.times import utc
-from clicksieve.jobs.audit import run_audit
+from clicksieve.jobs.audit import restore_history, run_audit
+from clicksieve.jobs.cleanse import publish_deduplicated, publish_repaired
 from clicksieve.jobs.dashboard import export_reports
+from clicksieve.jobs.incremental import update_audit, update_mart
 from clicksieve.jobs.load import append_events, compact_events, load_batches, merge_batches
 from clicksieve.jobs.mart import refresh_mart
 from clicksieve.jobs.refresh import Locations, full_refresh
@@ -18,21 +20,31 @@ from clicksieve.operators.defects import inject_defects
 from clicksieve.operators.history import latest_run_report
 from clicksieve.operators.impact import daily_contents
 from clicksieve.plans.catalogue import all_queries
-from clicksieve.schemas import AUDIT
+from clicksieve.schemas import AUDIT, EVENTS, FEED
 from clicksieve.session import build_session
 from clicksieve.sources.synthetic import generate_events
 from clicksieve.sources.tables import read_events, read_table
+from clicksieve.streaming.bursts import close_bursts
+from clicksieve.streaming.checkouts import settle_purchases
+from clicksieve.streaming.ingest import ingest_feed
+from clicksieve.streaming.mart import keep_channel_mart
+from clicksieve.streaming.monitoring import keep_hourly_verdicts, route_through_gate
+from clicksieve.streaming.resends import drop_resends
+from clicksieve.streaming.running import read_inbox, run_stream
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 _PATHS = {
     "feed": "the batches waiting to be loaded",
     "events": "the event table",
-    "to": "the new event table",
+    "to": "the table to write",
     "history": "the audit history",
     "mart": "the channel mart",
     "exports": "the folder for the CSV exports",
-    "root": "the folder for all tables and exports of the refresh",
+    "lines": "the lines of old audit exports",
+    "quarantine": "the table for what is set aside",
+    "inbox": "the folder in which files arrive",
+    "root": "the folder for everything that the command writes",
     "data": "the folder of input tables",
 }
 
@@ -90,6 +102,50 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return full_refresh(spark, locations, options.as_of)
 
 
+def update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Bring an audit table and a mart up to date, reading only the events that have arrived since."""
+    update_audit(spark, options.events, f"{options.root}/audit", options.as_of)
+    return update_mart(spark, options.events, f"{options.root}/state", f"{options.root}/mart", options.as_of)
+
+
+def restore(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge the lines of old CSV exports into the history, and count its rows by where they came from."""
+    return restore_history(spark, options.lines, options.history, options.quarantine).groupBy("export_id").count()
+
+
+def deduplicate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the events without the surplus rows of repeated event ids."""
+    publish_deduplicated(spark, options.events, options.to, options.quarantine)
+
+
+def repair(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Publish the events with missing sessions and channels recovered."""
+    repaired = publish_repaired(spark, options.events, options.to)
+    return repaired.groupBy("session_id_filled", "source_medium_filled").count()
+
+
+def stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a streaming job over the Parquet files that arrive in a folder."""
+    table, quarantine, state = (f"{options.root}/{name}" for name in ("table", "quarantine", "state"))
+    rows = read_inbox(spark, options.inbox, FEED if options.job == "ingest" else EVENTS)
+    match options.job:
+        case "ingest":
+            writer = ingest_feed(rows, table, quarantine)
+        case "gate":
+            writer = route_through_gate(rows, table, quarantine)
+        case "hourly":
+            writer = keep_hourly_verdicts(rows, table)
+        case "resends":
+            writer = drop_resends(rows, table, state)
+        case "mart":
+            writer = keep_channel_mart(rows, table, state, "ingested_at")
+        case "bursts":
+            writer = close_bursts(rows, table)
+        case _:
+            writer = settle_purchases(rows, table, state)
+    run_stream(writer, f"{options.root}/checkpoint", options.every)
+
+
 def query(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     """Run a ready-made query."""
     result = all_queries()[options.name](spark, options.data)
@@ -128,6 +184,13 @@ def build_parser() -> argparse.ArgumentParser:
     add(mart, "events", "mart", clock=True)
     add(export, "history", "mart", "exports")
     add(refresh, "feed", "root", seeds=["event", "audit"], clock=True)
+    add(update, "events", "root", clock=True)
+    add(restore, "lines", "history", "quarantine")
+    add(deduplicate, "events", "to", "quarantine")
+    add(repair, "events", "to")
+    streaming = add(stream, "inbox", "root")
+    streaming.add_argument("job", choices=["ingest", "gate", "hourly", "resends", "mart", "bursts", "checkouts"])
+    streaming.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every "5 minutes", say')
     querying = add(query, "data")
     querying.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     querying.add_argument("--output", metavar="PATH", help="a new folder to write the result to, as Parquet")

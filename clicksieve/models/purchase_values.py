@@ -7,10 +7,11 @@ from datetime import datetime
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.functions.events import currency_code, is_event
+from clicksieve.functions.numbers import total
 from clicksieve.functions.times import moment
 from clicksieve.operators.checks import standard_check
 from clicksieve.schemas import CURRENCIES
@@ -28,10 +29,11 @@ def _priced_purchases(events: DataFrame) -> DataFrame:
 def purchase_value_limits(events: DataFrame, deviations: float = 3) -> DataFrame:
     """Limits per currency, found by clipping the amounts' logarithms until no outlier remains."""
     positive = _priced_purchases(events).where("value > 0")
-    logs = materialize(positive.select("currency", F.ln("value").alias("log_value")), "amounts")
+    # Amounts repeat, so every pass after this one reads a small fraction of the purchases.
+    amounts = materialize(positive.groupBy("currency", F.ln("value").alias("log_value")).count(), "amounts")
     bounds = dict.fromkeys(CURRENCIES, (-math.inf, math.inf))
     while True:
-        fits = _fit_within(logs, bounds, deviations)
+        fits = _fit_within(amounts, bounds, deviations)
         narrowed = {}
         # One row per accepted currency.
         for fit in fits.collect():
@@ -51,17 +53,25 @@ def purchase_value_limits(events: DataFrame, deviations: float = 3) -> DataFrame
     )
 
 
-def _fit_within(logs: DataFrame, bounds: dict[str, tuple[float, float]], deviations: float) -> DataFrame:
-    log_value = F.col("log_value")
-    within = (F.when(F.col("currency") == code, log_value.between(*bound)) for code, bound in bounds.items())
-    kept = F.when(F.coalesce(*within), log_value)
-    return logs.groupBy("currency").agg(
-        F.count("*").alias("purchases"),
-        F.count_if(kept.isNull()).alias("outliers"),
-        F.avg(kept).alias("mean"),
-        (deviations * F.stddev_pop(kept)).alias("reach"),
-        F.min(kept).alias("lowest"),
-        F.max(kept).alias("highest"),
+def _fit_within(amounts: DataFrame, bounds: dict[str, tuple[float, float]], deviations: float) -> DataFrame:
+    """Each currency's mean and spread within its bounds. The mean comes first, so no digits cancel."""
+    log_value, count = F.col("log_value"), F.col("count")
+    kept = F.coalesce(*(F.when(F.col("currency") == code, log_value.between(*bound)) for code, bound in bounds.items()))
+
+    def average(value: Column) -> Column:
+        return total(value * count, kept) / total(count, kept)
+
+    means = amounts.groupBy("currency").agg(average(log_value).alias("mean"))
+    return (
+        amounts.join(F.broadcast(means), "currency")
+        .groupBy("currency", "mean")
+        .agg(
+            F.sum(count).alias("purchases"),
+            total(count, ~kept).alias("outliers"),
+            (deviations * F.sqrt(average((log_value - F.col("mean")) ** 2))).alias("reach"),
+            F.min(F.when(kept, log_value)).alias("lowest"),
+            F.max(F.when(kept, log_value)).alias("highest"),
+        )
     )
 
 

@@ -7,7 +7,7 @@ rows becomes a candidate, which is then run on the past for its threshold and on
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 from decimal import Decimal
 
@@ -19,6 +19,7 @@ from clicksieve.functions.text import fold, fold_literal, is_filled
 from clicksieve.functions.times import moment
 from clicksieve.operators.checks import STANDARD_CHECKS, Check
 from clicksieve.operators.rules import checks_to_rules, custom_rule_checks, load_checks
+from clicksieve.operators.sketches import in_long_tasks
 from clicksieve.schemas import EVENT_NAMES, EVENTS, SENT_FIELDS, TEXT_LIMITS
 
 # A rule has to hold on this share of the past events in its scope, of which there have to be this many.
@@ -50,33 +51,37 @@ def suggest_quality_rules(events: DataFrame, rules: DataFrame, learn_before: dat
     """
     is_past = F.col("ingested_at") < moment(learn_before)
     existing = load_checks(rules)
-    covered = {_subject(check) for check in (*STANDARD_CHECKS, *existing.values())}
-    proposals = []
-    # Profiles of all events come first, so a rule is only narrowed to an event name where it has to be.
-    for profile in _profiles(events.where(is_past)).orderBy("scope", "column").collect():
-        for check in _candidates(profile):
-            if not covered & {_subject(check), (check.kind, check.column, None)}:
-                covered.add(_subject(check))
-                proposals.append(check)
+    proposals = _new_checks(events.where(is_past), [*STANDARD_CHECKS, *existing.values()])
     proposed = checks_to_rules(events.sparkSession, dict(enumerate(proposals, max(existing, default=0) + 1)))
 
-    past, later = (
-        custom_rule_checks(events.where(period), proposed, as_of).selectExpr(
-            "rule_id", f"tested AS {name}_tested", f"try_divide(violations, tested) AS {name}_rate"
-        )
-        for name, period in (("past", is_past), ("later", ~is_past))
-    )
+    tried = proposed
+    for period, within in {"past": is_past, "later": ~is_past}.items():
+        results = custom_rule_checks(events.where(within), proposed, as_of)
+        tried = tried.join(results.select("rule_id", F.struct("tested", "violations").alias(period)), "rule_id")
+    past_rate = F.try_divide("past.violations", "past.tested")
+
+    def tolerated(tested: Column) -> Column:
+        return F.ceil(TOLERANCE * past_rate * tested + 3 * F.sqrt(past_rate * tested))
+
+    return tried.withColumns(
+        {
+            "threshold_violations": tolerated(F.col("past.tested") + F.col("later.tested")),
+            "past_rate": past_rate,
+            "later_rate": F.try_divide("later.violations", "later.tested"),
+            "holds": F.col("later.violations") <= tolerated(F.col("later.tested")),
+        }
+    ).drop("past", "later")
 
-    def tolerated(tested: str) -> Column:
-        expected = F.col("past_rate") * F.expr(tested)
-        return F.ceil(TOLERANCE * expected + 3 * F.sqrt(expected))
 
-    return (
-        proposed.join(past, "rule_id")
-        .join(later, "rule_id")
-        .withColumn("threshold_violations", tolerated("past_tested + later_tested"))
-        .withColumn("holds", F.round(F.col("later_rate") * F.col("later_tested")) <= tolerated("later_tested"))
-    )
+def _new_checks(events: DataFrame, existing: Sequence[Check]) -> Iterator[Check]:
+    covered = set(map(_subject, existing))
+    # There is one profile per column and scope. Those of all events come first, so a rule is only
+    # narrowed to an event name where it has to be.
+    for profile in sorted(_profiles(events).collect(), key=lambda row: (row.scope or "", row.column)):
+        for check in _candidates(profile):
+            if not covered & {_subject(check), (check.kind, check.column, None)}:
+                covered.add(_subject(check))
+                yield check
 
 
 def _subject(check: Check) -> tuple[str, str, str | None]:
@@ -104,7 +109,8 @@ def _profiles(events: DataFrame) -> DataFrame:
         )
 
     return (
-        prefixed.rollup("scope")
+        in_long_tasks(prefixed)
+        .rollup("scope")
         .agg(F.count("*").alias("events"), F.array(*map(sketches, SENT_FIELDS)).alias("columns"))
         .where((F.col("events") >= MIN_EVENTS) & ~F.col("scope").eqNullSafe("unplanned"))
         .select("scope", "events", F.inline("columns"))

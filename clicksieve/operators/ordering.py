@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions.numbers import drawn
+from clicksieve.session import shuffle_partitions
 
 # The share of rows that may become a cut, and how many of those do for each shuffle partition.
 CUT_CANDIDATE_SHARE = 1 / 512
@@ -88,7 +89,7 @@ def assign_ids(rows: DataFrame, order: Sequence[str], after: int = 0, name: str
 def _pick_cuts(positioned: DataFrame, keys: list[str]) -> tuple[DataFrame, int]:
     """The sorted cut positions of each large key, and the greatest number that any key has."""
     spark = positioned.sparkSession
-    limit = min(CUTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_CUTS)
+    limit = min(CUTS_PER_PARTITION * shuffle_partitions(spark), MAX_CUTS)
     hashed = positioned.select(F.xxhash64(*keys, "_position").alias("_hash"), *keys, "_position")
     cuts = (
         hashed.where(drawn(F.col("_hash"), CUT_CANDIDATE_SHARE))

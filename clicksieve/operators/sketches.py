@@ -20,6 +20,7 @@ from clicksieve.operators.conversion import (
     with_mart_names,
 )
 from clicksieve.operators.gate import is_clean
+from clicksieve.session import shuffle_partitions
 
 # 2**14 registers: a standard error below 1% in at most 16 KB per sketch.
 HLL_PRECISION = 14
@@ -27,6 +28,12 @@ HLL_PRECISION = 14
 KEY_COLUMNS = ("event_id", "user_pseudo_id", "session_id", "transaction_id")
 
 
+def in_long_tasks(rows: DataFrame) -> DataFrame:
+    """Have each task read many splits, so the sketches to merge grow with the cluster and not with the table."""
+    spark = rows.sparkSession
+    return rows.coalesce(max(2 * spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+
+
 def _sketch(value: Column) -> Column:
     return F.hll_sketch_agg(value, HLL_PRECISION)
 
@@ -38,7 +45,8 @@ def _estimate(sketches: str) -> Column:
 def approx_channel_conversion(events: DataFrame, as_of: Clock) -> DataFrame:
     """Each channel's estimated sessions, purchases and conversion, with exact record counts."""
     sketches = (_sketch(F.when(F.col(flag), F.col("session_id"))).alias(name) for name, flag in SESSION_COUNTS.items())
-    by_spelling = mark_events(events, as_of).groupBy("source_medium").agg(*sketches, *record_aggregates())
+    marked = in_long_tasks(mark_events(events, as_of))
+    by_spelling = marked.groupBy("source_medium").agg(*sketches, *record_aggregates())
     channels = by_spelling.groupBy(channel_key()).agg(
         F.min(label("source_medium")).alias("source_medium"), *map(_estimate, SESSION_COUNTS), *totals(*RECORD_COUNTS)
     )
@@ -54,7 +62,7 @@ def daily_reach_sketches(events: DataFrame, as_of: Clock) -> DataFrame:
     # Hashed first, because a sketch would pass over an empty text.
     visitor = F.xxhash64("user_pseudo_id")
     visits = events.select("event_date", visitor.alias("visitor"), F.when(~is_clean(as_of), visitor).alias("affected"))
-    return visits.groupBy("event_date").agg(
+    return in_long_tasks(visits).groupBy("event_date").agg(
         F.count("*").alias("records"),
         _sketch(F.col("visitor")).alias("visitors"),
         _sketch(F.col("affected")).alias("affected_visitors"),
@@ -86,7 +94,8 @@ def approx_purchase_quantiles(
     quantiles = F.percentile_approx("cents", [percentile / 100 for percentile in percentiles], accuracy)
     found = F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), "cents")
     return (
-        amounts.groupBy("currency", "scenario")
+        in_long_tasks(amounts)
+        .groupBy("currency", "scenario")
         .agg(F.count("*").alias("purchases"), quantiles.alias("cents"))
         .select("currency", "scenario", "purchases", F.inline(found))
         .selectExpr("currency", "scenario", "percentile", "purchases", "CAST(cents * 0.01 AS DECIMAL(10,2)) AS amount")
@@ -104,12 +113,11 @@ def approx_frequent_keys(
     reported, tracked = int(2 / min_share), int(16 / min_share)
     as_text = events.select(*(F.col(name).cast("string") for name in columns))
     sketched = (
-        as_text.unpivot([], list(columns), "column_name", "key_text")
+        in_long_tasks(as_text)
+        .unpivot([], list(columns), "column_name", "key_text")
         .where(F.col("key_text").isNotNull())
         .groupBy("column_name")
         .agg(F.expr(f"approx_top_k(key_text, {reported}, {tracked}) AS top"), F.count("*").alias("filled_records"))
     )
-    return (
-        sketched.select("column_name", F.inline("top").alias("key_text", "estimated_records"), "filled_records")
-        .where(F.col("estimated_records") >= F.greatest(F.lit(2), 0.75 * min_share * F.col("filled_records")))
-    )
+    keys = sketched.select("column_name", F.inline("top").alias("key_text", "estimated_records"), "filled_records")
+    return keys.where(F.col("estimated_records") >= F.greatest(F.lit(2), 0.75 * min_share * F.col("filled_records")))

@@ -28,6 +28,14 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_READING = {
+    "multiLine": "true",
+    "enforceSchema": "false",
+    "mode": "FAILFAST",
+    # By default this is the NUL character, which the parser then drops from fields that hold a quote.
+    "charToEscapeQuoteEscaping": '"',
+}
+
 
 def write_csv(rows: DataFrame, path: str, time_format: str = MICROSECONDS) -> None:
     """Replace the export at ``path`` with the rows."""
@@ -43,8 +51,7 @@ def read_csv_text(spark: SparkSession, path: str, names: Sequence[str]) -> DataF
     A header other than ``names``, or a record with too few or too many fields, fails the read.
     """
     as_text = StructType([StructField(name, StringType()) for name in names])
-    strict = {"multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
-    return spark.read.schema(as_text).options(**_DIALECT, **strict).csv(path).fillna(NULL_TEXT)
+    return spark.read.schema(as_text).options(**_DIALECT, **_READING).csv(path).fillna(NULL_TEXT)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

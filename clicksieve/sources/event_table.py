@@ -44,6 +44,8 @@ class EventTable:
 
     def create(self, seed_path: str | None) -> None:
         """Start the table with the events at ``seed_path``, unless it has been started."""
+        if any(not name.startswith(("commit=", "_", ".")) for name in list_names(self.spark, f"{self.path}/*")):
+            raise ValueError(f"{self.path} is not a table of commits; give it as the seed of a new table instead")
         if seed_path and last_commit(self.spark, self.path) < 0:
             append_commit(read_events(self.spark, seed_path), self.path, 0, "event_date")
 

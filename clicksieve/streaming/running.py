@@ -13,12 +13,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from clicksieve.functions.times import moment
-from clicksieve.session import session_settings
+from clicksieve.session import session_settings, shuffle_partitions
 from clicksieve.sources.storage import make_folder, move
 
 StreamingJob = Callable[[DataFrame], DataStreamWriter]
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _ROWS_PER_PARTITION = 250_000
 
 
@@ -27,9 +26,10 @@ def read_inbox(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
 
-def run_available(writer: DataStreamWriter, checkpoint_path: str) -> None:
-    """Resume from the checkpoint, process everything that has arrived, and stop."""
-    writer.option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start().awaitTermination()
+def run_stream(writer: DataStreamWriter, checkpoint_path: str, every: str | None = None) -> None:
+    """Resume from the checkpoint and process what has arrived; then stop, or go on at an interval."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer.option("checkpointLocation", checkpoint_path).trigger(**trigger).start().awaitTermination()
 
 
 def replay(table: DataFrame, arrival: str, job: StreamingJob, folder: str, increments: int = 3) -> str:
@@ -47,15 +47,15 @@ def replay(table: DataFrame, arrival: str, job: StreamingJob, folder: str, incre
 
     make_folder(spark, inbox)
     writer = job(read_inbox(spark, inbox, table.schema))
-    with session_settings(spark, {_PARTITIONS: str(_partitions_for(spark, rows))}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(_partitions_for(spark, rows))}):
         for number in range(len(bounds) + 1):
             make_folder(spark, f"{staged}/increment={number}")
             move(spark, f"{staged}/increment={number}", f"{inbox}/{number}")
-            run_available(writer, checkpoint)
+            run_stream(writer, checkpoint)
     return checkpoint
 
 
 def _partitions_for(spark: SparkSession, rows: int) -> int:
     """Spark cannot merge the partitions of a state store, so a small table gets no more than it can use."""
     useful = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_PARTITION)
-    return min(useful, int(spark.conf.get(_PARTITIONS)))
+    return min(useful, shuffle_partitions(spark))

@@ -1,13 +1,21 @@
 """The command line, from invented events to CSV."""
 
+import pytest
+
 from clicksieve import cli
 from clicksieve.operators.audit import check_verdicts
 from clicksieve.operators.gate import quality_gate
 from clicksieve.plans.inputs import AS_OF
-from clicksieve.schemas import AUDIT
+from clicksieve.schemas import AUDIT, EXPORT_LINES, FEED
 from clicksieve.sources.csv_files import read_csv
 from clicksieve.sources.synthetic import generate_events
 from tests.compare import assert_matches_statement
+from tests.rows import event, feed_line, write_rows
+
+
+@pytest.fixture(autouse=True)
+def use_test_session(spark, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda _master: spark)
 
 
 def test_invented_events_are_sound_and_clean(spark):
@@ -16,8 +24,7 @@ def test_invented_events_are_sound_and_clean(spark):
     assert quality_gate(events, AS_OF).count() == 2_000
 
 
-def test_commands_work_on_each_others_tables(spark, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "build_session", lambda _master: spark)
+def test_commands_work_on_each_others_tables(spark, tmp_path, capsys):
     names = "events", "history", "mart", "exports"
     events, history, mart, exports = (f"--{name}={tmp_path / name}" for name in names)
     clock = "--as-of=2024-01-30T21:00:00-03:00"
@@ -33,7 +40,30 @@ def test_commands_work_on_each_others_tables(spark, tmp_path, monkeypatch, capsy
     assert 0 < sum(row.violations for row in exported) <= 50
 
 
-def test_query_command_writes_its_result(spark, sample_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda _master: spark)
+def test_query_command_writes_its_result(spark, sample_dir, tmp_path):
     cli.main(["query", "record_totals", f"--data={sample_dir}", f"--output={tmp_path / 'result'}"])
     assert_matches_statement(spark.read.parquet(str(tmp_path / "result")), "record_totals", sample_dir)
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "rows"),
+    [
+        ("load --feed @feed --events @out --event-seed @events", "out", 3),
+        ("merge --feed @feed --events @out", "out", 1),
+        ("compact --events @events --to @out", "out", 2),
+        ("refresh --feed @feed --root @out", "out/audit", 11),
+        ("update --events @events --root @out", "out/mart", 1),
+        ("restore --lines @lines --history @out --quarantine @aside", "out", 1),
+        ("deduplicate --events @events --to @out --quarantine @aside", "out", 1),
+        ("repair --events @events --to @out", "out", 2),
+        ("stream ingest --inbox @feed --root @out", "out/table", 1),
+        ("stream mart --inbox @events --root @out", "out/table", 1),
+    ],
+)
+def test_command_fills_its_table(spark, tmp_path, command, table, rows):
+    write_rows(tmp_path / "events" / "a.parquet", [event(1), event(2, event_id="e-1")])
+    write_rows(tmp_path / "feed" / "a.parquet", [feed_line(1, 1)], FEED)
+    line = {"export_id": 1, "line_no": 1, "line_text": "1,2024-01-01 00:00:00,name,text,LOW,0,0,PASS,NULL"}
+    write_rows(tmp_path / "lines" / "a.parquet", [line], EXPORT_LINES)
+    cli.main([word.replace("@", f"{tmp_path}/") for word in command.split()])
+    assert spark.read.parquet(str(tmp_path / table)).count() == rows

@@ -65,6 +65,12 @@ def test_load_stopped_between_events_and_ledger_shows_neither(spark, locations,
     assert [row_id for row_id, _ in stored_ids(spark, locations[1])] == [7, 8, 9, 10]
 
 
+def test_load_refuses_a_table_in_another_layout(spark, locations, tmp_path):
+    write_rows(tmp_path / "events" / "event_date=2024-01-15" / "a.parquet", [event(1)])
+    with pytest.raises(ValueError, match="not a table of commits"):
+        load.load_batches(spark, *locations)
+
+
 def test_merge_leaves_no_old_copy_even_if_it_is_stopped(spark, tmp_path, monkeypatch):
     alone, untouched = event(1, event_ts=datetime(2024, 1, 1)), event(4, event_ts=datetime(2024, 1, 2))
     seed = write_rows(tmp_path / "seed.parquet", [alone, event(2), event(3), untouched])

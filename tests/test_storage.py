@@ -1,6 +1,7 @@
 """Atomic publishing, scratch space and CSV."""
 
 import csv
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -68,7 +69,8 @@ def test_cluster_without_a_shared_folder_is_refused():
 
 def test_any_text_survives_csv_for_spark_and_for_a_standard_reader(spark, tmp_path):
     texts = [text for text in ODD_VALUES["user_agent"] + ODD_VALUES["source_medium"] if text != "NULL"]
-    texts += ["\t", "\\\"", "a\rb", "\n", "x" * 20_000, "\N{BYTE ORDER MARK}", "null", "NULL "]
+    texts += ["x" * 20_000, "null", "NULL "]
+    texts += map("".join, product('"\\,\n\r\t\0 #a\N{BYTE ORDER MARK}', repeat=3))
     notes = frame(spark, [{"text": text, "id": place, "more": text} for place, text in enumerate(texts)], NOTES)
     write_csv(notes, str(tmp_path / "notes"))
     assert_same_rows(read_csv(spark, str(tmp_path / "notes"), NOTES), notes)

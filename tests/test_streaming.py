@@ -14,7 +14,7 @@ from clicksieve.streaming.ingest import ingest_feed
 from clicksieve.streaming.mart import keep_channel_mart, read_channel_mart
 from clicksieve.streaming.monitoring import HOURLY_VERDICTS, keep_hourly_verdicts, route_through_gate
 from clicksieve.streaming.resends import drop_resends
-from clicksieve.streaming.running import read_inbox, replay, run_available
+from clicksieve.streaming.running import read_inbox, replay, run_stream
 from tests.compare import assert_matches_statement
 from tests.rows import NOON, event, feed_line, read_rows, write_rows
 
@@ -25,11 +25,11 @@ def deliver(spark, folder: Path, job, increments, schema=EVENTS) -> str:
     for number, rows in enumerate(increments):
         write_rows(folder / "inbox" / f"{number}.parquet", rows, schema)
         writer = job(read_inbox(spark, str(folder / "inbox"), schema))
-        run_available(writer, str(checkpoint))
+        run_stream(writer, str(checkpoint))
         last = max(int(path.name) for path in (checkpoint / "commits").glob("[0-9]*"))
         for name in (f"{last}", f".{last}.crc"):
             (checkpoint / "commits" / name).unlink()
-        run_available(writer, str(checkpoint))
+        run_stream(writer, str(checkpoint))
     return str(checkpoint)
 
 
