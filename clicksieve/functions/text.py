@@ -7,9 +7,10 @@ aggregation and code generation, and ASCII text, which is nearly all of it, only
 from __future__ import annotations
 
 import operator
+import re
 import string
 import unicodedata
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -56,21 +57,23 @@ def _is_ascii(text: Column | str) -> Column:
 
 
 def is_one_of(text: str, accepted: Sequence[str]) -> Column:
-    """Whether the text is a spelling of an accepted value; false for null."""
-    return _as_written_or_folded(text, accepted, lambda form, values: form.isin(values))
+    """Whether the column's text is a spelling of an accepted value; false for null."""
+    folded = fold(text).isin([fold_literal(value) for value in accepted])
+    return _as_written_or_folded(F.col(text).isin(list(accepted)), folded)
 
 
 def starts_with_any(text: str, prefixes: Sequence[str]) -> Column:
-    """Whether the text starts with a spelling of one of the literal prefixes; false for null."""
-    return _as_written_or_folded(
-        text, prefixes, lambda form, values: reduce(operator.or_, map(form.startswith, values), F.lit(False))
-    )
+    """Whether the column's text starts with a spelling of one of the literal prefixes; false for null."""
+    if not prefixes:
+        return F.lit(False)
+    alternatives = "|".join(re.escape(fold_literal(prefix)) for prefix in prefixes)
+    as_written = reduce(operator.or_, map(F.col(text).startswith, prefixes))
+    return _as_written_or_folded(as_written, fold(text).rlike(rf"\A(?:{alternatives})"))
 
 
-def _as_written_or_folded(text: str, values: Sequence[str], test: Callable[[Column, list[str]], Column]) -> Column:
-    """Most text is spelled as expected, so it is tested as it stands before it is folded."""
-    folded = test(fold(text), [fold_literal(value) for value in values])
-    return F.when(test(F.col(text), list(values)), True).otherwise(F.coalesce(folded, F.lit(False)))
+def _as_written_or_folded(as_written: Column, folded: Column) -> Column:
+    """Most text is spelled as expected, so it is only folded if it fails the test as it stands."""
+    return F.when(as_written, True).otherwise(F.coalesce(folded, F.lit(False)))
 
 
 def is_filled(text: Column | str) -> Column:

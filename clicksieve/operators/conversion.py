@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +19,7 @@ from clicksieve.functions.times import Clock, moment
 from clicksieve.operators.gate import is_clean
 from clicksieve.operators.skew import join_lookup
 from clicksieve.schemas import MART
+from clicksieve.sources.tables import stack
 
 SCENARIOS = ("quality", "all")
 
@@ -79,7 +79,8 @@ def session_aggregates() -> list[Column]:
 def channel_names(events: DataFrame) -> DataFrame:
     """Each channel's key, and the bytewise smallest spelling, under which reports show it."""
     spellings = events.select(label("source_medium").alias("source_medium")).distinct()
-    return spellings.groupBy(channel_key()).agg(F.min("source_medium").alias("source_medium"))
+    # Given a plain min, the optimizer would drop the distinct and then sort all events.
+    return spellings.groupBy(channel_key()).agg(F.min_by("source_medium", "source_medium").alias("source_medium"))
 
 
 def name_channels(rows: DataFrame, events: DataFrame, spread_by: str | None = None) -> DataFrame:
@@ -129,8 +130,8 @@ def channel_counts(events: DataFrame, as_of: Clock) -> DataFrame:
 
 def add_channel_counts(parts: Sequence[DataFrame], *more: Column) -> DataFrame:
     """Add up partial counts by channel key. A part may leave out the columns that it adds nothing to."""
-    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
-    return stacked.groupBy("channel_key").agg(F.min("source_medium").alias("source_medium"), *totals(*COUNTS), *more)
+    name = F.min("source_medium").alias("source_medium")
+    return stack(parts).groupBy("channel_key").agg(name, *totals(*COUNTS), *more)
 
 
 def with_conversion_rates(counts: DataFrame) -> DataFrame:

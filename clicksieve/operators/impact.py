@@ -20,6 +20,7 @@ from clicksieve.operators.duplicates import with_first_copy
 from clicksieve.operators.gate import is_clean
 from clicksieve.operators.violations import flag_events, is_bad, row_failures
 from clicksieve.schemas import WEB_SCHEMES
+from clicksieve.sources.storage import materialize
 
 
 def _record_counts() -> list[Column]:
@@ -121,7 +122,7 @@ def channel_revenue(events: DataFrame, as_of: Clock) -> DataFrame:
     trusted = F.col("order_key").isNotNull() & (F.col("id") == F.coalesce("first_id", "id"))
     value = F.col("value").cast("decimal(18,2)")
     revenue = (
-        with_first_copy(purchases, ["order_key"])
+        with_first_copy(materialize(purchases, "purchases"), ["order_key"])
         .groupBy("channel_key", "currency")
         .agg(
             F.count("*").alias("recorded_purchases"),

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import LongType, StructField, StructType
 
+from clicksieve.functions.numbers import totals
 from clicksieve.functions.times import Clock
 from clicksieve.operators.audit import SAMPLE_SIZE
 from clicksieve.operators.checks import Check
@@ -17,10 +18,15 @@ from clicksieve.operators.duplicates import with_first_copy
 from clicksieve.operators.violations import fails, per_failure, row_failures, verdict
 from clicksieve.schemas import CHECK_RULES
 from clicksieve.sources.storage import materialize
+from clicksieve.sources.tables import empty_table, stack
 
 # Rules become expressions in the plan, so they are configuration rather than data.
 MAX_RULES = 5_000
-RULES_PER_PASS = 32
+
+# With many more rules in one scan, the generated code would be too long for the JVM to compile.
+RULES_PER_SCAN = 12
+
+_PARTIAL_RESULTS = StructType([StructField(name, LongType()) for name in ("rule_id", "tested", "violations", "id")])
 
 
 def rule_to_check(rule: Row) -> Check:
@@ -69,64 +75,62 @@ def checks_to_rules(spark: SparkSession, checks: Mapping[int, Check]) -> DataFra
 
 def custom_rule_checks(events: DataFrame, rules: DataFrame, as_of: Clock) -> DataFrame:
     """Audit the events against every rule. One that cannot run gets ERROR and stops no other."""
-    runnable = [(rule_id, check) for rule_id, check in load_checks(rules).items() if not check.problem(events.schema)]
-    passes = [
-        _run_pass(events, *zip(*runnable[start : start + RULES_PER_PASS]), as_of)
-        for start in range(0, len(runnable), RULES_PER_PASS)
-    ]
-    nothing = rules.limit(0).selectExpr("rule_id", "0L AS tested", "0L AS violations", "'' AS sample_ids")
-    results = reduce(DataFrame.unionByName, passes, nothing)
+    runnable = {rule_id: check for rule_id, check in load_checks(rules).items() if not check.problem(events.schema)}
+    parts = [empty_table(events.sparkSession, _PARTIAL_RESULTS)]
+    for checks in _scans(runnable, row_level=True):
+        parts += _run_row_level(events, checks, as_of)
+    for checks in _scans(runnable, row_level=False):
+        parts += _run_unique(events, checks)
+
+    sample_ids = F.array_join(F.sort_array(F.collect_list("id"), asc=False).cast("array<string>"), ",")
+    results = stack(parts).groupBy("rule_id").agg(
+        *totals("tested", "violations"), F.when(F.count("id") > 0, sample_ids).alias("sample_ids")
+    )
+    status = F.when(F.col("tested").isNull(), "ERROR").otherwise(verdict()).alias("status")
     # There is one result per rule, and load_checks has bounded the rules.
     return rules.join(F.broadcast(results), "rule_id", "left").select(
-        "rule_id",
-        "check_name",
-        "severity",
-        "tested",
-        "violations",
-        F.when(F.col("tested").isNull(), "ERROR").otherwise(verdict()).alias("status"),
-        "sample_ids",
+        "rule_id", "check_name", "severity", "tested", "violations", status, "sample_ids"
     )
 
 
-def _run_pass(events: DataFrame, rule_ids: Sequence[int], checks: Sequence[Check], as_of: Clock) -> DataFrame:
-    """Run some rules together, sharing their scans and shuffles."""
-    flagged = events.select("id", "event_name", row_failures(as_of, checks))
-    per_rule = F.array(
-        *(
-            F.struct(F.count_if(check.in_scope()).alias("tested"), F.count_if(fails(position)).alias("violations"))
-            for position, check in enumerate(checks)
-        )
-    )
-    parts = flagged.agg(per_rule.alias("rules")).select(F.posexplode("rules").alias("position", "rule"))
-    parts = parts.select("position", "rule.*")
-    offenders = per_failure(flagged, checks).select("position", "id")
-
-    if not all(check.is_row_level for check in checks):
-        surplus = materialize(_surplus_rows(events, checks), "surplus")
-        offenders = offenders.unionByName(surplus)
-        counted = surplus.groupBy("position").agg(F.count("*").alias("violations"))
-        parts = parts.unionByName(counted, allowMissingColumns=True)
-
-    rank = F.row_number().over(Window.partitionBy("position").orderBy(F.desc("id")))
-    samples = offenders.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_SIZE)
-    sample_ids = F.array_join(F.sort_array(F.collect_list("id"), asc=False).cast("array<string>"), ",")
-    return (
-        parts.unionByName(samples, allowMissingColumns=True)
-        .groupBy(F.get(F.lit(list(rule_ids)), "position").cast("long").alias("rule_id"))
-        .agg(
-            F.sum("tested").alias("tested"),
-            F.sum("violations").alias("violations"),
-            F.when(F.count("id") > 0, sample_ids).alias("sample_ids"),
-        )
-    )
+def _scans(checks: Mapping[int, Check], row_level: bool) -> Iterator[dict[int, Check]]:
+    """The rules that share each scan. Those on the same column go together, so that a scan reads few."""
+    alike = sorted((check.column, rule_id) for rule_id, check in checks.items() if check.is_row_level == row_level)
+    for start in range(0, len(alike), RULES_PER_SCAN):
+        yield {rule_id: checks[rule_id] for _, rule_id in alike[start : start + RULES_PER_SCAN]}
 
 
-def _surplus_rows(events: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """The offenders of all ``unique`` checks, each looking only at the events in its scope."""
-    keys = (
-        F.struct(F.lit(position).alias("position"), check.unique_key(events.schema).alias("key"))
-        for position, check in enumerate(checks)
-        if not check.is_row_level
+def _rule_id(checks: Mapping[int, Check]) -> Column:
+    """The id of the rule at a row's ``position`` in its scan."""
+    return F.get(F.lit(list(checks)), "position").cast("long").alias("rule_id")
+
+
+def _count(rows: DataFrame, checks: Mapping[int, Check], offends: Callable[[int], Column]) -> DataFrame:
+    """Each rule's events in scope and offenders, from a single aggregation."""
+    counts = (
+        F.struct(F.count_if(check.in_scope()).alias("tested"), F.count_if(offends(position)).alias("violations"))
+        for position, check in enumerate(checks.values())
     )
-    keyed = events.select("id", F.inline(F.array(*keys))).where(F.col("key").isNotNull())
-    return with_first_copy(keyed, ["position", "key"]).where("id > first_id").select("position", "id")
+    per_rule = rows.agg(F.array(*counts).alias("counts")).select(F.posexplode("counts").alias("position", "counts"))
+    return per_rule.select(_rule_id(checks), "counts.*")
+
+
+def _run_row_level(events: DataFrame, checks: Mapping[int, Check], as_of: Clock) -> list[DataFrame]:
+    suite = list(checks.values())
+    flagged = events.select("id", "event_name", row_failures(as_of, suite))
+    return [_count(flagged, checks, fails), _newest(per_failure(flagged, suite).select(_rule_id(checks), "id"))]
+
+
+def _run_unique(events: DataFrame, checks: Mapping[int, Check]) -> list[DataFrame]:
+    """Each rule looks only at the events in its scope, and all of them share their shuffles."""
+    keys = F.array(*(check.unique_key(events.schema) for check in checks.values()))
+    keyed = events.select("id", F.posexplode(keys).alias("position", "key")).where(F.col("key").isNotNull())
+    copies = with_first_copy(keyed, ["position", "key"])
+    surplus = materialize(copies.where("id > first_id").select(_rule_id(checks), "id"), "surplus")
+    violations = surplus.groupBy("rule_id").agg(F.count("*").alias("violations"))
+    return [_count(events, checks, lambda _: F.lit(False)), violations, _newest(surplus)]
+
+
+def _newest(offenders: DataFrame) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("rule_id").orderBy(F.desc("id")))
+    return offenders.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_SIZE).select("rule_id", "id")

@@ -6,6 +6,9 @@ column, so any Parquet reader can read the table. Each table takes one writer at
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,6 +37,11 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return single_row(spark, **{field.name: F.lit(None).cast(field.dataType) for field in schema}).limit(0)
 
 
+def stack(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts, with null in the columns that a part lacks."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A table that a job keeps for itself, and that is missing before its first run."""
     return read_table(spark, path, schema) if exists(spark, path) else empty_table(spark, schema)

@@ -163,7 +163,7 @@ def _rules() -> list[dict]:
         ("range", "items", {"min_value": Decimal(5), "max_value": Decimal(1)}),
         ("allowed", "currency", {}),
         ("allowed", "source_medium", {"accepted": [None, "", "PROMOÇÃO", "it's"]}),
-        ("prefix", "page_location", {"accepted": ["%", "_", "HTTPS://É", None]}),
+        ("prefix", "page_location", {"accepted": ["%", "_", ".", "(", " h", "\\E", "HTTPS://É", None]}),
         ("prefix", "page_location", {"accepted": [""]}),
         ("prefix", "page_location", {"accepted": []}),
         ("not_future", "event_ts", {"max_value": Decimal("-0.5")}),

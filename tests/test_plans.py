@@ -37,6 +37,10 @@ def test_mart_reads_only_the_columns_that_it_needs(spark, sample_dir):
     assert not {"user_agent", "user_pseudo_id", "event_id", "ingested_at"} & set(re.findall(r"(\w+)#", scan))
 
 
+def test_spellings_are_made_distinct_before_any_sort(spark, sample_dir):
+    assert "HashAggregate(keys=[source_medium" in executed_plan(all_queries()["channel_keys"](spark, sample_dir))
+
+
 def test_gate_reaches_the_parquet_reader(spark, sample_dir):
     (scan,) = event_scans(executed_plan(all_queries()["clean_events"](spark, sample_dir)))
     pushed = scan.partition("PushedFilters")[2]
