@@ -1,15 +1,32 @@
 """Every query that has a SQL statement returns what the statement says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from clicksieve.plans.catalogue import all_queries
 from clicksieve.plans.statements import statement_names
 from tests.compare import assert_matches_statement
 
+TABLES = ("sample_dir", "awkward_dir", "empty_dir")
+
+
+@pytest.fixture(scope="module")
+def sessions(spark):
+    return [spark.newSession() for _ in TABLES]
+
 
 @pytest.mark.usefixtures("many_slices")
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", statement_names())
-def test_query_matches_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_statement(all_queries()[name](spark, data_dir), name, data_dir)
+def test_query_matches_its_statement(sessions, request, subtests, name):
+    folders = [request.getfixturevalue(tables) for tables in TABLES]
+    # Small tables leave most cores idle, so all of them are queried at once, each in a session of its own.
+    with ThreadPoolExecutor(len(TABLES)) as pool:
+        results = [pool.submit(run, name, session, folder) for session, folder in zip(sessions, folders)]
+    for tables, folder, result in zip(TABLES, folders, results):
+        with subtests.test(tables):
+            assert_matches_statement(result.result(), name, folder)
+
+
+def run(name, session, folder):
+    return all_queries()[name](session, folder).toArrow()
