@@ -46,8 +46,8 @@ _MEASURES = ("items", "value", "is_mobile")
 def suggest_quality_rules(events: DataFrame, rules: DataFrame, learn_before: datetime, as_of: datetime) -> DataFrame:
     """Rows to append to the rule table, each with its share of offenders in the past and since.
 
-    Nothing is proposed that a rule or a standard check tests already. Thresholds suit a table of the
-    present size, and ``holds`` says whether the later events stayed within them.
+    A rule or standard check is not proposed again, but other limits or values for it may be. Thresholds
+    suit a table of the present size, and ``holds`` says whether the later events stayed within them.
     """
     is_past = F.col("ingested_at") < moment(learn_before)
     existing = load_checks(rules)
@@ -74,18 +74,23 @@ def suggest_quality_rules(events: DataFrame, rules: DataFrame, learn_before: dat
 
 
 def _new_checks(events: DataFrame, existing: Sequence[Check]) -> Iterator[Check]:
-    covered = set(map(_subject, existing))
+    known = set(map(_meaning, existing))
+    holds_on_all_events = set()
     # There is one profile per column and scope. Those of all events come first, so a rule is only
     # narrowed to an event name where it has to be.
     for profile in sorted(_profiles(events).collect(), key=lambda row: (row.scope or "", row.column)):
         for check in _candidates(profile):
-            if not covered & {_subject(check), (check.kind, check.column, None)}:
-                covered.add(_subject(check))
+            if (check.kind, check.column) not in holds_on_all_events and _meaning(check) not in known:
                 yield check
+            if profile.scope is None:
+                holds_on_all_events.add((check.kind, check.column))
 
 
-def _subject(check: Check) -> tuple[str, str, str | None]:
-    return check.kind, check.column, check.scope_event and fold_literal(check.scope_event)
+def _meaning(check: Check) -> tuple:
+    """What a check tests, whatever its name, severity and spelling."""
+    scope = check.scope_event and fold_literal(check.scope_event)
+    accepted = frozenset(map(fold_literal, check.accepted))
+    return check.kind, check.column, scope, accepted, check.min_value, check.max_value
 
 
 def _profiles(events: DataFrame) -> DataFrame:

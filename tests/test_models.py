@@ -19,12 +19,15 @@ from clicksieve.models.channel_paths import LEADING_CHANNELS, channel_removal_ef
 from clicksieve.models.channel_prediction import predict_missing_channels
 from clicksieve.models.propensity import session_purchase_propensity
 from clicksieve.models.purchase_values import estimate_purchase_values, purchase_value_limits
+from clicksieve.models.rule_suggestions import suggest_quality_rules
 from clicksieve.models.volume_forecast import forecast_channel_volume
 from clicksieve.operators.rules import custom_rule_checks
 from clicksieve.plans.inputs import AS_OF, web_events
 from clicksieve.plans.learning import queries
 from clicksieve.plans.learning.queries import FORECAST_FROM, TRAIN_BEFORE
 from clicksieve.schemas import CHECK_RULES, CURRENCIES
+from clicksieve.sources import synthetic
+from clicksieve.sources.storage import materialize
 from tests.compare import expected_rows
 from tests.rows import NOON, dicts, event, frame, read_rows
 
@@ -187,9 +190,10 @@ def test_planted_crawler_and_looping_tag_stand_out(spark, medium_dir, tmp_path):
 def test_suggested_rules_are_new_and_fail_only_on_a_change(spark, medium_dir):
     suggested = dicts(queries.suggest_quality_rules(spark, medium_dir))
     existing = read_rows(medium_dir, "check_rules")
-    for fields in (("rule_id",), ("kind", "column_name", "scope_event")):
-        old, new = ({tuple(row[name] for name in fields) for row in rows} for rows in (existing, suggested))
-        assert len(new) == len(suggested) > 0 and not old & new
+    for fields in (["rule_id"], CHECK_RULES.names[CHECK_RULES.names.index("kind") :]):
+        old, new = ({repr([row[name] for name in fields]) for row in rows} for rows in (existing, suggested))
+        assert len(new) == len(suggested) and not old & new
+    assert {row["column_name"] for row in suggested if row["kind"] == "range"} == {"items", "value"}
 
     events, rules = web_events(spark, medium_dir), frame(spark, suggested, CHECK_RULES)
     passing = custom_rule_checks(events, rules, AS_OF).where("status = 'PASS'").collect()
@@ -202,6 +206,16 @@ def test_suggested_rules_are_new_and_fail_only_on_a_change(spark, medium_dir):
     assert "user_pseudo_id_prefix" in {row.check_name for row in failed}
 
 
+def test_suggestions_recover_the_rules_that_invented_events_follow(spark):
+    events, no_rules = synthetic.generate_events(spark, 2_000, AS_OF), frame(spark, [], CHECK_RULES)
+    suggested = suggest_quality_rules(materialize(events, "test"), no_rules, AS_OF - timedelta(days=1), AS_OF)
+    rules = {row.check_name: row for row in suggested.collect()}
+    assert rules["source_medium_allowed"].accepted == sorted(synthetic.CHANNELS)
+    assert rules["purchase_transaction_id_prefix"].accepted == ["order-"]
+    assert rules["event_ts_not_future"].max_value == 1
+    assert all(row.holds and row.threshold_violations == 0 for row in rules.values())
+
+
 @pytest.mark.parametrize(
     "query",
     [
