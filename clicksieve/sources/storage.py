@@ -37,6 +37,12 @@ def list_names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.globStatus(location) or [])
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents, if they are missing."""
     file_system, location = _locate(spark, path)
@@ -128,6 +134,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage and survives the loss of executors. Later steps read only the columns
     they need, and Spark knows the true size when it chooses their joins.
     """
-    path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return materialize_result(rows.sparkSession, lambda: rows, purpose)
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Materialize what ``build`` returns, and give back the scratch space that it took on the way."""
+    path = f"{scratch_folder(spark, purpose)}/rows"
+    with scratch_scope():
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
