@@ -89,14 +89,15 @@ def assemble(pieces: DataFrame) -> DataFrame:
 def fill_order(index: Index, lengths: np.ndarray, contents: np.ndarray, packing: Packing) -> list[int]:
     """The order in which a shard's documents fill its windows. Equal ``contents`` mark copies.
 
-    Ties, as among documents that share no term with the seed, go to the earliest.
+    Ties go to the earliest. If a seed has no neighbour left, the earliest unused document takes its place.
     """
     barred = np.zeros(index.size)
     order, filled, scores = [], 0, barred.copy()
     for _ in range(index.size):
         order.append(chosen := int(scores.argmax()))
+        becomes_seed = not filled or filled + lengths[chosen] >= packing.window or scores[chosen] <= 0
         barred[chosen] = scores[chosen] = -np.inf
-        if not filled or filled + lengths[chosen] >= packing.window:
+        if becomes_seed:
             scores = barred + index.scores_for(chosen, packing.query_terms)
         np.minimum(scores, -1.0, out=scores, where=contents == contents[chosen])
         filled = (filled + lengths[chosen]) % packing.window
