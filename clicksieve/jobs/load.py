@@ -11,18 +11,11 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Struc
 
 from clicksieve.operators import feed
 from clicksieve.operators.ordering import assign_ids
+from clicksieve.operators.skew import join_lookup
 from clicksieve.schemas import EVENTS, FEED, LEDGER
-from clicksieve.sources.event_table import PARTITIONS, STORED_EVENTS, EventTable, log_path
+from clicksieve.sources.event_table import CLEAN_UP, PARTITIONS, RESTATES, STORED_EVENTS, EventTable, log_path
 from clicksieve.sources.storage import exists, make_folder, materialize, publishing, scratch_scope
-from clicksieve.sources.tables import (
-    commit_path,
-    empty_table,
-    last_commit,
-    read_table,
-    replace_partitions,
-    replace_table,
-    writer,
-)
+from clicksieve.sources.tables import commit_path, last_commit, read_table, rewrite_partitions, writer
 
 # What a merge did with each line that it used, and where the row that it matched was stored.
 MERGE_LOG = (
@@ -79,6 +72,8 @@ def merge_batches(spark: SparkSession, feed_path: str, table_path: str, seed_pat
             writer(new_rows.select(*EVENTS.names), "event_date").mode("append").parquet(folder)
             changes.select(*feed.LINE_KEY, "action", "id", "old.*").write.parquet(log_path(folder, "merged"))
             _record_batches(lines, new_rows, folder)
+            if not changes.where(F.col("action") == "UPDATED").isEmpty():
+                make_folder(spark, log_path(folder, RESTATES))
         _finish_merge(table)
     used = table.log("merged", MERGE_LOG).drop(*PARTITIONS)
     return used.join(table.read(), "id").select(*feed.LINE_KEY, "action", *EVENTS.names)
@@ -107,6 +102,7 @@ def compact_events(spark: SparkSession, table_path: str, compacted_path: str) ->
     with publishing(spark, commit_path(compacted_path, last_commit(spark, table_path) + 1)) as folder:
         writer(table.read(), "event_date").mode("append").parquet(folder)
         table.ledger().write.parquet(log_path(folder, "batches"))
+        make_folder(spark, log_path(folder, RESTATES))
 
 
 def _open_table(spark: SparkSession, table_path: str, seed_path: str | None) -> EventTable:
@@ -136,21 +132,16 @@ def _finish_merge(table: EventTable) -> None:
 
     Every writer begins with this, so a merge that was stopped after its commit is completed.
     """
-    spark = table.spark
-    folder = commit_path(table.path, last_commit(spark, table.path))
-    if not exists(spark, log_path(folder, "merged")) or exists(spark, log_path(folder, "finished")):
+    if not table.has_unfinished_merge():
         return
-    corrected = read_table(spark, log_path(folder, "merged"), MERGE_LOG).where(F.col("action") == "UPDATED")
-    if touched := _partition_folders(table, corrected):
-        old_rows = spark.read.schema(STORED_EVENTS).option("basePath", table.path).parquet(*touched)
-        survivors = old_rows.join(corrected, "id", "left_anti")
-        emptied = touched - _partition_folders(table, survivors)
-        replace_partitions(survivors, table.path, *PARTITIONS)
-        for partition in emptied:
-            replace_table(empty_table(spark, EVENTS).drop("event_date"), partition)
-    make_folder(spark, log_path(folder, "finished"))
-
-
-def _partition_folders(table: EventTable, rows: DataFrame) -> set[str]:
-    partitions = rows.select(*PARTITIONS).distinct().collect()
-    return {f"{commit_path(table.path, number)}/event_date={day}" for number, day in partitions}
+    folder = commit_path(table.path, last_commit(table.spark, table.path))
+    corrected = read_table(table.spark, log_path(folder, "merged"), MERGE_LOG).where(F.col("action") == "UPDATED")
+    touched = corrected.select(*PARTITIONS).distinct()
+
+    def survivors() -> DataFrame:
+        # Literal days, of which a calendar has few, let the scan skip the partitions of all others.
+        days = [day for (day,) in touched.select("event_date").distinct().collect()]
+        old_rows = table.read(STORED_EVENTS).where(F.col("event_date").isin(days))
+        return join_lookup(old_rows, touched, PARTITIONS, "id", "left_semi").join(corrected, "id", "left_anti")
+
+    rewrite_partitions(touched, survivors, table.path, log_path(folder, CLEAN_UP))

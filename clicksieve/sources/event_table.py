@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from clicksieve.schemas import EVENTS, LEDGER
-from clicksieve.sources.storage import list_names, make_folder, publishing
+from clicksieve.sources.storage import exists, list_names, make_folder, publishing
 from clicksieve.sources.tables import (
     append_commit,
     commit_path,
     empty_table,
+    is_rewritten,
     last_commit,
     read_events,
     read_or_empty,
@@ -25,6 +26,9 @@ from clicksieve.sources.tables import (
 PARTITIONS = ("commit", "event_date")
 STORED_EVENTS = StructType([*EVENTS, StructField("commit", IntegerType())])
 
+# In a commit's log: the mark that it holds rows of earlier commits anew, and the journal of their removal there.
+RESTATES, CLEAN_UP = "restates", "clean-up"
+
 
 def log_path(commit_folder: str, name: str) -> str:
     """Where a commit keeps one of its logs. Readers of the table skip folders that start with ``_``."""
@@ -71,6 +75,17 @@ class EventTable:
             make_folder(self.spark, log_path(folder, f"ids-after/{after_id}"))
             yield folder, after_id
 
+    def restates_rows(self, after_commit: int) -> bool:
+        """Whether a later commit has corrected or copied rows, and not only added some."""
+        later = range(after_commit + 1, last_commit(self.spark, self.path) + 1)
+        return any(exists(self.spark, log_path(commit_path(self.path, number), RESTATES)) for number in later)
+
+    def has_unfinished_merge(self) -> bool:
+        """Whether the old versions of rows that the newest commit has corrected may still be there."""
+        folder = commit_path(self.path, last_commit(self.spark, self.path))
+        corrects = all(exists(self.spark, log_path(folder, name)) for name in ("merged", RESTATES))
+        return corrects and not is_rewritten(self.spark, log_path(folder, CLEAN_UP))
+
     def log(self, name: str, schema: StructType) -> DataFrame:
         """The rows of one log, over all commits."""
         pattern = log_path(f"{self.path}/commit=*", name)

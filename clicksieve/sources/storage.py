@@ -95,6 +95,24 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
         raise
 
 
+@contextmanager
+def staged_rows(spark: SparkSession, prefix: str, rows: Callable[[], DataFrame]) -> Iterator[DataFrame]:
+    """Yield a durable copy of the rows, for a step that destroys what they were computed from.
+
+    If the block fails, the copy stays, and the next attempt with this prefix gets it instead of new rows.
+    """
+    file_system, pattern = _locate(spark, f"{prefix}*/_complete")
+    if left_behind := list(file_system.globStatus(pattern) or []):
+        yield spark.read.parquet(f"{left_behind[0].getPath().getParent().toString()}/rows")
+        return
+    folder, discard = _new_folder(spark, prefix)
+    computed = rows()
+    computed.write.parquet(f"{folder}/rows")
+    make_folder(spark, f"{folder}/_complete")
+    yield spark.read.schema(computed.schema).parquet(f"{folder}/rows")
+    discard()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -102,7 +120,9 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not is_local(context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="clicksieve-"))
+    file_system, location = _locate(spark, own_folder := tempfile.mkdtemp(prefix="clicksieve-"))
+    file_system.deleteOnExit(location)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

@@ -6,7 +6,7 @@ column, so any Parquet reader can read the table. Each table takes one writer at
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clicksieve.schemas import EVENTS
-from clicksieve.sources.storage import exists, list_names, publishing, require_replaceable
+from clicksieve.sources.storage import (
+    exists,
+    list_names,
+    make_folder,
+    materialize,
+    publishing,
+    require_replaceable,
+    scratch_scope,
+    staged_rows,
+)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -66,18 +75,64 @@ def create_table(rows: DataFrame, path: str, *partition_by: str) -> None:
             writer(rows, *partition_by).mode("append").parquet(staging)
 
 
-def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Replace the whole table with the rows, and return a reader of it."""
+def overwrite(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write a job's own working table, whose old rows nobody needs any more, and return a reader of it."""
     require_replaceable(rows.sparkSession, path)
     writer(rows, *partition_by).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
 
 
+@scratch_scope()
+def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Replace the whole table with the rows, and return a reader of it.
+
+    An old table is not touched until all new rows are stored, so a query that fails leaves it intact.
+    """
+    require_replaceable(rows.sparkSession, path)
+    if list_names(rows.sparkSession, f"{path}/*"):
+        rows = materialize(rows, "replacement")
+    return overwrite(rows, path, *partition_by)
+
+
 def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the partitions in which the rows fall, and leave the others untouched."""
     writer(rows, *partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
+def read_partitions(spark: SparkSession, path: str, schema: StructType, column: str, values: Iterable) -> DataFrame:
+    """The rows with the given values of the partition column. Other partitions are not even listed."""
+    wanted = {f"{column}={value}" for value in values}
+    folders = [f"{path}/{name}" for name in list_names(spark, f"{path}/{column}=*") if name in wanted]
+    if not folders:
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
+
+
+def rewrite_partitions(partitions: DataFrame, rows: Callable[[], DataFrame], path: str, journal: str) -> None:
+    """Give the listed partitions new rows, which may be computed from their old ones, exactly once.
+
+    The rows are staged under ``journal`` before any partition changes. So the call can be repeated
+    wherever it was stopped, and does nothing once it has succeeded.
+    """
+    spark, columns = partitions.sparkSession, partitions.columns
+    if is_rewritten(spark, journal):
+        return
+    with staged_rows(spark, f"{journal}-rows-", rows) as staged:
+        replace_partitions(staged, path, *columns)
+        for emptied in partitions.subtract(staged.select(columns)).toLocalIterator():
+            overwrite(staged.drop(*columns).limit(0), _partition_path(path, columns, emptied))
+        make_folder(spark, f"{journal}-finished")
+
+
+def is_rewritten(spark: SparkSession, journal: str) -> bool:
+    """Whether :func:`rewrite_partitions` has succeeded with this journal."""
+    return exists(spark, f"{journal}-finished")
+
+
+def _partition_path(path: str, columns: Sequence[str], values: Sequence) -> str:
+    return "/".join([path, *(f"{column}={value}" for column, value in zip(columns, values))])
+
+
 def commit_path(table: str, number: int) -> str:
     """The folder of one commit."""
     return f"{table}/commit={number}"

@@ -104,3 +104,10 @@ def dicts(rows: DataFrame) -> list[dict]:
 def files(folder: Path | str) -> dict[Path, int]:
     """The Parquet files under a folder and when each was written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
+def make_unreadable(folder: Path | str) -> None:
+    """Damage a folder's Parquet files on purpose, so that a job fails if it reads them."""
+    assert files(folder)
+    for path in files(folder):
+        path.write_bytes(b"made unreadable for the test")

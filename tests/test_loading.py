@@ -78,8 +78,14 @@ def test_merge_leaves_no_old_copy_even_if_it_is_stopped(spark, tmp_path, monkeyp
     feed = write_rows(tmp_path / "feed.parquet", [*lines, feed_line(1, 3, event_id=None)], FEED)
     table = str(tmp_path / "events")
 
+    def lose_partition_and_stop(*_):
+        """The worst moment: the old files are gone, and their successors have not been moved in."""
+        for path in files(f"{table}/commit=0/event_date=2024-01-15"):
+            path.unlink()
+        stop()
+
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(load, "replace_table", stop)
+        patch.setattr("clicksieve.sources.tables.replace_partitions", lose_partition_and_stop)
         load.merge_batches(spark, feed, table, seed)
     untouched_files = files(f"{table}/commit=0/event_date=2024-01-02")
     load.merge_batches(spark, feed, table, seed)

@@ -61,6 +61,13 @@ def test_replacing_never_destroys_what_is_not_an_output(spark, tmp_path, replace
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_failed_replacing_keeps_the_old_table(spark, tmp_path):
+    replace_table(spark.range(3), str(tmp_path))
+    with pytest.raises(Exception, match="stopped"):
+        replace_table(spark.range(1).selectExpr("bigint(raise_error('stopped')) AS id"), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() == 3
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
