@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from clicksieve.operators.audit import run_quality_checks
 from clicksieve.operators.backfill import nightly_audits
 from clicksieve.operators.checks import STANDARD_CHECKS, Check
 from clicksieve.operators.history import SUMMARY_SQL
-from clicksieve.schemas import AUDIT, EXPORT_LINES
+from clicksieve.operators.rules import rule_audit_rows
+from clicksieve.schemas import AUDIT, CHECK_RULES, EXPORT_LINES
 from clicksieve.sources.audit_table import AuditTable
 from clicksieve.sources.storage import materialize, scratch_scope
 from clicksieve.sources.tables import highest_id, read_events, read_table, replace_partitions, replace_table
@@ -37,10 +39,31 @@ def run_audit(
 
     With ``replace_day``, the run takes the place of that day's earlier runs.
     """
-    history = AuditTable(spark, audit_path)
+    rows = partial(run_quality_checks, read_events(spark, events_path), as_of, checks)
+    return _store_run(AuditTable(spark, audit_path), rows, seed_path, replace_day)
+
+
+@scratch_scope()
+def run_rule_audit(
+    spark: SparkSession,
+    events_path: str,
+    rules_path: str,
+    audit_path: str,
+    as_of: datetime,
+    seed_path: str | None = None,
+    replace_day: bool = False,
+) -> DataFrame:
+    """Do as :func:`run_audit` does, with the users' rule table for a suite. A broken rule stops no other."""
+    rows = partial(rule_audit_rows, read_events(spark, events_path), read_table(spark, rules_path, CHECK_RULES), as_of)
+    return _store_run(AuditTable(spark, audit_path), rows, seed_path, replace_day)
+
+
+def _store_run(
+    history: AuditTable, rows_after: Callable[[int], DataFrame], seed_path: str | None, replace_day: bool
+) -> DataFrame:
     history.create(seed_path)
     after_id = highest_id(history.read())
-    run = run_quality_checks(read_events(spark, events_path), as_of, checks, after_id)
+    run = rows_after(after_id)
     if replace_day:
         history.replace_days(run)
     else:

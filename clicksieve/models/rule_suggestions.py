@@ -7,9 +7,10 @@ rows becomes a candidate, which is then run on the past for its threshold and on
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from datetime import datetime
 from decimal import Decimal
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -18,17 +19,17 @@ from clicksieve.functions.events import event_kind
 from clicksieve.functions.text import fold, fold_literal, is_filled
 from clicksieve.functions.times import moment
 from clicksieve.operators.checks import STANDARD_CHECKS, Check
-from clicksieve.operators.rules import checks_to_rules, custom_rule_checks, load_checks
-from clicksieve.operators.sketches import in_long_tasks
+from clicksieve.operators.rules import checks_to_rules, custom_rule_checks, rule_to_check
+from clicksieve.operators.sketches import group_in_parts
 from clicksieve.schemas import EVENT_NAMES, EVENTS, SENT_FIELDS, TEXT_LIMITS
 
-# A rule has to hold on this share of the past events in its scope, of which there have to be this many.
+# A rule has to hold on this share of the past events in its scope.
 MIN_SUPPORT = 0.9
-MIN_EVENTS = 30
 
-# A list of accepted values or prefixes has at most this many entries, each on this share of the events.
-MAX_ENTRIES = 12
+# A value or prefix is accepted if it is on this share of the events. The sketches track far more
+# entries than can reach that, so none is overlooked.
 MIN_ENTRY_SHARE = 0.02
+_TRACKED_ENTRIES = 1_000
 
 # How far the share of offenders may grow before a proposed rule fails.
 TOLERANCE = 1.5
@@ -42,45 +43,72 @@ _PATTERNED = ("event_id", "transaction_id", "user_pseudo_id", "page_location")
 _CATEGORIES = ("event_name", "source_medium", "currency", "page_location", "user_agent")
 _MEASURES = ("items", "value", "is_mobile")
 
-
-def suggest_quality_rules(events: DataFrame, rules: DataFrame, learn_before: datetime, as_of: datetime) -> DataFrame:
+# For each field of a profile: the columns that have it, how one is sketched, and how sketches are merged and read.
+_FREQUENT = (
+    f"approx_top_k_accumulate({{}}, {_TRACKED_ENTRIES})",
+    f"approx_top_k_estimate(approx_top_k_combine({{}}, {_TRACKED_ENTRIES}), {_TRACKED_ENTRIES})",
+)
+_SKETCHES = {
+    "distinct": (_IDENTIFIERS, "hll_sketch_agg({})", "hll_sketch_estimate(hll_union_agg({}))"),
+    "common_values": (_CATEGORIES, *_FREQUENT),
+    "common_prefixes": (_PATTERNED, _FREQUENT[0].format("{}_prefix"), _FREQUENT[1]),
+    "usual_range": (
+        ("event_ts", *_MEASURES),
+        "kll_sketch_agg_double(double({}), 8000)",
+        "kll_sketch_get_quantile_double(kll_merge_agg_double({}), array(0.05D, 0.95D))",
+    ),
+}
+
+
+def suggest_quality_rules(events: DataFrame, rules: DataFrame, learn_before: datetime) -> DataFrame:
     """Rows to append to the rule table, each with its share of offenders in the past and since.
 
     A rule or standard check is not proposed again, but other limits or values for it may be. Thresholds
-    suit a table of the present size, and ``holds`` says whether the later events stayed within them.
+    suit a table of the present size, ``past_events`` says how much evidence a rule rests on, and ``holds``
+    whether the later events stayed within the past's share. In both shares, an event is ahead of the
+    clock if it was so on arrival, so that neither depends on how long ago its period ended.
     """
-    is_past = F.col("ingested_at") < moment(learn_before)
-    existing = load_checks(rules)
-    proposals = _new_checks(events.where(is_past), [*STANDARD_CHECKS, *existing.values()])
-    proposed = checks_to_rules(events.sparkSession, dict(enumerate(proposals, max(existing, default=0) + 1)))
-
+    spark, is_past = events.sparkSession, F.col("ingested_at") < moment(learn_before)
+    proposals = {_meaning(check): check for check in _supported_checks(events.where(is_past))}
+    for check in chain(STANDARD_CHECKS, map(rule_to_check, rules.toLocalIterator())):
+        proposals.pop(_meaning(check), None)
+    first_id = (rules.agg(F.max("rule_id")).first()[0] or 0) + 1
+    proposed = checks_to_rules(spark, dict(enumerate(proposals.values(), first_id)))
+
+    # An audit sees only the events that are still ahead of its own clock, so that is what a threshold must allow.
+    trials = {
+        "past": (is_past, proposed, "ingested_at"),
+        "later": (~is_past, proposed, "ingested_at"),
+        "audited": (is_past, proposed.where("kind = 'not_future'"), learn_before),
+    }
     tried = proposed
-    for period, within in {"past": is_past, "later": ~is_past}.items():
-        results = custom_rule_checks(events.where(within), proposed, as_of)
-        tried = tried.join(results.select("rule_id", F.struct("tested", "violations").alias(period)), "rule_id")
+    for name, (within, candidates, clock) in trials.items():
+        results = custom_rule_checks(events.where(within), candidates, clock)
+        tried = tried.join(results.select("rule_id", F.struct("tested", "violations").alias(name)), "rule_id", "left")
     past_rate = F.try_divide("past.violations", "past.tested")
+    audited_rate = F.coalesce(F.try_divide("audited.violations", "audited.tested"), past_rate)
 
-    def tolerated(tested: Column) -> Column:
-        return F.ceil(TOLERANCE * past_rate * tested + 3 * F.sqrt(past_rate * tested))
+    def tolerated(rate: Column, tested: Column) -> Column:
+        return F.ceil(TOLERANCE * rate * tested + 3 * F.sqrt(rate * tested))
 
     return tried.withColumns(
         {
-            "threshold_violations": tolerated(F.col("past.tested") + F.col("later.tested")),
+            "threshold_violations": tolerated(audited_rate, F.col("past.tested") + F.col("later.tested")),
+            "past_events": F.col("past.tested"),
             "past_rate": past_rate,
             "later_rate": F.try_divide("later.violations", "later.tested"),
-            "holds": F.col("later.violations") <= tolerated(F.col("later.tested")),
+            "holds": F.col("later.violations") <= tolerated(past_rate, F.col("later.tested")),
         }
-    ).drop("past", "later")
+    ).drop(*trials)
 
 
-def _new_checks(events: DataFrame, existing: Sequence[Check]) -> Iterator[Check]:
-    known = set(map(_meaning, existing))
+def _supported_checks(events: DataFrame) -> Iterator[Check]:
     holds_on_all_events = set()
     # There is one profile per column and scope. Those of all events come first, so a rule is only
     # narrowed to an event name where it has to be.
     for profile in sorted(_profiles(events).collect(), key=lambda row: (row.scope or "", row.column)):
         for check in _candidates(profile):
-            if (check.kind, check.column) not in holds_on_all_events and _meaning(check) not in known:
+            if (check.kind, check.column) not in holds_on_all_events:
                 yield check
             if profile.scope is None:
                 holds_on_all_events.add((check.kind, check.column))
@@ -100,24 +128,22 @@ def _profiles(events: DataFrame) -> DataFrame:
     values = events.withColumns({"scope": scope, "event_ts": hours_ahead, **{name: fold(name) for name in TEXT_LIMITS}})
     prefixed = values.withColumns({f"{name}_prefix": F.regexp_extract(name, _PREFIX, 0) for name in _PATTERNED})
 
-    def sketches(name: str) -> Column:
-        wanted = {
-            "distinct": (_IDENTIFIERS, f"hll_sketch_estimate(hll_sketch_agg({name}))"),
-            "common_values": (_CATEGORIES, f"approx_top_k({name}, {MAX_ENTRIES}, 1000)"),
-            "common_prefixes": (_PATTERNED, f"approx_top_k({name}_prefix, {MAX_ENTRIES}, 1000)"),
-            "usual_range": (("event_ts", *_MEASURES), f"percentile_approx(double({name}), array(0.05, 0.95), 1000)"),
-        }
-        return F.struct(
-            F.lit(name).alias("column"),
-            (F.count_if(is_filled(name)) if name in TEXT_LIMITS else F.count(name)).alias("filled"),
-            *(F.expr(sql if name in columns else "NULL").alias(field) for field, (columns, sql) in wanted.items()),
-        )
-
+    sketches, profiles = [F.count("*").alias("events")], []
+    for name in SENT_FIELDS:
+        sketches.append((F.count_if(is_filled(name)) if name in TEXT_LIMITS else F.count(name)).alias(f"{name}_filled"))
+        fields = [F.lit(name).alias("column"), F.sum(f"{name}_filled").alias("filled")]
+        for field, (columns, sketch, merge) in _SKETCHES.items():
+            if name in columns:
+                sketches.append(F.expr(sketch.format(name)).alias(f"{name}_{field}"))
+            merged = F.expr(merge.format(f"{name}_{field}") if name in columns else "NULL")
+            fields.append(F.when(F.sum(f"{name}_filled") > 0, merged).alias(field))
+        profiles.append(F.struct(*fields))
     return (
-        in_long_tasks(prefixed)
+        group_in_parts(prefixed, "scope")
+        .agg(*sketches)
         .rollup("scope")
-        .agg(F.count("*").alias("events"), F.array(*map(sketches, SENT_FIELDS)).alias("columns"))
-        .where((F.col("events") >= MIN_EVENTS) & ~F.col("scope").eqNullSafe("unplanned"))
+        .agg(F.sum("events").alias("events"), F.array(*profiles).alias("columns"))
+        .where(~F.col("scope").eqNullSafe("unplanned"))
         .select("scope", "events", F.inline("columns"))
     )
 

@@ -16,7 +16,7 @@ from clicksieve.functions.numbers import total
 from clicksieve.functions.times import Clock, moment
 from clicksieve.operators.checks import STANDARD_CHECKS, Check
 from clicksieve.operators.duplicates import duplicate_keys
-from clicksieve.operators.violations import count_violations, per_failure, row_failures, validate, verdict
+from clicksieve.operators.violations import count_violations, per_failure, suite_failures, validate, verdict
 
 SAMPLE_SIZE = 5
 
@@ -50,7 +50,7 @@ def check_verdicts(events: DataFrame, as_of: Clock, checks: Sequence[Check] = ST
         position: repeats.agg(total("count") - F.count(checks[position].column)).scalar()
         for position, repeats in _repeats(events, checks).items()
     }
-    counts = count_violations(events.select(row_failures(as_of, checks)), checks=checks)
+    counts = count_violations(events.select(*suite_failures(as_of, checks)), checks=checks)
     return counts.withColumn("violations", F.coalesce(_by_position(surplus), "violations")).select(
         "position",
         "check_name",
@@ -76,7 +76,7 @@ def violation_samples(
         for field in _shown_fields(check):
             shown_by.setdefault(field, []).append(position)
 
-    candidates = per_failure(events.select("*", row_failures(as_of, checks)), checks)
+    candidates = per_failure(events.select("*", *suite_failures(as_of, checks)), checks)
     order = [F.desc("id")]
     for position, repeats in _repeats(events, checks).items():
         tagged = repeats.withColumns({"position": F.lit(position), "check_name": F.lit(checks[position].name)})

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from dataclasses import replace
+from datetime import datetime
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -11,21 +14,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
 from clicksieve.functions.numbers import totals
-from clicksieve.functions.times import Clock
-from clicksieve.operators.audit import SAMPLE_SIZE
+from clicksieve.functions.times import Clock, moment
+from clicksieve.operators.audit import SAMPLE_SIZE, run_quality_checks
 from clicksieve.operators.checks import Check
 from clicksieve.operators.duplicates import with_first_copy
 from clicksieve.operators.violations import fails, per_failure, row_failures, verdict
-from clicksieve.schemas import CHECK_RULES
-from clicksieve.sources.storage import materialize
-from clicksieve.sources.tables import empty_table, stack
+from clicksieve.schemas import AUDIT, CHECK_RULES
+from clicksieve.sources.storage import materialize, scratch_folder
+from clicksieve.sources.tables import read_table, single_row, stack
 
-# Rules become expressions in the plan, so they are configuration rather than data.
-MAX_RULES = 5_000
+# Rules become expressions in a plan. Each page of this many is a job of its own, so plans stay small.
+RULES_PER_PAGE = 120
 
 # With many more rules in one scan, the generated code would be too long for the JVM to compile.
 RULES_PER_SCAN = 12
 
+_TEST_COLUMNS = ("kind", "column_name", "scope_event", "accepted", "min_value", "max_value")
+
 _PARTIAL_RESULTS = StructType([StructField(name, LongType()) for name in ("rule_id", "tested", "violations", "id")])
 
 
@@ -45,16 +50,15 @@ def rule_to_check(rule: Row) -> Check:
     )
 
 
-def load_checks(rules: DataFrame) -> dict[int, Check]:
-    """Every rule as a check, by rule id, whether or not it can run."""
-    rows = rules.orderBy("rule_id").head(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"the rule table has more than {MAX_RULES} rules; run it in parts")
-    return {row.rule_id: rule_to_check(row) for row in rows}
+def check_pages(rules: DataFrame, size: int, *order: str) -> Iterator[dict[int, Check]]:
+    """Every rule as a check by its id, whether or not it can run, a page at a time."""
+    rows = rules.orderBy(*order, "rule_id").toLocalIterator()
+    while page := {row.rule_id: rule_to_check(row) for row in islice(rows, size)}:
+        yield page
 
 
 def checks_to_rules(spark: SparkSession, checks: Mapping[int, Check]) -> DataFrame:
-    """The inverse of :func:`load_checks`."""
+    """A rule table of the checks, by their ids."""
     rows = [
         {
             "rule_id": rule_id,
@@ -74,25 +78,60 @@ def checks_to_rules(spark: SparkSession, checks: Mapping[int, Check]) -> DataFra
 
 
 def custom_rule_checks(events: DataFrame, rules: DataFrame, as_of: Clock) -> DataFrame:
-    """Audit the events against every rule. One that cannot run gets ERROR and stops no other."""
-    runnable = {rule_id: check for rule_id, check in load_checks(rules).items() if not check.problem(events.schema)}
-    parts = [empty_table(events.sparkSession, _PARTIAL_RESULTS)]
-    for checks in _scans(runnable, row_level=True):
-        parts += _run_row_level(events, checks, as_of)
-    for checks in _scans(runnable, row_level=False):
-        parts += _run_unique(events, checks)
+    """Audit the events against every rule, however many. One that cannot run gets ERROR and stops no other.
+
+    Rules that differ only in name, severity or threshold are run once.
+    """
+    rules = rules.withColumn("test_id", F.min("rule_id").over(Window.partitionBy(*_TEST_COLUMNS)))
+    path = scratch_folder(events.sparkSession, "rule-results")
+    for page in check_pages(rules.where("rule_id = test_id"), RULES_PER_PAGE, "column_name"):
+        runnable = {rule_id: check for rule_id, check in page.items() if not check.problem(events.schema)}
+        parts = [part for checks in _scans(runnable, row_level=True) for part in _run_row_level(events, checks, as_of)]
+        parts += [part for checks in _scans(runnable, row_level=False) for part in _run_unique(events, checks)]
+        if parts:
+            stack(parts).write.mode("append").parquet(path)
 
     sample_ids = F.array_join(F.sort_array(F.collect_list("id"), asc=False).cast("array<string>"), ",")
-    results = stack(parts).groupBy("rule_id").agg(
-        *totals("tested", "violations"), F.when(F.count("id") > 0, sample_ids).alias("sample_ids")
+    results = (
+        read_table(events.sparkSession, path, _PARTIAL_RESULTS)
+        .groupBy(F.col("rule_id").alias("test_id"))
+        .agg(*totals("tested", "violations"), F.when(F.count("id") > 0, sample_ids).alias("sample_ids"))
     )
     status = F.when(F.col("tested").isNull(), "ERROR").otherwise(verdict()).alias("status")
-    # There is one result per rule, and load_checks has bounded the rules.
-    return rules.join(F.broadcast(results), "rule_id", "left").select(
+    return rules.join(results, "test_id", "left").select(
         "rule_id", "check_name", "severity", "tested", "violations", status, "sample_ids"
     )
 
 
+def rule_audit_rows(events: DataFrame, rules: DataFrame, as_of: datetime, after_id: int = 0) -> DataFrame:
+    """The rows that a run of the rules adds to the audit history, with samples, numbered in the rules' order.
+
+    The history knows only PASS and FAIL. So a rule that cannot run fails with no violations, and its
+    description says why.
+    """
+    spark = events.sparkSession
+    path = scratch_folder(spark, "rule-audit")
+    for page in check_pages(rules, RULES_PER_SCAN):
+        runnable, parts = {}, []
+        for row_id, (rule_id, check) in enumerate(page.items(), after_id + 1):
+            if problem := check.problem(events.schema):
+                parts.append(_failed_row(spark, row_id, check, f"Rule {rule_id} could not run: {problem}", as_of))
+            else:
+                runnable[row_id] = replace(check, description=f"Rule {rule_id}: {check.kind} on {check.column}")
+        if runnable:
+            results = run_quality_checks(events, as_of, list(runnable.values()))
+            own_id = F.get(F.lit(list(runnable)), F.col("id").cast("int") - 1)
+            parts.append(results.withColumn("id", own_id.cast("long")))
+        stack(parts).write.mode("append").parquet(path)
+        after_id += len(page)
+    return read_table(spark, path, AUDIT)
+
+
+def _failed_row(spark: SparkSession, row_id: int, check: Check, reason: str, as_of: datetime) -> DataFrame:
+    values = (row_id, moment(as_of), check.name, reason, check.severity, check.threshold, 0, "FAIL", None)
+    return single_row(spark, **{field.name: F.lit(value).cast(field.dataType) for field, value in zip(AUDIT, values)})
+
+
 def _scans(checks: Mapping[int, Check], row_level: bool) -> Iterator[dict[int, Check]]:
     """The rules that share each scan. Those on the same column go together, so that a scan reads few."""
     alike = sorted((check.column, rule_id) for rule_id, check in checks.items() if check.is_row_level == row_level)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from clicksieve.functions.events import channel_key, currency_code, is_event
@@ -20,18 +20,22 @@ from clicksieve.operators.conversion import (
     with_mart_names,
 )
 from clicksieve.operators.gate import is_clean
-from clicksieve.session import shuffle_partitions
 
 # 2**14 registers: a standard error below 1% in at most 16 KB per sketch.
 HLL_PRECISION = 14
 
+# With a million tasks in the scan, neither level merges more than about a thousand sketches per key.
+_MERGE_PARTS = 1024
+
 KEY_COLUMNS = ("event_id", "user_pseudo_id", "session_id", "transaction_id")
 
 
-def in_long_tasks(rows: DataFrame) -> DataFrame:
-    """Have each task read many splits, so the sketches to merge grow with the cluster and not with the table."""
-    spark = rows.sparkSession
-    return rows.coalesce(max(2 * spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+def group_in_parts(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group by the keys and a ``part`` of the scan's tasks, for a second aggregation to merge the parts.
+
+    With a single level, one task would merge a sketch from every task of the scan.
+    """
+    return rows.withColumn("part", F.spark_partition_id() % _MERGE_PARTS).groupBy("part", *keys)
 
 
 def _sketch(value: Column) -> Column:
@@ -45,8 +49,7 @@ def _estimate(sketches: str) -> Column:
 def approx_channel_conversion(events: DataFrame, as_of: Clock) -> DataFrame:
     """Each channel's estimated sessions, purchases and conversion, with exact record counts."""
     sketches = (_sketch(F.when(F.col(flag), F.col("session_id"))).alias(name) for name, flag in SESSION_COUNTS.items())
-    marked = in_long_tasks(mark_events(events, as_of))
-    by_spelling = marked.groupBy("source_medium").agg(*sketches, *record_aggregates())
+    by_spelling = group_in_parts(mark_events(events, as_of), "source_medium").agg(*sketches, *record_aggregates())
     channels = by_spelling.groupBy(channel_key()).agg(
         F.min(label("source_medium")).alias("source_medium"), *map(_estimate, SESSION_COUNTS), *totals(*RECORD_COUNTS)
     )
@@ -62,11 +65,13 @@ def daily_reach_sketches(events: DataFrame, as_of: Clock) -> DataFrame:
     # Hashed first, because a sketch would pass over an empty text.
     visitor = F.xxhash64("user_pseudo_id")
     visits = events.select("event_date", visitor.alias("visitor"), F.when(~is_clean(as_of), visitor).alias("affected"))
-    return in_long_tasks(visits).groupBy("event_date").agg(
+    parts = group_in_parts(visits, "event_date").agg(
         F.count("*").alias("records"),
         _sketch(F.col("visitor")).alias("visitors"),
         _sketch(F.col("affected")).alias("affected_visitors"),
     )
+    merged = (F.hll_union_agg(name).alias(name) for name in ("visitors", "affected_visitors"))
+    return parts.groupBy("event_date").agg(*totals("records"), *merged)
 
 
 def rolling_reach(daily_sketches: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:
@@ -82,21 +87,23 @@ def rolling_reach(daily_sketches: DataFrame, spans: Sequence[int] = (1, 7, 28))
 
 
 def approx_purchase_quantiles(
-    events: DataFrame, as_of: Clock, percentiles: Sequence[int] = (1, 25, 50, 75, 95, 99), accuracy: int = 2_000
+    events: DataFrame, as_of: Clock, percentiles: Sequence[int] = (1, 25, 50, 75, 95, 99), size: int = 4_000
 ) -> DataFrame:
-    """Purchase amounts at the given percentiles per currency and scenario, within ``1 / accuracy`` in rank."""
+    """Purchase amounts at the given percentiles per currency and scenario, within about ``3 / size`` in rank."""
     scenarios = F.when(is_clean(as_of), F.lit(list(SCENARIOS))).otherwise(F.lit(["all"]))
     amounts = (
         events.where(is_event("purchase"))
         .select(currency_code(), F.explode(scenarios).alias("scenario"), F.expr("bigint(value * 100) AS cents"))
         .dropna()
     )
-    quantiles = F.percentile_approx("cents", [percentile / 100 for percentile in percentiles], accuracy)
+    ranks = F.lit([percentile / 100 for percentile in percentiles])
+    quantiles = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch"), ranks)
     found = F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), "cents")
     return (
-        in_long_tasks(amounts)
+        group_in_parts(amounts, "currency", "scenario")
+        .agg(F.count("*").alias("purchases"), F.kll_sketch_agg_bigint("cents", size).alias("sketch"))
         .groupBy("currency", "scenario")
-        .agg(F.count("*").alias("purchases"), quantiles.alias("cents"))
+        .agg(*totals("purchases"), quantiles.alias("cents"))
         .select("currency", "scenario", "purchases", F.inline(found))
         .selectExpr("currency", "scenario", "percentile", "purchases", "CAST(cents * 0.01 AS DECIMAL(10,2)) AS amount")
     )
@@ -112,12 +119,13 @@ def approx_frequent_keys(
     """
     reported, tracked = int(2 / min_share), int(16 / min_share)
     as_text = events.select(*(F.col(name).cast("string") for name in columns))
+    filled = as_text.unpivot([], list(columns), "column_name", "key_text").where(F.col("key_text").isNotNull())
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported}) AS top")
     sketched = (
-        in_long_tasks(as_text)
-        .unpivot([], list(columns), "column_name", "key_text")
-        .where(F.col("key_text").isNotNull())
+        group_in_parts(filled, "column_name")
+        .agg(F.expr(f"approx_top_k_accumulate(key_text, {tracked}) AS sketch"), F.count("*").alias("filled_records"))
         .groupBy("column_name")
-        .agg(F.expr(f"approx_top_k(key_text, {reported}, {tracked}) AS top"), F.count("*").alias("filled_records"))
+        .agg(top, *totals("filled_records"))
     )
     keys = sketched.select("column_name", F.inline("top").alias("key_text", "estimated_records"), "filled_records")
     return keys.where(F.col("estimated_records") >= F.greatest(F.lit(2), 0.75 * min_share * F.col("filled_records")))

@@ -1,13 +1,15 @@
 """Which events fail which checks.
 
 An event's verdicts travel as one long, ``failures``, whose bit ``i`` is set if the event fails
-check ``i``. Any number of checks thus costs one scan, and eight bytes in every shuffle after it.
+check ``i``. A suite that has more checks than a long has bits goes on in ``failures_1`` and so forth.
+Any number of checks thus costs one scan, and one bit each in every shuffle after it.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,31 +19,46 @@ from clicksieve.functions.times import Clock
 from clicksieve.operators.checks import STANDARD_CHECKS, Check
 from clicksieve.operators.duplicates import with_first_copy
 
-MAX_CHECKS = 63
+_CHECKS_PER_LONG = 63
 
 
 def validate(checks: Sequence[Check], schema: StructType) -> None:
     """Raise ValueError unless the checks can run together on events with this schema."""
-    if not 0 < len(checks) <= MAX_CHECKS:
-        raise ValueError(f"a suite takes 1 to {MAX_CHECKS} checks, not {len(checks)}")
+    if not checks:
+        raise ValueError("a suite needs at least one check")
     for check in checks:
         if problem := check.problem(schema):
             raise ValueError(f"{check.name}: {problem}")
 
 
+def _long_of(position: int) -> str:
+    """The column that holds the bit of the check at this position."""
+    return f"failures_{position // _CHECKS_PER_LONG}".removesuffix("_0")
+
+
+def _by_long(checks: Sequence[Check]) -> dict[str, Sequence[Check]]:
+    return {_long_of(at): checks[at : at + _CHECKS_PER_LONG] for at in range(0, len(checks), _CHECKS_PER_LONG)}
+
+
 def _bit(position: int, condition: Column) -> Column:
-    return F.when(condition, 1 << position).otherwise(0).cast("long")
+    return F.when(condition, 1 << position % _CHECKS_PER_LONG).otherwise(0).cast("long")
 
 
 @lru_cache(maxsize=64)
 def _row_failures(checks: tuple[Check, ...], as_of: Clock) -> Column:
     bits = [_bit(position, check.offends(as_of)) for position, check in enumerate(checks) if check.is_row_level]
-    return sum(bits, F.lit(0).cast("long")).alias("failures")
+    return sum(bits, F.lit(0).cast("long"))
 
 
 def row_failures(as_of: Clock, checks: Sequence[Check] = STANDARD_CHECKS) -> Column:
     """The ``failures`` column with the bits of the row-level checks only, which needs no shuffle."""
-    return _row_failures(tuple(checks), as_of)
+    (failures,) = suite_failures(as_of, checks)
+    return failures
+
+
+def suite_failures(as_of: Clock, checks: Sequence[Check]) -> list[Column]:
+    """The :func:`row_failures` of a suite of any size."""
+    return [_row_failures(tuple(part), as_of).alias(name) for name, part in _by_long(checks).items()]
 
 
 def flag_events(
@@ -62,30 +79,37 @@ def flag_events(
         for position, check in enumerate(checks)
         if not check.is_row_level
     }
-    flagged = events.select("id", *keep, row_failures(as_of, checks), *keys.values())
+    flagged = events.select("id", *keep, *suite_failures(as_of, checks), *keys.values())
     for position in keys:
+        failures = _long_of(position)
         flagged = (
             with_first_copy(flagged, [*unique_within, f"_key_{position}"])
-            .withColumn("failures", F.col("failures") + _bit(position, F.col("id") > F.col("first_id")))
+            .withColumn(failures, F.col(failures) + _bit(position, F.col("id") > F.col("first_id")))
             .drop(f"_key_{position}", "first_id", "copies")
         )
     return flagged
 
 
-def is_bad() -> Column:
+def is_bad(checks: Sequence[Check] = STANDARD_CHECKS) -> Column:
     """Whether a flagged event fails any check."""
-    return F.col("failures") != 0
+    return reduce(operator.or_, (F.col(name) != 0 for name in _by_long(checks)))
 
 
-def fails(position: Column | int) -> Column:
+def fails(position: Column | int, checks: Sequence[Check] = STANDARD_CHECKS) -> Column:
     """Whether a flagged event fails the check at this position of the suite."""
-    return F.bit_get("failures", F.lit(position)) == 1
+    position, failures = F.lit(position), F.col("failures")
+    for start in range(_CHECKS_PER_LONG, len(checks), _CHECKS_PER_LONG):
+        failures = F.when(position >= start, F.col(_long_of(start))).otherwise(failures)
+    return F.bit_get(failures, position % _CHECKS_PER_LONG) == 1
 
 
 def count_failed(severity: str, checks: Sequence[Check] = STANDARD_CHECKS) -> Column:
     """How many checks of this severity a flagged event fails."""
-    mask = sum(1 << position for position, check in enumerate(checks) if check.severity == severity)
-    return F.bit_count(F.col("failures").bitwiseAND(mask))
+    masks = {
+        name: sum(1 << bit for bit, check in enumerate(part) if check.severity == severity)
+        for name, part in _by_long(checks).items()
+    }
+    return reduce(operator.add, (F.bit_count(F.col(name).bitwiseAND(mask)) for name, mask in masks.items()))
 
 
 @lru_cache(maxsize=64)
@@ -107,12 +131,13 @@ def per_check(rows: DataFrame, checks: Sequence[Check] = STANDARD_CHECKS) -> Dat
 
 def per_failure(flagged: DataFrame, checks: Sequence[Check] = STANDARD_CHECKS) -> DataFrame:
     """Repeat each flagged event for every check that it fails."""
-    return per_check(flagged, checks).where(fails(F.col("position")))
+    return per_check(flagged, checks).where(fails(F.col("position"), checks))
 
 
 def count_violations(flagged: DataFrame, *by: Column | str, checks: Sequence[Check] = STANDARD_CHECKS) -> DataFrame:
     """One row per group and check, also at zero: the group's ``records`` and the check's ``violations``."""
-    counts = F.array(*(F.expr(f"count_if(bit_get(failures, {bit}) = 1)") for bit in range(len(checks))))
+    bits = (f"bit_get({_long_of(position)}, {position % _CHECKS_PER_LONG})" for position in range(len(checks)))
+    counts = F.array(*(F.expr(f"count_if({bit} = 1)") for bit in bits))
     groups = flagged.groupBy(*by).agg(F.count("*").alias("records"), counts.alias("_counts"))
     return per_check(groups, checks).withColumn("violations", F.get("_counts", "position")).drop("_counts")
 

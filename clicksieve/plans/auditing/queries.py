@@ -6,11 +6,11 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicksieve.jobs.audit import backfill_audits, create_summary_view, run_audit
+from clicksieve.jobs.audit import backfill_audits, create_summary_view, run_audit, run_rule_audit
 from clicksieve.jobs.incremental import update_audit
 from clicksieve.operators import audit, defects, duplicates, rules, sampling, violations
 from clicksieve.operators.checks import STANDARD_CHECKS, standard_check
-from clicksieve.plans.inputs import AS_OF, RUN_TIMES, check_rules, events_path, history_path, web_events
+from clicksieve.plans.inputs import AS_OF, RUN_TIMES, check_rules, events_path, history_path, rules_path, web_events
 from clicksieve.sources.storage import scratch_folder
 
 _SAMPLE_FIELDS = ("id", "event_id", "event_name", "event_ts", "value", "currency", "items", "page_location", "count")
@@ -91,6 +91,12 @@ def custom_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.custom_rule_checks(web_events(spark, data_dir), check_rules(spark, data_dir), AS_OF)
 
 
+def rule_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows, with samples, that a run of the users' rules appends to the history."""
+    inputs = events_path(data_dir), rules_path(data_dir)
+    return run_rule_audit(spark, *inputs, _new_history(spark), AS_OF, history_path(data_dir))
+
+
 def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the events in which every sixth has a known defect, for rehearsing checks on."""
     events = web_events(spark, data_dir)

@@ -36,6 +36,11 @@ def export_lines_path(data_dir: str) -> str:
     return f"{data_dir}/audit_export_lines.parquet"
 
 
+def rules_path(data_dir: str) -> str:
+    """The rules that users have configured."""
+    return f"{data_dir}/check_rules.parquet"
+
+
 def web_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the stored events."""
     return read_events(spark, events_path(data_dir))
@@ -53,4 +58,4 @@ def audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the rules that users have configured."""
-    return read_table(spark, f"{data_dir}/check_rules.parquet", CHECK_RULES)
+    return read_table(spark, rules_path(data_dir), CHECK_RULES)

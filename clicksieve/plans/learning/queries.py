@@ -58,4 +58,4 @@ def anomalous_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """New rules for the rule table, and whether they hold on recent events."""
     events, rules = web_events(spark, data_dir), check_rules(spark, data_dir)
-    return rule_suggestions.suggest_quality_rules(events, rules, TRAIN_BEFORE, AS_OF)
+    return rule_suggestions.suggest_quality_rules(events, rules, TRAIN_BEFORE)
