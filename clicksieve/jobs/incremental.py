@@ -1,7 +1,7 @@
-"""Keep the audit and the mart current by reading only the events that arrived since the last run.
+"""Keep the audit and the mart current by reading only the events stored since the last run.
 
 A run reads the events ingested before ``run_at``, or with ``drain`` all that remain. Repeating a run
-changes nothing.
+changes nothing. The first run after a merge that corrected rows, or after a compaction, counts anew.
 """
 
 from __future__ import annotations
@@ -16,15 +16,22 @@ from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 
 from clicksieve.functions.text import label
 from clicksieve.functions.times import moment
+from clicksieve.jobs.running_mart import RunningMart
 from clicksieve.operators.checks import STANDARD_CHECKS, Check
-from clicksieve.operators.conversion import SESSION_COUNTS, add_channel_counts, running_mart, with_session_flags
+from clicksieve.operators.conversion import (
+    COUNTS,
+    SESSION_COUNTS,
+    add_channel_counts,
+    session_entries,
+    with_session_flags,
+)
 from clicksieve.operators.gate import gate_conditions, is_clean
 from clicksieve.operators.skew import unseen
-from clicksieve.operators.violations import count_violations, row_failures, validate, verdict
+from clicksieve.operators.violations import count_violations, suite_failures, validate, verdict
 from clicksieve.schemas import CHANNEL_COUNTS, EVENTS
 from clicksieve.sources.increments import Increment, last_state, next_increment
 from clicksieve.sources.storage import materialize, scratch_scope
-from clicksieve.sources.tables import read_table, replace_table
+from clicksieve.sources.tables import last_commit, read_table
 
 INCREMENTAL_AUDIT = (
     StructType()
@@ -66,10 +73,10 @@ def _audit_results(run: Increment, checks: Sequence[Check]) -> DataFrame:
             parts.append(track(run, check, f"check-{position}").select(F.lit(check.name), "change"))
     carried = reduce(DataFrame.union, parts).groupBy("check_name").agg(F.sum("violations").alias("carried"))
     return (
-        count_violations(run.events.select(row_failures(run.run_at, checks)), checks=checks)
+        count_violations(run.events.select(*suite_failures(run.run_at, checks)), checks=checks)
         .join(F.broadcast(carried), "check_name", "left")
         .withColumn("violations", F.col("violations") + F.zeroifnull("carried"))
-        .select(moment(run.run_at), "check_name", "records", "violations", verdict())
+        .select(moment(run.run_at), "check_name", F.lit(run.new_records).cast("long"), "violations", verdict())
         .toDF(*INCREMENTAL_AUDIT.names)
     )
 
@@ -98,18 +105,40 @@ def update_mart(
 
     ``updated_at`` is the last run that brought the channel an event; other channels keep their rows.
     """
+    mart = RunningMart(spark, mart_path, _STAMPED_COUNTS)
+    _publish_last_run(mart, state_path)
     with next_increment(spark, events_path, state_path, run_at, drain) as run:
         if run:
-            marked = _mark_due_events(run)
-            new_records = marked.groupBy("channel_key", label("source_medium").alias("source_medium")).agg(
-                F.count_if("is_clean").alias("quality_records"),
-                F.count("updated_at").alias("all_records"),
-                F.max("updated_at").alias("updated_at"),
-            )
-            parts = [run.last_state("channels", _STAMPED_COUNTS), new_records, _new_sessions(run, marked)]
-            run.store("channels", add_channel_counts(parts, F.max("updated_at").alias("updated_at")))
-    mart = running_mart(last_state(spark, state_path, "channels", _STAMPED_COUNTS))
-    return replace_table(mart.select(*mart.drop("updated_at").columns, "updated_at"), mart_path)
+            run.store("channels", _changed_channels(run, mart))
+    _publish_last_run(mart, state_path)
+    return mart.read()
+
+
+def _publish_last_run(mart: RunningMart, state_path: str) -> None:
+    """Put the rows that the newest run has committed into the mart, unless they are there."""
+    changed = last_state(mart.spark, state_path, "channels", _STAMPED_COUNTS)
+
+    def merge(stored: DataFrame) -> DataFrame:
+        return stored.join(changed, "channel_key", "left_anti").unionByName(changed.where("all_records > 0"))
+
+    mart.upsert(last_commit(mart.spark, state_path), changed, merge)
+
+
+def _changed_channels(run: Increment, mart: RunningMart) -> DataFrame:
+    """The new row of each channel that the run changes. One that has lost all its events has no counts."""
+    marked = _mark_due_events(run)
+    latest = F.max("updated_at").alias("updated_at")
+    new_records = marked.groupBy("channel_key", label("source_medium").alias("source_medium")).agg(
+        F.count_if("is_clean").alias("quality_records"), F.count("updated_at").alias("all_records"), latest
+    )
+    added = add_channel_counts([new_records, _new_sessions(run, marked)], latest)
+    added = materialize(added.where("quality_records + all_records > 0"), "additions")
+    if run.starts_over:
+        stored = mart.counts()
+        gone = stored.select("channel_key").join(added, "channel_key", "left_anti")
+        differing = added.join(stored, ["channel_key", "source_medium", *COUNTS], "left_anti")
+        return differing.unionByName(gone, allowMissingColumns=True)
+    return add_channel_counts([mart.counts(like=added).join(added, "channel_key", "left_semi"), added], latest)
 
 
 def _mark_due_events(run: Increment) -> DataFrame:
@@ -131,8 +160,7 @@ def _mark_due_events(run: Increment) -> DataFrame:
 
 def _new_sessions(run: Increment, marked: DataFrame) -> DataFrame:
     """Remember which counts each session has entered, so that one that continues is not added twice."""
-    measures = F.array(*(F.when(F.col(flag), name) for name, flag in SESSION_COUNTS.items()))
-    entries = marked.select("channel_key", "session_id", F.explode(measures).alias("measure")).dropna().distinct()
+    entries = session_entries(marked)
     new_entries = run.store("sessions", unseen(entries, run.all_state("sessions", entries.schema), entries.columns))
     return new_entries.groupBy("channel_key").agg(
         *(F.count_if(F.col("measure") == name).alias(name) for name in SESSION_COUNTS)

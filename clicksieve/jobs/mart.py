@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicksieve.functions.events import channel_key
 from clicksieve.operators.backfill import weekly_marts
 from clicksieve.operators.breakdowns import is_late, sessions_and_purchases
-from clicksieve.operators.conversion import channel_summary, mart_report, name_channels
+from clicksieve.operators.conversion import channel_names, channel_summary, mart_report
 from clicksieve.operators.sketches import daily_reach_sketches
-from clicksieve.sources.storage import materialize
+from clicksieve.sources.increments import next_increment
+from clicksieve.sources.storage import materialize, materialize_result
 from clicksieve.sources.tables import read_events, read_table, replace_partitions, replace_table
 
 _DAY_AND_CHANNEL = ["event_date", "channel_key"]
@@ -39,34 +39,45 @@ def store_reach_sketches(spark: SparkSession, events_path: str, sketches_path: s
 def publish_daily_figures(spark: SparkSession, events_path: str, figures_path: str) -> DataFrame:
     """Store each day's figures per channel, from the events that arrived in time for publication."""
     events = read_events(spark, events_path)
-    return replace_table(_daily_figures(events.where(~is_late()), events), figures_path, "event_date")
+    return replace_table(_daily_figures(events.where(~is_late()), channel_names(events)), figures_path, "event_date")
 
 
 def restate_daily_figures(spark: SparkSession, events_path: str, figures_path: str) -> DataFrame:
-    """Recount and replace the days that late events touch; return the figures that this has changed."""
-    events = read_events(spark, events_path)
-    # A literal list of calendar days lets the scan skip the partitions of all other days.
-    late_days = [row.event_date for row in events.where(is_late()).select("event_date").distinct().collect()]
-    restated = materialize(_daily_figures(events.where(F.col("event_date").isin(late_days)), events), "restated")
-    published = read_table(spark, figures_path, restated.schema)
-    compared = (
-        restated.alias("restated")
-        .join(published.alias("published"), _DAY_AND_CHANNEL, "left")
-        .select(
-            "event_date",
-            "restated.source_medium",
-            *(
-                F.zeroifnull(f"{version}.{figure}").alias(f"{version}_{figure}")
-                for version in ("published", "restated")
-                for figure in _FIGURES
-            ),
+    """Recount the days that have had late events since the last run; return the figures that this has changed.
+
+    Only days with a changed figure are written.
+    """
+    return materialize_result(spark, lambda: _restate(spark, events_path, figures_path), "restatements")
+
+
+def _restate(spark: SparkSession, events_path: str, figures_path: str) -> DataFrame:
+    with next_increment(spark, events_path, f"{figures_path}/_runs") as run:
+        new_names = channel_names(run.events)
+        names = run.store("names", channel_names(new_names.union(run.last_state("names", new_names.schema))))
+        touched = read_events(spark, events_path).where(_on_days_of(run.events.where(is_late())))
+        restated = materialize(_daily_figures(touched, names), "restated")
+        published = read_table(spark, figures_path, restated.schema).where(_on_days_of(restated))
+        versions = {
+            f"{version}_{figure}": F.zeroifnull(f"{version}.{figure}")
+            for version in ("published", "restated")
+            for figure in _FIGURES
+        }
+        compared = (
+            restated.alias("restated")
+            .join(published.alias("published"), _DAY_AND_CHANNEL, "left")
+            .select("event_date", "restated.source_medium", *(value.alias(name) for name, value in versions.items()))
         )
-    )
-    changed = materialize(compared.where("restated_records != published_records"), "restatements")
-    replace_partitions(restated, figures_path, "event_date")
+        differs = " OR ".join(f"published_{figure} != restated_{figure}" for figure in _FIGURES)
+        changed = materialize(compared.where(differs), "changed")
+        replace_partitions(restated.where(_on_days_of(changed)), figures_path, "event_date")
     return changed
 
 
-def _daily_figures(counted: DataFrame, all_events: DataFrame) -> DataFrame:
-    figures = name_channels(sessions_and_purchases(counted, "event_date"), all_events)
-    return figures.select("*", channel_key())
+def _on_days_of(rows: DataFrame) -> Column:
+    """A literal list of calendar days lets a scan skip the partitions of all other days."""
+    return F.col("event_date").isin([day for (day,) in rows.select("event_date").distinct().collect()])
+
+
+def _daily_figures(events: DataFrame, names: DataFrame) -> DataFrame:
+    figures = sessions_and_purchases(events, "event_date").join(names, "channel_key")
+    return figures.select("event_date", "source_medium", *_FIGURES, "channel_key")

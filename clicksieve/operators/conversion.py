@@ -76,6 +76,12 @@ def session_aggregates() -> list[Column]:
     return [F.count_if(is_session & F.col(flag)).alias(name) for name, flag in SESSION_COUNTS.items()]
 
 
+def session_entries(marked: DataFrame) -> DataFrame:
+    """One row for each session and each of its channel's counts, named as ``measure``, that it belongs in."""
+    measures = F.array(*(F.when(F.col(flag), name) for name, flag in SESSION_COUNTS.items()))
+    return marked.select("channel_key", "session_id", F.explode(measures).alias("measure")).dropna().dropDuplicates()
+
+
 def channel_names(events: DataFrame) -> DataFrame:
     """Each channel's key, and the bytewise smallest spelling, under which reports show it."""
     spellings = events.select(label("source_medium").alias("source_medium")).distinct()
@@ -166,7 +172,7 @@ def with_mart_names(channels: DataFrame) -> DataFrame:
 
 def running_mart(channel_totals: DataFrame) -> DataFrame:
     """Running totals as a mart. It has no shares, since one new event would change those of all channels."""
-    return with_mart_names(with_conversion_rates(channel_totals.drop("channel_key")))
+    return with_mart_names(with_conversion_rates(channel_totals))
 
 
 def channel_summary(events: DataFrame, as_of: datetime) -> DataFrame:

@@ -1,7 +1,8 @@
-"""The events that arrived since a job's last run, and the state that its earlier runs left.
+"""The events that were stored since a job's last run, and the state that its earlier runs left.
 
 Each run ends in one commit that holds both its results and the state for the next run, so a run
-happens completely or not at all. Events must be stored before a run's clock passes their ``ingested_at``.
+happens completely or not at all. An event is unread because of when it was stored, not because of its
+``ingested_at``, which a loader sets to a time in the past.
 """
 
 from __future__ import annotations
@@ -10,25 +11,44 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType, TimestampNTZType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampNTZType
 
 from clicksieve.functions.times import MICROSECOND, moment, utc
-from clicksieve.sources.event_table import STORED_EVENTS
+from clicksieve.sources.event_table import STORED_EVENTS, EventTable
 from clicksieve.sources.storage import publishing
-from clicksieve.sources.tables import commit_path, empty_table, last_commit, read_table, replace_table, single_row
-
-# How far a run got: its clock, the arrival time before which it has read everything, and the first of
-# the event table's commits that may hold anything later.
-_CURSOR = (
-    StructType()
-    .add("run_at", TimestampNTZType())
-    .add("read_until", TimestampNTZType())
-    .add("open_commit", IntegerType())
+from clicksieve.sources.tables import commit_path, empty_table, last_commit, overwrite, read_table, single_row
+
+
+class _Cursor(NamedTuple):
+    """How far a run got. Of the rows stored by then, it has read those that arrived before ``read_until``."""
+
+    run_at: datetime = datetime.min
+    read_until: datetime = datetime.min
+    # The event table's first commit that may hold a later arrival, and its newest commit.
+    open_commit: int = 0
+    newest_commit: int = -1
+    # In a table without commits, only a higher id shows that a row was stored later.
+    highest_id: int | None = None
+    records: int = 0
+    # The job's own first commit whose state still counts.
+    first_state: int = 0
+
+    def is_unread(self) -> Column:
+        """Whether a row of the event table is still to be read."""
+        commit = F.col("commit")
+        stored_later = F.coalesce(commit > self.newest_commit, F.col("id") > self.highest_id, F.lit(True))
+        arrived_later = F.col("ingested_at") >= moment(self.read_until)
+        return F.coalesce(commit >= self.open_commit, F.lit(True)) & (stored_later | arrived_later)
+
+
+_TIMES = ("run_at", "read_until")
+_CURSOR = StructType(
+    [StructField(name, TimestampNTZType() if name in _TIMES else LongType()) for name in _Cursor._fields]
 )
-_BEFORE_FIRST_RUN = (datetime.min, datetime.min, 0)
 
 
 def last_state(spark: SparkSession, table: str, name: str, schema: StructType) -> DataFrame:
@@ -41,59 +61,85 @@ def last_state(spark: SparkSession, table: str, name: str, schema: StructType) -
 
 @dataclass(frozen=True)
 class Increment:
-    """A run in progress. Whatever is written to ``folder`` is committed together."""
+    """A run in progress. Whatever is written to ``folder`` is committed together.
+
+    After a merge has corrected rows that were counted already, a run ``starts_over``: it finds no state,
+    and its events are all that are due. ``new_records`` counts only those that no earlier run had.
+    """
 
     events: DataFrame
+    new_records: int
     run_at: datetime
     table: str
     folder: str
+    number: int
+    first_state: int
+
+    @property
+    def starts_over(self) -> bool:
+        """Whether the state of earlier runs is void."""
+        return self.first_state == self.number
 
     def last_state(self, name: str, schema: StructType) -> DataFrame:
         """What the previous run stored under this name."""
-        return last_state(self.events.sparkSession, self.table, name, schema)
+        spark = self.events.sparkSession
+        return empty_table(spark, schema) if self.starts_over else last_state(spark, self.table, name, schema)
 
     def all_state(self, name: str, schema: StructType) -> DataFrame:
         """What all earlier runs together stored under this name."""
         spark = self.events.sparkSession
-        if last_commit(spark, self.table) < 0:
+        if self.starts_over:
             return empty_table(spark, schema)
-        return read_table(spark, f"{self.table}/commit=*/_state/{name}", schema)
+        numbered = StructType([*schema, StructField("run", IntegerType())])
+        rows = read_table(spark, f"{self.table}/commit=*/_state/{name}", numbered)
+        return rows.where(F.col("run") >= self.first_state).drop("run")
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Leave the rows for later runs, and return a reader of them that lasts until the commit."""
-        return replace_table(rows, f"{self.folder}/_state/{name}")
+        return overwrite(rows.withColumn("run", F.lit(self.number)), f"{self.folder}/_state/{name}").drop("run")
 
 
 @contextmanager
 def next_increment(
-    spark: SparkSession, events_path: str, table: str, run_at: datetime, drain: bool
+    spark: SparkSession, events_path: str, table: str, run_at: datetime | None = None, drain: bool = True
 ) -> Iterator[Increment | None]:
     """Yield a run over the unread events ingested before ``run_at``, or with ``drain`` over all of them.
 
     Yields None if ``run_at`` is not past the last run's clock, so that a repeated run changes nothing.
+    A job that has no clock leaves it out, and always gets a run.
     """
-    last_run_at, read_from, open_commit = last_state(spark, table, "cursor", _CURSOR).first() or _BEFORE_FIRST_RUN
-    if utc(run_at) <= last_run_at:
+    last = _Cursor(*last_state(spark, table, "cursor", _CURSOR).first() or ())
+    run_at = utc(run_at) if run_at else last.run_at + MICROSECOND
+    if run_at <= last.run_at:
         yield None
         return
 
+    source, number, counted = EventTable(spark, events_path), last_commit(spark, table) + 1, last.records
+    newest = last_commit(spark, events_path)
+    if source.has_unfinished_merge():
+        raise RuntimeError(f"a merge into {events_path} has not finished; run it again first")
+    if number and source.restates_rows(last.newest_commit):
+        last = _Cursor(read_until=last.read_until, first_state=number)
+
     # Spark cannot skip Parquet data by a zoneless timestamp. So finished commits are pruned, if the table
     # has commits, and the new events' range of ids lets the run's own scans skip all other row groups.
-    commit, arrival = F.coalesce("commit", F.lit(open_commit)), F.col("ingested_at")
-    stored = read_table(spark, events_path, STORED_EVENTS)
-    unread = stored.where((commit >= open_commit) & (arrival >= moment(read_from)))
-    is_new = F.lit(True) if drain else arrival < moment(run_at)
-    first_id, last_id, latest, still_open = unread.agg(
-        F.min(F.when(is_new, F.col("id"))),
-        F.max(F.when(is_new, F.col("id"))),
-        F.coalesce(F.max(F.when(is_new, arrival)) + MICROSECOND, moment(read_from)),
-        F.coalesce(F.min(F.when(~is_new, commit)), F.max(commit), F.lit(open_commit)),
+    stored = read_table(spark, events_path, STORED_EVENTS).where(F.coalesce(F.col("commit") <= newest, F.lit(True)))
+    unread, until = stored.where(last.is_unread()), max(run_at, last.read_until)
+    is_due = F.lit(True) if drain else F.col("ingested_at") < moment(until)
+    found = unread.agg(
+        F.count_if(is_due).alias("records"),
+        F.min(F.when(is_due, F.col("id"))).alias("first_id"),
+        F.max(F.when(is_due, F.col("id"))).alias("last_id"),
+        F.greatest(F.max(F.when(is_due, F.col("ingested_at"))) + MICROSECOND, moment(until)).alias("read_until"),
+        F.coalesce(F.min(F.when(~is_due, F.col("commit"))), F.lit(newest + 1)).alias("open_commit"),
+        F.greatest(F.max("id"), F.lit(last.highest_id)).alias("highest_id"),
     ).first()
-    events = unread.where(is_new & F.col("id").between(first_id, last_id)).drop("commit")
+    events = unread.where(is_due & F.col("id").between(found.first_id, found.last_id)).drop("commit")
+    records = last.records + found.records
+    cursor = _Cursor(run_at, found.read_until, found.open_commit, newest, found.highest_id, records, last.first_state)
 
-    with publishing(spark, commit_path(table, last_commit(spark, table) + 1)) as folder:
-        run = Increment(events, run_at, table, folder)
+    with publishing(spark, commit_path(table, number)) as folder:
+        run = Increment(events, records - counted, run_at, table, folder, number, last.first_state)
         yield run
-        read_until = moment(max(latest, utc(run_at)))
-        cursor = single_row(spark, run_at=moment(run_at), read_until=read_until, open_commit=F.lit(still_open))
-        run.store("cursor", cursor)
+        columns = (moment(value) if isinstance(value, datetime) else F.lit(value).cast("long") for value in cursor)
+        run.store("cursor", single_row(spark, **dict(zip(cursor._fields, columns))))

@@ -7,12 +7,15 @@ import pytest
 from clicksieve.jobs import audit, mart
 from clicksieve.jobs.dashboard import build_model, export_reports
 from clicksieve.jobs.incremental import update_audit, update_mart
+from clicksieve.jobs.load import compact_events, load_batches, merge_batches
+from clicksieve.operators.audit import check_verdicts
 from clicksieve.operators.conversion import channel_summary
 from clicksieve.plans.inputs import AS_OF, events_path, history_path, web_events
-from clicksieve.schemas import AUDIT, EXPORT_LINES, MART
+from clicksieve.schemas import AUDIT, EXPORT_LINES, FEED, MART
 from clicksieve.sources.csv_files import read_csv
+from clicksieve.sources.tables import read_events
 from tests.compare import assert_matches_statement, assert_same_rows
-from tests.rows import NOON, audit_row, event, files, write_rows
+from tests.rows import NOON, audit_row, event, feed_line, files, make_unreadable, write_rows
 
 
 @pytest.fixture
@@ -74,7 +77,24 @@ def test_restating_replaces_only_the_days_with_late_events(spark, tmp_path):
     assert changed == [(date(2024, 1, 15), "search / paid", 1, 0, 1, 2, 0, 2)]
     assert on_time_day and files(f"{table}/event_date=2024-01-01") == on_time_day
     assert sorted(row.records for row in spark.read.parquet(table).collect()) == [1, 2]
+    restated = files(f"{table}/event_date=2024-01-15")
     assert mart.restate_daily_figures(spark, events, table).isEmpty()
+    assert files(f"{table}/event_date=2024-01-15") == restated
+
+
+def test_a_new_late_event_neither_reads_nor_rewrites_other_days(spark, tmp_path):
+    events, table, new_year = str(tmp_path / "events"), str(tmp_path / "daily"), datetime(2024, 1, 1)
+    stored = [event(1, event_ts=new_year), event(2, source_medium="SEARCH / PAID", ingested_at=datetime(2024, 1, 17))]
+    feed = write_rows(tmp_path / "feed.parquet", [feed_line(1, 1, event(3, event_ts=new_year))], FEED)
+    load_batches(spark, feed, events, write_rows(tmp_path / "seed.parquet", stored), through_batch=0)
+    mart.publish_daily_figures(spark, events, table)
+    mart.restate_daily_figures(spark, events, table)
+    other_day = files(f"{table}/event_date=2024-01-15")
+    load_batches(spark, feed, events)
+    make_unreadable(f"{events}/commit=0/event_date=2024-01-15")
+    changed = mart.restate_daily_figures(spark, events, table).collect()
+    assert changed == [(new_year.date(), "SEARCH / PAID", 1, 0, 1, 2, 0, 1)]
+    assert files(f"{table}/event_date=2024-01-15") == other_day
 
 
 def test_dashboard_model_relates_events_checks_and_days(spark, awkward_dir, tmp_path):
@@ -119,3 +139,47 @@ def test_incremental_mart_equals_a_rebuild_after_every_run(spark, awkward_dir, t
         arrived = web_events(spark, awkward_dir).where(f"ingested_at < TIMESTAMP_NTZ '{run_at}'")
         figures = kept.drop("updated_at")
         assert_same_rows(figures, channel_summary(arrived, run_at).select(*figures.columns))
+
+
+def test_updates_equal_a_rebuild_after_a_load_a_merge_and_a_compaction(spark, tmp_path):
+    events, compacted, history, state, table = (str(tmp_path / name) for name in "ecasm")
+    stored = [event(1), event(2, source_medium="mistyped", currency=None), event(3, event_name="page_view")]
+    lines = [feed_line(1, 1, event(1, session_id=7)), feed_line(2, 1, event(2, source_medium="mail"))]
+    feed = write_rows(tmp_path / "feed.parquet", lines, FEED)
+
+    def update(source, day):
+        run_at, everything = AS_OF + timedelta(days=day), read_events(spark, source)
+        run = update_audit(spark, source, history, run_at).where(f"run_at = TIMESTAMP_NTZ '{run_at}'")
+        counts = run.select("check_name", "violations")
+        assert_same_rows(counts, check_verdicts(everything, run_at).select(*counts.columns))
+        figures = update_mart(spark, source, state, table, run_at).drop("updated_at")
+        assert_same_rows(figures, channel_summary(everything, run_at).select(*figures.columns))
+        return run.first().new_records
+
+    load_batches(spark, feed, events, write_rows(tmp_path / "seed.parquet", stored), through_batch=0)
+    assert update(events, 0) == 3
+    # The loaded line arrived days before the run that did not see it.
+    load_batches(spark, feed, events, through_batch=1)
+    assert update(events, 1) == 1
+    merge_batches(spark, feed, events)
+    assert update(events, 2) == 0
+    compact_events(spark, events, compacted)
+    assert update(compacted, 3) == 0
+
+
+def test_mart_update_touches_only_changed_buckets_even_after_a_stop(spark, tmp_path, monkeypatch):
+    events, table = tmp_path / "events", tmp_path / "mart"
+    locations = str(events), str(tmp_path / "state"), str(table)
+    write_rows(events / "first.parquet", [event(n, source_medium=f"channel {n}") for n in range(20)])
+    update_mart(spark, *locations, AS_OF)
+    before = files(table)
+    update_mart(spark, *locations, AS_OF)
+    assert files(table) == before
+
+    write_rows(events / "second.parquet", [event(20, source_medium="channel 3")])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("clicksieve.sources.tables.staged_rows", lambda *_: 1 / 0)
+        update_mart(spark, *locations, AS_OF + timedelta(days=1))
+    kept = update_mart(spark, *locations, AS_OF + timedelta(days=2)).collect()
+    assert [(row[0], row.all_records_by_source) for row in kept if row.updated_at > AS_OF] == [("channel 3", 2)]
+    assert len(kept) == 20 and len(before.items() - files(table).items()) == 1
