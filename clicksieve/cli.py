@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from clicksieve.functions.times import utc
-from clicksieve.jobs.audit import restore_history, run_audit
+from clicksieve.jobs.audit import restore_history, run_audit, run_rule_audit
 from clicksieve.jobs.cleanse import publish_deduplicated, publish_repaired
 from clicksieve.jobs.dashboard import export_reports
 from clicksieve.jobs.incremental import update_audit, update_mart
@@ -17,7 +17,7 @@ from clicksieve.jobs.load import append_events, compact_events, load_batches, me
 from clicksieve.jobs.mart import refresh_mart
 from clicksieve.jobs.refresh import Locations, full_refresh
 from clicksieve.operators.defects import inject_defects
-from clicksieve.operators.history import latest_run_report
+from clicksieve.operators.history import latest_run, latest_run_report, summarise_audit
 from clicksieve.operators.impact import daily_contents
 from clicksieve.plans.catalogue import all_queries
 from clicksieve.schemas import AUDIT, EVENTS, FEED
@@ -74,15 +74,20 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run the standard checks and add the run to the history."""
-    locations = options.events, options.history
-    run = run_audit(spark, *locations, options.as_of, options.audit_seed, replace_day=options.replace_day)
+    """Run the standard checks, or a table of your own rules, and add the run to the history."""
+    target = {"audit_path": options.history, "seed_path": options.audit_seed, "replace_day": options.replace_day}
+    if options.rules:
+        run = run_rule_audit(spark, options.events, options.rules, as_of=options.as_of, **target)
+    else:
+        run = run_audit(spark, options.events, as_of=options.as_of, **target)
     return run.drop("sample_json").orderBy("id")
 
 
 def report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Show the latest audit run, worst findings first."""
-    return latest_run_report(read_table(spark, options.history, AUDIT))
+    """Show the latest audit run, worst findings first, and then its summary."""
+    history = read_table(spark, options.history, AUDIT)
+    _show(latest_run_report(history), options)
+    return latest_run(summarise_audit(history), history).orderBy("status", "severity")
 
 
 def mart(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -103,7 +108,7 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Bring an audit table and a mart up to date, reading only the events that have arrived since."""
+    """Bring an audit table and a mart up to date, reading only the events that have been stored since."""
     update_audit(spark, options.events, f"{options.root}/audit", options.as_of)
     return update_mart(spark, options.events, f"{options.root}/state", f"{options.root}/mart", options.as_of)
 
@@ -138,9 +143,9 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
         case "resends":
             writer = drop_resends(rows, table, state)
         case "mart":
-            writer = keep_channel_mart(rows, table, state, "ingested_at")
+            writer = keep_channel_mart(rows, table, "ingested_at")
         case "bursts":
-            writer = close_bursts(rows, table)
+            writer = close_bursts(rows, table, state)
         case _:
             writer = settle_purchases(rows, table, state)
     run_stream(writer, f"{options.root}/checkpoint", options.every)
@@ -180,6 +185,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(compact, "events", "to")
     auditing = add(audit, "events", "history", seeds=["audit"], clock=True)
     auditing.add_argument("--replace-day", action="store_true", help="replace the earlier runs of the clock's day")
+    auditing.add_argument("--rules", metavar="PATH", help="a rule table to run instead of the standard checks")
     add(report, "history")
     add(mart, "events", "mart", clock=True)
     add(export, "history", "mart", "exports")
@@ -201,9 +207,13 @@ def _clock(text: str) -> datetime:
     return utc(datetime.fromisoformat(text))
 
 
+def _show(rows: DataFrame, options: argparse.Namespace) -> None:
+    rows.show(options.show, truncate=60)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print its result."""
     options = build_parser().parse_args(arguments)
     result = options.command(build_session(options.master), options)
     if result is not None:
-        result.show(options.show, truncate=60)
+        _show(result, options)

@@ -60,8 +60,3 @@ def week_start(day: Column) -> Column:
 def first_midnight_from(timestamp: Column) -> Column:
     """The date of the first midnight at or after the timestamp."""
     return F.date_add((timestamp - MICROSECOND).cast("date"), 1)
-
-
-def to_instant(timestamp: Column) -> Column:
-    """A zoneless UTC timestamp as the zoned type that watermarks need."""
-    return F.timestamp_micros(micros_between(moment(EPOCH), timestamp))

@@ -27,8 +27,8 @@ def _new_tables(spark: SparkSession, *names: str) -> list[str]:
     return [f"{folder}/{name}" for name in names]
 
 
-def _replay_events(spark: SparkSession, data_dir: str, job: StreamingJob) -> str:
-    return replay(web_events(spark, data_dir), "ingested_at", job, scratch_folder(spark, "replay"))
+def _replay_events(spark: SparkSession, data_dir: str, job: StreamingJob) -> None:
+    replay(web_events(spark, data_dir), "ingested_at", job, scratch_folder(spark, "replay"))
 
 
 def stream_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,16 +64,16 @@ def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_channel_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live channel mart once all events have arrived."""
-    mart, state = _new_tables(spark, "mart", "state")
-    _replay_events(spark, data_dir, lambda events: keep_channel_mart(events, mart, state, AS_OF))
+    (mart,) = _new_tables(spark, "mart")
+    _replay_events(spark, data_dir, lambda events: keep_channel_mart(events, mart, AS_OF))
     return read_channel_mart(spark, mart)
 
 
 def stream_session_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every burst of activity of every session id, closed or still open."""
-    closed, still_open = _new_tables(spark, "closed", "open")
-    checkpoint = _replay_events(spark, data_dir, lambda events: close_bursts(events, closed))
-    return read_or_empty(spark, closed, BURSTS).union(replace_table(open_bursts(spark, checkpoint), still_open))
+    closed, state = _new_tables(spark, "closed", "state")
+    _replay_events(spark, data_dir, lambda events: close_bursts(events, closed, state))
+    return read_or_empty(spark, closed, BURSTS).union(open_bursts(spark, closed, state))
 
 
 def stream_purchase_checkout_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BooleanType, LongType, StructType, TimestampNTZType
 
-from clicksieve.functions.times import to_instant
+from clicksieve.functions.times import time_slot
 from clicksieve.operators.conversion import flag_aggregates, mark_events
 from clicksieve.operators.sessions import IDLE_LIMIT
-from clicksieve.sources.storage import exists
-from clicksieve.sources.tables import empty_table
+from clicksieve.sources.storage import materialize, scratch_scope
+from clicksieve.sources.tables import append_commit, last_commit
+from clicksieve.streaming.carry_over import CarryOver
 
 BURSTS = (
     StructType()
@@ -32,35 +33,52 @@ BURSTS = (
 def close_bursts(
     events: DataFrame,
     table_path: str,
+    state_path: str,
     idle_limit: timedelta = IDLE_LIMIT,
     disorder: timedelta = timedelta(minutes=10),
 ) -> DataStreamWriter:
     """Append each burst of a session id once it has been idle too long, and forget it.
 
-    Events may be out of their order of ``ingested_at`` by up to ``disorder``.
+    A burst waits ``disorder`` longer for events that are out of their order of ``ingested_at``. One that
+    comes later still is counted in a burst of its own, where a watermark would drop it without a trace.
     """
-    # Merging before the shuffle keeps a placeholder session's events from all going to one task.
-    events.sparkSession.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
-    bursts = (
-        mark_events(events.where(F.col("session_id").isNotNull()), "ingested_at")
-        .withColumn("arrival", to_instant(F.col("ingested_at")))
-        .withWatermark("arrival", _interval(disorder))
-        .groupBy("session_id", F.session_window("arrival", _interval(idle_limit)))
-        .agg(F.min("ingested_at").alias("opened_at"), F.max("ingested_at").alias("last_seen_at"), *flag_aggregates())
-    )
-    return bursts.select(*BURSTS.names).writeStream.format("parquet").option("path", table_path)
+    still_open = CarryOver(state_path, BURSTS)
+    span = F.min("ingested_at").alias("opened_at"), F.max("ingested_at").alias("last_seen_at")
+
+    @scratch_scope()
+    def close(increment: DataFrame, batch_id: int) -> None:
+        # Events in one slot of the idle limit's length are always one burst, so a flood collapses on the map side.
+        parts = (
+            mark_events(increment.where(F.col("session_id").isNotNull()), "ingested_at")
+            .groupBy("session_id", time_slot(F.col("ingested_at"), idle_limit))
+            .agg(*span, *flag_aggregates())
+            .select(*BURSTS.names)
+            .union(still_open.left_by(increment.sparkSession, batch_id - 1))
+        )
+        bursts = materialize(_join_parts(parts, idle_limit), "bursts")
+        is_over = F.col("last_seen_at") + (idle_limit + disorder) < bursts.agg(F.max("last_seen_at")).scalar()
+        still_open.hand_on(bursts.where(~is_over), batch_id)
+        append_commit(bursts.where(is_over), table_path, batch_id)
+
+    return events.writeStream.foreachBatch(close)
 
 
-def open_bursts(spark: SparkSession, checkpoint_path: str) -> DataFrame:
-    """The bursts that have not closed yet, read from the job's state without disturbing it."""
-    if not exists(spark, f"{checkpoint_path}/state"):
-        return empty_table(spark, BURSTS)
-    # The state holds the grouping keys, then one value for each aggregate in order.
-    state = spark.read.format("statestore").load(checkpoint_path)
-    stored = state.schema["value"].dataType
-    named = StructType([*stored.fields[:2], *BURSTS.fields[1:]])
-    return state.select(F.col("value").cast(named)).select("value.*").select(*BURSTS.names)
+def open_bursts(spark: SparkSession, table_path: str, state_path: str) -> DataFrame:
+    """The bursts that the stopped job has not closed."""
+    return CarryOver(state_path, BURSTS).left_by(spark, last_commit(spark, table_path))
 
 
-def _interval(length: timedelta) -> str:
-    return f"{length.total_seconds():f} seconds"
+def _join_parts(parts: DataFrame, idle_limit: timedelta) -> DataFrame:
+    """Merge the parts of a session id that no longer silence separates."""
+    in_order = Window.partitionBy("session_id").orderBy("opened_at")
+    seen_before = F.max("last_seen_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    figures = (
+        (F.sum if isinstance(field.dataType, LongType) else F.max)(field.name).alias(field.name) for field in BURSTS[2:]
+    )
+    return (
+        parts.withColumn("after_silence", F.col("opened_at") > seen_before + idle_limit)
+        .withColumn("burst", F.count_if("after_silence").over(in_order))
+        .groupBy("session_id", "burst")
+        .agg(F.min("opened_at").alias("opened_at"), *figures)
+        .drop("burst")
+    )

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from clicksieve.sources.tables import empty_table, read_table, replace_table
+from clicksieve.functions.times import EPOCH, moment, time_slot
+from clicksieve.sources.tables import empty_table, overwrite, read_partitions, read_table, rewrite_partitions, writer
+
+_SLOTS_PER_MEMORY = 8
+
+# Enough that a steady stream only comes back to a folder when all its rows have expired.
+_FOLDERS = 2 * _SLOTS_PER_MEMORY
 
 
 @dataclass(frozen=True)
@@ -29,7 +38,54 @@ class CarryOver:
 
     def hand_on(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store what the next batch needs, forgetting everything else, and return a reader of it."""
-        return replace_table(rows.select(*self.schema.names), self._folder(batch_id))
+        return overwrite(rows.select(*self.schema.names), self._folder(batch_id))
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/{('even', 'odd')[batch_id % 2]}"
+
+
+@dataclass(frozen=True)
+class RecentRows:
+    """The rows that arrived within ``memory``, in a ring of folders with one for each slot of time.
+
+    A batch only appends its own rows. Old ones go a slot at a time, when the ring comes round to
+    their folder. A repeated batch appends its rows again, so readers must not mind copies.
+    """
+
+    path: str
+    schema: StructType
+    memory: timedelta
+
+    def left_by(self, spark: SparkSession, batch_id: int, now: datetime | None) -> DataFrame:
+        """What the batches up to that one have added, of the time from ``memory`` before ``now`` until then."""
+        if now is None:
+            return empty_table(spark, self.schema)
+        rows = self._read(spark, self._folders(now - self.memory, now))
+        return rows.where((F.col("batch") <= batch_id) & self._is_alive(now)).select(*self.schema.names)
+
+    def add(self, rows: DataFrame, batch_id: int, read_at: datetime, now: datetime) -> None:
+        """Add a batch's rows. What it has read, as of ``read_at``, stays in case the batch is repeated."""
+        spark = rows.sparkSession
+        reused = self._read(spark, self._folders(max(read_at, now - self.memory), now))
+        if lapped := [row.slot for row in reused.where(~self._is_alive(read_at)).select("slot").distinct().collect()]:
+            slots = spark.range(1).select(F.explode(F.lit(lapped)).alias("slot"))
+            alive = self._read(spark, lapped).where(self._is_alive(read_at))
+            rewrite_partitions(slots, lambda: alive, self.path, f"{self.path}/_journal/{batch_id}")
+        slot = F.pmod(time_slot(F.col("ingested_at"), self._slot_length), F.lit(_FOLDERS))
+        tagged = rows.select(*self.schema.names, F.lit(batch_id).cast("long").alias("batch"), slot.alias("slot"))
+        writer(tagged.where(self._is_alive(now)), "slot").mode("append").parquet(self.path)
+
+    @property
+    def _slot_length(self) -> timedelta:
+        return timedelta(seconds=math.ceil(self.memory.total_seconds() / _SLOTS_PER_MEMORY) or 1)
+
+    def _is_alive(self, now: datetime) -> Column:
+        return F.col("ingested_at") >= moment(now - self.memory)
+
+    def _folders(self, start: datetime, end: datetime) -> list[int]:
+        first, last = ((time - EPOCH) // self._slot_length for time in (start, end))
+        return [slot % _FOLDERS for slot in range(first, last + 1)]
+
+    def _read(self, spark: SparkSession, folders: list[int]) -> DataFrame:
+        stored = StructType([*self.schema, StructField("batch", LongType()), StructField("slot", IntegerType())])
+        return read_partitions(spark, self.path, stored, "slot", folders)

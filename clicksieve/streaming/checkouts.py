@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BooleanType, LongType, StructType, TimestampNTZType
 
-from clicksieve.functions.times import moment
+from clicksieve.functions.times import EPOCH, moment
 from clicksieve.operators.checkouts import ARRIVAL_GAP, checkout_steps, match_checkouts
+from clicksieve.operators.skew import join_lookup
 from clicksieve.sources.storage import materialize, scratch_scope
-from clicksieve.sources.tables import append_commit, last_commit
-from clicksieve.streaming.carry_over import CarryOver
+from clicksieve.sources.tables import append_commit, last_commit, single_row
+from clicksieve.streaming.carry_over import CarryOver, RecentRows
 
 MATCHES = StructType().add("id", LongType()).add("session_id", LongType()).add("checkout_id", LongType())
 
@@ -26,28 +27,53 @@ _STEPS = (
     .add("is_purchase", BooleanType())
 )
 
+_CLOCK = StructType().add("now", TimestampNTZType())
+
 
 def settle_purchases(events: DataFrame, table_path: str, state_path: str) -> DataStreamWriter:
     """Append each purchase's match once no better checkout can arrive, and forget what cannot match.
 
     A stream-to-stream join would emit every pair of a session's purchases and checkouts, so the job
-    carries the waiting rows over itself and matches them in batch.
+    keeps the recent steps itself, and matches in batch only the sessions that have a purchase due.
     """
-    carried = CarryOver(state_path, _STEPS)
+    state = _State(state_path)
 
     @scratch_scope()
     def settle(increment: DataFrame, batch_id: int) -> None:
-        now = increment.agg(F.max("ingested_at")).first()[0] or datetime.min
-        earlier = carried.left_by(increment.sparkSession, batch_id - 1)
-        steps = materialize(checkout_steps(increment).unionByName(earlier), "steps")
-        is_purchase, age = F.col("is_purchase"), moment(now) - F.col("ingested_at")
-        waiting = is_purchase & (age <= ARRIVAL_GAP)
-        carried.hand_on(steps.where(waiting | (~is_purchase & (age <= 2 * ARRIVAL_GAP))), batch_id)
-        append_commit(match_checkouts(steps.where(~waiting)), table_path, batch_id)
+        spark = increment.sparkSession
+        before, earlier = state.left_by(spark, batch_id - 1)
+        now = max(filter(None, (before, increment.agg(F.max("ingested_at")).first()[0])), default=EPOCH)
+        arrived = materialize(checkout_steps(increment), "steps")
+        steps = arrived.unionByName(earlier)
+        due = materialize(steps.where(F.col("is_purchase") & ~_is_waiting(now)).distinct(), "due")
+        sessions = due.select("session_id").distinct()
+        checkouts = join_lookup(steps.where("NOT is_purchase"), sessions, ["session_id"], "id", "left_semi")
+        to_match = materialize(due.unionByName(checkouts.distinct()), "to-match")
+        state.steps.add(arrived, batch_id, before or now, now)
+        state.clock.hand_on(single_row(spark, now=moment(now)), batch_id)
+        append_commit(match_checkouts(to_match), table_path, batch_id)
 
     return events.writeStream.foreachBatch(settle)
 
 
 def waiting_purchases(spark: SparkSession, table_path: str, state_path: str) -> DataFrame:
     """The best match so far of every purchase that the stopped job has not settled."""
-    return match_checkouts(CarryOver(state_path, _STEPS).left_by(spark, last_commit(spark, table_path)))
+    _, steps = _State(state_path).left_by(spark, last_commit(spark, table_path))
+    return match_checkouts(steps.distinct())
+
+
+def _is_waiting(now: datetime) -> Column:
+    return F.col("ingested_at") >= moment(now - ARRIVAL_GAP)
+
+
+class _State:
+    """The latest arrival so far, and the steps that may still be matched."""
+
+    def __init__(self, path: str) -> None:
+        self.clock = CarryOver(f"{path}/clock", _CLOCK)
+        self.steps = RecentRows(f"{path}/steps", _STEPS, 2 * ARRIVAL_GAP)
+
+    def left_by(self, spark: SparkSession, batch_id: int) -> tuple[datetime | None, DataFrame]:
+        (now,) = self.clock.left_by(spark, batch_id).first() or [None]
+        steps = self.steps.left_by(spark, batch_id, now)
+        return now, steps.where(~F.col("is_purchase") | _is_waiting(now or EPOCH))

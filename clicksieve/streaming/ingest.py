@@ -5,38 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StructType
 
 from clicksieve.operators import feed
 from clicksieve.operators.skew import unseen
 from clicksieve.schemas import EVENTS, FEED
-from clicksieve.sources.tables import append_commit, read_or_empty
+from clicksieve.sources.storage import materialize, scratch_scope
+from clicksieve.sources.tables import append_commit, read_partitions, writer
 
 _LINE_KEY = StructType([FEED[name] for name in feed.LINE_KEY])
 INGESTED_LINES = StructType([*_LINE_KEY, *(field for field in EVENTS if field.name != "id")])
 
+# The ledger has a folder for each range of batch ids. After the last one, ranges share folders.
+_BATCHES_PER_RANGE, _RANGES = 1024, 16_384
+_LEDGER = StructType(list(_LINE_KEY)).add("commit", LongType()).add("batch_range", IntegerType())
+
 
 def ingest_feed(lines: DataFrame, table_path: str, quarantine_path: str) -> DataStreamWriter:
     """Append each line once: typed if the event table can take it, else as delivered, with its breaches.
 
-    A line may be redelivered after any time, so the tables themselves are the memory of what was seen.
-    Only the row groups that overlap an increment's batch ids are read.
+    A line may be redelivered after any time, so a ledger within the table keeps the key of every line
+    seen. An increment reads only the ranges of batch ids that it holds.
     """
+    ledger = f"{table_path}/_log/lines"
+    batch_range = F.expr(f"int(pmod(batch_id div {_BATCHES_PER_RANGE}, {_RANGES})) AS batch_range")
 
+    @scratch_scope()
     def store(increment: DataFrame, batch_id: int) -> None:
-        typed = feed.type_lines(increment.distinct(), *feed.LINE_KEY, F.struct(*FEED.names).alias("delivered"))
+        ranges = [row.batch_range for row in increment.select(batch_range).distinct().collect()]
+        # If this batch is a repeat, the ledger may hold its own lines already.
+        seen = read_partitions(increment.sparkSession, ledger, _LEDGER, "batch_range", ranges)
+        new = unseen(increment.distinct(), seen.where(F.col("commit") < batch_id), feed.LINE_KEY)
+        typed = feed.type_lines(new, *feed.LINE_KEY, F.struct(*FEED.names).alias("delivered"))
         is_sound = F.col("breaches").isNull()
-        typed = typed.withColumn("delivered", F.when(~is_sound, F.col("delivered"))).persist()
-        try:
-            overlaps = F.col("batch_id").between(*typed.agg(F.min("batch_id"), F.max("batch_id")).first())
-
-            def append_new(rows: DataFrame, path: str, *partition_by: str) -> None:
-                stored = read_or_empty(increment.sparkSession, path, _LINE_KEY).where(overlaps)
-                append_commit(unseen(rows, stored, feed.LINE_KEY), path, batch_id, *partition_by)
-
-            append_new(typed.where(is_sound).select(*INGESTED_LINES.names), table_path, "event_date")
-            append_new(typed.where(~is_sound).select("delivered.*", "breaches"), quarantine_path)
-        finally:
-            typed.unpersist()
+        typed = materialize(typed.withColumn("delivered", F.when(~is_sound, F.col("delivered"))), "lines")
+
+        append_commit(typed.where(is_sound).select(*INGESTED_LINES.names), table_path, batch_id, "event_date")
+        append_commit(typed.where(~is_sound).select("delivered.*", "breaches"), quarantine_path, batch_id)
+        keys = typed.select(*feed.LINE_KEY, F.lit(batch_id).cast("long").alias("commit"), batch_range)
+        writer(keys, "batch_range").mode("append").parquet(ledger)
 
     return lines.writeStream.foreachBatch(store)

@@ -9,13 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from clicksieve.functions.numbers import totals
 from clicksieve.functions.text import label
 from clicksieve.functions.times import Clock
-from clicksieve.operators.conversion import COUNTS, SESSION_COUNTS, add_channel_counts, mark_events, running_mart
+from clicksieve.jobs.running_mart import RunningMart
+from clicksieve.operators.conversion import COUNTS, SESSION_COUNTS, add_channel_counts, mark_events, session_entries
 from clicksieve.schemas import CHANNEL_COUNTS
-from clicksieve.sources.tables import empty_table, read_or_empty, replace_table
-from clicksieve.streaming.carry_over import CarryOver
+from clicksieve.sources.storage import materialize, scratch_scope
 
 
-def keep_channel_mart(events: DataFrame, mart_path: str, state_path: str, as_of: Clock) -> DataStreamWriter:
+def keep_channel_mart(events: DataFrame, mart_path: str, as_of: Clock) -> DataStreamWriter:
     """Add each increment's records, and the sessions that it makes count, to their channels in the mart."""
     marked = mark_events(events, as_of)
     records = marked.select(
@@ -24,34 +24,23 @@ def keep_channel_mart(events: DataFrame, mart_path: str, state_path: str, as_of:
         F.col("is_clean").cast("long").alias("quality_records"),
         F.lit(1).alias("all_records"),
     )
-    channels = CarryOver(state_path, CHANNEL_COUNTS)
 
+    @scratch_scope()
     def upsert(additions: DataFrame, batch_id: int) -> None:
-        added = additions.groupBy("channel_key", "source_medium").agg(*totals(*COUNTS))
-        updated = add_channel_counts([channels.left_by(additions.sparkSession, batch_id - 1), added])
-        replace_table(running_mart(channels.hand_on(updated, batch_id)), mart_path)
+        added = materialize(additions.groupBy("channel_key", "source_medium").agg(*totals(*COUNTS)), "additions")
+        mart = RunningMart(additions.sparkSession, mart_path, CHANNEL_COUNTS)
+        mart.upsert(batch_id, added, lambda stored: add_channel_counts([stored, added]))
 
     additions = records.unionByName(_newly_counted_sessions(marked), allowMissingColumns=True)
-    return additions.writeStream.outputMode("update").foreachBatch(upsert)
+    return additions.writeStream.foreachBatch(upsert)
 
 
 def _newly_counted_sessions(marked: DataFrame) -> DataFrame:
-    """1 for each count that a session enters with this increment.
-
-    The state store holds when each flag of a session was first raised. In a stream the current timestamp
-    is that of the micro-batch, which the checkpoint fixes, so a repeated batch gives the same answer.
-    """
-    batch_time = F.current_timestamp()
-    first_raised = (F.min(F.when(F.col(flag), F.col("seen_at"))).alias(name) for name, flag in SESSION_COUNTS.items())
-    return (
-        marked.where("session_id IS NOT NULL AND (all_has_view OR all_has_purchase)")
-        .withColumn("seen_at", batch_time)
-        .groupBy("channel_key", "session_id")
-        .agg(*first_raised)
-        .select("channel_key", *((F.col(name) == batch_time).cast("long").alias(name) for name in SESSION_COUNTS))
-    )
+    """1 for each count that a session enters for the first time. The state store remembers the others."""
+    entered = ((F.col("measure") == name).cast("long").alias(name) for name in SESSION_COUNTS)
+    return session_entries(marked).select("channel_key", *entered)
 
 
 def read_channel_mart(spark: SparkSession, mart_path: str) -> DataFrame:
     """The mart that :func:`keep_channel_mart` keeps; no rows before the first event."""
-    return read_or_empty(spark, mart_path, running_mart(empty_table(spark, CHANNEL_COUNTS)).schema)
+    return RunningMart(spark, mart_path, CHANNEL_COUNTS).read()

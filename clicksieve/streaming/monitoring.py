@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from clicksieve.functions.events import ingest_date
 from clicksieve.functions.times import midnight
@@ -13,7 +13,8 @@ from clicksieve.operators.checks import ROW_LEVEL_CHECKS
 from clicksieve.operators.gate import failed_conditions, is_clean
 from clicksieve.operators.violations import count_violations, row_failures, verdict
 from clicksieve.schemas import EVENTS
-from clicksieve.sources.tables import append_commit, replace_table
+from clicksieve.sources.storage import materialize, scratch_scope
+from clicksieve.sources.tables import append_commit, read_partitions, rewrite_partitions
 
 QUARANTINED_EVENTS = StructType([*EVENTS, StructField("failed_conditions", StringType())])
 
@@ -26,6 +27,8 @@ HOURLY_VERDICTS = (
     .add("status", StringType())
 )
 
+_BY_DAY = StructType([*HOURLY_VERDICTS, StructField("day", DateType())])
+
 
 def route_through_gate(events: DataFrame, clean_path: str, quarantine_path: str) -> DataStreamWriter:
     """Append clean events to one table, and the others, with the conditions they fail, to a quarantine."""
@@ -42,13 +45,23 @@ def keep_hourly_verdicts(events: DataFrame, verdicts_path: str) -> DataStreamWri
     """Keep a table with the verdict of every row-level check for each hour of arrival.
 
     The state is one row per calendar hour, so it needs no watermark and no event is ever too late.
+    A batch emits only the hours that it touches, and rewrites only their days' partitions.
     """
     hour_start = midnight(ingest_date()) + F.make_dt_interval(hours=F.hour("ingested_at"))
     flagged = events.select(hour_start.alias("hour_start"), row_failures("ingested_at", ROW_LEVEL_CHECKS))
     counts = count_violations(flagged, "hour_start", checks=ROW_LEVEL_CHECKS)
-    verdicts = counts.select("*", verdict()).select(*HOURLY_VERDICTS.names)
+    verdicts = counts.select("*", verdict(), F.col("hour_start").cast("date").alias("day")).select(*_BY_DAY.names)
+
+    @scratch_scope()
+    def publish(updates: DataFrame, batch_id: int) -> None:
+        touched = materialize(updates, "hours")
+        days = touched.select("day").distinct()
+
+        def whole_days() -> DataFrame:
+            dates = [row.day for row in days.collect()]
+            stored = read_partitions(updates.sparkSession, verdicts_path, _BY_DAY, "day", dates)
+            return stored.join(touched, "hour_start", "left_anti").unionByName(touched)
 
-    def publish(all_hours: DataFrame, _batch_id: int) -> None:
-        replace_table(all_hours, verdicts_path)
+        rewrite_partitions(days, whole_days, verdicts_path, f"{verdicts_path}/_journal/{batch_id}")
 
-    return verdicts.writeStream.outputMode("complete").foreachBatch(publish)
+    return verdicts.writeStream.outputMode("update").foreachBatch(publish)

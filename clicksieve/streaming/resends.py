@@ -11,8 +11,9 @@ from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
 from clicksieve.functions.events import event_key
 from clicksieve.functions.times import time_slot
+from clicksieve.sources.storage import materialize, scratch_scope
 from clicksieve.sources.tables import append_commit
-from clicksieve.streaming.carry_over import CarryOver
+from clicksieve.streaming.carry_over import RecentRows
 
 _LAST_SEEN = StructType().add("event_key", StringType()).add("ingested_at", TimestampNTZType())
 
@@ -25,20 +26,22 @@ def drop_resends(
     Every sighting renews the memory, also one that is dropped. ``dropDuplicatesWithinWatermark`` counts
     from the first sighting instead, and what it lets through depends on the size of the increments.
     """
-    remembered = CarryOver(state_path, _LAST_SEEN)
+    remembered = RecentRows(state_path, _LAST_SEEN, memory)
 
+    @scratch_scope()
     def filter_increment(increment: DataFrame, batch_id: int) -> None:
+        first, now = increment.agg(F.min("ingested_at"), F.max("ingested_at")).first()
         has_id = F.col("event_id").isNotNull()
-        earlier = remembered.left_by(increment.sparkSession, batch_id - 1)
         arrived = increment.where(has_id).select(event_key(), "ingested_at", "id")
+        latest = materialize(arrived.groupBy("event_key").agg(F.max("ingested_at").alias("ingested_at")), "keys")
+        # Spark knows the stored keys' size, so for a small increment it only scans what is remembered.
+        earlier = remembered.left_by(increment.sparkSession, batch_id - 1, first).join(latest, "event_key", "left_semi")
         sightings = arrived.unionByName(earlier, allowMissingColumns=True)
 
         passed = increment.join(_after_silence(sightings, memory), "id", "left_semi")
         append_commit(passed.unionByName(increment.where(~has_id)), table_path, batch_id)
-
-        now = increment.agg(F.max("ingested_at")).scalar()
-        recent = sightings.where(F.coalesce(F.col("ingested_at") + memory >= now, F.lit(True)))
-        remembered.hand_on(recent.groupBy("event_key").agg(F.max("ingested_at").alias("ingested_at")), batch_id)
+        if now:
+            remembered.add(latest, batch_id, first, now)
 
     return events.writeStream.foreachBatch(filter_increment)
 

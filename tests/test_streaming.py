@@ -16,13 +16,13 @@ from clicksieve.streaming.monitoring import HOURLY_VERDICTS, keep_hourly_verdict
 from clicksieve.streaming.resends import drop_resends
 from clicksieve.streaming.running import read_inbox, replay, run_stream
 from tests.compare import assert_matches_statement
-from tests.rows import NOON, event, feed_line, read_rows, write_rows
+from tests.rows import NOON, event, feed_line, files, make_unreadable, read_rows, write_rows
 
 
-def deliver(spark, folder: Path, job, increments, schema=EVENTS) -> str:
+def deliver(spark, folder: Path, job, increments, schema=EVENTS) -> None:
     """Run the job over each increment twice, as if it had been killed before it could record the batch."""
     checkpoint = folder / "checkpoint"
-    for number, rows in enumerate(increments):
+    for number, rows in enumerate(increments, len(files(folder / "inbox"))):
         write_rows(folder / "inbox" / f"{number}.parquet", rows, schema)
         writer = job(read_inbox(spark, str(folder / "inbox"), schema))
         run_stream(writer, str(checkpoint))
@@ -30,7 +30,6 @@ def deliver(spark, folder: Path, job, increments, schema=EVENTS) -> str:
         for name in (f"{last}", f".{last}.crc"):
             (checkpoint / "commits" / name).unlink()
         run_stream(writer, str(checkpoint))
-    return str(checkpoint)
 
 
 def arriving(row_id: int, hours: float, **changes) -> dict:
@@ -69,10 +68,10 @@ def test_hourly_verdicts_do_not_depend_on_arrival_order(spark, tmp_path, table,
     assert_matches_statement(read_table(spark, table, HOURLY_VERDICTS), "stream_hourly_checks", awkward_dir)
 
 
-def test_mart_does_not_depend_on_arrival_order(spark, tmp_path, table, aside, awkward_dir):
+def test_mart_does_not_depend_on_arrival_order(spark, tmp_path, table, awkward_dir):
     rows = read_rows(awkward_dir)
     increments = [rows[start::3] for start in range(3)]
-    deliver(spark, tmp_path, lambda events: keep_channel_mart(events, table, aside, AS_OF), increments)
+    deliver(spark, tmp_path, lambda events: keep_channel_mart(events, table, AS_OF), increments)
     assert_matches_statement(read_channel_mart(spark, table), "stream_channel_mart", awkward_dir)
 
 
@@ -81,14 +80,14 @@ def test_dropped_resends_renew_the_memory_and_silence_clears_it(spark, tmp_path,
     increments = [copies[0] + [arriving(9, 0)], copies[1], [], copies[2], copies[3]]
     deliver(spark, tmp_path, lambda events: drop_resends(events, table, aside), increments)
     assert sorted(row.id for row in read_events(spark, table).collect()) == [1, 4, 9]
-    assert {row.event_key for row in spark.read.parquet(f"{aside}/even", f"{aside}/odd").collect()} == {"same"}
+    assert {row.event_key for row in spark.read.parquet(aside).collect()} == {"same"}
 
 
-def test_burst_survives_exactly_thirty_idle_minutes_and_is_then_forgotten(spark, tmp_path, table):
+def test_burst_survives_exactly_thirty_idle_minutes_and_is_then_forgotten(spark, tmp_path, table, aside):
     increments = [[arriving(1, 0), arriving(2, 0.5, session_id=2)], [arriving(3, 0.5)], [arriving(4, 5)]]
-    checkpoint = deliver(spark, tmp_path, lambda events: close_bursts(events, table), increments)
+    deliver(spark, tmp_path, lambda events: close_bursts(events, table, aside), increments)
     assert sorted(read_table(spark, table, BURSTS).select("session_id", "all_records").collect()) == [(1, 2), (2, 1)]
-    assert [row.opened_at for row in open_bursts(spark, checkpoint).collect()] == [NOON + timedelta(hours=5)]
+    assert [row.opened_at for row in open_bursts(spark, table, aside).collect()] == [NOON + timedelta(hours=5)]
 
 
 def test_purchase_waits_a_day_for_its_checkout(spark, tmp_path, table, aside):
@@ -100,7 +99,8 @@ def test_purchase_waits_a_day_for_its_checkout(spark, tmp_path, table, aside):
     deliver(spark, tmp_path, lambda events: settle_purchases(events, table, aside), increments)
     assert read_table(spark, table, MATCHES).collect() == [(1, 1, 3)]
     assert waiting_purchases(spark, table, aside).collect() == [(5, 1, None)]
-    assert [row.id for row in spark.read.parquet(f"{aside}/even").collect()] == [5]
+    deliver(spark, tmp_path, lambda events: settle_purchases(events, table, aside), [[arriving(6, 122)]])
+    assert {row.id for row in spark.read.parquet(f"{aside}/steps").collect()} == {5, 6}
 
 
 def test_replay_in_many_increments_gives_the_same_result(spark, tmp_path, table, aside, awkward_dir):
@@ -108,3 +108,38 @@ def test_replay_in_many_increments_gives_the_same_result(spark, tmp_path, table,
     replay(events, "ingested_at", lambda stream: drop_resends(stream, table, aside), str(tmp_path), increments=9)
     passed = read_events(spark, table).select("id", "event_id", "event_name", "ingested_at")
     assert_matches_statement(passed, "stream_event_dedup", awkward_dir)
+
+
+def test_an_event_far_out_of_order_is_still_counted(spark, tmp_path, table, aside):
+    increments = [[arriving(1, 0), arriving(2, 9)], [arriving(3, 10)], [arriving(4, 2)]]
+    deliver(spark, tmp_path, lambda events: close_bursts(events, table, aside), increments)
+    bursts = read_table(spark, table, BURSTS).union(open_bursts(spark, table, aside))
+    assert [row.all_records for row in bursts.collect()] == [1] * 4
+
+
+def test_a_new_line_reads_neither_stored_events_nor_other_batch_ranges(spark, tmp_path, table, aside):
+    def job(lines):
+        return ingest_feed(lines, table, aside)
+
+    deliver(spark, tmp_path, job, [[feed_line(1, 1), feed_line(2_000, 1)]], FEED)
+    make_unreadable(f"{table}/commit=0")
+    make_unreadable(f"{table}/_log/lines/batch_range=1")
+    deliver(spark, tmp_path, job, [[feed_line(1, 1), feed_line(9_000, 1)]], FEED)
+    assert [row.batch_id for row in spark.read.parquet(f"{table}/commit=1").collect()] == [9_000]
+
+
+@pytest.mark.parametrize(("job", "slots"), [(drop_resends, "aside"), (settle_purchases, "aside/steps")])
+def test_a_new_event_only_appends_to_the_state(spark, tmp_path, table, aside, job, slots):
+    deliver(spark, tmp_path, lambda events: job(events, table, aside), [[arriving(n, n) for n in range(20)]])
+    before = files(tmp_path / slots)
+    deliver(spark, tmp_path, lambda events: job(events, table, aside), [[arriving(20, 20)]])
+    assert before and before.items() < files(tmp_path / slots).items()
+
+
+def test_a_new_event_neither_reads_nor_rewrites_the_verdicts_of_other_days(spark, tmp_path, table):
+    deliver(spark, tmp_path, lambda events: keep_hourly_verdicts(events, table), [[arriving(1, 0), arriving(2, 24)]])
+    make_unreadable(f"{table}/day=2024-01-15")
+    before = files(f"{table}/day=2024-01-15")
+    deliver(spark, tmp_path, lambda events: keep_hourly_verdicts(events, table), [[arriving(3, 25)]])
+    assert files(f"{table}/day=2024-01-15") == before
+    assert spark.read.parquet(f"{table}/day=2024-01-16").count() == 20
