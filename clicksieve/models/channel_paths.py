@@ -2,17 +2,17 @@
 
 With ``N = (I - Q)^-1``, the expected visits between the chain's states, a journey enters channel ``c``
 with probability ``N[start, c] / N[c, c]`` and then wins with ``N[c, won]``. Removing the channel loses
-exactly that product, so one inverse serves every channel. The inverse is taken over a bounded number
-of leading channels; paths through the long tail are folded in with sparse products in Spark.
+exactly that product, so two columns of ``N`` tell all about a channel: its own, and that of winning.
+
+Spark reduces the events to the chain's sparse moves. The channels are then dealt into blocks, and a
+task solves for the columns of one block, keeping three numbers of each. ``N`` is never stored.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,18 +22,23 @@ from clicksieve.functions.times import Clock
 from clicksieve.operators.conversion import name_channels
 from clicksieve.operators.gate import quality_gate
 from clicksieve.operators.ordering import look_along, max_before, sum_before
+from clicksieve.session import shuffle_partitions
 from clicksieve.sources.storage import materialize
 
 # Channel keys are in lower case, so these cannot be mistaken for one.
 START, WON = "START", "WON"
 
-LEADING_CHANNELS = 1_000
+# Loops among this many of the busiest states are solved at once in each step of the iteration.
+# The number changes how many steps it takes, but not the result.
+BUSY_STATES = 256
+
+# The iteration ends when what is left of it is below the precision of a double.
+_TOLERANCE = 1e-16
 
-# Paths less likely than this change no sum of doubles.
-_NEGLIGIBLE = 1e-16
+_BLOCK_CHANNELS = 128
 
 
-def channel_removal_effects(events: DataFrame, as_of: Clock, leading_channels: int = LEADING_CHANNELS) -> DataFrame:
+def channel_removal_effects(events: DataFrame, as_of: Clock, busy_states: int = BUSY_STATES) -> DataFrame:
     """For each channel in any journey, the chance of a purchase with the channel and without it.
 
     A journey is a visitor's clean events up to and including a purchase, or up to their last event.
@@ -50,19 +55,15 @@ def channel_removal_effects(events: DataFrame, as_of: Clock, leading_channels: i
     starts = steps.where(F.col("source") == START).groupBy("source").agg(F.sum("events").alias("visits"))
     moves = steps.union(wins).join(starts.union(channels.select("channel_key", "visits")), "source")
 
-    busiest = channels.orderBy(F.desc("visits"), "channel_key").head(leading_channels + 1)
-    states = [START, WON, *(row.channel_key for row in busiest[:leading_channels])]
-    base, losses = _removal_losses(
-        moves.selectExpr("source", "target", "events / visits AS weight"), states, len(busiest) > leading_channels
-    )
-    without = F.greatest(base - F.col("loss"), F.lit(0.0))
-    effects = channels.join(losses, "channel_key", "left").fillna({"loss": 0.0})
-    return name_channels(effects, events).select(
+    blocks = min(channels.count() // _BLOCK_CHANNELS + 1, shuffle_partitions(events.sparkSession))
+    chances = _solve_in_blocks(moves, blocks, busy_states)
+    without = F.greatest(F.col("base_probability") - F.col("loss"), F.lit(0.0))
+    return name_channels(channels.join(chances, "channel_key"), events).select(
         "source_medium",
         "journeys",
-        F.lit(base).alias("base_probability"),
+        "base_probability",
         without.alias("probability_without"),
-        F.try_divide(without, F.lit(base)).alias("retained_share"),
+        F.try_divide(without, "base_probability").alias("retained_share"),
     )
 
 
@@ -88,82 +89,36 @@ def _count_steps(events: DataFrame, as_of: Clock) -> DataFrame:
     )
 
 
-def _removal_losses(moves: DataFrame, states: list[str], has_tail: bool) -> tuple[float, DataFrame]:
-    """The chance of winning from the start, and the part of it that is lost without each channel."""
-    spark = moves.sparkSession
-    tail = _Tail.split_off(moves, states) if has_tail else None
-    visits = _invert(tail.reduced_moves if tail else moves, states)
-    start, won = states.index(START), states.index(WON)
-    lost = visits[start] / visits.diagonal() * visits[:, won]
-    losses = spark.createDataFrame(pa.table({"channel_key": states, "loss": lost}))
-    if tail:
-        entries = {"source": np.repeat(states, len(states)), "target": states * len(states), "weight": visits.ravel()}
-        losses = losses.union(tail.losses(spark.createDataFrame(pa.table(entries))))
-    return float(visits[start, won]), losses
-
-
-def _invert(moves: DataFrame, states: list[str]) -> np.ndarray:
-    """``N`` for a chain on the leading states, which has at most one move for each two of them."""
-    index = {state: position for position, state in enumerate(states)}
-    matrix = np.eye(len(states))
-    for source, target, weight in moves.collect():
-        matrix[index[source], index[target]] -= weight
-    return np.linalg.inv(matrix)
-
-
-@dataclass(frozen=True)
-class _Tail:
-    """The channels beyond the leading ones, as sparse matrices with rows of (source, target, weight).
-
-    ``within`` holds the expected visits during one stay in the tail. ``entering`` holds the same from each
-    leading state, and ``leaving`` the chance that the stay ends in each. In ``reduced_moves`` a whole stay
-    counts as a single move between leading states.
-    """
-
-    entering: DataFrame
-    within: DataFrame
-    leaving: DataFrame
-    reduced_moves: DataFrame
-
-    @classmethod
-    def split_off(cls, moves: DataFrame, leading_states: list[str]) -> _Tail:
-        """Solve the chain's tail in Spark."""
-        moves = materialize(moves, "moves")
-        from_leading, to_leading = F.col("source").isin(leading_states), F.col("target").isin(leading_states)
-        into_tail = moves.where(from_leading & ~to_leading)
-        within = _expected_visits(moves.where(~to_leading).select("target"), moves.where(~from_leading & ~to_leading))
-        leaving = materialize(_multiply(within, moves.where(~from_leading & to_leading)), "exits")
-        reduced_moves = _add(moves.where(from_leading & to_leading), _multiply(into_tail, leaving))
-        return cls(_multiply(into_tail, within), within, leaving, reduced_moves)
-
-    def losses(self, leading_visits: DataFrame) -> DataFrame:
-        """Each tail channel's loss. Its three entries of ``N`` follow from the formula for a block inverse."""
-        onward = _multiply(self.leaving, leading_visits)
-        reached = _multiply(leading_visits.where(F.col("source") == START), self.entering)
-        came_back = onward.join(self.entering.toDF("target", "source", "back"), ["source", "target"])
-        parts = (
-            reached.selectExpr("target AS channel_key", "weight AS reached", "0D AS returns", "0D AS wins")
-            .union(self.within.where("source = target").selectExpr("source", "0D", "weight", "0D"))
-            .union(came_back.selectExpr("source", "0D", "weight * back", "0D"))
-            .union(onward.where(F.col("target") == WON).selectExpr("source", "0D", "0D", "weight"))
-        )
-        return parts.groupBy("channel_key").agg((F.sum("reached") / F.sum("returns") * F.sum("wins")).alias("loss"))
-
-
-def _expected_visits(states: DataFrame, moves: DataFrame) -> DataFrame:
-    """``I + Q + Q^2 + ...`` for a sparse ``Q``; each pass doubles the length of the paths covered."""
-    visits = states.distinct().selectExpr("target AS source", "target", "1D AS weight")
-    while not moves.isEmpty():
-        visits = materialize(_add(visits, _multiply(visits, moves)), "visits")
-        moves = materialize(_multiply(moves, moves), "paths")
-    return visits
-
-
-def _add(*matrices: DataFrame) -> DataFrame:
-    entries = reduce(DataFrame.union, matrices).groupBy("source", "target").agg(F.sum("weight").alias("weight"))
-    return entries.where(F.col("weight") > _NEGLIGIBLE)
-
-
-def _multiply(left: DataFrame, right: DataFrame) -> DataFrame:
-    terms = left.toDF("source", "via", "a").join(right.toDF("via", "target", "b"), "via")
-    return _add(terms.selectExpr("source", "target", "a * b AS weight"))
+def _solve_in_blocks(moves: DataFrame, blocks: int, busy_states: int) -> DataFrame:
+    """For each state, the chance of winning from the start, and the ``loss`` of it without that state."""
+
+    def solve_block(block: tuple[pa.Scalar], chain: pa.Table) -> pa.Table:
+        chain = chain.sort_by([("visits", "descending"), ("source", "ascending"), ("target", "ascending")])
+        states = pc.unique(pa.chunked_array([*chain["source"].chunks, *chain["target"].chunks, [WON]]))
+        source, target = (pc.index_in(chain[end], states).to_numpy() for end in ("source", "target"))
+        weight = chain["events"].to_numpy() / chain["visits"].to_numpy()
+
+        busy = min(busy_states, len(states))
+        inside = (source < busy) & (target < busy)
+        among_busy = np.eye(busy)
+        among_busy[source[inside], target[inside]] -= weight[inside]
+        busy_visits = np.linalg.inv(among_busy)
+        source, target, weight = source[~inside], target[~inside], weight[~inside]
+
+        def visits_to(state: int) -> np.ndarray:
+            """A column of N. Each step adds the paths that take one more move outside the busy states."""
+            column, step = np.zeros(len(states)), np.eye(1, len(states), state)[0]
+            while step.max() > _TOLERANCE:
+                step[:busy] = busy_visits @ step[:busy]
+                column += step
+                step = np.bincount(source, weight * step[target], len(states))
+            return column
+
+        start, wins = states.index(START).as_py(), visits_to(states.index(WON).as_py())
+        own = np.arange(block[0].as_py(), len(states), blocks)
+        losses = [column[start] / column[state] * wins[state] for state, column in zip(own, map(visits_to, own))]
+        chances = {"base_probability": np.full(len(own), wins[start]), "loss": np.array(losses, float)}
+        return pa.table({"channel_key": states.take(own)} | chances)
+
+    dealt = moves.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).repartition(blocks, "block")
+    return dealt.groupBy("block").applyInArrow(solve_block, "channel_key string, base_probability double, loss double")

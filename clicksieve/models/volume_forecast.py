@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date, timedelta
-from statistics import mean, median
+from itertools import accumulate
+from statistics import mean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,9 @@ from clicksieve.functions.numbers import overall
 from clicksieve.operators.conversion import name_channels
 from clicksieve.sources.storage import materialize
 
-_RHYTHM_DAYS = 56
-_LEVEL_DAYS = 10
+# Every past day counts, and its weight halves with each of these spans of age.
+_RHYTHM_HALF_LIFE_DAYS = 42
+_LEVEL_HALF_LIFE_DAYS = 4
 _SHARE_HALF_LIFE_DAYS = 21
 
 # Events come a session at a time, so counts vary at least this many times as much as Poisson counts.
@@ -35,7 +37,8 @@ def forecast_channel_volume(events: DataFrame, first_day: date, days: int = 7, d
     history = daily.where(F.col("ingest_date") < first_day)
     site = history.groupBy("ingest_date").agg(F.sum("records").cast("double").alias("site_records"))
 
-    by_weekday = _site_forecast(dict(site.orderBy(F.desc("ingest_date")).head(_RHYTHM_DAYS)))
+    # The site has one row per calendar day.
+    by_weekday = _site_forecast(dict(site.collect()))
     horizon = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days=days - 1)))
     expected = F.col("share") * F.get(F.lit(by_weekday), F.weekday("ingest_date"))
     margin = deviations * F.sqrt(F.col("dispersion") * expected + (_LEVEL_ERROR * expected) ** 2)
@@ -56,14 +59,21 @@ def forecast_channel_volume(events: DataFrame, first_day: date, days: int = 7, d
     return name_channels(forecast, by_spelling).withColumn("is_unusual", is_unusual)
 
 
-def _site_forecast(recent: Mapping[date, float]) -> list[float]:
+def _site_forecast(volumes: Mapping[date, float]) -> list[float]:
     """The site's expected volume from Monday to Sunday. Medians keep one odd day from moving it."""
-    if not recent:
+    if not volumes:
         return [0.0] * 7
-    usual = [[volume for day, volume in recent.items() if day.weekday() == weekday] for weekday in range(7)]
-    rhythm = [median(volumes) if volumes else mean(recent.values()) for volumes in usual]
-    level = median(recent[day] / rhythm[day.weekday()] for day in sorted(recent)[-_LEVEL_DAYS:])
-    return [level * volume for volume in rhythm]
+    weekdays = [{day: volume for day, volume in volumes.items() if day.weekday() == weekday} for weekday in range(7)]
+    rhythm = [_median_by_age(days, _RHYTHM_HALF_LIFE_DAYS) if days else mean(volumes.values()) for days in weekdays]
+    relative = {day: volume / rhythm[day.weekday()] for day, volume in volumes.items()}
+    return [_median_by_age(relative, _LEVEL_HALF_LIFE_DAYS) * volume for volume in rhythm]
+
+
+def _median_by_age(values: Mapping[date, float], half_life_days: float) -> float:
+    """The median of daily values, in which recent days weigh more."""
+    days, newest = sorted(values, key=values.get), max(values)
+    weights = list(accumulate(0.5 ** ((newest - day).days / half_life_days) for day in days))
+    return next(values[day] for day, weight in zip(days, weights) if weight >= weights[-1] / 2)
 
 
 def _channel_shares(history: DataFrame, site: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clicksieve.functions.text import fold_literal
 from clicksieve.functions.times import moment
 from clicksieve.models.anomalies import anomalous_sessions
-from clicksieve.models.channel_paths import LEADING_CHANNELS, channel_removal_effects
+from clicksieve.models.channel_paths import BUSY_STATES, channel_removal_effects
 from clicksieve.models.channel_prediction import predict_missing_channels
 from clicksieve.models.propensity import session_purchase_propensity
 from clicksieve.models.purchase_values import estimate_purchase_values, purchase_value_limits
@@ -54,12 +54,12 @@ def chance_of_winning(journeys: list[list], removed: str | None = None) -> float
 
 
 @pytest.mark.usefixtures("many_slices")
-@pytest.mark.parametrize(("tables", "leading"), [("awkward_dir", LEADING_CHANNELS), ("sample_dir", 6)])
-def test_removal_effects_equal_solving_each_removal(spark, request, tables, leading):
+@pytest.mark.parametrize(("tables", "busy"), [("awkward_dir", BUSY_STATES), ("sample_dir", 6)])
+def test_removal_effects_equal_solving_each_removal(spark, request, tables, busy):
     data_dir = request.getfixturevalue(tables)
     journeys = journeys_of(data_dir)
     containing = Counter(channel for journey in journeys for channel in set(journey[1:-1]))
-    effects = channel_removal_effects(web_events(spark, data_dir), AS_OF, leading).collect()
+    effects = channel_removal_effects(web_events(spark, data_dir), AS_OF, busy).collect()
     assert {fold_literal(row.source_medium): row.journeys for row in effects} == containing
     base = chance_of_winning(journeys)
     for row in effects:
@@ -67,6 +67,18 @@ def test_removal_effects_equal_solving_each_removal(spark, request, tables, lead
         assert row[2:] == pytest.approx((base, without, without / base), abs=1e-11)
 
 
+def test_removal_effects_of_a_hub_with_thousands_of_small_channels(spark):
+    """Each visitor goes from the hub to a channel of their own and back, and every second one buys there."""
+    visitors, rows = 3_000, []
+    for visitor in range(visitors):
+        steps = [("hub", "page_view"), (f"c{visitor}", "page_view"), ("hub", ("purchase", "page_view")[visitor % 2])]
+        for channel, name in steps:
+            rows.append(event(len(rows), user_pseudo_id=str(visitor), source_medium=channel, event_name=name))
+    effects = {row[0]: row.probability_without for row in channel_removal_effects(frame(spark, rows), AS_OF).collect()}
+    assert effects.pop("hub") == pytest.approx(0, abs=1e-12)
+    assert list(effects.values()) == pytest.approx([visitors / (2 * visitors + 2)] * visitors, abs=1e-12)
+
+
 def test_removal_effects_without_any_purchase(spark):
     effects = channel_removal_effects(frame(spark, [event(1, event_name="page_view")]), AS_OF)
     assert effects.collect() == [("search / paid", 1, 0, 0, None)]
@@ -177,6 +189,14 @@ def test_forecast_reveals_lost_tracking(spark, large_dir):
     assert forecast.where(F.col("ingest_date") == FORECAST_FROM).orderBy(F.desc("expected_records")).first().is_unusual
 
 
+def test_forecast_knows_a_weekday_that_was_last_seen_months_ago(spark):
+    monday = NOON - timedelta(weeks=20)
+    others = [day for day in (monday + timedelta(days=n) for n in range(140)) if day.weekday()]
+    events = frame(spark, [event(n, event_ts=day) for n, day in enumerate([monday] * 9 + others)])
+    forecast = forecast_channel_volume(events, NOON.date(), days=2).orderBy("ingest_date")
+    assert [row.expected_records for row in forecast.collect()] == pytest.approx([9, 1])
+
+
 def test_planted_crawler_and_looping_tag_stand_out(spark, medium_dir, tmp_path):
     crawl = [event(-n, session_id=-1, event_name="page_view", event_ts=NOON + timedelta(seconds=n)) for n in range(150)]
     loop = [event(-n, session_id=-2, event_ts=NOON + timedelta(minutes=n)) for n in range(200, 208)]
@@ -206,9 +226,26 @@ def test_suggested_rules_are_new_and_fail_only_on_a_change(spark, medium_dir):
     assert "user_pseudo_id_prefix" in {row.check_name for row in failed}
 
 
+@pytest.mark.parametrize(("later_one_in", "holds"), [(50, True), (10, False)])
+def test_a_steady_share_of_wrong_clocks_is_no_alarm_but_a_rise_is(spark, later_one_in, holds):
+    rows = []
+    for n in range(2_800):
+        arrival = TRAIN_BEFORE + timedelta(minutes=10 * (n - 2_100))
+        ahead = timedelta(hours=48 * (n % (50 if arrival < TRAIN_BEFORE else later_one_in) == 0))
+        name = "purchase" if n < 5 else "page_view"
+        changes = {"event_name": name, "source_medium": f"c{n % 14}", "items": 1 if n < 5 else None}
+        rows.append(event(n, event_ts=arrival + ahead, ingested_at=arrival, **changes))
+    events = materialize(frame(spark, rows), "test")
+    suggested = suggest_quality_rules(events, frame(spark, [], CHECK_RULES), TRAIN_BEFORE)
+    rules = {row.check_name: row for row in suggested.collect()}
+    assert (rules["event_ts_not_future"].past_rate, rules["event_ts_not_future"].holds) == (0.02, holds)
+    assert len(rules["source_medium_allowed"].accepted) == 14
+    assert rules["purchase_items_not_null"].past_events == 5
+
+
 def test_suggestions_recover_the_rules_that_invented_events_follow(spark):
     events, no_rules = synthetic.generate_events(spark, 2_000, AS_OF), frame(spark, [], CHECK_RULES)
-    suggested = suggest_quality_rules(materialize(events, "test"), no_rules, AS_OF - timedelta(days=1), AS_OF)
+    suggested = suggest_quality_rules(materialize(events, "test"), no_rules, AS_OF - timedelta(days=1))
     rules = {row.check_name: row for row in suggested.collect()}
     assert rules["source_medium_allowed"].accepted == sorted(synthetic.CHANNELS)
     assert rules["purchase_transaction_id_prefix"].accepted == ["order-"]
