@@ -5,6 +5,7 @@ An event is bad if it fails any check of the standard suite, and counts once how
 
 from __future__ import annotations
 
+import operator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from clicksieve.functions import urls
 from clicksieve.functions.events import channel_key, currency_code, is_event
 from clicksieve.functions.numbers import overall, total, totals
-from clicksieve.functions.text import fold, label, starts_with_any
+from clicksieve.functions.text import fold, label, lower_ascii
 from clicksieve.functions.times import Clock, run_date
 from clicksieve.operators.conversion import name_channels
 from clicksieve.operators.duplicates import with_first_copy
@@ -96,29 +97,43 @@ def channel_impact(events: DataFrame, as_of: Clock) -> DataFrame:
 
 def financial_impact(events: DataFrame, as_of: Clock) -> DataFrame:
     """Recorded purchase value per currency, in all and on bad records. Currencies are never added up."""
-    value = F.col("value").cast("decimal(18,2)")
-    flagged = flag_events(events, as_of, "currency", value, is_event("purchase").alias("is_purchase"))
-    return (
-        flagged.where("is_purchase")
-        .groupBy(fold(label("currency")).alias("currency_key"))
-        .agg(
-            F.min(label("currency")).alias("currency"),
-            F.count("*").alias("purchases"),
-            total("value").cast("decimal(28,2)").alias("total_value"),
-            F.count_if(is_bad()).alias("bad_purchases"),
-            total("value", is_bad()).cast("decimal(28,2)").alias("bad_value"),
-        )
-        .drop("currency_key")
-    )
+    by_currency = _flagged_purchases(events, as_of).groupBy(fold(label("currency")).alias("currency_key"))
+    return by_currency.agg(F.min(label("currency")).alias("currency"), *_purchase_values()).drop("currency_key")
+
+
+def daily_financial_impact(events: DataFrame, as_of: Clock) -> DataFrame:
+    """The :func:`financial_impact` of each reporting day and channel, to show when and where money is in doubt."""
+    purchases = _flagged_purchases(events, as_of, "event_date", channel_key())
+    figures = purchases.groupBy("event_date", "channel_key", _shown_currency()).agg(*_purchase_values())
+    return name_channels(figures, events)
+
+
+def _flagged_purchases(events: DataFrame, as_of: Clock, *keep: Column | str) -> DataFrame:
+    value, is_purchase = F.col("value").cast("decimal(18,2)"), is_event("purchase").alias("is_purchase")
+    return flag_events(events, as_of, *keep, "currency", value, is_purchase).where("is_purchase")
+
+
+def _purchase_values() -> list[Column]:
+    return [
+        F.count("*").alias("purchases"),
+        total("value").cast("decimal(28,2)").alias("total_value"),
+        F.count_if(is_bad()).alias("bad_purchases"),
+        total("value", is_bad()).cast("decimal(28,2)").alias("bad_value"),
+    ]
+
+
+def _shown_currency() -> Column:
+    """An accepted currency in its standard spelling, and any other as it was recorded."""
+    return F.coalesce(currency_code(), label("currency")).alias("currency")
 
 
 def channel_revenue(events: DataFrame, as_of: Clock) -> DataFrame:
-    """Each channel's recorded purchase value per accepted currency, beside the part that can be trusted.
+    """Each channel's recorded purchase value per currency, accepted or not, beside the part that can be trusted.
 
     A purchase is trusted if it fails no row-level check and is the first such purchase of its order id.
     """
     order_key = F.when(row_failures(as_of) == 0, fold("transaction_id")).alias("order_key")
-    purchases = events.where(is_event("purchase")).select("id", channel_key(), currency_code(), "value", order_key)
+    purchases = events.where(is_event("purchase")).select("id", channel_key(), _shown_currency(), "value", order_key)
     trusted = F.col("order_key").isNotNull() & (F.col("id") == F.coalesce("first_id", "id"))
     value = F.col("value").cast("decimal(18,2)")
     revenue = (
@@ -131,13 +146,13 @@ def channel_revenue(events: DataFrame, as_of: Clock) -> DataFrame:
             total(value, trusted).alias("trusted_value"),
         )
     )
-    return name_channels(revenue.dropna(subset="currency"), events)
+    return name_channels(revenue, events)
 
 
 def page_quality(events: DataFrame, as_of: Clock) -> DataFrame:
     """Records, bad records and the sessions that they touch, for each well-formed host and path."""
     page = urls.host("page_location").alias("host"), urls.path("page_location").alias("path")
-    is_web_page = starts_with_any("page_location", WEB_SCHEMES).alias("is_web_page")
+    is_web_page = reduce(operator.or_, map(lower_ascii("page_location").startswith, WEB_SCHEMES)).alias("is_web_page")
     flagged = flag_events(events, as_of, "session_id", is_web_page, *page).where("is_web_page")
     bad_sessions = F.count_distinct(F.when(is_bad(), F.col("session_id"))).alias("bad_sessions")
     return flagged.groupBy("host", "path").agg(*_record_counts(), bad_sessions)

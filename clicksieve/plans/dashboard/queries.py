@@ -87,6 +87,11 @@ def financial_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.financial_impact(web_events(spark, data_dir), AS_OF)
 
 
+def daily_financial_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchase value on bad records, by reporting day, channel and currency."""
+    return impact.daily_financial_impact(web_events(spark, data_dir), AS_OF)
+
+
 def page_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that send bad events."""
     return impact.page_quality(web_events(spark, data_dir), AS_OF)
