@@ -37,30 +37,29 @@ def choose_defects(events: DataFrame, count: int, as_of: datetime, seed: int) ->
     return events.withColumn("defect", F.when(chosen, F.pmod("id", F.lit(len(defect_kinds(as_of)))).cast("int")))
 
 
-def _corrupt(chosen: DataFrame, as_of: datetime) -> DataFrame:
+def _corrupt(chosen: DataFrame, defect: Column, as_of: datetime) -> DataFrame:
     fields: dict[str, Column] = {}
     for number, (name, value) in enumerate(defect_kinds(as_of)):
-        planted = F.when(F.col("defect") == number, value.cast(chosen.schema[name].dataType))
+        planted = F.when(defect == number, value.cast(chosen.schema[name].dataType))
         fields[name] = planted.otherwise(fields.get(name, F.col(name)))
     return chosen.withColumns(fields)
 
 
 def inject_defects(events: DataFrame, count: int, as_of: datetime, seed: int = 42) -> DataFrame:
     """All events, with one field corrupted in exactly ``count`` of them; ``defect`` says in what way."""
-    return _corrupt(choose_defects(events, count, as_of, seed), as_of)
+    return _corrupt(choose_defects(events, count, as_of, seed), F.col("defect"), as_of)
 
 
 def detection_rates(events: DataFrame, as_of: datetime, one_in: int = 6, seed: int = 42) -> DataFrame:
     """For each kind of defect, how many of its events were bad and clean before and after planting it."""
     chosen = choose_defects(events, events.count() // one_in, as_of, seed)
-
-    def tally(table: DataFrame, stage: str) -> DataFrame:
-        flagged = flag_events(table, as_of, "defect", is_clean(as_of).alias("clean"))
-        return flagged.groupBy("defect").agg(
-            F.count("*").alias("planted"),
-            F.count_if(is_bad()).alias(f"bad_{stage}"),
-            F.count_if("clean").alias(f"clean_{stage}"),
-        )
-
-    both = tally(chosen, "before").join(tally(_corrupt(chosen, as_of), "after"), ["defect", "planted"])
-    return both.select("defect", "planted", "bad_before", "bad_after", "clean_before", "clean_after")
+    # Every event is judged as it was and as it is planted, in the same pass.
+    doubled, after = chosen.withColumn("after", F.explode(F.lit([False, True]))), F.col("after")
+    versions = _corrupt(doubled, F.when(after, F.col("defect")), as_of)
+    flagged = flag_events(versions, as_of, "defect", "after", is_clean(as_of).alias("clean"), unique_within=["after"])
+    tallies = (
+        F.count_if(verdict & version).alias(f"{name}_{stage}")
+        for name, verdict in {"bad": is_bad(), "clean": F.col("clean")}.items()
+        for stage, version in {"before": ~after, "after": after}.items()
+    )
+    return flagged.dropna(subset="defect").groupBy("defect").agg(F.count_if(after).alias("planted"), *tallies)

@@ -7,11 +7,14 @@ grows, and a chain of any length takes a logarithmic number of passes.
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.operators.skew import with_group_aggregates
-from clicksieve.sources.storage import materialize
+from clicksieve.sources.storage import materialize, scratch_folder
+from clicksieve.sources.tables import overwrite
 
 
 def visitor_identity_groups(events: DataFrame) -> DataFrame:
@@ -48,8 +51,10 @@ def _session_links(events: DataFrame) -> DataFrame:
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Turn links from a ``high`` node to a ``low`` one into a link from each node to its component's lowest."""
-    while True:
-        links = materialize(links.distinct(), "links")
+    folder = scratch_folder(links.sparkSession, "links")
+    # A pass reads only the one before it, so two tables take turns.
+    for turn in cycle(("even", "odd")):
+        links = overwrite(links.distinct(), f"{folder}/{turn}")
         if _are_stars(links):
             return links
         links = _small_star(_large_star(links).distinct())

@@ -9,10 +9,12 @@ from clicksieve.functions.numbers import drawn
 from clicksieve.functions.times import Clock
 from clicksieve.operators.checks import ROW_LEVEL_CHECKS
 from clicksieve.operators.violations import count_violations, flag_events, is_bad, per_failure, row_failures
-from clicksieve.sources.storage import materialize
+from clicksieve.sources.storage import materialize, scratch_scope
 
-# Hex digits of a digest that name its bucket; four give 65,536 buckets of equal size.
-_BUCKET_DIGITS = 4
+# Each histogram looks at this many more hex digits of the digests, and so has at most 4,096 buckets.
+_BUCKET_DIGITS = 3
+
+MAX_SORTED_ROWS = 10_000
 
 
 def digest(prefix: Column) -> Column:
@@ -46,18 +48,22 @@ def stratified_review_sample(events: DataFrame, as_of: Clock, k: int = 5) -> Dat
     )
 
 
+@scratch_scope()
 def is_among_lowest(rows: DataFrame, row_digest: Column, count: int) -> Column:
-    """A condition that holds for exactly the ``count`` rows with the lowest digests.
+    """A condition that holds for exactly the ``count`` rows with the lowest digests, which must be distinct.
 
-    A histogram of the digests' first digits finds the bucket in which the last of them lies, so only
-    that bucket has to be sorted.
+    A histogram of the digests' first digits finds the bucket in which the last of them lies. Further
+    digits split that bucket until it is small, and only then is anything sorted.
     """
-    digests = rows.select(row_digest.alias("digest"), F.substring(row_digest, 1, _BUCKET_DIGITS).alias("bucket"))
-    below = F.sum("count").over(Window.orderBy("bucket")) - F.col("count")
-    buckets = digests.groupBy("bucket").count().select("bucket", below.alias("below"))
-    last = buckets.where(F.col("below") < count).orderBy(F.desc("bucket")).first()
-    if last is None:
-        return F.lit(False)
-    rank = F.row_number().over(Window.partitionBy("bucket").orderBy("digest"))
-    taken = digests.where(F.col("bucket") == last.bucket).withColumn("rank", rank)
-    return row_digest <= taken.where(F.col("rank") <= count - last.below).agg(F.max("digest")).first()[0]
+    bucket = materialize(rows.select(row_digest.alias("digest")), "digests")
+    size, digits = bucket.count(), 0
+    if not 0 < count < size:
+        return F.lit(count > 0)
+    while size > MAX_SORTED_ROWS and digits < 64:
+        digits += _BUCKET_DIGITS
+        for prefix, size in sorted(bucket.groupBy(F.substring("digest", 1, digits)).count().collect()):
+            if count <= size:
+                break
+            count -= size
+        bucket = bucket.where(F.col("digest").startswith(prefix))
+    return row_digest <= bucket.orderBy("digest").limit(count).agg(F.max("digest")).first()[0]

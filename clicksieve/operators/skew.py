@@ -2,45 +2,65 @@
 
 A window or a plain join would send a placeholder id's rows to a single task. Here the aggregates
 are combined on the map side, and the join back runs on the key plus a salt. Each group notes the
-salts that its rows have and is copied only to those, so small groups are not multiplied. Both
-sides of the join are plain shuffles, which lets adaptive execution split them further.
+salts that its rows may have and is copied only to those, so small groups are hardly multiplied. There
+are about as many salts as shuffle partitions, up to 4,096. Both sides of the join are plain
+shuffles, which lets adaptive execution split them further.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from ctypes import c_int64
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicksieve.session import shuffle_partitions
 from clicksieve.sources.storage import materialize
 
-# One bit of a long for each salt.
-SALTS = 64
+# A salt has a fine and a coarse digit. A group notes the values of each in the bits of a long.
+_BASE = 64
 
 MAX_BROADCAST_ROWS = 200_000
 
 
-def _salt(spread_by: str) -> Column:
-    return F.pmod(F.hash(spread_by), F.lit(SALTS))
+def _digits(spread_by: str) -> dict[str, Column]:
+    draw = F.pmod(F.hash(spread_by), F.lit(_BASE**2))
+    return {"fine": draw % _BASE, "coarse": (draw / _BASE).cast("int")}
 
 
 def salts_seen(spread_by: str, joins: Column | None = None) -> Column:
     """The aggregate that :func:`join_groups` needs on its groups; ``joins`` picks the rows that will join."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _salt(spread_by))
-    return F.bit_or(bit if joins is None else F.when(joins, bit)).alias("_salts")
+
+    def seen(digit: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), digit)
+        return F.bit_or(bit if joins is None else F.when(joins, bit))
+
+    return F.struct(*(seen(digit).alias(name) for name, digit in _digits(spread_by).items())).alias("_salts")
 
 
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join rows to their groups, spreading each key's rows by the ``spread_by`` column."""
+    coarse_salts = min(max(shuffle_partitions(rows.sparkSession) // _BASE, 1), _BASE)
+    every_nth_bit = sum(1 << bit for bit in range(0, _BASE, coarse_salts))
     copies = (
-        groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        .where(F.bit_get("_salts", "_salt") == 1)
-        .drop("_salts")
+        groups.withColumn("_fine", F.explode(F.sequence(F.lit(0), F.lit(_BASE - 1))))
+        .where("bit_get(_salts.fine, _fine) = 1")
+        .withColumn("_coarse", F.explode(F.sequence(F.lit(0), F.lit(coarse_salts - 1))))
+        .where(F.expr("shiftrightunsigned(_salts.coarse, _coarse)").bitwiseAND(c_int64(every_nth_bit).value) != 0)
+        .withColumn("_salt", F.col("_coarse") * _BASE + F.col("_fine"))
+        .drop("_salts", "_fine", "_coarse")
     )
-    return rows.withColumn("_salt", _salt(spread_by)).join(copies, [*keys, "_salt"], how).drop("_salt")
+    digits = _digits(spread_by)
+    salt = digits["coarse"] % coarse_salts * _BASE + digits["fine"]
+    # A row with a null key joins nothing, so it may go to any task.
+    matchable = reduce(operator.and_, (F.col(key).isNotNull() for key in keys))
+    salted = rows.withColumn("_salt", F.when(matchable, salt).otherwise(F.hash(spread_by)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_lookup(
@@ -50,8 +70,8 @@ def join_lookup(
     stored = materialize(lookup, "lookup")
     if stored.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(stored), list(keys), how)
-    with_every_salt = stored.withColumn("_salts", F.lit(-1).cast("long")).hint("merge")
-    return join_groups(rows, with_every_salt, keys, spread_by, how)
+    with_salts = stored.join(rows.groupBy(*keys).agg(salts_seen(spread_by)), list(keys)).hint("merge")
+    return join_groups(rows, with_salts, keys, spread_by, how)
 
 
 def with_group_aggregates(

@@ -1,6 +1,7 @@
 """The building blocks for dominant keys give plain results and do spread the work."""
 
 import time
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -93,5 +94,14 @@ def test_lookup_is_broadcast_only_up_to_its_limit(spark, lopsided, monkeypatch,
     assert largest_partition(joined, "found") < ROWS / 3
 
 
+@pytest.mark.usefixtures("plain_shuffles")
+def test_salts_grow_with_the_shuffle_partitions(spark, lopsided):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        counted = with_group_aggregates(lopsided, ["key"], F.count("*").alias("rows"))
+        rows = counted.select("key", "rows", F.spark_partition_id().alias("task")).collect()
+    assert dict(row[:2] for row in rows) == Counter(row.key for row in rows) and all(row.rows for row in rows)
+    assert len({row.task for row in rows if row.key == 0}) > 100
+
+
 def test_unseen_keeps_only_new_keys(spark):
     assert sorted(row.id for row in unseen(spark.range(8, 12), spark.range(10), ["id"]).collect()) == [10, 11]

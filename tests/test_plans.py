@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from clicksieve.operators import sampling
 from clicksieve.plans.catalogue import all_queries
 from clicksieve.plans.inputs import web_events
 from clicksieve.sources.tables import replace_table
@@ -23,8 +25,8 @@ def final_stages(plan: str) -> list[str]:
     return kept
 
 
-def event_scans(plan: str) -> set[str]:
-    return {line.partition("FileScan")[2] for line in final_stages(plan) if "FileScan" in line}
+def event_scans(plan: str) -> list[str]:
+    return [line.partition("FileScan")[2] for line in final_stages(plan) if "FileScan" in line]
 
 
 @pytest.mark.parametrize(("name", "scans"), [("channel_summary", 1), ("run_quality_checks", 3), ("column_profile", 1)])
@@ -63,3 +65,17 @@ def test_one_day_is_read_without_the_others(spark, sample_dir, tmp_path):
     for other_day in tmp_path.glob("event_date=2023-*/*.parquet"):
         other_day.write_bytes(b"made unreadable for the test")
     assert stored.where("event_date = DATE '2024-01-09'").collect()
+
+
+@pytest.mark.parametrize("name", ["approx_channel_conversion", "approx_purchase_quantiles", "approx_frequent_keys"])
+def test_sketches_keep_the_tasks_of_the_scan_and_merge_in_two_levels(spark, sample_dir, name):
+    stages = "\n".join(final_stages(executed_plan(all_queries()[name](spark, sample_dir))))
+    assert "Coalesce " not in stages and stages.count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize("count", [0, 1, 5_000, 29_999, 30_000])
+def test_lowest_digests_are_found_by_refining_a_histogram(spark, monkeypatch, count):
+    monkeypatch.setattr(sampling, "MAX_SORTED_ROWS", 2)
+    rows, digest = spark.range(30_000), sampling.digest(F.lit(42))
+    chosen = rows.where(sampling.is_among_lowest(rows, digest, count))
+    assert set(chosen.collect()) == set(rows.orderBy(digest).take(count))
