@@ -112,8 +112,9 @@ def train_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred``, ``lang_family`` and ``lang_score`` (0 to 1), from each whole text and nothing else.
 
-    A null text, or one without a letter, is ``und`` with score 0. Exact ties go to the smaller name, and
-    repeated rows get equal results.
+    A null text, or one without a letter, is ``und`` with score 0. Exact ties go to the smaller name.
+    Repeated rows get equal results, an empty table gives none, and input columns with the names of the
+    added ones are replaced.
     """
     return with_fields(docs, _prediction(model, text_col))
 

@@ -49,8 +49,9 @@ def scan_licenses(
     Passages are the whole text, its lines, its sentences, and runs of the paragraphs that consist
     mostly of licence wording. Case, punctuation and comment marks are ignored.
 
-    A null or empty text, like any without a match, gets an empty array and nulls. Rows are scanned one
-    by one, so repeated rows get equal results.
+    A null or empty text, like any without a match, gets an empty array and nulls; a long one is scanned
+    whole. Rows are scanned one by one, so repeated rows get equal results and an empty table gives none.
+    Input columns with the names of the added ones are replaced.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")

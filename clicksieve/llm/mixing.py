@@ -24,7 +24,6 @@ from clicksieve.llm.expressions import WORD
 from clicksieve.llm.frames import run_steps
 from clicksieve.operators.skew import join_lookup
 from clicksieve.sources.storage import materialize
-from clicksieve.sources.tables import single_row
 
 
 @dataclass(frozen=True)
@@ -82,9 +81,10 @@ def mix(
     prefix, by epoch and then position, that meets its budget, so it overshoots by less than a document.
     A larger budget only adds rows, and the result does not depend on how the input is partitioned.
 
-    Documents without tokens, null texts among them, are never read. Rows with the same id and text
-    each count, and are read or left together. If the corpus cannot fill the budget, all of it is read
-    ``max_epochs`` times.
+    Documents without tokens, null texts among them, are never read, and long ones are read whole. Rows
+    with the same id and text each count, and are read or left together. If the corpus cannot fill the
+    budget, all of it is read ``max_epochs`` times; an empty table gives no rows. Input columns with the
+    names of the added ones are replaced.
     """
     added = ["leaf", "n_tokens", "epoch", "position"]
     kept = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added)
@@ -111,15 +111,16 @@ def allocate(leaves: DataFrame, recipe: Recipe) -> DataFrame:
         leaves = leaves.where(level.weight(path) > 0)
 
     root = {"budget": F.lit(budget).cast("long"), "target": F.lit(float(budget))}
-    nodes = single_row(leaves.sparkSession, path=F.array().cast("array<string>"), **root)
+    parents = None
     for depth, (level, path) in enumerate(zip(recipe.levels, paths)):
         children = (
             leaves.groupBy(path.alias("path"))
             .agg(F.sum(F.floor(F.col("tokens") * recipe.max_epochs)).alias("capacity"))
             .withColumns({"parent": F.slice("path", 1, depth), "weight": level.weight(F.col("path"))})
         )
-        nodes = _pour(children.join(nodes.withColumnRenamed("path", "parent"), "parent"))
-    return leaves.join(nodes.withColumnRenamed("path", "leaf"), "leaf")
+        funded = children.withColumns(root) if parents is None else children.join(parents, "parent")
+        parents = _pour(funded).withColumnRenamed("path", "parent")
+    return leaves.join(parents.withColumnRenamed("parent", "leaf"), "leaf")
 
 
 def _readings(docs: DataFrame, recipe: Recipe, id_col: str, text_col: str, tokens_col: str | None) -> DataFrame:

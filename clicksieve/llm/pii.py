@@ -267,8 +267,9 @@ def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS,
     """Rewrite each text, and add ``pii``: the (kind, value) of every pseudonym in it, in order.
 
     Where shapes overlap, the leftmost wins, and then the earlier format. A match that fails its
-    validation stays as it is. A null text stays null and has no pseudonyms. Rows are rewritten one by
-    one, so repeated rows get equal results.
+    validation stays as it is. A null or empty text stays so and has no pseudonyms; a long one is
+    rewritten whole. Rows are rewritten one by one, so repeated rows get equal results and an empty table
+    gives none. An input column ``pii`` is replaced.
 
     Whoever holds the key can restore the values. A digest of it that serves as well is part of the
     query plan, so guard the event logs as you guard the key.

@@ -115,8 +115,9 @@ def apply_quality_rules(
 ) -> DataFrame:
     """Add the :func:`text_statistics`, ``base_failed``, ``kept``, and the learned ``rule`` that decided, if any.
 
-    A null or empty text has no words, so it fails the base limits. Rows are judged one by one, so
-    repeated rows get equal results.
+    A null or empty text has no words, so it fails the base limits; a long one is measured whole. A value
+    equal to a threshold is not above it. Rows are judged one by one, so repeated rows get equal results
+    and an empty table gives none. Input columns with the names of the added ones are replaced.
     """
     measured = with_fields(docs, text_statistics(text_or_empty(text_col)))
     failed, decision = limits.failed(), rules.decide(_features(F.col))

@@ -104,7 +104,8 @@ def scan_secrets(
     of the rules and classes. Spans of different kinds may overlap. ``entropy`` is that of the most
     random window, and null for a rule's span. The allow list never removes a rule's span.
 
-    A null or empty text has no spans. Rows are scanned one by one, so repeated rows get equal results.
+    A null or empty text has no spans, and a long one is scanned whole. Rows are scanned one by one, so
+    repeated rows get equal results and an empty table gives none. An input column ``secrets`` is replaced.
     """
     text = text_or_empty(text_col)
     found = [_rule_spans(text, rule, rank) for rank, rule in enumerate(rules)]
