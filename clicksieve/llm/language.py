@@ -132,7 +132,7 @@ def _prediction(model: LanguageModel, text_col: str) -> Column:
         fields = {"lang_pred": pa.string(), "lang_family": pa.string(), "lang_score": pa.float64()}
         return pa.array([model.predict(text.as_py()) for text in texts], pa.struct(fields))
 
-    return predict(text_or_empty(text_col))
+    return predict(F.make_valid_utf8(text_or_empty(text_col)))
 
 
 def _draw_examples(labelled: DataFrame, max_examples: int) -> DataFrame:
@@ -150,7 +150,7 @@ def _draw_examples(labelled: DataFrame, max_examples: int) -> DataFrame:
         .distinct()
         .withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("text"), "text")))
         .where(F.col("rank") <= max_examples)
-        .select("label", "rank", features("text").alias("features"))
+        .select("label", "rank", features(F.make_valid_utf8("text")).alias("features"))
     )
 
 

@@ -59,10 +59,13 @@ def _standing_alone(pattern: str) -> str:
 
 
 class Card(Format):
-    """A payment card number with a right Luhn digit. The first digit, which names the network, stays."""
+    """A payment card number with a right Luhn digit. The first digit, which names the network, stays.
+
+    Unless it has the usual 16 digits, a plain number must start as a bank's card does, which timestamps do not.
+    """
 
     kind = "card"
-    pattern = _standing_alone(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}")
+    pattern = _standing_alone(r"\d{16}|[2-6]\d{12,18}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}")
 
     @staticmethod
     def _luhn_remainder(digits: Column) -> Column:

@@ -71,10 +71,10 @@ def pii_key(spark: SparkSession) -> str:
 
 
 def checksummed_pieces(docs: DataFrame) -> DataFrame:
-    """The pieces of 1,024-token sequences, with a checksum in place of their ids."""
+    """The pieces of 1,024-token sequences, with their ids and a checksum of those."""
     pieces = pack(docs, read_tokenizer("byte_bpe_50k.json"), Packing(window=1024, end_id=0))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +157,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among the training sequences."""
-    return checksummed_pieces(read_documents(spark, data_dir))
+    return checksummed_pieces(read_documents(spark, data_dir)).drop("ids")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -151,10 +151,11 @@ def _span(start: Column, end: Column, kind: str, rank: int, entropy: Column) ->
 
 
 def _rule_spans(text: Column, rule: Rule, rank: int) -> Column:
-    long_enough = F.filter(
-        located_matches(text, rule.pattern),
-        lambda match: F.length(F.regexp_extract(match.value, rule.pattern, rule.group)) >= rule.min_length,
-    )
+    def is_long_enough(match: Column) -> Column:
+        measured = F.regexp_extract(match.value, rule.pattern, rule.group) if rule.group else match.value
+        return F.length(measured) >= rule.min_length
+
+    long_enough = F.filter(located_matches(text, rule.pattern), is_long_enough)
     return F.transform(long_enough, lambda match: _span(match.start, match.end, rule.kind, rank, F.lit(None)))
 
 

@@ -28,6 +28,7 @@ VALUES = {
 LOOK_ALIKES = [
     "4111111111111112",
     "x4111111111111111",
+    "1700000000004",
     "666-12-3456",
     "256.1.1.1",
     "1.2.3.4.5",
