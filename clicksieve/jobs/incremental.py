@@ -104,6 +104,7 @@ def update_mart(
     """Add the new events to their channels' counts, and return a mart equal to a full rebuild.
 
     ``updated_at`` is the last run that brought the channel an event; other channels keep their rows.
+    The mart holds the running counts, so it and the state must be kept or dropped together.
     """
     mart = RunningMart(spark, mart_path, _STAMPED_COUNTS)
     _publish_last_run(mart, state_path)
