@@ -32,6 +32,19 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
+def join_rows(rows: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The bytes of all rows of a text or binary array, and the edges of the rows within them."""
+    _, offsets, data = (rows := rows.cast(pa.large_binary())).buffers()
+    edges = np.frombuffer(offsets, np.int64)[rows.offset : rows.offset + len(rows) + 1]
+    return data[edges[0] : edges[-1]].to_pybytes(), edges - edges[0]
+
+
+def split_rows(values: bytes | np.ndarray, edges: np.ndarray) -> pa.Array:
+    """A binary array of the values between each two edges, without a copy."""
+    offsets = (edges * memoryview(values).itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
 def in_portions(texts: pa.Array, portion_bytes: int = 1 << 20, row_bytes: int = 512) -> Iterator[slice]:
     """Cut a batch into slices of about equal size, so that working memory does not depend on the batch's."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + row_bytes)

@@ -2,29 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from clicksieve.llm.arrays import hash_words, ranges
+from clicksieve.llm.arrays import byte_grams, join_rows, ranges, scramble
 
 # Document frequencies are counted by term hash in this many slots, whatever the vocabulary's size.
 FREQUENCY_SLOTS = 1 << 18
 
 # A posting is a 24-bit term hash above an 8-bit count. BM25 has long saturated where that count ends.
-_COUNT_BITS = 8
+_TERM_BITS, _COUNT_BITS = 24, 8
 _MAX_COUNT = (1 << _COUNT_BITS) - 1
 
 _SATURATION, _LENGTH_EFFECT = 1.2, 0.75
 _TERM_BYTES = bytes(byte if byte >= 128 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 
 
-def postings_of(text: str) -> np.ndarray:
-    """A text's distinct terms with their counts, sorted by hash. ASCII case and punctuation are ignored."""
-    hashes = hash_words(text.encode().translate(_TERM_BYTES).split())
-    terms, counts = np.unique(hashes.astype(np.uint32) >> _COUNT_BITS, return_counts=True)
-    return terms << _COUNT_BITS | np.minimum(counts, _MAX_COUNT).astype(np.uint32)
+def postings_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct terms with their counts, sorted by hash, and the edges between the texts' postings.
+
+    ASCII case and punctuation are ignored. A term is known by its length and its first and last eight bytes.
+    """
+    data, text_edges = join_rows(pc.binary_replace_slice(texts, 0, 0, " "))
+    data = data.translate(_TERM_BYTES) + b" " * 8
+    starts, ends = (np.flatnonzero(np.diff(np.frombuffer(data, np.uint8) != ord(" "))) + 1).reshape(-1, 2).T
+    lengths, grams = (ends - starts).view(np.uint64), byte_grams(data, 8)
+    beyond = 64 - 8 * np.minimum(lengths, 8)
+    first, last = grams[starts] << beyond, grams[np.maximum(starts, ends - 8)] << beyond
+    terms = scramble(scramble(first + lengths) + last) >> (64 - _TERM_BITS)
+
+    owners = np.arange(len(text_edges), dtype=np.uint64) << _TERM_BITS
+    terms |= np.repeat(owners[:-1], np.diff(np.searchsorted(starts, text_edges)))
+    owned, counts = np.unique(terms, return_counts=True)
+    postings = owned.astype(np.uint32) << _COUNT_BITS | np.minimum(counts, _MAX_COUNT).astype(np.uint32)
+    return postings, np.searchsorted(owned, owners)
 
 
 def terms_in(postings: np.ndarray) -> np.ndarray:
@@ -54,17 +68,16 @@ class CorpusStatistics:
 class Index:
     """Posting lists over a shard's documents, which are numbered from 0 and also serve as the queries."""
 
-    def __init__(self, documents: Sequence[np.ndarray], corpus: CorpusStatistics) -> None:
-        self.size = len(documents)
-        postings, sizes = np.concatenate(documents), list(map(len, documents))
-        owners = np.repeat(np.arange(self.size, dtype=np.int32), sizes)
+    def __init__(self, postings: np.ndarray, edges: np.ndarray, corpus: CorpusStatistics) -> None:
+        self.size, self.edges = len(edges) - 1, edges
+        owners = np.repeat(np.arange(self.size, dtype=np.int32), np.diff(edges))
         counts = counts_in(postings).astype(np.float32)
         relative_lengths = np.bincount(owners, counts, self.size) / max(corpus.mean_length, 1)
         damping = (_SATURATION * (1 - _LENGTH_EFFECT + _LENGTH_EFFECT * relative_lengths)).astype(np.float32)
 
-        by_term = np.argsort(terms_in(postings))
-        sorted_terms = terms_in(postings)[by_term]
-        self.list_starts = np.flatnonzero(np.diff(sorted_terms, prepend=~np.uint32(0)))
+        numbered = np.sort(terms_in(postings).astype(np.int64) << 32 | np.arange(len(postings)))
+        sorted_terms, by_term = numbered >> 32, numbered & 0xFFFFFFFF
+        self.list_starts = np.flatnonzero(np.diff(sorted_terms, prepend=-1))
         self.list_sizes = np.diff(self.list_starts, append=len(postings))
         self.list_of = np.empty(len(postings), np.int32)
         self.list_of[by_term] = np.repeat(np.arange(len(self.list_starts), dtype=np.int32), self.list_sizes)
@@ -73,11 +86,10 @@ class Index:
         weights = rarity[self.list_of] * counts * (_SATURATION + 1) / (counts + damping[owners])
         self.listed_documents, self.listed_weights = owners[by_term], weights[by_term]
         self.query_weights = weights * (self.list_sizes > 1)[self.list_of]
-        self.document_starts = np.cumsum([0, *sizes])
 
     def scores_for(self, document: int, query_terms: int) -> np.ndarray:
         """Every document's score for the weightiest terms that the given one shares with any other."""
-        own = slice(self.document_starts[document], self.document_starts[document + 1])
+        own = slice(self.edges[document], self.edges[document + 1])
         lists = self.list_of[own][np.argsort(-self.query_weights[own], kind="stable")[:query_terms]]
         entries = ranges(self.list_starts[lists], self.list_sizes[lists])
         return np.bincount(self.listed_documents[entries], self.listed_weights[entries], self.size)

@@ -19,26 +19,32 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from clicksieve.llm.arrays import in_portions
+from clicksieve.llm.arrays import in_portions, join_rows, split_rows
 from clicksieve.llm.bm25 import FREQUENCY_SLOTS, CorpusStatistics, Index, counts_in, postings_of, terms_in
 from clicksieve.llm.expressions import text_or_empty
 from clicksieve.llm.tokens import Encoder
+from clicksieve.session import shuffle_partitions
 
 _TOPICS = 1 << 16
 _SEQUENCE_BITS = 32
+_TASKS_PER_PARTITION = 4
 
-# What a document weighs in a shard besides its characters, which bounds the number of short ones there.
+# Bytes of text per step. Finding terms is fastest within the CPU's cache; the encoder gains from many words at once.
+_AT_ONCE, _ENCODED_AT_ONCE = 1 << 18, 8 << 20
+
+# What a document weighs in a shard besides its bytes, which bounds the number of short ones there.
 _ROW_SIZE = 512
 
 
 @dataclass(frozen=True)
 class Packing:
-    """The length of a sequence, the id that ends a document, and the sizes of a shard, in characters, and a query."""
+    """The length of a sequence, the id that ends a document, and the sizes of a shard, in bytes, and a query."""
 
     window: int = 1024
     end_id: int = 0
@@ -56,26 +62,33 @@ def pack(
     exactly one piece. Sequences are full, except that what is left of a shard is cut into lengths that
     are powers of two, which batch without padding. Sequence ids have gaps.
 
-    A null or empty text is its end id alone. Repeated rows are each packed, and copies of a text share a
-    sequence only if the shard has nothing else left. Unless rows repeat, the result does not depend on
-    how the input is partitioned.
+    A null or empty text is its end id alone, and a long one fills as many sequences as it takes. Null ids
+    and repeated rows are packed like any others, but a seed takes no copy of a text as its neighbour.
+    Other columns are ignored, and an empty table gives no rows. Unless rows repeat, the result does not
+    depend on how the input is partitioned.
     """
-    rows = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
-    id_type = rows.schema["id"].dataType.simpleString()
+    spark = docs.sparkSession
+    rows = docs.select(F.col(id_col).alias("id"), F.make_valid_utf8(text_or_empty(text_col)).alias("text"))
+    id_type, token_type = rows.schema["id"].dataType.simpleString(), Encoder(tokenizer).id_type
     corpus, topic_sizes = _gather_statistics(rows)
-    token_type = Encoder(tokenizer).id_type
+    # A worker keeps a broadcast value from task to task, and with it the words that its encoder knows.
+    shared = spark.sparkContext.broadcast({"tokenizer": tokenizer})
 
     def prepare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _prepare(batches, Encoder(tokenizer), topic_sizes, packing)
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["tokenizer"])
+        return _prepare(batches, shared.value["encoder"], topic_sizes, packing)
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         return _pack_shard(shard, corpus, token_type, packing)
 
     prepared = rows.withColumn("draw", F.xxhash64("id", "text")).mapInArrow(
-        prepare, f"id {id_type}, shard long, place double, tokens binary, postings binary"
+        prepare, f"id {id_type}, shard int, place double, tokens binary, postings binary"
     )
+    tasks = min(int(topic_sizes.sum()) // packing.shard_size + 1, _TASKS_PER_PARTITION * shuffle_partitions(spark))
+    shards = prepared.repartitionById(tasks, "shard").groupBy("shard")
     pieces = f"id {id_type}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
-    return prepared.groupBy("shard").applyInArrow(pack_shard, pieces).withColumnRenamed("id", id_col)
+    return shards.applyInArrow(pack_shard, pieces).withColumnRenamed("id", id_col)
 
 
 def assemble(pieces: DataFrame) -> DataFrame:
@@ -104,8 +117,9 @@ def fill_order(index: Index, lengths: np.ndarray, contents: np.ndarray, packing:
     return order
 
 
-def _topic(postings: np.ndarray) -> int:
-    return int(terms_in(postings[0])) % _TOPICS if len(postings) else 0
+def _topics(postings: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Each text's smallest term hash, or 0 if it has no term."""
+    return terms_in(np.append(postings, 0)[edges[:-1]]) % _TOPICS * (np.diff(edges) > 0)
 
 
 def _gather_statistics(rows: DataFrame) -> tuple[CorpusStatistics, np.ndarray]:
@@ -115,11 +129,11 @@ def _gather_statistics(rows: DataFrame) -> tuple[CorpusStatistics, np.ndarray]:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(parts[-1], np.int64)
         frequencies, topic_sizes, totals = np.split(counts, parts[:-1])
-        for text in (text.as_py() for batch in batches for text in batch["text"]):
-            postings = postings_of(text)
-            frequencies[terms_in(postings) % FREQUENCY_SLOTS] += 1
-            topic_sizes[_topic(postings)] += len(text) + _ROW_SIZE
-            totals += (1, int(counts_in(postings).sum()))
+        for texts in (batch["text"][portion] for batch in batches for portion in in_portions(batch["text"], _AT_ONCE)):
+            postings, edges = postings_of(texts)
+            np.add.at(frequencies, terms_in(postings) % FREQUENCY_SLOTS, 1)
+            np.add.at(topic_sizes, _topics(postings, edges), pc.binary_length(texts).to_numpy() + _ROW_SIZE)
+            totals += (len(texts), int(counts_in(postings).sum()))
         slots = np.flatnonzero(counts)
         yield pa.record_batch({"slot": slots, "amount": counts[slots]})
 
@@ -143,21 +157,15 @@ def _prepare(
         seen[draw] += 1
         return xxh3_64_intdigest(f"{draw}{repeat}".encode()) / 2**64
 
-    for batch in batches:
-        for portion in in_portions(batch["text"]):
-            texts = batch["text"][portion].to_pylist()
-            postings = list(map(postings_of, texts))
-            topics = list(map(_topic, postings))
-            fractions = list(map(fraction, batch["draw"][portion].to_pylist()))
+    for rows in (batch[part] for batch in batches for part in in_portions(batch["text"], _ENCODED_AT_ONCE)):
+        tokens = pc.binary_join_element_wise(encoder.encode(rows["text"]), end, b"")
+        for portion in in_portions(rows["text"], _AT_ONCE):
+            postings, edges = postings_of(rows["text"][portion])
+            topics, fractions = _topics(postings, edges), list(map(fraction, rows["draw"][portion].to_pylist()))
             places = topic_starts[topics] + topic_sizes[topics] * fractions
+            placed = {"id": rows["id"][portion], "shard": (places // packing.shard_size).astype(np.int32)}
             yield pa.record_batch(
-                {
-                    "id": batch["id"][portion],
-                    "shard": (places // packing.shard_size).astype(np.int64),
-                    "place": places,
-                    "tokens": [ids + end for ids in encoder.encode(texts)],
-                    "postings": [terms.tobytes() for terms in postings],
-                }
+                placed | {"place": places, "tokens": tokens[portion], "postings": split_rows(postings, edges)}
             )
 
 
@@ -166,8 +174,9 @@ def _pack_shard(shard: pa.Table, corpus: CorpusStatistics, token_type: np.dtype,
     tokens = shard["tokens"].to_pylist()
     lengths = np.array(list(map(len, tokens))) // token_type.itemsize
     contents = np.array(list(map(xxh3_64_intdigest, tokens)), np.uint64)
-    postings = [np.frombuffer(terms, np.uint32) for terms in shard["postings"].to_pylist()]
-    order = np.array(fill_order(Index(postings, corpus), lengths, contents, packing))
+    postings, edges = join_rows(shard["postings"].combine_chunks())
+    index = Index(np.frombuffer(postings, np.uint32), edges // 4, corpus)
+    order = np.array(fill_order(index, lengths, contents, packing))
 
     stream = np.frombuffer(b"".join(tokens[document] for document in order), token_type).astype("<u4")
     document_starts = np.cumsum(lengths[order]) - lengths[order]
@@ -175,7 +184,6 @@ def _pack_shard(shard: pa.Table, corpus: CorpusStatistics, token_type: np.dtype,
     cuts = np.union1d(document_starts, sequence_starts)
     turn = np.searchsorted(document_starts, cuts, side="right") - 1
     sequence = np.searchsorted(sequence_starts, cuts, side="right") - 1
-    byte_offsets = (np.append(cuts, len(stream)) * stream.itemsize).astype(np.int32)
     return pa.table(
         {
             "id": shard["id"].take(order[turn]),
@@ -184,7 +192,7 @@ def _pack_shard(shard: pa.Table, corpus: CorpusStatistics, token_type: np.dtype,
             "doc_tokens": lengths[order[turn]],
             "sequence_id": (shard["shard"][0].as_py() << _SEQUENCE_BITS) + sequence,
             "offset": cuts - sequence_starts[sequence],
-            "ids": pa.Array.from_buffers(pa.binary(), len(cuts), [None, *map(pa.py_buffer, (byte_offsets, stream))]),
+            "ids": split_rows(stream, np.append(cuts, len(stream))),
         }
     )
 

@@ -2,23 +2,37 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import re
-from collections.abc import Sequence
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# A word with the white space before it. It ends only where a plain space follows a character that is
-# not white space, and byte-level BPE never merges across such a place.
-_WORD = re.compile(r"\s*\S+(?:[^\S ]\s*\S*)*|\s+")
+from clicksieve.llm.arrays import join_rows, split_rows
 
-_MAX_KNOWN_WORDS = 400_000
-_MAX_KNOWN_BYTES = 16 << 20
-_WORDS_AT_ONCE = 256
+_MAX_KNOWN_WORDS = 1_000_000
+_MAX_KNOWN_BYTES = 32 << 20
+_PLAIN_WORDS_JOINED, _PIECES_AT_ONCE = 32, 16
+
+# A space and letters of the long-settled alphabets. The tokenizer's splitting, which takes half its
+# time, leaves such a word whole, and no token reaches from its last letter to the next word's space.
+_PLAIN_WORD = r"^ [^\P{L}\x{0500}-\x{10FFFF}]+$"
+
+# Byte-level vocabularies spell a visible byte as itself, and the others as the characters from 256 on.
+_INVISIBLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_BYTE_SPELLINGS = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
+
+# A space after anything but a space, tab, line break or no-break space.
+_SPACE_WITHIN_TOKEN = re.compile("[^ĠĉĊč](?<!Âł)Ġ")
+
+_SPACE, _STOP = 1, 2
+_MAY_START_A_WORD = bytes(_SPACE * (byte in b" \n") + _STOP * (byte in b".,") for byte in range(256))
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -36,48 +50,89 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.merges_only = Tokenizer(self.tokenizer.model)
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self.id_type = np.dtype("<u2" if len(self.token_bytes) <= 1 << 16 else "<u4")
         self.by_word = _splits_at_spaces(json.loads(definition))
-        self.known: dict[str, bytes] = {}
-        self.known_bytes = 0
+        self.known_words, self.known_ids = pa.array([], pa.binary()), pa.array([], pa.binary())
 
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
         if not self.by_word:
-            encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            return [np.array(encoding.ids, self.id_type).tobytes() for encoding in encodings]
-        if len(self.known) > _MAX_KNOWN_WORDS or self.known_bytes > _MAX_KNOWN_BYTES:
-            self.known, self.known_bytes = {}, 0
-        words = list(map(_WORD.findall, texts))
-        new = list(set(chain.from_iterable(words)).difference(self.known))
-        for start in range(0, len(new), _WORDS_AT_ONCE):
-            self._learn(new[start : start + _WORDS_AT_ONCE])
-        return [b"".join(map(self.known.__getitem__, text)) for text in words]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode the words in one call, and part their ids where the tokens' bytes add up to each word's."""
-        (encoding,) = self.tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, self.id_type)
-        word_ends = np.cumsum([len(word.encode()) for word in words])
-        cuts = np.searchsorted(np.cumsum(self.token_bytes[ids]), word_ends, side="right") * ids.itemsize
-        packed = ids.tobytes()
-        self.known.update(zip(words, (packed[start:end] for start, end in pairwise([0, *cuts.tolist()]))))
-        self.known_bytes += word_ends[-1]
+            encodings = (self.tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+            return pa.array([np.array(encoding.ids, self.id_type).tobytes() for encoding in encodings], pa.binary())
+        # The words that came first are the most common ones, so it is the later half that goes.
+        while len(self.known_words) > _MAX_KNOWN_WORDS or self.known_words.nbytes > _MAX_KNOWN_BYTES:
+            half = len(self.known_words) // 2
+            self.known_words, self.known_ids = self.known_words[:half], self.known_ids[:half]
+
+        data, text_edges = join_rows(texts)
+        word_edges = _word_edges(data, text_edges)
+        words = split_rows(data, word_edges).dictionary_encode()
+        entries = self._entries(words.dictionary)
+        ids, id_edges = join_rows(self.known_ids.take(entries).take(words.indices))
+        return split_rows(ids, id_edges[np.searchsorted(word_edges, text_edges)])
+
+    def _entries(self, words: pa.Array) -> np.ndarray:
+        """The place of each distinct word among the known ones, after adding those that are new."""
+        entries = np.full(len(words) + 1, -1)
+        entries[pc.index_in(self.known_words, words).fill_null(-1).to_numpy()] = np.arange(len(self.known_words))
+        new = np.flatnonzero(entries[:-1] < 0)
+        is_plain = np.array(pc.match_substring_regex(words.take(new).cast(pa.string()), _PLAIN_WORD), bool)
+        for places, plain in ((new[is_plain], True), (new[~is_plain], False)):
+            entries[places] = len(self.known_words) + np.arange(len(places))
+            self.known_ids = pa.concat_arrays([self.known_ids, self._encode_words(words.take(places), plain)])
+            self.known_words = pa.concat_arrays([self.known_words, words.take(places)])
+        return entries[:-1]
+
+    def _encode_words(self, words: pa.Array, plain: bool) -> pa.Array:
+        """Encode many words in each call, and part their ids where the tokens' bytes add up to each word's."""
+        data, edges = join_rows(words)
+        if plain:
+            spelled, _ = codecs.charmap_decode(data, "strict", _BYTE_SPELLINGS)
+            cuts = [*edges[:-1:_PLAIN_WORDS_JOINED].tolist(), len(data)]
+            tokenizer, pieces = self.merges_only, [spelled[start:end] for start, end in pairwise(cuts)]
+        else:
+            tokenizer, pieces = self.tokenizer, words.cast(pa.string()).to_pylist()
+        ids = [np.zeros(0, self.id_type)]
+        for at in range(0, len(pieces), _PIECES_AT_ONCE):
+            sequence = pieces[at : at + _PIECES_AT_ONCE]
+            (encoding,) = tokenizer.encode_batch_fast([sequence], is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoding.ids, self.id_type))
+        ids = np.concatenate(ids)
+        return split_rows(ids, np.searchsorted(np.cumsum(self.token_bytes[ids]), edges, side="right"))
+
+
+def _word_edges(data: bytes, text_edges: np.ndarray) -> np.ndarray:
+    """The texts' edges and places that byte-level BPE never merges across.
+
+    Those lie before white space that follows a visible character, and before a stop that follows a letter.
+    """
+    values, kinds = np.frombuffer(data, np.uint8), np.frombuffer(data.translate(_MAY_START_A_WORD), np.uint8)
+    places = np.flatnonzero(kinds[2:] > 0) + 2
+    last, lead = values[places - 1], values[places - 2]
+    after_visible = (last > 0x20) & (last < 0x7F) | (lead > 0xC2) & (lead < 0xE0)
+    after_letter = (last >= ord("a")) & (last <= ord("z"))
+    is_edge = np.zeros(len(data) + 1, bool)
+    is_edge[places] = np.where(kinds[places] == _SPACE, after_visible, after_letter)
+    is_edge[text_edges] = True
+    return np.flatnonzero(is_edge)
 
 
 def _splits_at_spaces(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     plain_specials = all(
-        re.fullmatch("[!-~]+", token["content"]) and not (token["lstrip"] or token["rstrip"])
+        not (re.search(r"[\s.,]", token["content"]) or token["lstrip"] or token["rstrip"])
         for token in definition["added_tokens"]
     )
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not (splitter["add_prefix_space"] or definition["normalizer"])
-        and not (model.get("dropout") or model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and model["type"] == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
+        and not any(map(_SPACE_WITHIN_TOKEN.search, model["vocab"]))
         and plain_specials
     )

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -46,22 +47,32 @@ def sequences_of(pieces, window):
 
 
 def index_of(texts):
-    postings = list(map(postings_of, texts))
-    frequencies = np.bincount(terms_in(np.concatenate(postings)) % FREQUENCY_SLOTS, minlength=FREQUENCY_SLOTS)
-    return Index(postings, CorpusStatistics(len(texts), np.mean([len(text.split()) for text in texts]), frequencies))
+    postings, edges = postings_of(pa.array(texts))
+    frequencies = np.bincount(terms_in(postings) % FREQUENCY_SLOTS, minlength=FREQUENCY_SLOTS)
+    mean_length = np.mean([len(text.split()) for text in texts])
+    return Index(postings, edges, CorpusStatistics(len(texts), mean_length, frequencies))
 
 
 @given(st.lists(st.lists(st.sampled_from(AWKWARD_PIECES) | st.text(max_size=3)).map("".join), max_size=4))
 @settings(max_examples=500, deadline=None)
 def test_encoding_by_word_equals_encoding_whole_texts(encoder, ids_of, texts):
     assert encoder.by_word
-    assert [np.frombuffer(ids, encoder.id_type).tolist() for ids in encoder.encode(texts)] == list(map(ids_of, texts))
+    encoded = encoder.encode(pa.array(texts, pa.string())).to_pylist()
+    assert [np.frombuffer(ids, encoder.id_type).tolist() for ids in encoded] == list(map(ids_of, texts))
+
+
+def test_forgetting_words_changes_no_ids(encoder, ids_of, monkeypatch):
+    monkeypatch.setattr("clicksieve.llm.tokens._MAX_KNOWN_WORDS", 50)
+    for text in (prose(seed, 200) for seed in range(5)):
+        assert np.frombuffer(encoder.encode(pa.array([text]))[0].as_py(), encoder.id_type).tolist() == ids_of(text)
+        assert len(encoder.known_words) <= 250
 
 
 def test_other_tokenizers_get_whole_texts():
     other = Encoder(read_tokenizer("word_bpe_49k.json"))
     expected = other.tokenizer.encode("Two  Words", add_special_tokens=False).ids
-    assert not other.by_word and np.frombuffer(other.encode(["Two  Words"])[0], other.id_type).tolist() == expected
+    (found,) = other.encode(pa.array(["Two  Words"])).to_pylist()
+    assert not other.by_word and np.frombuffer(found, other.id_type).tolist() == expected
 
 
 def test_scores_equal_the_bm25_formula():
