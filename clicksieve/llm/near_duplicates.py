@@ -5,11 +5,13 @@ bucket are never listed, since it may hold a third of the corpus:
 
 1. Each member is compared with its bucket's smallest node, the *pivot*. That is linear, and it already
    connects nearly all of a large family of near copies.
-2. Members of a pivot that are by then in one component need no further link. Only those outside its
-   largest component are compared with all its members, so no candidate link is lost.
+2. A crowd that stays apart, as pages with the same boilerplate do, is thinned by an exact bound: a
+   member with too many shingles that no other has cannot be linked to any of them.
+3. Members of a pivot that are in one component need no further link. Only those outside its largest
+   component are compared with all its members, so no candidate link is lost.
 
-Both steps cut the members into blocks of bounded size. A task takes two blocks, compares full shingle
-sets, and returns no more links than it takes to connect them.
+The comparisons cut the members into blocks of bounded size. A task takes two blocks, compares full
+shingle sets, and returns no more links than it takes to connect them.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ from clicksieve.operators.identity import connected_components
 from clicksieve.operators.skew import join_groups, salts_seen, with_group_aggregates
 from clicksieve.sources.storage import materialize
 
+BLOCK_BYTES = 1 << 18
+
 # What a text weighs in a block besides its bytes, which bounds the number of short texts there.
 _ROW_BYTES = 256
 
@@ -53,6 +57,10 @@ class Similarity:
     max_miss: float = 1e-5
     seed: int = 0
 
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as a fraction, so that it can be tested in integers."""
+        return Fraction(self.threshold).limit_denominator().as_integer_ratio()
+
     def shingles(self, text: bytes) -> Iterable[tuple[bytes, ...]]:
         """The text's shingles, in order and with repeats."""
         words = text.lower().split()
@@ -71,14 +79,16 @@ class Similarity:
 def near_duplicate_groups(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
-    block_bytes: int = 1 << 20,
+    block_bytes: int = BLOCK_BYTES,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Add ``n_shingles``, ``component_id``, the smallest id that links reach, and ``kept``, true on rows with that id.
 
-    A null text or one without words has no shingles and is linked with nothing. A null id is the
-    component's only if it has no other. Rows that share an id are each judged by their own text.
+    A null text or one without words has no shingles and is linked with nothing; a long one is compared
+    whole. A null id is the component's only if it has no other. Rows that share an id are each judged by
+    their own text, so repeated rows get equal results. An empty table gives no rows, and input columns
+    with the names of the added ones are replaced.
     """
 
     def fields(found: Column) -> Column:
@@ -92,7 +102,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
-    block_bytes: int = 1 << 20,
+    block_bytes: int = BLOCK_BYTES,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -176,11 +186,50 @@ def _find_roots(rows: DataFrame, nodes: DataFrame, similarity: Similarity, block
         )
 
     roots = connected_components(verify(_against_pivots(members, block_bytes)))
-    others = materialize(_with_component(members.where("node <> pivot"), roots), "unsettled")
+    others = _unsettled(_with_component(members.where("node <> pivot"), roots))
+    if not (crowds := others.where(F.col("load") > block_bytes)).isEmpty():
+        thinned = _linkable(crowds, texts, similarity).unionByName(others.where(F.col("load") <= block_bytes))
+        others = materialize(thinned, "linkable")
     further = materialize(verify(_against_each_other(others, block_bytes)), "further-links")
     return roots if further.isEmpty() else connected_components(roots.unionByName(further))
 
 
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of the pivots that have more than one component, with the ``load`` of all that pivot's texts."""
+    load, is_split = F.sum("weight").alias("load"), (F.min("component") < F.max("component")).alias("is_split")
+    marked = with_group_aggregates(members, ["pivot"], load, is_split, having=F.col("is_split"), spread_by="node")
+    return materialize(marked.where("is_split").select("pivot", "node", "component", "weight", "load"), "unsettled")
+
+
+def _linkable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that could reach the threshold with some other member of their pivot.
+
+    A shingle that only one text has is missing from each of its intersections and adds to each of its
+    unions. A collision of hashes can only make the bound more lenient.
+    """
+
+    @F.arrow_udf("array<long>")
+    def shingle_hashes(batch: pa.Array) -> pa.Array:
+        hashes = [similarity.shingle_hashes(text.as_py()).view(np.int64) for text in batch]
+        return pa.array(hashes, pa.list_(pa.int64()))
+
+    own_shingles = (
+        texts.join(members, "node", "left_semi")
+        .select("node", shingle_hashes("text").alias("hashes"))
+        .select("node", F.size("hashes").cast("long").alias("size"), F.explode_outer("hashes").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size"))
+        .where("holders = 1")
+        .groupBy("node", "size")
+        .agg(F.count("*").alias("own"))
+    )
+    counted = materialize(members.join(own_shingles, "node", "left").fillna({"own": 0}), "own-shingles")
+    needed, out_of = similarity.ratio()
+    reachable = F.expr(f"own = 0 OR (size - own) * {out_of} >= (size + fewest_own) * {needed}")
+    bounded = with_group_aggregates(counted, ["pivot"], F.min("own").alias("fewest_own"), spread_by="node")
+    return bounded.where(reachable).select(*members.columns)
+
+
 def _tile(block: Column, other: Column) -> Column:
     """The place of a block's members in its comparison with another block."""
     blocks = {"left_block": F.least(block, other), "right_block": F.greatest(block, other)}
@@ -228,7 +277,7 @@ def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
     left, right = np.flatnonzero(tile["on_left"].to_numpy()), np.flatnonzero(tile["on_right"].to_numpy())
     links = []
     if len(right):
-        needed, out_of = Fraction(str(similarity.threshold)).limit_denominator().as_integer_ratio()
+        needed, out_of = similarity.ratio()
         right_shingles = np.concatenate([sets[row] for row in right])
         right_starts = np.cumsum(sizes[right]) - sizes[right]
         for row in left:

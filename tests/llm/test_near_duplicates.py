@@ -6,6 +6,7 @@ import duckdb
 import numpy as np
 import pytest
 
+from clicksieve.llm import near_duplicates
 from clicksieve.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from clicksieve.llm.queries import near_duplicate_components
 from clicksieve.llm.similarity_sketch import Banding, sketch_sets
@@ -57,6 +58,21 @@ def test_the_threshold_itself_links_and_odd_rows_are_judged_alone(spark):
     assert {(row.doc_id, row.component_id) for row in rows if not row.kept} == {(1, 0), (None, 0)}
 
 
+def test_a_crowd_with_common_boilerplate_is_thinned_and_keeps_its_links(spark, monkeypatch):
+    texts = [f"{prose('boilerplate', 200)} {prose(number, 45)}" for number in range(600)]
+    texts += [f"{prose('boilerplate', 190)} {prose(number, 45)}" for number in range(5)]
+    compared, seat = [], near_duplicates._against_each_other
+
+    def count_members(members, block_bytes):
+        compared.append(members.where(f"load > {block_bytes}").select("node").distinct().count())
+        return seat(members, block_bytes)
+
+    monkeypatch.setattr(near_duplicates, "_against_each_other", count_members)
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)), Similarity(3, 0.85), block_bytes=20_000)
+    assert groups.orderBy("doc_id").select("n_shingles", "component_id").collect() == brute_force(texts, 3, 0.85)
+    assert 0 < compared[0] <= 10
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     text = prose("copied", 200)
     rows = [(5, text), (5, text), (None, text), (8, f"{text} more"), (8, prose("other", 50)), (9, None), (10, None)]
