@@ -27,14 +27,14 @@ PII_KEY_SETTING = "spark.clicksieve.pii.secret"
 # Makes trial runs reproducible. It is public, so pseudonyms made with it protect nobody.
 DEMONSTRATION_KEY = "clicksieve demonstration key"
 
-_SOURCES_OF_DOMAIN = {"web": range(0, 10), "news": range(10, 15), "books": range(15, 18), "reference": range(18, 20)}
+_SOURCES_OF_DOMAIN = {"web": range(0, 10), "news": range(10, 15), "books": range(15, 18), "wiki": range(18, 20)}
 
 MIXTURE = Recipe(
     levels=(
         Level(
             "source",
             groups={f"src{number}": domain for domain, numbers in _SOURCES_OF_DOMAIN.items() for number in numbers},
-            weights={"web": 8, "news": 4, "books": 4, "reference": 3},
+            weights={"web": 8, "news": 4, "books": 4, "wiki": 3},
         ),
         Level("lang", weights={"en": 3}),
         Level("source"),

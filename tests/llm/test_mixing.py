@@ -84,4 +84,4 @@ def test_sample_table(spark, large_dir):
     assert_runs_in_the_jvm(mixture)
     tokens = dict(mixture.groupBy("domain").sum("n_tokens").collect())
     shares = {domain: 19 * amount / sum(tokens.values()) for domain, amount in tokens.items()}
-    assert shares == pytest.approx({"web": 8, "news": 4, "books": 4, "reference": 3}, rel=0.03)
+    assert shares == pytest.approx({"web": 8, "news": 4, "books": 4, "wiki": 3}, rel=0.03)
