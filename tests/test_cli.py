@@ -6,11 +6,11 @@ from clicksieve import cli
 from clicksieve.operators.audit import check_verdicts
 from clicksieve.operators.gate import quality_gate
 from clicksieve.plans.inputs import AS_OF
-from clicksieve.schemas import AUDIT, EXPORT_LINES, FEED
+from clicksieve.schemas import AUDIT, CHECK_RULES, EXPORT_LINES, FEED
 from clicksieve.sources.csv_files import read_csv
 from clicksieve.sources.synthetic import generate_events
 from tests.compare import assert_matches_statement
-from tests.rows import event, feed_line, write_rows
+from tests.rows import event, feed_line, rule, write_rows
 
 
 @pytest.fixture(autouse=True)
@@ -34,12 +34,20 @@ def test_commands_work_on_each_others_tables(spark, tmp_path, capsys):
     cli.main(["export", history, mart, exports])
     capsys.readouterr()
     cli.main(["report", history])
-    assert "FUTURE_events" in capsys.readouterr().out
+    reported = capsys.readouterr().out
+    assert "FUTURE_events" in reported and "total_violations" in reported
     exported = read_csv(spark, str(tmp_path / "exports" / "audit"), AUDIT).collect()
     assert [row.run_at for row in exported] == [AS_OF] * 11
     assert 0 < sum(row.violations for row in exported) <= 50
 
 
+def test_audit_runs_a_rule_table(spark, tmp_path):
+    events = write_rows(tmp_path / "events.parquet", [event(1, items=None)])
+    rules = write_rows(tmp_path / "rules.parquet", [rule(1, "not_null", "items")], CHECK_RULES)
+    cli.main(["audit", f"--events={events}", f"--rules={rules}", f"--history={tmp_path / 'history'}"])
+    assert spark.read.parquet(str(tmp_path / "history")).select("violations", "status").collect() == [(1, "FAIL")]
+
+
 def test_query_command_writes_its_result(spark, sample_dir, tmp_path):
     cli.main(["query", "record_totals", f"--data={sample_dir}", f"--output={tmp_path / 'result'}"])
     assert_matches_statement(spark.read.parquet(str(tmp_path / "result")), "record_totals", sample_dir)
