@@ -36,9 +36,15 @@ from clicksieve.llm.expressions import bind, record, text_or_empty
 from clicksieve.llm.frames import row_key, run_steps, with_results
 from clicksieve.llm.suffix_sort import SuffixArray
 from clicksieve.operators.skew import with_group_aggregates
+from clicksieve.session import session_settings
 from clicksieve.sources.storage import materialize
 from clicksieve.sources.tables import stack
 
+# These bound the sample from which the splitters are chosen. A range that is then too large for one
+# bucket is put in order on disk, and each batch of it is a bucket.
+MAX_SPLITTERS = 8192
+_SMALL_SAMPLE = {"spark.sql.execution.rangeExchange.sampleSizePerPartition": "16"}
+
 _GRAM = 8
 _POSITION_BITS = 24
 _WINDOWS_AT_ONCE = 1 << 18
@@ -77,7 +83,9 @@ def remove_repeats(
     starts anywhere else, in any row or in the same one. Every occurrence goes, the first too. A cut can
     fall inside a character, which is why ``kept`` is binary. ``bucket_bytes`` is about what one task sorts.
 
-    A null text counts as empty. Repeated rows are copies like any other; ids only spread the work.
+    A null text counts as empty, and a long one is searched whole. Repeated rows are copies like any
+    other; ids, which may be null, only spread the work. An empty table gives no rows, and input columns
+    with the names of the added ones are replaced.
     """
     if not _GRAM <= min_length <= _WINDOWS_AT_ONCE:
         raise ValueError(f"min_length must be from {_GRAM} to {_WINDOWS_AT_ONCE}")
@@ -93,8 +101,8 @@ def _repeated_spans(texts: DataFrame, windows: _Windows, bucket_bytes: int) -> D
     blocks = materialize(texts.mapInArrow(lambda batches: _find_blocks(batches, windows), _BLOCKS), "anchors")
     found = [blocks.where("anchor IS NULL")]
     suffixes = _suffixes_with_shared_lead(texts, blocks.where("anchor IS NOT NULL"))
-    for direction in ("forwards", "backwards"):
-        findings = materialize(_compare_in_buckets(suffixes, windows, bucket_bytes), direction)
+    for _ in ("forwards", "backwards"):
+        findings = _compare_in_buckets(suffixes, windows, bucket_bytes)
         found.append(findings.where("start IS NOT NULL"))
         suffixes = findings.where("start IS NULL").select(_SUFFIX_COLUMNS)
     found.append(_compare_whole_windows(suffixes, windows))
@@ -156,16 +164,21 @@ def _suffixes_with_shared_lead(texts: DataFrame, blocks: DataFrame) -> DataFrame
 
 
 def _compare_in_buckets(suffixes: DataFrame, windows: _Windows, bucket_bytes: int) -> DataFrame:
-    """The suffixes are stored first, so that drawing the splitters does not cut them from the texts again."""
+    """Store what each bucket finds. The suffixes are stored too, since drawing the splitters reads them once more."""
+    spark, bucket_rows = suffixes.sparkSession, bucket_bytes // (2 * windows.length) + 1
     stored = materialize(suffixes.withColumn("tie", F.monotonically_increasing_id()), "suffixes")
-    needed = stored.count() * 2 * windows.length // bucket_bytes + 1
-    buckets = max(needed, suffixes.sparkSession.sparkContext.defaultParallelism)
+    buckets = max(stored.count() // bucket_rows + 1, spark.sparkContext.defaultParallelism)
+    ranges = stored.repartitionByRange(min(buckets, MAX_SPLITTERS), "suffix", "tie")
+    if cut_further := buckets > MAX_SPLITTERS:
+        ranges = ranges.sortWithinPartitions("suffix", "tie")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            yield from _compare_bucket(pa.Table.from_batches(batches), windows).to_batches()
+        groups = ([batch] for batch in batches) if cut_further else [list(batches)]
+        for bucket in map(pa.Table.from_batches, filter(None, groups)):
+            yield from _compare_bucket(bucket, windows).to_batches()
 
-    return stored.repartitionByRange(buckets, "suffix", "tie").mapInArrow(compare, _FINDINGS)
+    with session_settings(spark, _SMALL_SAMPLE):
+        return materialize(ranges.mapInArrow(compare, _FINDINGS), "findings")
 
 
 def _compare_bucket(bucket: pa.Table, windows: _Windows) -> pa.Table:

@@ -8,9 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from clicksieve.llm import repeats
 from clicksieve.llm.queries import read_documents, repeated_passages
 from clicksieve.llm.repeats import remove_repeats
 from clicksieve.llm.suffix_sort import multikey_quicksort
+from clicksieve.session import session_settings
 from tests.llm.corpus import assert_columns_survive, documents, odd_rows, prose, with_clashing_columns
 
 
@@ -48,8 +50,17 @@ def test_texts_full_of_chance_repeats(spark, alphabet, length):
     assert_equals_brute_force(documents(spark, enumerate(texts)), length, bucket_bytes=2000)
 
 
-def test_a_common_passage_is_compared_across_many_buckets(spark):
+@pytest.fixture
+def small_batches(spark):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
+        yield
+
+
+@pytest.mark.usefixtures("small_batches")
+@pytest.mark.parametrize("splitters", [2, repeats.MAX_SPLITTERS])
+def test_a_common_passage_is_compared_across_many_buckets(spark, monkeypatch, splitters):
     """The passage is too short to count, so matches depend on the few bytes on both sides of it."""
+    monkeypatch.setattr(repeats, "MAX_SPLITTERS", splitters)
     draw, passage = random.Random(3), prose("common", 9)[:30]
     texts = ["".join([*draw.choices("xy", k=12), passage, *draw.choices("xy", k=12)]) for _ in range(300)]
     rows = assert_equals_brute_force(documents(spark, enumerate(texts)), len(passage.encode()) + 10, bucket_bytes=1500)
