@@ -17,7 +17,7 @@ from clicksieve.jobs.load import append_events, compact_events, load_batches, me
 from clicksieve.jobs.mart import refresh_mart
 from clicksieve.jobs.refresh import Locations, full_refresh
 from clicksieve.operators.defects import inject_defects
-from clicksieve.operators.history import latest_run, latest_run_report, summarise_audit
+from clicksieve.operators.history import findings_with_summary, latest_run, latest_run_report, summarise_audit
 from clicksieve.operators.impact import daily_contents
 from clicksieve.plans.catalogue import all_queries
 from clicksieve.schemas import AUDIT, EVENTS, FEED
@@ -75,11 +75,13 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run the standard checks, or a table of your own rules, and add the run to the history."""
-    target = {"audit_path": options.history, "seed_path": options.audit_seed, "replace_day": options.replace_day}
+    target = options.history, options.as_of, options.audit_seed
     if options.rules:
-        run = run_rule_audit(spark, options.events, options.rules, as_of=options.as_of, **target)
+        run = run_rule_audit(spark, options.events, options.rules, *target, options.replace_day, options.fail_broken)
     else:
-        run = run_audit(spark, options.events, as_of=options.as_of, **target)
+        run = run_audit(spark, options.events, *target, replace_day=options.replace_day)
+    if options.report:
+        return findings_with_summary(read_table(spark, options.history, AUDIT))
     return run.drop("sample_json").orderBy("id")
 
 
@@ -186,6 +188,8 @@ def build_parser() -> argparse.ArgumentParser:
     auditing = add(audit, "events", "history", seeds=["audit"], clock=True)
     auditing.add_argument("--replace-day", action="store_true", help="replace the earlier runs of the clock's day")
     auditing.add_argument("--rules", metavar="PATH", help="a rule table to run instead of the standard checks")
+    auditing.add_argument("--fail-broken", action="store_true", help="record each broken rule as a failed check")
+    auditing.add_argument("--report", action="store_true", help="show the latest run's findings with their summary")
     add(report, "history")
     add(mart, "events", "mart", clock=True)
     add(export, "history", "mart", "exports")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
@@ -15,13 +16,15 @@ from clicksieve.operators import old_exports
 from clicksieve.operators.audit import run_quality_checks
 from clicksieve.operators.backfill import nightly_audits
 from clicksieve.operators.checks import STANDARD_CHECKS, Check
-from clicksieve.operators.history import SUMMARY_SQL
-from clicksieve.operators.rules import rule_audit_rows
+from clicksieve.operators.history import SUMMARY_SQL, findings_with_summary
+from clicksieve.operators.rules import rule_audit_rows, rule_findings
 from clicksieve.schemas import AUDIT, CHECK_RULES, EXPORT_LINES
 from clicksieve.sources.audit_table import AuditTable
 from clicksieve.sources.storage import materialize, scratch_scope
 from clicksieve.sources.tables import highest_id, read_events, read_table, replace_partitions, replace_table
 
+_log = logging.getLogger(__name__)
+
 # A restored row also names the export that it came from; other rows have null there.
 RESTORED_AUDIT = StructType([*AUDIT, StructField("export_id", LongType())])
 
@@ -52,12 +55,29 @@ def run_rule_audit(
     as_of: datetime,
     seed_path: str | None = None,
     replace_day: bool = False,
+    fail_broken: bool = False,
 ) -> DataFrame:
-    """Do as :func:`run_audit` does, with the users' rule table for a suite. A broken rule stops no other."""
-    rows = partial(rule_audit_rows, read_events(spark, events_path), read_table(spark, rules_path, CHECK_RULES), as_of)
+    """Do as :func:`run_audit` does, with the users' rule table for a suite.
+
+    A broken rule is logged with its reason and stops no other. It adds nothing to the history, unless
+    ``fail_broken`` asks for a failed row, so that it also shows on the dashboard.
+    """
+    findings = rule_findings(read_events(spark, events_path), read_table(spark, rules_path, CHECK_RULES), as_of)
+    findings = materialize(findings, "rule-findings")
+    for broken in findings.where("problem IS NOT NULL").orderBy("rule_id").toLocalIterator():
+        _log.warning("Rule %d (%s) is broken: %s", broken.rule_id, broken.check_name, broken.problem)
+    rows = partial(rule_audit_rows, findings if fail_broken else findings.where("problem IS NULL"), as_of)
     return _store_run(AuditTable(spark, audit_path), rows, seed_path, replace_day)
 
 
+def run_audit_and_report(
+    spark: SparkSession, events_path: str, audit_path: str, as_of: datetime, seed_path: str | None = None
+) -> DataFrame:
+    """Add a standard audit to the history, and report on its latest run in detail and in summary."""
+    run_audit(spark, events_path, audit_path, as_of, seed_path)
+    return findings_with_summary(AuditTable(spark, audit_path).read())
+
+
 def _store_run(
     history: AuditTable, rows_after: Callable[[int], DataFrame], seed_path: str | None, replace_day: bool
 ) -> DataFrame:

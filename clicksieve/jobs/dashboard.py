@@ -12,12 +12,12 @@ from clicksieve.functions.events import channel_key
 from clicksieve.functions.times import run_date
 from clicksieve.operators.conversion import channel_names, mart_report
 from clicksieve.operators.history import summarise_audit
-from clicksieve.operators.impact import calendar
+from clicksieve.operators.impact import calendar, daily_financial_impact
 from clicksieve.operators.skew import join_lookup
 from clicksieve.operators.violations import flag_events, is_bad, per_failure
 from clicksieve.schemas import AUDIT, AUDIT_SUMMARY, MART
 from clicksieve.sources.csv_files import SECONDS, write_csv
-from clicksieve.sources.tables import read_events, read_table, replace_table
+from clicksieve.sources.tables import read_events, read_or_empty, read_table, replace_table
 
 # The folders of an export, and the schema with which each is read back.
 EXPORTS = {"audit": AUDIT, "summary": AUDIT_SUMMARY, "mart": MART}
@@ -73,3 +73,17 @@ def build_model(
         links=replace_table(links, f"{model_path}/links"),
         audit=replace_table(audit, f"{model_path}/audit"),
     )
+
+
+def build_daily_amounts(spark: SparkSession, events_path: str, model_path: str, as_of: datetime) -> DataFrame:
+    """Replace the model's purchase amounts per day, channel and currency; return them related to its calendar.
+
+    The calendar is created or widened to cover the events, and keeps the days that other tables relate to.
+    """
+    events, calendar_path = read_events(spark, events_path), f"{model_path}/calendar"
+    event_days = events.select(F.col("event_date").alias("calendar_date"))
+    days = replace_table(calendar(event_days, read_or_empty(spark, calendar_path, event_days.schema)), calendar_path)
+    amounts = replace_table(daily_financial_impact(events, as_of), f"{model_path}/amounts")
+    # There is one row per calendar day.
+    related = amounts.join(F.broadcast(days), F.col("event_date") == F.col("calendar_date"))
+    return related.select(*amounts.columns[:3], "year", "quarter", "month", *amounts.columns[3:])

@@ -94,15 +94,21 @@ def violation_samples(
     )
 
 
+def json_object(*fields: str) -> Column:
+    """One sample as the history keeps it: nulls are shown, and times have microseconds."""
+    return F.to_json(F.struct(*fields), _JSON_OPTIONS)
+
+
+def json_array(sample: Column, rank: Column) -> Column:
+    """The aggregate that folds a check's few :func:`json_object` samples, by rank, into its ``sample_json``."""
+    ranked = F.sort_array(F.collect_list(F.struct(rank.alias("rank"), sample.alias("object"))))
+    return F.concat(F.lit("["), F.array_join(ranked["object"], ","), F.lit("]")).alias("sample_json")
+
+
 def samples_json(samples: DataFrame, checks: Sequence[Check] = STANDARD_CHECKS) -> DataFrame:
     """Fold each check's samples, by rank, into one JSON array of objects."""
-    objects = {
-        position: F.to_json(F.struct(*_shown_fields(check)), _JSON_OPTIONS)
-        for position, check in enumerate(checks)
-    }
-    ranked = F.sort_array(F.collect_list(F.struct("sample_rank", _by_position(objects).alias("object"))))
-    as_json = F.concat(F.lit("["), F.array_join(ranked["object"], ","), F.lit("]"))
-    return samples.groupBy("position", "check_name").agg(as_json.alias("sample_json"))
+    objects = {position: json_object(*_shown_fields(check)) for position, check in enumerate(checks)}
+    return samples.groupBy("position", "check_name").agg(json_array(_by_position(objects), F.col("sample_rank")))
 
 
 def run_quality_checks(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions.events import event_key
@@ -14,6 +14,7 @@ from clicksieve.operators.ordering import assign_ids, look_along, max_before, mi
 from clicksieve.operators.skew import join_lookup
 from clicksieve.schemas import SEVERITIES
 from clicksieve.sources.storage import materialize
+from clicksieve.sources.tables import stack
 
 SUMMARY_SQL = """
     SELECT run_at, severity, status, count(*) AS checks, sum(violations) AS total_violations
@@ -44,16 +45,35 @@ def latest_run(rows: DataFrame, audit: DataFrame) -> DataFrame:
     return rows.where(is_latest(audit))
 
 
-def latest_run_report(audit: DataFrame) -> DataFrame:
-    """The latest run, ranked by severity and then by violations, worst first."""
-    worst_first = {
+def _worst_first() -> dict[str, Column]:
+    """The sort keys of a report: the highest severity, and then the most violations."""
+    return {
         "_mildness": F.array_position(F.lit(list(reversed(SEVERITIES))), F.col("severity")),
         "_fewer": F.bitwise_not("violations"),
     }
+
+
+def latest_run_report(audit: DataFrame) -> DataFrame:
+    """The latest run, ranked by severity and then by violations, worst first."""
+    worst_first = _worst_first()
     ranked = assign_ids(latest_run(audit, audit).withColumns(worst_first), [*worst_first, "id"], name="report_rank")
     return ranked.select(F.col("report_rank").cast("int"), *audit.columns).orderBy("report_rank")
 
 
+def findings_with_summary(audit: DataFrame) -> DataFrame:
+    """The :func:`latest_run_report` as section ``detail``, and its totals by severity and status as ``summary``.
+
+    The run is read once, so both sections agree even if another is appended meanwhile.
+    """
+    run = materialize(latest_run(audit, audit), "latest-run")
+    detail = latest_run_report(run).withColumns({"section": F.lit("detail"), "checks": F.lit(1)})
+    # There is one row for each severity and status.
+    rank = F.row_number().over(Window.partitionBy("run_at").orderBy(*_worst_first().values(), "status"))
+    summary = summarise_audit(run).withColumnRenamed("total_violations", "violations")
+    summary = summary.select(F.lit("summary").alias("section"), rank.alias("report_rank"), "*")
+    return stack([summary, detail]).orderBy("section", "report_rank")
+
+
 def run_changes(audit: DataFrame) -> DataFrame:
     """Each result beside the previous one of its check, to spot new failures and recoveries."""
     results = audit.select(*_RUN_ORDER, "check_name", "violations", "status")

@@ -19,6 +19,7 @@ from clicksieve.functions.times import Clock, run_date
 from clicksieve.operators.conversion import name_channels
 from clicksieve.operators.duplicates import with_first_copy
 from clicksieve.operators.gate import is_clean
+from clicksieve.operators.skew import join_lookup
 from clicksieve.operators.violations import flag_events, is_bad, row_failures
 from clicksieve.schemas import WEB_SCHEMES
 from clicksieve.sources.storage import materialize
@@ -97,15 +98,26 @@ def channel_impact(events: DataFrame, as_of: Clock) -> DataFrame:
 
 def financial_impact(events: DataFrame, as_of: Clock) -> DataFrame:
     """Recorded purchase value per currency, in all and on bad records. Currencies are never added up."""
-    by_currency = _flagged_purchases(events, as_of).groupBy(fold(label("currency")).alias("currency_key"))
+    by_currency = _flagged_purchases(events, as_of).groupBy(_currency_key())
     return by_currency.agg(F.min(label("currency")).alias("currency"), *_purchase_values()).drop("currency_key")
 
 
 def daily_financial_impact(events: DataFrame, as_of: Clock) -> DataFrame:
-    """The :func:`financial_impact` of each reporting day and channel, to show when and where money is in doubt."""
+    """The :func:`financial_impact` of each reporting day and channel, to show when and where money is in doubt.
+
+    A currency has its smallest spelling among all purchases on every row, so the rows add up to those totals.
+    """
     purchases = _flagged_purchases(events, as_of, "event_date", channel_key())
-    figures = purchases.groupBy("event_date", "channel_key", _shown_currency()).agg(*_purchase_values())
-    return name_channels(figures, events)
+    figures = purchases.groupBy("event_date", "channel_key", _currency_key()).agg(*_purchase_values())
+    spellings = events.where(is_event("purchase")).select(label("currency").alias("currency")).distinct()
+    currencies = spellings.groupBy(_currency_key()).agg(F.min_by("currency", "currency").alias("currency"))
+    named = join_lookup(figures, currencies, ["currency_key"], "channel_key")
+    shown = named.select("event_date", "channel_key", "currency", *figures.columns[3:])
+    return name_channels(shown, events, spread_by="event_date")
+
+
+def _currency_key() -> Column:
+    return fold(label("currency")).alias("currency_key")
 
 
 def _flagged_purchases(events: DataFrame, as_of: Clock, *keep: Column | str) -> DataFrame:

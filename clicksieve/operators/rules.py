@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import replace
 from datetime import datetime
 from itertools import islice
 
@@ -11,17 +10,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from clicksieve.functions.numbers import totals
 from clicksieve.functions.times import Clock, moment
-from clicksieve.operators.audit import SAMPLE_SIZE, run_quality_checks
+from clicksieve.operators.audit import SAMPLE_SIZE, json_array, json_object
 from clicksieve.operators.checks import Check
 from clicksieve.operators.duplicates import with_first_copy
+from clicksieve.operators.ordering import assign_ids
+from clicksieve.operators.skew import join_lookup
 from clicksieve.operators.violations import fails, per_failure, row_failures, verdict
-from clicksieve.schemas import AUDIT, CHECK_RULES
+from clicksieve.schemas import AUDIT, CHECK_RULES, SEVERITIES
 from clicksieve.sources.storage import materialize, scratch_folder
-from clicksieve.sources.tables import read_table, single_row, stack
+from clicksieve.sources.tables import read_table, stack
 
 # Rules become expressions in a plan. Each page of this many is a job of its own, so plans stay small.
 RULES_PER_PAGE = 120
@@ -31,7 +32,8 @@ RULES_PER_SCAN = 12
 
 _TEST_COLUMNS = ("kind", "column_name", "scope_event", "accepted", "min_value", "max_value")
 
-_PARTIAL_RESULTS = StructType([StructField(name, LongType()) for name in ("rule_id", "tested", "violations", "id")])
+_PROBLEMS = StructType().add("rule_id", LongType()).add("problem", StringType())
+_PARTIAL_RESULTS = StructType([*_PROBLEMS, *(StructField(name, LongType()) for name in ("tested", "violations", "id"))])
 
 
 def rule_to_check(rule: Row) -> Check:
@@ -78,58 +80,79 @@ def checks_to_rules(spark: SparkSession, checks: Mapping[int, Check]) -> DataFra
 
 
 def custom_rule_checks(events: DataFrame, rules: DataFrame, as_of: Clock) -> DataFrame:
-    """Audit the events against every rule, however many. One that cannot run gets ERROR and stops no other.
+    """Audit the events against every rule, however many. One that cannot run gets ERROR and stops no other."""
+    status = F.when(F.col("problem").isNotNull(), "ERROR").otherwise(verdict()).alias("status")
+    sample_ids = F.when(F.col("violations") > 0, F.array_join(F.col("sample_ids").cast("array<string>"), ","))
+    return _run_rules(events, rules, as_of).select(
+        "rule_id", "check_name", "severity", "tested", "violations", status, sample_ids.alias("sample_ids")
+    )
+
+
+def rule_findings(events: DataFrame, rules: DataFrame, as_of: Clock) -> DataFrame:
+    """Each rule with its ``violations`` and ``sample_json``, and the ``problem`` of one that is broken.
+
+    A rule is broken if it cannot run or the history does not know its severity. The samples show the id and
+    the tested value of the five offenders with the highest ids, also if the rule tolerates them.
+    """
+    results = materialize(_run_rules(events, rules, as_of), "rule-results")
+    is_known = F.coalesce(F.col("severity").isin(*SEVERITIES), F.lit(False))
+    problem = F.coalesce("problem", F.when(~is_known, F.format_string("unknown severity '%s'", "severity")))
+    return results.join(_samples_json(events, results), "rule_id", "left").withColumn("problem", problem)
+
+
+def rule_audit_rows(findings: DataFrame, as_of: datetime, after_id: int = 0) -> DataFrame:
+    """The rows that :func:`rule_findings` add to the audit history, numbered in the rules' order.
+
+    The history knows only PASS and FAIL. So a broken rule, unless the caller has left it out, fails,
+    and its description says why.
+    """
+    is_broken = F.col("problem").isNotNull()
+    description = F.when(is_broken, F.format_string("Rule %d could not run: %s", "rule_id", "problem"))
+    columns = {
+        "run_at": moment(as_of),
+        "description": description.otherwise(F.format_string("Rule %d: %s on %s", "rule_id", "kind", "column_name")),
+        "violations": F.zeroifnull("violations"),
+        "status": F.when(is_broken, "FAIL").otherwise(verdict()),
+    }
+    return assign_ids(findings, ["rule_id"], after_id).withColumns(columns).select(*AUDIT.names)
+
+
+def _run_rules(events: DataFrame, rules: DataFrame, as_of: Clock) -> DataFrame:
+    """Add ``tested``, ``violations`` and ``sample_ids`` to each rule, or the ``problem`` for which it cannot run.
 
     Rules that differ only in name, severity or threshold are run once.
     """
+    spark = events.sparkSession
     rules = rules.withColumn("test_id", F.min("rule_id").over(Window.partitionBy(*_TEST_COLUMNS)))
-    path = scratch_folder(events.sparkSession, "rule-results")
+    path = scratch_folder(spark, "rule-pages")
     for page in check_pages(rules.where("rule_id = test_id"), RULES_PER_PAGE, "column_name"):
-        runnable = {rule_id: check for rule_id, check in page.items() if not check.problem(events.schema)}
+        problems = {rule_id: problem for rule_id, check in page.items() if (problem := check.problem(events.schema))}
+        runnable = {rule_id: check for rule_id, check in page.items() if rule_id not in problems}
         parts = [part for checks in _scans(runnable, row_level=True) for part in _run_row_level(events, checks, as_of)]
         parts += [part for checks in _scans(runnable, row_level=False) for part in _run_unique(events, checks)]
-        if parts:
-            stack(parts).write.mode("append").parquet(path)
+        if problems:
+            reasons = pa.table([list(problems), list(problems.values())], schema=to_arrow_schema(_PROBLEMS))
+            parts.append(spark.createDataFrame(reasons, _PROBLEMS))
+        stack(parts).write.mode("append").parquet(path)
 
-    sample_ids = F.array_join(F.sort_array(F.collect_list("id"), asc=False).cast("array<string>"), ",")
+    sample_ids = F.sort_array(F.collect_list("id"), asc=False).alias("sample_ids")
     results = (
-        read_table(events.sparkSession, path, _PARTIAL_RESULTS)
+        read_table(spark, path, _PARTIAL_RESULTS)
         .groupBy(F.col("rule_id").alias("test_id"))
-        .agg(*totals("tested", "violations"), F.when(F.count("id") > 0, sample_ids).alias("sample_ids"))
+        .agg(*totals("tested", "violations"), sample_ids, F.max("problem").alias("problem"))
+        .withColumns({name: F.when(F.col("problem").isNull(), F.col(name)) for name in ("tested", "violations")})
     )
-    status = F.when(F.col("tested").isNull(), "ERROR").otherwise(verdict()).alias("status")
-    return rules.join(results, "test_id", "left").select(
-        "rule_id", "check_name", "severity", "tested", "violations", status, "sample_ids"
-    )
-
-
-def rule_audit_rows(events: DataFrame, rules: DataFrame, as_of: datetime, after_id: int = 0) -> DataFrame:
-    """The rows that a run of the rules adds to the audit history, with samples, numbered in the rules' order.
-
-    The history knows only PASS and FAIL. So a rule that cannot run fails with no violations, and its
-    description says why.
-    """
-    spark = events.sparkSession
-    path = scratch_folder(spark, "rule-audit")
-    for page in check_pages(rules, RULES_PER_SCAN):
-        runnable, parts = {}, []
-        for row_id, (rule_id, check) in enumerate(page.items(), after_id + 1):
-            if problem := check.problem(events.schema):
-                parts.append(_failed_row(spark, row_id, check, f"Rule {rule_id} could not run: {problem}", as_of))
-            else:
-                runnable[row_id] = replace(check, description=f"Rule {rule_id}: {check.kind} on {check.column}")
-        if runnable:
-            results = run_quality_checks(events, as_of, list(runnable.values()))
-            own_id = F.get(F.lit(list(runnable)), F.col("id").cast("int") - 1)
-            parts.append(results.withColumn("id", own_id.cast("long")))
-        stack(parts).write.mode("append").parquet(path)
-        after_id += len(page)
-    return read_table(spark, path, AUDIT)
+    return rules.join(results, "test_id")
 
 
-def _failed_row(spark: SparkSession, row_id: int, check: Check, reason: str, as_of: datetime) -> DataFrame:
-    values = (row_id, moment(as_of), check.name, reason, check.severity, check.threshold, 0, "FAIL", None)
-    return single_row(spark, **{field.name: F.lit(value).cast(field.dataType) for field, value in zip(AUDIT, values)})
+def _samples_json(events: DataFrame, results: DataFrame) -> DataFrame:
+    """Fetch the sampled offenders' values for all rules in one scan, which reads only the columns that they test."""
+    samples = results.select("rule_id", "column_name", F.explode("sample_ids").alias("id"))
+    # Only a rule that could run has samples, so these are at most the events' own columns.
+    tested = {"id", *(name for (name,) in samples.select("column_name").distinct().collect())}
+    objects = (F.when(F.col("column_name") == name, json_object("id", *{name} - {"id"})) for name in sorted(tested))
+    offenders = join_lookup(events.select(*sorted(tested)), samples, ["id"], "id")
+    return offenders.groupBy("rule_id").agg(json_array(F.coalesce(*objects), F.bitwise_not("id")))
 
 
 def _scans(checks: Mapping[int, Check], row_level: bool) -> Iterator[dict[int, Check]]:

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicksieve.jobs.audit import backfill_audits, create_summary_view, run_audit, run_rule_audit
+from clicksieve.jobs.audit import backfill_audits, create_summary_view, run_audit, run_audit_and_report, run_rule_audit
 from clicksieve.jobs.incremental import update_audit
 from clicksieve.operators import audit, defects, duplicates, rules, sampling, violations
 from clicksieve.operators.checks import STANDARD_CHECKS, standard_check
@@ -30,6 +30,11 @@ def quality_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_audit(spark, events_path(data_dir), _new_history(spark), AS_OF, history_path(data_dir))
 
 
+def audit_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After an audit, the latest run's findings, worst first, together with their totals by severity and status."""
+    return run_audit_and_report(spark, events_path(data_dir), _new_history(spark), AS_OF, history_path(data_dir))
+
+
 def audit_rerun_same_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's summary after a run in the last minute of a day has replaced that day's runs."""
     history, last_minute = _new_history(spark), AS_OF - timedelta(minutes=1)
@@ -91,12 +96,18 @@ def custom_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.custom_rule_checks(web_events(spark, data_dir), check_rules(spark, data_dir), AS_OF)
 
 
-def rule_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows, with samples, that a run of the users' rules appends to the history."""
+def custom_rule_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows, with samples, that a run of the users' rules appends to the history. Broken rules are only logged."""
     inputs = events_path(data_dir), rules_path(data_dir)
     return run_rule_audit(spark, *inputs, _new_history(spark), AS_OF, history_path(data_dir))
 
 
+def rule_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A strict run of the users' rules: every rule reaches the history, a broken one as a failure that says why."""
+    inputs = events_path(data_dir), rules_path(data_dir)
+    return run_rule_audit(spark, *inputs, _new_history(spark), AS_OF, history_path(data_dir), fail_broken=True)
+
+
 def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the events in which every sixth has a known defect, for rehearsing checks on."""
     events = web_events(spark, data_dir)

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicksieve.jobs.dashboard import EXPORTS, build_model, export_reports
+from clicksieve.jobs.dashboard import EXPORTS, build_daily_amounts, build_model, export_reports
 from clicksieve.jobs.mart import refresh_mart
 from clicksieve.operators import impact
 from clicksieve.plans.inputs import AS_OF, audit_history, events_path, history_path, web_events
@@ -88,8 +88,8 @@ def financial_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_financial_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchase value on bad records, by reporting day, channel and currency."""
-    return impact.daily_financial_impact(web_events(spark, data_dir), AS_OF)
+    """The purchase value on bad records, by reporting day, channel and currency, as the dashboard's model has it."""
+    return build_daily_amounts(spark, events_path(data_dir), scratch_folder(spark, "model"), AS_OF)
 
 
 def page_quality(spark: SparkSession, data_dir: str) -> DataFrame:

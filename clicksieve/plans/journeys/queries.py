@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clicksieve.jobs.cleanse import publish_deduplicated, publish_repaired
-from clicksieve.operators import attribution, identity, repair, sessions
+from clicksieve.operators import attribution, cohorts, identity, repair, sessions
 from clicksieve.plans.inputs import AS_OF, events_path, web_events
 from clicksieve.sources.storage import scratch_folder
 
@@ -30,6 +30,11 @@ def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.purchase_attribution(web_events(spark, data_dir), AS_OF)
 
 
+def channel_cohort_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each channel's new visitors return and buy, week by week, on clean and on all events."""
+    return cohorts.channel_cohort_conversion(web_events(spark, data_dir), AS_OF)
+
+
 def visitor_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cookie ids joined into visitors through the sessions that they share."""
     return identity.visitor_identity_groups(web_events(spark, data_dir))

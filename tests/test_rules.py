@@ -1,5 +1,7 @@
 """Suites and rule tables of any size, and users' rules in the audit history."""
 
+import json
+from datetime import date, datetime
 from decimal import Decimal
 
 from clicksieve.jobs.audit import run_rule_audit
@@ -10,8 +12,8 @@ from clicksieve.operators.checks import Check
 from clicksieve.operators.violations import count_failed, flag_events, is_bad
 from clicksieve.plans.auditing import queries
 from clicksieve.plans.inputs import AS_OF
-from clicksieve.schemas import AUDIT, CHECK_RULES
-from tests.rows import audit_row, event, frame, rule, write_rows
+from clicksieve.schemas import AUDIT, CHECK_RULES, SEVERITIES
+from tests.rows import audit_row, event, frame, read_rows, rule, write_rows
 
 
 def test_a_suite_may_have_more_checks_than_a_long_has_bits(spark, tmp_path):
@@ -46,11 +48,11 @@ def test_rules_reach_the_history_and_a_broken_one_stops_no_other(spark, tmp_path
     events = write_rows(tmp_path / "events.parquet", [event(1, currency="usd"), event(2)])
     rules_path = write_rows(tmp_path / "rules.parquet", table, CHECK_RULES)
     seed = write_rows(tmp_path / "seed.parquet", [audit_row(5)], AUDIT)
-    stored = run_rule_audit(spark, events, rules_path, str(tmp_path / "history"), AS_OF, seed)
+    stored = run_rule_audit(spark, events, rules_path, str(tmp_path / "history"), AS_OF, seed, fail_broken=True)
     assert sorted(stored.select("id", "description", "violations", "status", "sample_json").collect()) == [
         (6, "Rule 10 could not run: unknown column 'colour'", 0, "FAIL", None),
         (7, "Rule 20: allowed on currency", 1, "FAIL", '[{"id":2,"currency":"BRL"}]'),
-        (8, "Rule 30: unique on session_id", 1, "PASS", '[{"session_id":1,"count":2}]'),
+        (8, "Rule 30: unique on session_id", 1, "PASS", '[{"id":2,"session_id":1}]'),
     ]
 
 
@@ -58,3 +60,56 @@ def test_stored_rule_results_equal_the_unstored_ones(spark, awkward_dir):
     stored = queries.rule_audit_run(spark, awkward_dir).orderBy("id").select("check_name", "violations", "status")
     unstored = queries.custom_rule_checks(spark, awkward_dir).orderBy("rule_id").collect()
     assert stored.collect() == [(row[1], row.violations or 0, row.status.replace("ERROR", "FAIL")) for row in unstored]
+
+
+def test_broken_rules_are_logged_and_leave_no_gap_in_the_history(spark, tmp_path, caplog):
+    table = [
+        rule(1, "range", "currency"),
+        rule(2, "range", "id", max_value=Decimal(1), threshold_violations=6),
+        rule(3, "not_null", "items", severity="high"),
+        rule(4, "not_future", "event_ts"),
+        rule(5, "unique", "event_date", scope_event="page_view"),
+        rule(6, "not_null", "value"),
+        rule(7, "not_null", "items"),
+    ]
+    rows = [event(1, event_ts=datetime(2024, 3, 1)), event(2, value=None), event(3), event(4), event(5)]
+    rows += [event(row_id, event_name="page_view") for row_id in (6, 7)]
+    inputs = write_rows(tmp_path / "events.parquet", rows), write_rows(tmp_path / "rules.parquet", table, CHECK_RULES)
+    stored = run_rule_audit(spark, *inputs, str(tmp_path / "history"), AS_OF)
+    assert sorted(stored.select("id", "violations", "status", "sample_json").collect()) == [
+        (1, 6, "PASS", '[{"id":7},{"id":6},{"id":5},{"id":4},{"id":3}]'),
+        (2, 1, "FAIL", '[{"id":1,"event_ts":"2024-03-01 00:00:00.000000"}]'),
+        (3, 1, "FAIL", '[{"id":7,"event_date":"2024-01-15"}]'),
+        (4, 1, "FAIL", '[{"id":2,"value":null}]'),
+        (5, 0, "PASS", None),
+    ]
+    assert caplog.messages == [
+        "Rule 1 (rule) is broken: kind 'range' cannot test currency:string",
+        "Rule 3 (rule) is broken: unknown severity 'high'",
+    ]
+
+
+def test_samples_of_sound_rules_show_the_offenders_own_values(spark, awkward_dir):
+    def shown(value):
+        if isinstance(value, datetime):
+            return value.isoformat(" ", "microseconds")
+        return str(value) if isinstance(value, date) else value
+
+    events = {row["id"]: row for row in read_rows(awkward_dir)}
+    columns = {row["rule_id"]: row["column_name"] for row in read_rows(awkward_dir, "check_rules")}
+    results = queries.custom_rule_checks(spark, awkward_dir).orderBy("rule_id").collect()
+    sound = [row for row in results if row.status != "ERROR" and row.severity in SEVERITIES]
+    stored = queries.custom_rule_audit_run(spark, awkward_dir).orderBy("id").collect()
+    after_id = max(row["id"] for row in read_rows(awkward_dir, "audit_history"))
+    for row_id, (row, result) in enumerate(zip(stored, sound, strict=True), after_id + 1):
+        column, ids = columns[result.rule_id], json.loads(f"[{result.sample_ids or ''}]")
+        samples = [{"id": offender, column: shown(events[offender][column])} for offender in ids]
+        assert (row.id, row.violations, row.status) == (row_id, result.violations, result.status)
+        assert json.loads(row.sample_json or "[]", parse_float=Decimal) == samples
+
+
+def test_a_rule_passes_without_events(spark, tmp_path):
+    events = write_rows(tmp_path / "events.parquet", [])
+    table = write_rows(tmp_path / "rules.parquet", [rule(1, "unique", "event_id")], CHECK_RULES)
+    stored = run_rule_audit(spark, events, table, str(tmp_path / "history"), AS_OF)
+    assert stored.select("id", "violations", "status", "sample_json").collect() == [(1, 0, "PASS", None)]

@@ -47,12 +47,54 @@ def test_bad_records_count_once_overall_by_day_and_by_channel(run):
 def test_every_report_of_value_covers_all_purchases(run):
     assert run("financial_impact", SHOP) == [("(null)", 1, -7, 1, -7), ("BRL", 3, 25, 1, 10)]
     assert run("daily_financial_impact", SHOP) == [
-        (MONDAY, "Search / Paid", "BRL", 3, 25, 1, 10),
-        (MONDAY, "mail", "(null)", 1, -7, 1, -7),
+        (MONDAY, "Search / Paid", "BRL", 2024, 1, 1, 3, 25, 1, 10),
+        (MONDAY, "mail", "(null)", 2024, 1, 1, 1, -7, 1, -7),
     ]
     assert run("channel_revenue", SHOP) == [("Search / Paid", "BRL", 3, 25, 1, 10), ("mail", "(null)", 1, -7, 0, 0)]
 
 
+def test_a_currency_has_one_spelling_on_all_days_and_only_purchases_choose_it(run):
+    events = [event(1, currency="usd"), event(2, currency="Usd", event_ts=NOON - 15 * DAY), view(3, currency="USD")]
+    assert run("daily_financial_impact", events) == [
+        (MONDAY - 15 * DAY, PAID, "Usd", 2023, 4, 12, 1, 10, 0, 0),
+        (MONDAY, PAID, "Usd", 2024, 1, 1, 1, 10, 0, 0),
+    ]
+
+
+def test_a_visitor_joins_the_cohort_of_the_first_event_that_each_scenario_sees(run):
+    events = [
+        view(1, source_medium="mail", session_id=None),
+        view(2),
+        event(3, event_ts=NOON + 7 * DAY),
+        event(4, event_ts=NOON + 13 * DAY),
+        event(5, user_pseudo_id="Visitor", event_ts=NOON + 6 * DAY),
+        view(6, user_pseudo_id="Visitor", event_ts=NOON + 14 * DAY, source_medium="mail"),
+    ]
+    assert run("channel_cohort_conversion", events) == [
+        ("all", "mail", MONDAY, 0, 1, 1, 0, 0),
+        ("all", "mail", MONDAY, 1, 1, 1, 1, 1),
+        ("all", PAID, MONDAY, 0, 1, 1, 1, 1),
+        ("all", PAID, MONDAY, 2, 1, 1, 0, 1),
+        ("quality", PAID, MONDAY, 0, 2, 2, 1, 1),
+        ("quality", PAID, MONDAY, 1, 2, 1, 1, 2),
+        ("quality", PAID, MONDAY, 2, 2, 1, 0, 2),
+    ]
+
+
+def test_report_covers_every_row_at_the_latest_time_whichever_run_wrote_it(run):
+    history = [audit_row(1), audit_row(2, run_at=datetime(2024, 1, 31), violations=4, status="FAIL")]
+    found = run("audit_and_report", SHOP, audit_history=history)
+    assert [row[7] for row in found if row[0] == "detail"] == [6, 4, 7, 8, 3, 9, 5, 10, 12, 2, 13, 11]
+    assert [(row[1], *row[3:8]) for row in found if row[0] == "summary"] == [
+        (1, "HIGH", "FAIL", 1, 1, None),
+        (2, "HIGH", "PASS", 3, 0, None),
+        (3, "MEDIUM", "FAIL", 2, 2, None),
+        (4, "MEDIUM", "PASS", 3, 0, None),
+        (5, "LOW", "FAIL", 2, 5, None),
+        (6, "LOW", "PASS", 1, 0, None),
+    ]
+
+
 def test_gate_and_audit_disagree_both_ways(run):
     found = run("gate_audit_reconciliation", [*SHOP, view(6, source_medium="(null)")])
     assert found == [("(null)", 0, 0, 1, 1), ("Search / Paid", 2, 1, 0, 0), ("mail", 0, 0, 0, 1)]
