@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clicksieve.functions.times import utc
 from clicksieve.jobs.audit import restore_history, run_audit, run_rule_audit
 from clicksieve.jobs.cleanse import publish_deduplicated, publish_repaired
+from clicksieve.jobs.compaction import EVENTS_PER_FILE, compact_days
 from clicksieve.jobs.dashboard import export_reports
 from clicksieve.jobs.incremental import update_audit, update_mart
 from clicksieve.jobs.load import append_events, compact_events, load_batches, merge_batches
@@ -69,8 +70,10 @@ def merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Copy an event table of many small commits to a new one with a single commit."""
-    compact_events(spark, options.events, options.to)
+    """Rewrite each day's small files into few: in place, or with --to in a copy that also joins the commits."""
+    if options.to:
+        compact_events(spark, options.events, options.to)
+    compact_days(spark, options.to or options.events, options.events_per_file)
 
 
 def audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -110,7 +113,7 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Bring an audit table and a mart up to date, reading only the events that have been stored since."""
+    """Bring an audit table and a mart up to date, reading only the events that were stored or corrected since."""
     update_audit(spark, options.events, f"{options.root}/audit", options.as_of)
     return update_mart(spark, options.events, f"{options.root}/state", f"{options.root}/mart", options.as_of)
 
@@ -184,7 +187,9 @@ def build_parser() -> argparse.ArgumentParser:
     inventing.add_argument("--seed", type=int, default=42, help="the same seed gives the same events")
     add(load, "feed", "events", seeds=["event"])
     add(merge, "feed", "events", seeds=["event"])
-    add(compact, "events", "to")
+    compacting = add(compact, "events")
+    compacting.add_argument("--to", metavar="PATH", help=_PATHS["to"])
+    compacting.add_argument("--events-per-file", type=int, default=EVENTS_PER_FILE, help="half the most in a file")
     auditing = add(audit, "events", "history", seeds=["audit"], clock=True)
     auditing.add_argument("--replace-day", action="store_true", help="replace the earlier runs of the clock's day")
     auditing.add_argument("--rules", metavar="PATH", help="a rule table to run instead of the standard checks")

@@ -1,7 +1,8 @@
-"""Keep the audit and the mart current by reading only the events stored since the last run.
+"""Keep the audit and the mart current by reading only what has changed in the event table since the last run.
 
-A run reads the events ingested before ``run_at``, or with ``drain`` all that remain. Repeating a run
-changes nothing. The first run after a merge that corrected rows, or after a compaction, counts anew.
+A run reads the events ingested before ``run_at``, or with ``drain`` all that remain. A corrected row counts
+once with its new values and minus once with its former ones, which the merge has logged. Repeating a run
+changes nothing.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 
+from clicksieve.functions.numbers import total, totals
 from clicksieve.functions.text import label
 from clicksieve.functions.times import moment
 from clicksieve.jobs.running_mart import RunningMart
@@ -22,11 +24,10 @@ from clicksieve.operators.conversion import (
     COUNTS,
     SESSION_COUNTS,
     add_channel_counts,
-    session_entries,
+    session_measures,
     with_session_flags,
 )
 from clicksieve.operators.gate import gate_conditions, is_clean
-from clicksieve.operators.skew import unseen
 from clicksieve.operators.violations import count_violations, suite_failures, validate, verdict
 from clicksieve.schemas import CHANNEL_COUNTS, EVENTS
 from clicksieve.sources.increments import Increment, last_state, next_increment
@@ -45,6 +46,23 @@ INCREMENTAL_AUDIT = (
 _STAMPED_COUNTS = StructType(list(CHANNEL_COUNTS)).add("updated_at", TimestampNTZType())
 
 
+def update_figures(spark: SparkSession, events_path: str, root: str, run_at: datetime) -> DataFrame:
+    """Apply all of the event table's changes to the audit and the mart under ``root``, and read their counts back.
+
+    There is one ``amount`` for each ``dataset``, check or channel (``subject``) and ``measure``.
+    """
+
+    def measures(dataset: str, rows: DataFrame, subject: str, *names: str) -> DataFrame:
+        labelled = rows.select(F.lit(dataset).alias("dataset"), F.col(subject).alias("subject"), *names)
+        return labelled.unpivot(["dataset", "subject"], None, "measure", "amount")
+
+    update_audit(spark, events_path, f"{root}/audit", run_at, drain=True)
+    mart = update_mart(spark, events_path, f"{root}/state", f"{root}/mart", run_at, drain=True)
+    audit = last_state(spark, f"{root}/audit", "results", INCREMENTAL_AUDIT)
+    counts = (name for name, kind in mart.dtypes if kind == "bigint")
+    return measures("audit", audit, "check_name", "violations").union(measures("mart", mart, "source_medium", *counts))
+
+
 def update_audit(
     spark: SparkSession,
     events_path: str,
@@ -55,25 +73,32 @@ def update_audit(
 ) -> DataFrame:
     """Append a run with the counts of a full audit, and return all runs so far.
 
-    The job remembers the keys seen, since repeats span runs, and the times still ahead of the clock,
+    The job remembers how often each key occurs, since repeats span runs, and the times still ahead of the clock,
     since it catches up with those. Every run of one table must use the same checks.
     """
     validate(checks, EVENTS)
-    with next_increment(spark, events_path, audit_path, run_at, drain) as run:
+    with next_increment(spark, events_path, audit_path, run_at, drain, retracts=True) as run:
         if run:
             run.store("results", _audit_results(run, checks)).write.mode("append").parquet(run.folder)
     return read_table(spark, audit_path, INCREMENTAL_AUDIT)
 
 
 def _audit_results(run: Increment, checks: Sequence[Check]) -> DataFrame:
-    """The new events' own violations, plus the previous run's, plus what the remembered state changes."""
-    parts = [run.last_state("results", INCREMENTAL_AUDIT).select("check_name", "violations")]
+    """The previous run's violations, plus the new events', minus the replaced rows', plus what the state changes."""
+
+    def own_violations(events: DataFrame) -> DataFrame:
+        return count_violations(events.select(*suite_failures(run.run_at, checks)), checks=checks)
+
+    parts = [
+        run.last_state("results", INCREMENTAL_AUDIT).select("check_name", "violations"),
+        own_violations(run.replaced).selectExpr("check_name", "-violations"),
+    ]
     for position, check in enumerate(checks):
         if track := {"unique": _track_keys, "not_future": _track_times_ahead}.get(check.kind):
             parts.append(track(run, check, f"check-{position}").select(F.lit(check.name), "change"))
     carried = reduce(DataFrame.union, parts).groupBy("check_name").agg(F.sum("violations").alias("carried"))
     return (
-        count_violations(run.events.select(*suite_failures(run.run_at, checks)), checks=checks)
+        own_violations(run.events)
         .join(F.broadcast(carried), "check_name", "left")
         .withColumn("violations", F.col("violations") + F.zeroifnull("carried"))
         .select(moment(run.run_at), "check_name", F.lit(run.new_records).cast("long"), "violations", verdict())
@@ -81,34 +106,44 @@ def _audit_results(run: Increment, checks: Sequence[Check]) -> DataFrame:
     )
 
 
+def _tally(run: Increment, name: str, entries: DataFrame) -> DataFrame:
+    """Store each key's net ``change`` in rows; add ``entered``: 1 if it had none before, -1 if it has none left."""
+    keys = entries.drop("change").columns
+    net = run.store(name, entries.groupBy(*keys).agg(*totals("change")).where("change != 0"))
+    # Narrowed to the changed keys first, the state is only scanned whenever Spark finds those few enough to broadcast.
+    earlier = run.all_state(name, net.schema).join(net, keys, "left_semi")
+    tallied = net.join(earlier.groupBy(*keys).agg(F.sum("change").alias("before")), keys, "left")
+    before = F.zeroifnull("before")
+    return tallied.withColumn("entered", (F.signum(before + F.col("change")) - F.signum(before)).cast("long"))
+
+
 def _track_keys(run: Increment, check: Check, name: str) -> DataFrame:
-    """Store the keys seen for the first time; every other row with a key is one more violation."""
-    keys = run.events.select(check.unique_key(EVENTS).alias("key")).dropna()
-    first_seen = run.store(name, unseen(keys.distinct(), run.all_state(name, keys.schema), ["key"]))
-    return keys.selectExpr("1L AS change").union(first_seen.selectExpr("-1L"))
+    """All rows of a key but one are violations."""
+    keys = run.changes.select(check.unique_key(EVENTS).alias("key"), "change").dropna()
+    return _tally(run, name, keys).selectExpr("change - entered AS change")
 
 
 def _track_times_ahead(run: Increment, check: Check, name: str) -> DataFrame:
-    """Store the times that are still ahead; each one that the clock has caught up with is a violation less."""
+    """Store the times that are still ahead; each one that the clock has caught up with stops counting."""
     offends = check.offends(run.run_at)
-    new = run.events.where(offends).select("event_name", check.column)
+    new = run.changes.where(offends).select("event_name", check.column, "change")
     earlier = run.last_state(name, new.schema)
     run.store(name, new.union(earlier.where(offends)))
-    return earlier.where(~offends).selectExpr("-1L AS change")
+    return earlier.where(~offends).selectExpr("-change AS change")
 
 
 @scratch_scope()
 def update_mart(
     spark: SparkSession, events_path: str, state_path: str, mart_path: str, run_at: datetime, drain: bool = False
 ) -> DataFrame:
-    """Add the new events to their channels' counts, and return a mart equal to a full rebuild.
+    """Apply new and corrected events to their channels' counts, and return a mart equal to a full rebuild.
 
-    ``updated_at`` is the last run that brought the channel an event; other channels keep their rows.
+    ``updated_at`` is the last run that added or corrected an event of the channel; other channels keep their rows.
     The mart holds the running counts, so it and the state must be kept or dropped together.
     """
     mart = RunningMart(spark, mart_path, _STAMPED_COUNTS)
     _publish_last_run(mart, state_path)
-    with next_increment(spark, events_path, state_path, run_at, drain) as run:
+    with next_increment(spark, events_path, state_path, run_at, drain, retracts=True) as run:
         if run:
             run.store("channels", _changed_channels(run, mart))
     _publish_last_run(mart, state_path)
@@ -129,26 +164,36 @@ def _changed_channels(run: Increment, mart: RunningMart) -> DataFrame:
     """The new row of each channel that the run changes. One that has lost all its events has no counts."""
     marked = _mark_due_events(run)
     latest = F.max("updated_at").alias("updated_at")
-    new_records = marked.groupBy("channel_key", label("source_medium").alias("source_medium")).agg(
-        F.count_if("is_clean").alias("quality_records"), F.count("updated_at").alias("all_records"), latest
+    by_spelling = marked.groupBy("channel_key", label("source_medium").alias("source_medium")).agg(
+        total("change", F.col("is_clean")).alias("quality_records"),
+        total("change", F.col("updated_at").isNotNull()).alias("all_records"),
+        latest,
     )
-    added = add_channel_counts([new_records, _new_sessions(run, marked)], latest)
-    added = materialize(added.where("quality_records + all_records > 0"), "additions")
+    records = run.store("spellings", by_spelling)
+    parts = [records.drop("source_medium"), _spellings_in_use(run, records), _changed_sessions(run, marked)]
     if run.starts_over:
-        stored = mart.counts()
-        gone = stored.select("channel_key").join(added, "channel_key", "left_anti")
-        differing = added.join(stored, ["channel_key", "source_medium", *COUNTS], "left_anti")
+        stored, recounted = mart.counts(), materialize(add_channel_counts(parts, latest), "recount")
+        gone = stored.select("channel_key").join(recounted, "channel_key", "left_anti")
+        differing = recounted.join(stored, ["channel_key", "source_medium", *COUNTS], "left_anti")
         return differing.unionByName(gone, allowMissingColumns=True)
-    return add_channel_counts([mart.counts(like=added).join(added, "channel_key", "left_semi"), added], latest)
+    stored = mart.counts(like=records).join(records, "channel_key", "left_semi")
+    return add_channel_counts([stored.drop("source_medium"), *parts], latest)
+
+
+def _spellings_in_use(run: Increment, records: DataFrame) -> DataFrame:
+    """The changed channels' spellings that still have events, since a correction can take the smallest away."""
+    earlier = run.all_state("spellings", records.schema).join(records, "channel_key", "left_semi")
+    spellings = records.unionByName(earlier).groupBy("channel_key", "source_medium").agg(*totals("all_records"))
+    return spellings.where("all_records > 0").drop("all_records")
 
 
 def _mark_due_events(run: Increment) -> DataFrame:
-    """Mark the new events, and the earlier ones that failed the gate only for being ahead of the clock.
+    """Mark the changed events, and the earlier ones that failed the gate only for being ahead of the clock.
 
-    Such an event waits until a run can count it as clean. Only new events have ``updated_at``.
+    Such an event waits until a run can count it as clean. Only changed events have ``updated_at``.
     """
     is_sound = is_clean(run.run_at, waived="clock").alias("is_sound")
-    new = run.events.select("source_medium", "session_id", "event_name", "event_ts", is_sound)
+    new = run.changes.select("source_medium", "session_id", "event_name", "event_ts", is_sound, "change")
     events = (
         materialize(new, "increment")
         .withColumn("updated_at", moment(run.run_at))
@@ -156,13 +201,12 @@ def _mark_due_events(run: Increment) -> DataFrame:
     )
     is_due = gate_conditions(run.run_at)["clock"]
     run.store("waiting", events.where(F.col("is_sound") & ~is_due).select(*new.columns))
-    return with_session_flags(events, F.col("is_sound") & is_due)
+    return with_session_flags(events, F.col("is_sound") & is_due).where("is_clean OR updated_at IS NOT NULL")
 
 
-def _new_sessions(run: Increment, marked: DataFrame) -> DataFrame:
-    """Remember which counts each session has entered, so that one that continues is not added twice."""
-    entries = session_entries(marked)
-    new_entries = run.store("sessions", unseen(entries, run.all_state("sessions", entries.schema), entries.columns))
-    return new_entries.groupBy("channel_key").agg(
-        *(F.count_if(F.col("measure") == name).alias(name) for name in SESSION_COUNTS)
+def _changed_sessions(run: Increment, marked: DataFrame) -> DataFrame:
+    """A session enters a count with the first event that qualifies it, and leaves it with the last."""
+    sessions = _tally(run, "sessions", session_measures(marked, "change"))
+    return sessions.groupBy("channel_key").agg(
+        *(total("entered", F.col("measure") == name).alias(name) for name in SESSION_COUNTS)
     )

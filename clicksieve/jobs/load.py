@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructType
 
+from clicksieve.jobs.compaction import finish_compaction
 from clicksieve.operators import feed
 from clicksieve.operators.ordering import assign_ids
 from clicksieve.operators.skew import join_lookup
 from clicksieve.schemas import EVENTS, FEED, LEDGER
-from clicksieve.sources.event_table import CLEAN_UP, PARTITIONS, RESTATES, STORED_EVENTS, EventTable, log_path
+from clicksieve.sources.event_table import CLEAN_UP, PARTITIONS, REPLACED, RESTATES, STORED_EVENTS, EventTable, log_path
 from clicksieve.sources.storage import exists, make_folder, materialize, publishing, scratch_scope
 from clicksieve.sources.tables import commit_path, last_commit, read_table, rewrite_partitions, writer
 
@@ -58,21 +59,24 @@ def load_batches(
 def merge_batches(spark: SparkSession, feed_path: str, table_path: str, seed_path: str | None = None) -> DataFrame:
     """Upsert the waiting batches by event id, so that resent events correct rows instead of doubling them.
 
-    Only the partitions that hold a corrected row are rewritten. Returns every line that a merge has
-    used, with its ``action`` and the row as it is now stored.
+    Only the partitions that hold a corrected row are rewritten, and the commit's log keeps the rows' former
+    values for incremental jobs to retract. Returns every line that a merge has used, with its ``action`` and
+    the row as it is now stored.
     """
     table = _open_table(spark, table_path, seed_path)
     lines = _waiting_lines(table, feed_path)
     if not lines.isEmpty():
         with table.next_commit() as (folder, after_id):
             changes = feed.merge_changes(table.read(STORED_EVENTS), feed.accepted_lines(lines), after_id)
-            old_partition = F.struct(*(f"old.{name}" for name in PARTITIONS))
-            changes = materialize(changes.withColumn("old", old_partition), "changes")
+            changes = materialize(changes, "changes")
             new_rows = changes.where(F.col("action") != "UNCHANGED")
             writer(new_rows.select(*EVENTS.names), "event_date").mode("append").parquet(folder)
-            changes.select(*feed.LINE_KEY, "action", "id", "old.*").write.parquet(log_path(folder, "merged"))
+            old_partition = (f"old.{name}" for name in PARTITIONS)
+            changes.select(*feed.LINE_KEY, "action", "id", *old_partition).write.parquet(log_path(folder, "merged"))
             _record_batches(lines, new_rows, folder)
-            if not changes.where(F.col("action") == "UPDATED").isEmpty():
+            replaced = changes.where(F.col("action") == "UPDATED").select("old.*")
+            if not replaced.isEmpty():
+                replaced.write.parquet(log_path(folder, REPLACED))
                 make_folder(spark, log_path(folder, RESTATES))
         _finish_merge(table)
     used = table.log("merged", MERGE_LOG).drop(*PARTITIONS)
@@ -98,6 +102,7 @@ def compact_events(spark: SparkSession, table_path: str, compacted_path: str) ->
     if exists(spark, compacted_path):
         raise FileExistsError(f"{compacted_path} exists already")
     table = EventTable(spark, table_path)
+    finish_compaction(table)
     _finish_merge(table)
     with publishing(spark, commit_path(compacted_path, last_commit(spark, table_path) + 1)) as folder:
         writer(table.read(), "event_date").mode("append").parquet(folder)
@@ -108,6 +113,7 @@ def compact_events(spark: SparkSession, table_path: str, compacted_path: str) ->
 def _open_table(spark: SparkSession, table_path: str, seed_path: str | None) -> EventTable:
     table = EventTable(spark, table_path)
     table.create(seed_path)
+    finish_compaction(table)
     _finish_merge(table)
     return table
 

@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicksieve.functions.events import ingest_date
 from clicksieve.jobs import load
 from clicksieve.jobs.cleanse import publish_audited_batches
+from clicksieve.jobs.compaction import compact_days, events_with_files
+from clicksieve.jobs.incremental import update_figures
 from clicksieve.jobs.refresh import Locations, full_refresh
 from clicksieve.operators import feed, ordering
 from clicksieve.operators.feed_mending import repair_suggestions
 from clicksieve.operators.impact import daily_contents
+from clicksieve.operators.skew import join_lookup
 from clicksieve.plans.inputs import AS_OF, event_feed, events_path, feed_path, history_path, web_events
-from clicksieve.sources.storage import scratch_folder
-from clicksieve.sources.tables import highest_id, read_events, replace_table
+from clicksieve.schemas import EVENTS
+from clicksieve.session import shuffle_partitions
+from clicksieve.sources.event_table import EventTable
+from clicksieve.sources.storage import materialize, scratch_folder
+from clicksieve.sources.tables import commit_path, highest_id, read_events, replace_table, stack
 
 
 def _new_table(spark: SparkSession) -> str:
@@ -79,6 +90,45 @@ def event_date_partitioning(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_contents(replace_table(web_events(spark, data_dir), _new_table(spark), "event_date"))
 
 
+def event_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events after the small files of daily loads are compacted, each with the lowest id in its file."""
+    table = _new_table(spark)
+    _store_by_day_of_arrival(web_events(spark, data_dir), commit_path(table, 0))
+    compact_days(spark, table)
+    events = events_with_files(spark, table)
+    files = events.groupBy("file").agg(F.min("id").alias("file_first_id"))
+    return join_lookup(events, files, ["file"], "id").select(*EVENTS.names, "file_first_id")
+
+
+def _store_by_day_of_arrival(events: DataFrame, path: str) -> None:
+    """Write each day's arrivals in tasks of their own, and so into separate files of their reporting days."""
+    days = [day for (day,) in events.select(ingest_date()).distinct().collect()]
+    if days:
+        tasks_per_day = max(shuffle_partitions(events.sparkSession) // len(days), 1)
+        first_task = (F.array_position(F.lit(days), ingest_date()).cast("int") - 1) * tasks_per_day
+        task = first_task + F.pmod(F.hash("id"), F.lit(tasks_per_day))
+        events = events.repartitionById(len(days) * tasks_per_day, task)
+    events.write.partitionBy("event_date").parquet(path)
+
+
+def change_driven_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit and mart counts as ``stored``, and updated from the changes once the feed is ``loaded`` or ``merged``."""
+
+    def before_and_after(apply_feed: Callable[[SparkSession, str, str], DataFrame]) -> tuple[DataFrame, DataFrame]:
+        table, root = _new_table(spark), scratch_folder(spark, "figures")
+        EventTable(spark, table).create(events_path(data_dir))
+        before = materialize(update_figures(spark, table, root, AS_OF), "figures")
+        apply_feed(spark, feed_path(data_dir), table)
+        return before, update_figures(spark, table, root, AS_OF)
+
+    # The two tables share nothing, so their jobs run side by side.
+    with ThreadPoolExecutor(2) as pool:
+        jobs = load.load_batches, load.merge_batches
+        (stored, loaded), (_, merged) = pool.map(inheritable_thread_target(spark)(before_and_after), jobs)
+    scenarios = {"stored": stored, "loaded": loaded, "merged": merged}
+    return stack(figures.select(F.lit(name).alias("scenario"), "*") for name, figures in scenarios.items())
+
+
 def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of a whole refresh: load, audit, mart and export."""
     folder = scratch_folder(spark, "refresh")

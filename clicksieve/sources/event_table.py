@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from clicksieve.schemas import EVENTS, LEDGER
-from clicksieve.sources.storage import exists, list_names, make_folder, publishing
+from clicksieve.sources.storage import exists, has_staged_rows, list_names, make_folder, publishing
 from clicksieve.sources.tables import (
     append_commit,
     commit_path,
@@ -29,6 +29,9 @@ STORED_EVENTS = StructType([*EVENTS, StructField("commit", IntegerType())])
 # In a commit's log: the mark that it holds rows of earlier commits anew, and the journal of their removal there.
 RESTATES, CLEAN_UP = "restates", "clean-up"
 
+# In a merge's log: the rows that it corrected as they were before, each with the commit that held it.
+REPLACED = "replaced"
+
 
 def log_path(commit_folder: str, name: str) -> str:
     """Where a commit keeps one of its logs. Readers of the table skip folders that start with ``_``."""
@@ -75,10 +78,23 @@ class EventTable:
             make_folder(self.spark, log_path(folder, f"ids-after/{after_id}"))
             yield folder, after_id
 
-    def restates_rows(self, after_commit: int) -> bool:
-        """Whether a later commit has corrected or copied rows, and not only added some."""
-        later = range(after_commit + 1, last_commit(self.spark, self.path) + 1)
-        return any(exists(self.spark, log_path(commit_path(self.path, number), RESTATES)) for number in later)
+    def commits_with(self, name: str, numbers: Iterable[int]) -> list[int]:
+        """Those of the numbered commits whose log has this entry."""
+        return [number for number in numbers if exists(self.spark, log_path(commit_path(self.path, number), name))]
+
+    def replaced_rows(self, merges: Sequence[int]) -> DataFrame:
+        """The former versions of the rows that the numbered commits have corrected."""
+        logs = [log_path(commit_path(self.path, number), REPLACED) for number in merges]
+        return self.spark.read.schema(STORED_EVENTS).parquet(*logs) if logs else empty_table(self.spark, STORED_EVENTS)
+
+    def compaction_journal(self) -> str:
+        """The path prefix of the compaction that is under way, or else of the next one."""
+        folder = f"{self.path}/_compactions"
+        return f"{folder}/{len(list_names(self.spark, f'{folder}/*-finished'))}"
+
+    def has_unfinished_compaction(self) -> bool:
+        """Whether a compaction has staged rows that may be missing from their folders."""
+        return has_staged_rows(self.spark, f"{self.compaction_journal()}-rows-")
 
     def has_unfinished_merge(self) -> bool:
         """Whether the old versions of rows that the newest commit has corrected may still be there."""

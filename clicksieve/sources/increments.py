@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampNTZType
 
 from clicksieve.functions.times import MICROSECOND, moment, utc
-from clicksieve.sources.event_table import STORED_EVENTS, EventTable
+from clicksieve.sources.event_table import REPLACED, RESTATES, STORED_EVENTS, EventTable
 from clicksieve.sources.storage import publishing
 from clicksieve.sources.tables import commit_path, empty_table, last_commit, overwrite, read_table, single_row
 
@@ -63,11 +63,13 @@ def last_state(spark: SparkSession, table: str, name: str, schema: StructType) -
 class Increment:
     """A run in progress. Whatever is written to ``folder`` is committed together.
 
-    After a merge has corrected rows that were counted already, a run ``starts_over``: it finds no state,
-    and its events are all that are due. ``new_records`` counts only those that no earlier run had.
+    ``events`` are the rows to count, and ``replaced`` those that were counted and have been corrected since.
+    A run that ``starts_over`` finds no state, and its events are all that are due. ``new_records`` counts only
+    those that no earlier run had in any version.
     """
 
     events: DataFrame
+    replaced: DataFrame
     new_records: int
     run_at: datetime
     table: str
@@ -80,6 +82,11 @@ class Increment:
         """Whether the state of earlier runs is void."""
         return self.first_state == self.number
 
+    @property
+    def changes(self) -> DataFrame:
+        """The events with a ``change`` of 1, and the replaced rows with one of -1."""
+        return self.events.selectExpr("*", "1L AS change").union(self.replaced.selectExpr("*", "-1L"))
+
     def last_state(self, name: str, schema: StructType) -> DataFrame:
         """What the previous run stored under this name."""
         spark = self.events.sparkSession
@@ -101,25 +108,36 @@ class Increment:
 
 @contextmanager
 def next_increment(
-    spark: SparkSession, events_path: str, table: str, run_at: datetime | None = None, drain: bool = True
+    spark: SparkSession,
+    events_path: str,
+    table: str,
+    run_at: datetime | None = None,
+    drain: bool = True,
+    retracts: bool = False,
 ) -> Iterator[Increment | None]:
     """Yield a run over the unread events ingested before ``run_at``, or with ``drain`` over all of them.
 
-    Yields None if ``run_at`` is not past the last run's clock, so that a repeated run changes nothing.
-    A job that has no clock leaves it out, and always gets a run.
+    Yields None if ``run_at`` is before the last run's clock, or equals it and the events have no new commit,
+    so that a repeated run changes nothing. A job that has no clock leaves it out, and always gets a run.
+    A job that ``retracts`` is given the rows that merges have replaced; any other starts over after a
+    correction. Every job starts over on a copy of its event table.
     """
-    last = _Cursor(*last_state(spark, table, "cursor", _CURSOR).first() or ())
+    last, newest = _Cursor(*last_state(spark, table, "cursor", _CURSOR).first() or ()), last_commit(spark, events_path)
     run_at = utc(run_at) if run_at else last.run_at + MICROSECOND
-    if run_at <= last.run_at:
+    if (run_at, newest) <= (last.run_at, last.newest_commit):
         yield None
         return
 
     source, number, counted = EventTable(spark, events_path), last_commit(spark, table) + 1, last.records
-    newest = last_commit(spark, events_path)
     if source.has_unfinished_merge():
         raise RuntimeError(f"a merge into {events_path} has not finished; run it again first")
-    if number and source.restates_rows(last.newest_commit):
-        last = _Cursor(read_until=last.read_until, first_state=number)
+    if source.has_unfinished_compaction():
+        raise RuntimeError(f"a compaction of {events_path} has not finished; run it again first")
+    restating = source.commits_with(RESTATES, range(last.newest_commit + 1, newest + 1)) if number else []
+    if restating and not (retracts and source.commits_with(REPLACED, restating) == restating):
+        last, restating = _Cursor(read_until=last.read_until, first_state=number), []
+    # A version that was corrected before any run had read it was never counted.
+    replaced = source.replaced_rows(restating).where(~last.is_unread()).drop("commit")
 
     # Spark cannot skip Parquet data by a zoneless timestamp. So finished commits are pruned, if the table
     # has commits, and the new events' range of ids lets the run's own scans skip all other row groups.
@@ -135,11 +153,11 @@ def next_increment(
         F.greatest(F.max("id"), F.lit(last.highest_id)).alias("highest_id"),
     ).first()
     events = unread.where(is_due & F.col("id").between(found.first_id, found.last_id)).drop("commit")
-    records = last.records + found.records
+    records = last.records + found.records - (replaced.count() if restating else 0)
     cursor = _Cursor(run_at, found.read_until, found.open_commit, newest, found.highest_id, records, last.first_state)
 
     with publishing(spark, commit_path(table, number)) as folder:
-        run = Increment(events, records - counted, run_at, table, folder, number, last.first_state)
+        run = Increment(events, replaced, records - counted, run_at, table, folder, number, last.first_state)
         yield run
         columns = (moment(value) if isinstance(value, datetime) else F.lit(value).cast("long") for value in cursor)
         run.store("cursor", single_row(spark, **dict(zip(cursor._fields, columns))))

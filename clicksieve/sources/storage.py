@@ -113,6 +113,11 @@ def staged_rows(spark: SparkSession, prefix: str, rows: Callable[[], DataFrame])
     discard()
 
 
+def has_staged_rows(spark: SparkSession, prefix: str) -> bool:
+    """Whether a failed :func:`staged_rows` block has left its copy under this prefix."""
+    return bool(list_names(spark, f"{prefix}*/_complete"))
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

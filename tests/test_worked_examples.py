@@ -84,10 +84,10 @@ def test_a_visitor_joins_the_cohort_of_the_first_event_that_each_scenario_sees(r
 def test_report_covers_every_row_at_the_latest_time_whichever_run_wrote_it(run):
     history = [audit_row(1), audit_row(2, run_at=datetime(2024, 1, 31), violations=4, status="FAIL")]
     found = run("audit_and_report", SHOP, audit_history=history)
-    assert [row[7] for row in found if row[0] == "detail"] == [6, 4, 7, 8, 3, 9, 5, 10, 12, 2, 13, 11]
+    assert [row[7] for row in found if row[0] == "detail"] == [6, 8, 4, 7, 3, 9, 5, 10, 12, 2, 13, 11]
     assert [(row[1], *row[3:8]) for row in found if row[0] == "summary"] == [
-        (1, "HIGH", "FAIL", 1, 1, None),
-        (2, "HIGH", "PASS", 3, 0, None),
+        (1, "HIGH", "FAIL", 2, 2, None),
+        (2, "HIGH", "PASS", 2, 0, None),
         (3, "MEDIUM", "FAIL", 2, 2, None),
         (4, "MEDIUM", "PASS", 3, 0, None),
         (5, "LOW", "FAIL", 2, 5, None),
