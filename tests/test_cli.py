@@ -48,6 +48,13 @@ def test_audit_runs_a_rule_table(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "history")).select("violations", "status").collect() == [(1, "FAIL")]
 
 
+def test_audit_can_end_with_a_report(tmp_path, capsys):
+    events = write_rows(tmp_path / "events.parquet", [event(1)])
+    cli.main(["audit", f"--events={events}", f"--history={tmp_path / 'history'}", "--report"])
+    reported = capsys.readouterr().out
+    assert (reported.count("detail"), reported.count("summary")) == (11, 3)
+
+
 def test_query_command_writes_its_result(spark, sample_dir, tmp_path):
     cli.main(["query", "record_totals", f"--data={sample_dir}", f"--output={tmp_path / 'result'}"])
     assert_matches_statement(spark.read.parquet(str(tmp_path / "result")), "record_totals", sample_dir)
