@@ -85,11 +85,9 @@ class Index:
         rarity = corpus.rarity(sorted_terms[self.list_starts]).astype(np.float32)
         weights = rarity[self.list_of] * counts * (_SATURATION + 1) / (counts + damping[owners])
         self.listed_documents, self.listed_weights = owners[by_term], weights[by_term]
-        self.query_weights = weights * (self.list_sizes > 1)[self.list_of]
 
-    def scores_for(self, document: int, query_terms: int) -> np.ndarray:
-        """Every document's score for the weightiest terms that the given one shares with any other."""
-        own = slice(self.edges[document], self.edges[document + 1])
-        lists = self.list_of[own][np.argsort(-self.query_weights[own], kind="stable")[:query_terms]]
+    def scores_for(self, document: int) -> np.ndarray:
+        """Every document's score for all the terms of the given one."""
+        lists = self.list_of[self.edges[document] : self.edges[document + 1]]
         entries = ranges(self.list_starts[lists], self.list_sizes[lists])
         return np.bincount(self.listed_documents[entries], self.listed_weights[entries], self.size)

@@ -44,12 +44,11 @@ _ROW_SIZE = 512
 
 @dataclass(frozen=True)
 class Packing:
-    """The length of a sequence, the id that ends a document, and the sizes of a shard, in bytes, and a query."""
+    """The length of a sequence, the id that ends a document, and the size of a shard in bytes."""
 
     window: int = 1024
     end_id: int = 0
     shard_size: int = 8 << 20
-    query_terms: int = 32
 
 
 def pack(
@@ -111,7 +110,7 @@ def fill_order(index: Index, lengths: np.ndarray, contents: np.ndarray, packing:
         becomes_seed = not filled or filled + lengths[chosen] >= packing.window or scores[chosen] <= 0
         barred[chosen] = scores[chosen] = -np.inf
         if becomes_seed:
-            scores = barred + index.scores_for(chosen, packing.query_terms)
+            scores = barred + index.scores_for(chosen)
         np.minimum(scores, -1.0, out=scores, where=contents == contents[chosen])
         filled = (filled + lengths[chosen]) % packing.window
     return order

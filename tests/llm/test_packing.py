@@ -85,7 +85,13 @@ def test_scores_equal_the_bm25_formula():
         return math.log(1 + (20 - holding + 0.5) / (holding + 0.5)) * count * 2.2 / (count + damping)
 
     expected = [sum(weight(term, document) for term in set(words[3])) for document in words]
-    assert index_of(texts).scores_for(3, query_terms=100) == pytest.approx(expected, rel=1e-5)
+    assert index_of(texts).scores_for(3) == pytest.approx(expected, rel=1e-5)
+
+
+def test_the_commonest_term_of_a_long_seed_still_finds_a_neighbour():
+    rare = " ".join(f"rare{number} rare{number}" for number in range(200))
+    scores = index_of([f"{rare} common", rare, "common ant", "common bee", "cow"]).scores_for(0)
+    assert (scores > 0).tolist() == [True, True, True, True, False]
 
 
 def test_a_seed_takes_its_best_unused_neighbours_and_the_overflow_seeds_the_next_window():
