@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import io
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +20,12 @@ FREQUENCY_SLOTS = 1 << 18
 _TERM_BITS, _COUNT_BITS = 24, 8
 _MAX_COUNT = (1 << _COUNT_BITS) - 1
 
+QUERIES_AT_ONCE = 128
+
+# A term is scored by a matrix product if it links over this share of all pairs of a query and a document,
+# and fills this share of its row of the matrix. The others are scored list by list.
+_DENSE_PAIRS, _DENSE_DOCUMENTS = 1 / 512, 1 / 64
+
 _SATURATION, _LENGTH_EFFECT = 1.2, 0.75
 _TERM_BYTES = bytes(byte if byte >= 128 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 
@@ -65,29 +74,84 @@ class CorpusStatistics:
         return np.log1p((self.documents - holding + 0.5) / (holding + 0.5))
 
 
+class Queries(NamedTuple):
+    """The distinct ``terms`` of many queries, their ``members`` as positions there, and the ``edges`` of each query."""
+
+    terms: np.ndarray
+    members: np.ndarray
+    edges: np.ndarray
+
+    @classmethod
+    def of(cls, queries: Sequence[np.ndarray]) -> Queries:
+        terms, members = np.unique(np.concatenate(queries), return_inverse=True)
+        return cls(terms, members.astype(np.int32), np.cumsum([0, *map(len, queries)]))
+
+
+class PostingLists(NamedTuple):
+    """A shard's sorted ``terms``, the ``sizes`` of their lists, and the ``documents`` and ``weights`` listed."""
+
+    terms: np.ndarray
+    sizes: np.ndarray
+    documents: np.ndarray
+    weights: np.ndarray
+
+    def to_bytes(self) -> bytes:
+        stream = io.BytesIO()
+        for part in self:
+            np.save(stream, part)
+        return stream.getvalue()
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> PostingLists:
+        stream = io.BytesIO(data)
+        return cls(*(np.load(stream) for _ in cls._fields))
+
+    def scores(self, queries: Queries, wanted: np.ndarray) -> Iterator[np.ndarray]:
+        """For each block of queries, a row for each with the scores of the ``wanted`` documents for all its terms."""
+        n_queries, n_documents = len(queries.edges) - 1, int(wanted.sum())
+        kept = np.flatnonzero(wanted[self.documents])
+        documents, weights = (np.cumsum(wanted) - 1)[self.documents[kept]], self.weights[kept]
+        edges = np.searchsorted(kept, np.append(0, np.cumsum(self.sizes)))
+        starts, ends = (edges[np.searchsorted(self.terms, queries.terms, side)] for side in ("left", "right"))
+        sizes = ends - starts
+
+        pairs = sizes * np.bincount(queries.members, minlength=len(sizes))
+        is_dense = (pairs > _DENSE_PAIRS * n_queries * n_documents) & (sizes > _DENSE_DOCUMENTS * n_documents)
+        row_of, entries = np.cumsum(is_dense) - 1, ranges(starts[is_dense], sizes[is_dense])
+        matrix = np.zeros((is_dense.sum(), n_documents), np.float32)
+        matrix[np.repeat(row_of[is_dense], sizes[is_dense]), documents[entries]] = weights[entries]
+        sizes[is_dense] = 0
+
+        for first in range(0, n_queries, QUERIES_AT_ONCE):
+            block = range(first, min(first + QUERIES_AT_ONCE, n_queries))
+            asked, scores = (np.zeros((len(block), width), np.float32) for width in matrix.shape)
+            for row, query in enumerate(block):
+                own = queries.members[queries.edges[query] : queries.edges[query + 1]]
+                asked[row, row_of[own[is_dense[own]]]] = 1
+                entries = ranges(starts[own], sizes[own])
+                scores[row] = np.bincount(documents[entries], weights[entries], n_documents)
+            yield scores + asked @ matrix
+
+
 class Index:
     """Posting lists over a shard's documents, which are numbered from 0 and also serve as the queries."""
 
     def __init__(self, postings: np.ndarray, edges: np.ndarray, corpus: CorpusStatistics) -> None:
         self.size, self.edges = len(edges) - 1, edges
-        owners = np.repeat(np.arange(self.size, dtype=np.int32), np.diff(edges))
+        owners = np.repeat(np.arange(self.size, dtype=np.min_scalar_type(self.size)), np.diff(edges))
         counts = counts_in(postings).astype(np.float32)
         relative_lengths = np.bincount(owners, counts, self.size) / max(corpus.mean_length, 1)
         damping = (_SATURATION * (1 - _LENGTH_EFFECT + _LENGTH_EFFECT * relative_lengths)).astype(np.float32)
 
-        numbered = np.sort(terms_in(postings).astype(np.int64) << 32 | np.arange(len(postings)))
-        sorted_terms, by_term = numbered >> 32, numbered & 0xFFFFFFFF
-        self.list_starts = np.flatnonzero(np.diff(sorted_terms, prepend=-1))
-        self.list_sizes = np.diff(self.list_starts, append=len(postings))
-        self.list_of = np.empty(len(postings), np.int32)
-        self.list_of[by_term] = np.repeat(np.arange(len(self.list_starts), dtype=np.int32), self.list_sizes)
-
-        rarity = corpus.rarity(sorted_terms[self.list_starts]).astype(np.float32)
+        terms, self.list_of, sizes = np.unique(terms_in(postings), return_inverse=True, return_counts=True)
+        by_term = np.sort(self.list_of << 32 | np.arange(len(postings))) & 0xFFFFFFFF
+        rarity = corpus.rarity(terms).astype(np.float32)
         weights = rarity[self.list_of] * counts * (_SATURATION + 1) / (counts + damping[owners])
-        self.listed_documents, self.listed_weights = owners[by_term], weights[by_term]
+        self.lists = PostingLists(terms, sizes.astype(np.int32), owners[by_term], weights[by_term])
+        self.list_starts = np.cumsum(sizes) - sizes
 
     def scores_for(self, document: int) -> np.ndarray:
         """Every document's score for all the terms of the given one."""
-        lists = self.list_of[self.edges[document] : self.edges[document + 1]]
-        entries = ranges(self.list_starts[lists], self.list_sizes[lists])
-        return np.bincount(self.listed_documents[entries], self.listed_weights[entries], self.size)
+        own = self.list_of[self.edges[document] : self.edges[document + 1]]
+        entries = ranges(self.list_starts[own], self.lists.sizes[own])
+        return np.bincount(self.lists.documents[entries], self.lists.weights[entries], self.size)

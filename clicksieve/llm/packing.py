@@ -5,10 +5,11 @@ Language Model Pre-Training", 2024). The document that opens a window is its *se
 returns the seed's unused neighbours, best first, until the window is full. The one that overflows
 continues in the next window and is its seed.
 
-The index is sharded so that a task holds one shard and alone knows which of its documents are used.
-A document's *topic* is the MinHash of its terms, which similar texts tend to share. Shards are equal
-stretches of the corpus in topic order, so related texts meet, and a topic of any size is split. One
-pass gathers the fixed-size statistics for that and for BM25; the tokens are then shuffled once.
+Every seed searches the whole corpus with all its terms, so the work grows with the square of the number
+of documents. The index is stored in shards: equal stretches of the corpus in the order of *topics*, the
+MinHashes of the texts' terms, so that a shard's texts share much of their vocabulary. Many lanes of
+windows are filled side by side, and their seeds go to all shards together. The submitting process decides
+which lane gets a document, and holds a few numbers for each. A corpus of one shard is one lane in one task.
 """
 
 from __future__ import annotations
@@ -21,19 +22,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from clicksieve.llm.arrays import in_portions, join_rows, split_rows
 from clicksieve.llm.bm25 import FREQUENCY_SLOTS, CorpusStatistics, Index, counts_in, postings_of, terms_in
 from clicksieve.llm.expressions import text_or_empty
+from clicksieve.llm.frames import run_steps
+from clicksieve.llm.lanes import fill_lanes
+from clicksieve.llm.neighbours import best_neighbours
 from clicksieve.llm.tokens import Encoder
-from clicksieve.session import shuffle_partitions
+from clicksieve.sources.storage import materialize
 
 _TOPICS = 1 << 16
 _SEQUENCE_BITS = 32
-_TASKS_PER_PARTITION = 4
+
+# More lanes need fewer searches. There is one for so many bytes of a shard, until a search has this many seeds.
+_LANE_SIZE, _SEEDS_PER_SEARCH = 1 << 16, 2048
+
+# The order in which documents are numbered.
+_ORDER = [(name, "ascending") for name in ("place", "content", "row")]
 
 # Bytes of text per step. Finding terms is fastest within the CPU's cache; the encoder gains from many words at once.
 _AT_ONCE, _ENCODED_AT_ONCE = 1 << 18, 8 << 20
@@ -44,11 +53,19 @@ _ROW_SIZE = 512
 
 @dataclass(frozen=True)
 class Packing:
-    """The length of a sequence, the id that ends a document, and the size of a shard in bytes."""
+    """The length of a sequence, the id that ends a document, and the size of a shard in bytes.
+
+    A search fetches ``hits_at_once`` neighbours for each seed. A seed that needs more is searched again.
+    """
 
     window: int = 1024
     end_id: int = 0
     shard_size: int = 8 << 20
+    hits_at_once: int = 1024
+
+    def __post_init__(self) -> None:
+        if self.hits_at_once < 1:
+            raise ValueError("a search must fetch at least one hit")
 
 
 def pack(
@@ -58,7 +75,7 @@ def pack(
 
     The columns are the id, ``start`` and ``length`` within the document's ``doc_tokens``, ``sequence_id``,
     ``offset`` within the sequence, and ``ids`` as little-endian 32-bit integers. Every token lies in
-    exactly one piece. Sequences are full, except that what is left of a shard is cut into lengths that
+    exactly one piece. Sequences are full, except that the rest of each shard is cut into lengths that
     are powers of two, which batch without padding. Sequence ids have gaps.
 
     A null or empty text is its end id alone, and a long one fills as many sequences as it takes. Null ids
@@ -66,28 +83,9 @@ def pack(
     Other columns are ignored, and an empty table gives no rows. Unless rows repeat, the result does not
     depend on how the input is partitioned.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.make_valid_utf8(text_or_empty(text_col)).alias("text"))
-    id_type, token_type = rows.schema["id"].dataType.simpleString(), Encoder(tokenizer).id_type
-    corpus, topic_sizes = _gather_statistics(rows)
-    # A worker keeps a broadcast value from task to task, and with it the words that its encoder knows.
-    shared = spark.sparkContext.broadcast({"tokenizer": tokenizer})
-
-    def prepare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if "encoder" not in shared.value:
-            shared.value["encoder"] = Encoder(shared.value["tokenizer"])
-        return _prepare(batches, shared.value["encoder"], topic_sizes, packing)
-
-    def pack_shard(shard: pa.Table) -> pa.Table:
-        return _pack_shard(shard, corpus, token_type, packing)
-
-    prepared = rows.withColumn("draw", F.xxhash64("id", "text")).mapInArrow(
-        prepare, f"id {id_type}, shard int, place double, tokens binary, postings binary"
-    )
-    tasks = min(int(topic_sizes.sum()) // packing.shard_size + 1, _TASKS_PER_PARTITION * shuffle_partitions(spark))
-    shards = prepared.repartitionById(tasks, "shard").groupBy("shard")
-    pieces = f"id {id_type}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
-    return shards.applyInArrow(pack_shard, pieces).withColumnRenamed("id", id_col)
+    pieces = run_steps(docs.sparkSession, lambda: _pack(rows, tokenizer, packing), "packing")
+    return pieces.withColumnRenamed("id", id_col)
 
 
 def assemble(pieces: DataFrame) -> DataFrame:
@@ -99,7 +97,7 @@ def assemble(pieces: DataFrame) -> DataFrame:
 
 
 def fill_order(index: Index, lengths: np.ndarray, contents: np.ndarray, packing: Packing) -> list[int]:
-    """The order in which a shard's documents fill its windows. Equal ``contents`` mark copies.
+    """The order in which an index's documents fill one lane. Equal ``contents`` mark copies.
 
     Ties go to the earliest. If a seed has no neighbour left, the earliest unused document takes its place.
     """
@@ -116,6 +114,77 @@ def fill_order(index: Index, lengths: np.ndarray, contents: np.ndarray, packing:
     return order
 
 
+def _pack(rows: DataFrame, tokenizer: str, packing: Packing) -> DataFrame:
+    id_type, token_type = rows.schema["id"].dataType.simpleString(), Encoder(tokenizer).id_type
+    corpus, topic_sizes = _gather_statistics(rows)
+    n_shards = int(topic_sizes.sum()) // packing.shard_size + 1
+    # A worker keeps a broadcast value from task to task, and with it the words that its encoder knows.
+    shared = rows.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
+
+    def prepare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["tokenizer"])
+        return _prepare(batches, shared.value["encoder"], topic_sizes, packing)
+
+    def cut(lanes: pa.Table) -> pa.Table:
+        return _cut_lanes(lanes, token_type, packing.window)
+
+    def pack_alone(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by(_ORDER)
+        index = Index(*_postings_in(shard), corpus)
+        order = fill_order(index, shard["length"].to_numpy(), shard["content"].to_numpy(), packing)
+        return cut(shard.append_column("lane", shard["shard"]).append_column("turn", [np.argsort(order)]))
+
+    columns = f"id {id_type}, shard int, place double, content long, length long, tokens binary, postings binary"
+    hashed = rows.withColumns({"draw": F.xxhash64("id", "text"), "content": F.xxhash64("text")})
+    prepared = hashed.mapInArrow(prepare, columns).withColumn("row", F.monotonically_increasing_id())
+    pieces = f"id {id_type}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+    if n_shards == 1:
+        return _by_shard(prepared, 1).applyInArrow(pack_alone, pieces)
+    prepared = materialize(prepared, "prepared")
+    dealt = prepared.select("row", "id", "tokens").join(_deal(prepared, corpus, n_shards, packing), "row")
+    return _by_shard(dealt.withColumn("shard", F.col("lane") % n_shards), n_shards).applyInArrow(cut, pieces)
+
+
+def _by_shard(rows: DataFrame, n_shards: int) -> GroupedData:
+    return rows.repartitionById(n_shards, "shard").groupBy("shard")
+
+
+def _postings_in(documents: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    postings, edges = join_rows(documents["postings"].combine_chunks())
+    return np.frombuffer(postings, np.uint32), edges // 4
+
+
+def _store_index(prepared: DataFrame, corpus: CorpusStatistics, sizes: np.ndarray) -> DataFrame:
+    """One row of posting lists for each shard, given the number of documents in each."""
+    firsts = np.cumsum(sizes) - sizes
+
+    def build(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
+        lists = Index(*_postings_in(shard.sort_by(_ORDER)), corpus).lists
+        return pa.table({"first": [firsts[key[0].as_py()]], "size": [len(shard)], "lists": [lists.to_bytes()]})
+
+    shards = _by_shard(prepared.drop("id", "tokens"), len(sizes))
+    return materialize(shards.applyInArrow(build, "first long, size long, lists binary"), "index")
+
+
+def _deal(prepared: DataFrame, corpus: CorpusStatistics, n_shards: int, packing: Packing) -> DataFrame:
+    """The ``lane`` that takes each ``row``, and at which ``turn``."""
+    listed = prepared.select("shard", "place", "content", "row", "length").toArrow().sort_by(_ORDER)
+    shards, rows, lengths, contents = (listed[name].to_numpy() for name in ("shard", "row", "length", "content"))
+    index = _store_index(prepared, corpus, np.bincount(shards))
+
+    def search(seeds: list[int], wanted: np.ndarray, depth: int) -> list[np.ndarray]:
+        asked = rows[seeds].tolist()
+        found = prepared.where(f"`row` IN ({','.join(map(str, asked))})").select("row", "postings").toArrow()
+        postings, edges = _postings_in(found)
+        terms = dict(zip(found["row"].to_pylist(), np.split(terms_in(postings), edges[1:-1])))
+        return best_neighbours(index, [terms[row] for row in asked], wanted, depth)
+
+    n_lanes = n_shards * max(min(packing.shard_size // _LANE_SIZE, _SEEDS_PER_SEARCH // n_shards), 1)
+    lanes, turns = fill_lanes(search, lengths, contents, n_lanes, packing.window, packing.hits_at_once)
+    return prepared.sparkSession.createDataFrame(pa.table({"row": rows, "lane": lanes, "turn": turns}))
+
+
 def _topics(postings: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Each text's smallest term hash, or 0 if it has no term."""
     return terms_in(np.append(postings, 0)[edges[:-1]]) % _TOPICS * (np.diff(edges) > 0)
@@ -163,32 +232,37 @@ def _prepare(
             topics, fractions = _topics(postings, edges), list(map(fraction, rows["draw"][portion].to_pylist()))
             places = topic_starts[topics] + topic_sizes[topics] * fractions
             placed = {"id": rows["id"][portion], "shard": (places // packing.shard_size).astype(np.int32)}
-            yield pa.record_batch(
-                placed | {"place": places, "tokens": tokens[portion], "postings": split_rows(postings, edges)}
-            )
-
-
-def _pack_shard(shard: pa.Table, corpus: CorpusStatistics, token_type: np.dtype, packing: Packing) -> pa.Table:
-    shard = shard.sort_by([("place", "ascending"), ("id", "ascending"), ("tokens", "ascending")])
-    tokens = shard["tokens"].to_pylist()
-    lengths = np.array(list(map(len, tokens))) // token_type.itemsize
-    contents = np.array(list(map(xxh3_64_intdigest, tokens)), np.uint64)
-    postings, edges = join_rows(shard["postings"].combine_chunks())
-    index = Index(np.frombuffer(postings, np.uint32), edges // 4, corpus)
-    order = np.array(fill_order(index, lengths, contents, packing))
-
-    stream = np.frombuffer(b"".join(tokens[document] for document in order), token_type).astype("<u4")
-    document_starts = np.cumsum(lengths[order]) - lengths[order]
-    sequence_starts = _sequence_starts(len(stream), packing.window)
-    cuts = np.union1d(document_starts, sequence_starts)
-    turn = np.searchsorted(document_starts, cuts, side="right") - 1
-    sequence = np.searchsorted(sequence_starts, cuts, side="right") - 1
+            lengths = pc.binary_length(tokens[portion]).to_numpy().astype(np.int64) // len(end)
+            placed |= {"place": places, "content": rows["content"][portion], "length": lengths}
+            yield pa.record_batch(placed | {"tokens": tokens[portion], "postings": split_rows(postings, edges)})
+
+
+def _cut_lanes(shard: pa.Table, token_type: np.dtype, window: int) -> pa.Table:
+    """The pieces of some lanes' full windows, and then those of their unfinished last windows, joined."""
+    shard = shard.sort_by([("lane", "ascending"), ("turn", "ascending")])
+    data, edges = join_rows(shard["tokens"].combine_chunks())
+    tokens, edges = np.frombuffer(data, token_type), edges // token_type.itemsize
+    lane_edges = edges[np.flatnonzero(np.diff(shard["lane"].to_numpy(), prepend=-1, append=-1))]
+    rest_starts = lane_edges[1:] - np.diff(lane_edges) % window
+
+    # A part is a document, or what lies of it before or within the rest of its lane.
+    part_edges = np.union1d(edges, rest_starts)
+    in_rest = part_edges[:-1] >= rest_starts[_containing(lane_edges, part_edges[:-1])]
+    order = np.argsort(in_rest, kind="stable")
+    sources, sizes = part_edges[order], np.diff(part_edges)[order]
+    stream = np.concatenate([tokens[source : source + size] for source, size in zip(sources, sizes)]).astype("<u4")
+
+    part_starts, sequence_starts = np.cumsum(sizes) - sizes, _sequence_starts(len(stream), window)
+    cuts = np.union1d(part_starts, sequence_starts)
+    part, sequence = _containing(part_starts, cuts), _containing(sequence_starts, cuts)
+    origins = sources[part] + cuts - part_starts[part]
+    document = _containing(edges, origins)
     return pa.table(
         {
-            "id": shard["id"].take(order[turn]),
-            "start": cuts - document_starts[turn],
+            "id": shard["id"].take(document),
+            "start": origins - edges[document],
             "length": np.diff(cuts, append=len(stream)),
-            "doc_tokens": lengths[order[turn]],
+            "doc_tokens": np.diff(edges)[document],
             "sequence_id": (shard["shard"][0].as_py() << _SEQUENCE_BITS) + sequence,
             "offset": cuts - sequence_starts[sequence],
             "ids": split_rows(stream, np.append(cuts, len(stream))),
@@ -196,6 +270,11 @@ def _pack_shard(shard: pa.Table, corpus: CorpusStatistics, token_type: np.dtype,
     )
 
 
+def _containing(starts: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Which of the stretches with these starts each position lies in."""
+    return np.searchsorted(starts, positions, side="right") - 1
+
+
 def _sequence_starts(n_tokens: int, window: int) -> np.ndarray:
     """Full windows, and then the powers of two that the rest adds up to."""
     full, rest = divmod(n_tokens, window)

@@ -1,7 +1,7 @@
 import math
 import zlib
 from collections import Counter, defaultdict
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from clicksieve.llm.bm25 import FREQUENCY_SLOTS, CorpusStatistics, Index, postings_of, terms_in
+from clicksieve.llm.bm25 import FREQUENCY_SLOTS, CorpusStatistics, Index, Queries, postings_of, terms_in
+from clicksieve.llm.lanes import fill_lanes
 from clicksieve.llm.packing import Packing, assemble, fill_order, pack
 from clicksieve.llm.queries import packed_sequences, read_documents
 from clicksieve.llm.tokens import Encoder, read_tokenizer
@@ -100,6 +101,61 @@ def test_a_seed_takes_its_best_unused_neighbours_and_the_overflow_seeds_the_next
     assert order == [0, 4, 3, 5, 1, 2]
 
 
+def test_a_seed_finds_its_only_neighbour_in_any_shard(spark, definition, ids_of):
+    """Each text shares one of its 21 words with just one other."""
+    texts = [" ".join([f"pair{n // 2}", *(f"own{n}x{word}" for word in range(20))]) for n in range(24)]
+    packing = Packing(window=max(len(ids_of(text)) for text in texts) * 24, shard_size=6000)
+    pieces = pack(documents(spark, enumerate(texts)), definition, packing).orderBy("sequence_id", "offset").collect()
+    order = [piece.doc_id for piece in pieces if piece.start == 0]
+    assert len({piece.sequence_id >> 32 for piece in pieces}) == 3
+    assert sum(one // 2 == other // 2 for one, other in pairwise(order)) == 12
+
+
+def test_blocks_of_queries_score_as_single_ones():
+    texts = ["", *(prose(number, 1 + number % 60, "a b c d e f g") for number in range(300))]
+    index, wanted = index_of(texts), np.arange(len(texts)) % 3 > 0
+    postings, edges = postings_of(pa.array([*texts, "unknown"]))
+    found = np.vstack(list(index.lists.scores(Queries.of(np.split(terms_in(postings), edges[1:-1])), wanted)))
+    np.testing.assert_allclose(found[:-1], [index.scores_for(n)[wanted] for n in range(len(texts))], rtol=1e-5)
+    assert not found[-1].any()
+
+
+@pytest.mark.parametrize(("n_lanes", "depth"), [(1, 1), (7, 1), (7, 500)])
+def test_a_lane_takes_the_best_of_all_unused_documents_however_few_hits_are_fetched(n_lanes, depth):
+    contents = np.arange(150) % 120
+    index, lengths = index_of([prose(text, 1 + text % 9, "a b c") for text in contents]), 2 + contents % 9
+
+    def search(seeds, wanted, asked):
+        scored = (index.scores_for(seed) * wanted for seed in seeds)
+        return [np.argsort(-scores, kind="stable")[: min(asked, np.count_nonzero(scores))] for scores in scored]
+
+    lanes, turns = fill_lanes(search, lengths, contents, n_lanes, 30, depth)
+    assert sorted(turns) == list(range(150))
+    taken, filled = defaultdict(list), Counter()
+    for document in np.argsort(turns):
+        lane, scores = lanes[document], np.zeros(150)
+        if taken[lane]:
+            is_open = (turns >= turns[document]) & ~np.isin(contents, contents[taken[lane]])
+            scores = index.scores_for(taken[lane][0]) * is_open
+        assert scores[document] == scores.max()
+        if not scores.any() or not filled[lane] or filled[lane] + lengths[document] >= 30:
+            taken[lane] = []
+        taken[lane].append(document)
+        filled[lane] = (filled[lane] + lengths[document]) % 30
+
+
+def test_lanes_that_end_within_a_window_lose_no_token_and_share_full_sequences(spark, definition, ids_of, monkeypatch):
+    monkeypatch.setattr("clicksieve.llm.packing._LANE_SIZE", 2000)
+    texts = [prose(n, n) for n in range(80)]
+    pieces = pack(documents(spark, enumerate(texts)), definition, Packing(64, shard_size=40_000)).collect()
+    found = defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        assert piece.start == len(found[piece.doc_id])
+        found[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert found == {n: [*ids_of(text), 0] for n, text in enumerate(texts)}
+    assert len(sequences_of(pieces, 64)) <= sum(map(len, found.values())) // 64 + 2 * 6
+
+
 def test_odd_rows_in_many_shards_make_the_round_trip(spark, definition, ids_of):
     rows = [*((n, prose(n, n)) for n in range(80)), *odd_rows()]
     packed = pack(with_clashing_columns(documents(spark, rows)), definition, Packing(100, 50256, shard_size=8000))
