@@ -8,6 +8,9 @@ from a threshold t, and neither loses a match:
 - A holds at least t / (2 - t) of B. So it holds one of the template's *cue words*, chosen such that
   too few bigrams are without any. Texts and passages that have no cue word are skipped.
 
+The same bounds limit the runs of lines and sentences. They are compared with the templates of which the
+whole text holds that much, and a run grows until it has too many bigrams for the largest of those.
+
 The templates are a constant of the plan, and the scan is one projection without a shuffle.
 """
 
@@ -34,6 +37,10 @@ _PARAGRAPH_BREAK = r"\n[ \t\r#*/;>-]*\n"
 _SENTENCE_BREAK = r"[.!?]\s"
 
 _TEMPLATE_TYPE = "array<struct<license:string,category:string,fewest:int,most:int,bigrams:array<string>>>"
+_RUNS_TYPE = "array<struct<first:int,bigrams:array<string>>>"
+_RUN_MATCHES_TYPE = (
+    "array<struct<first:int,last:int,size:int,match:struct<minus_dice:double,license:string,category:string>>>"
+)
 
 
 def scan_licenses(
@@ -47,7 +54,9 @@ def scan_licenses(
     stands alone, since it also heads many open licences.
 
     Passages are the whole text, its lines, its sentences, and runs of the paragraphs that consist
-    mostly of licence wording. Case, punctuation and comment marks are ignored.
+    mostly of licence wording. So is every run of consecutive lines or sentences, unless it overlaps one
+    of at least half its size that matches another licence better: a part of one licence can resemble
+    another. Case, punctuation and comment marks are ignored.
 
     A null or empty text, like any without a match, gets an empty array and nulls; a long one is scanned
     whole. Rows are scanned one by one, so repeated rows get equal results and an empty table gives none.
@@ -59,7 +68,7 @@ def scan_licenses(
 
     def best_matches(text: Column) -> Column:
         found = F.transform(F.filter(catalogue.passages(text), catalogue.has_cue), catalogue.best_match)
-        best_first = F.sort_array(F.array_distinct(F.array_compact(found)))
+        best_first = F.sort_array(F.array_distinct(F.concat(F.array_compact(found), catalogue.run_matches(text))))
         return F.when(catalogue.has_cue(text), best_first).otherwise(F.array())
 
     return with_fields(docs, bind(bind(_normalise(text_or_empty(text_col)), best_matches), _summarise))
@@ -80,11 +89,55 @@ def _normalise(text: Column) -> Column:
     return text
 
 
+def _pair_up(words: Column) -> Column:
+    return F.transform(F.slice(words, 2, F.size(words)), lambda word, at: F.concat_ws(" ", words[at], word))
+
+
 def _bigrams(passage: Column) -> Column:
-    def pair_up(words: Column) -> Column:
-        return F.transform(F.slice(words, 2, F.size(words)), lambda word, at: F.concat_ws(" ", words[at], word))
+    return F.array_distinct(bind(matches(passage, _WORD), _pair_up))
+
+
+def _extend(runs: Column, sentences: Column, at: Column, most: Column) -> Column:
+    """The runs that end with a sentence and have at most so many bigrams, given those that end before it.
+
+    Each holds the bigrams of the next, so two of one size are alike, and only the shorter is kept.
+    """
+
+    def add(own: Column) -> Column:
+        link = F.concat_ws(" ", F.element_at(sentences[at - 1], -1), sentences[at][0])
+        added = F.array_prepend(own, link)
+        longer = F.transform(runs, lambda run: record(first=run.first, bigrams=F.array_union(run.bigrams, added)))
+        return F.concat(longer, F.array(record(first=at, bigrams=own)))
+
+    def thin_out(grown: Column) -> Column:
+        def is_needed(run: Column, place: Column) -> Column:
+            is_alike = F.size(run.bigrams).eqNullSafe(F.array_size(F.get(grown, place + 1).bigrams))
+            return (F.size(run.bigrams) <= most) & ~is_alike
+
+        return F.filter(grown, is_needed)
+
+    return bind(bind(F.array_distinct(_pair_up(sentences[at])), add), thin_out)
+
+
+def _unrivalled(found: Column) -> Column:
+    """The distinct matches of runs, without those whose every run is better explained by another licence."""
+
+    def stands(match: Column) -> Column:
+        def has_free_run(rivals: Column) -> Column:
+            def is_free(run: Column) -> Column:
+                def explains(rival: Column) -> Column:
+                    return (rival.first <= run.last) & (run.first <= rival.last) & (2 * rival.size >= run.size)
+
+                return (run.match == match) & ~F.exists(rivals, explains)
 
-    return F.array_distinct(bind(matches(passage, _WORD), pair_up))
+            return F.exists(found, is_free)
+
+        def is_rival(run: Column) -> Column:
+            return (run.match.minus_dice < match.minus_dice) & (run.match.license != match.license)
+
+        return bind(F.filter(found, is_rival), has_free_run)
+
+    return F.filter(F.array_distinct(found["match"]), stands)
 
 
 def _cue_words(bigrams: set[str], needed: int) -> set[str]:
@@ -121,9 +174,12 @@ class _Catalogue:
     def has_cue(self, passage: Column) -> Column:
         return F.exists(matches(passage, _WORD), lambda word: word.isin(sorted(self.cues)))
 
+    def is_wording(self, bigram: Column) -> Column:
+        return bigram.isin(sorted(self.wording))
+
     def is_mostly_wording(self, passage: Column) -> Column:
         def mostly_known(bigrams: Column) -> Column:
-            return 2 * F.size(F.filter(bigrams, lambda bigram: bigram.isin(sorted(self.wording)))) > F.size(bigrams)
+            return 2 * F.size(F.filter(bigrams, self.is_wording)) > F.size(bigrams)
 
         return bind(_bigrams(passage), mostly_known)
 
@@ -142,18 +198,56 @@ class _Catalogue:
         return F.array_distinct(everything)
 
     def best_match(self, passage: Column) -> Column:
+        return bind(_bigrams(passage), lambda bigrams: self.closest(bigrams, self.templates))
+
+    def closest(self, bigrams: Column, templates: Column) -> Column:
         """The closest template, in a struct that sorts best first; null if none reaches the threshold."""
 
-        def compare(bigrams: Column) -> Column:
-            def score(template: Column) -> Column:
-                shared = F.size(F.array_intersect(bigrams, template.bigrams))
-                dice = 2 * shared / (F.size(bigrams) + F.size(template.bigrams))
-                return record(minus_dice=-dice, license=template.license, category=template.category)
+        def score(template: Column) -> Column:
+            shared = F.size(F.array_intersect(bigrams, template.bigrams))
+            dice = 2 * shared / (F.size(bigrams) + F.size(template.bigrams))
+            return record(minus_dice=-dice, license=template.license, category=template.category)
+
+        sized = F.filter(templates, lambda template: F.size(bigrams).between(template.fewest, template.most))
+        return F.array_min(F.filter(F.transform(sized, score), lambda match: -match.minus_dice >= self.threshold))
+
+    def within_reach(self, text: Column) -> Column:
+        """The templates of which the whole text holds enough for a part of it to match."""
+
+        def reached(known: Column) -> Column:
+            def is_reached(template: Column) -> Column:
+                shared = F.size(F.array_intersect(known, template.bigrams))
+                return (F.size(known) >= template.fewest) & (shared >= template.fewest)
+
+            return F.filter(self.templates, is_reached)
+
+        return bind(F.filter(_bigrams(text), self.is_wording), reached)
+
+    def run_matches(self, text: Column) -> Column:
+        """The best matches of all runs of consecutive lines and sentences, in one pass over these."""
+
+        def sweep(sentences: Column, templates: Column) -> Column:
+            def step(state: Column, at: Column) -> Column:
+                def compare(run: Column) -> Column:
+                    match = self.closest(run.bigrams, templates)
+                    return record(first=run.first, last=at, size=F.size(run.bigrams), match=match)
+
+                def with_matches(runs: Column) -> Column:
+                    matched = F.filter(F.transform(runs, compare), lambda run: run.match.isNotNull())
+                    return record(runs=runs, found=F.concat(state.found, matched))
+
+                return bind(_extend(state.runs, sentences, at, F.array_max(templates["most"])), with_matches)
+
+            start = record(runs=constant([], _RUNS_TYPE), found=constant([], _RUN_MATCHES_TYPE))
+            places = F.transform(sentences, lambda _, at: at)
+            return F.aggregate(places, start, step, lambda state: _unrivalled(state.found))
 
-            sized = F.filter(self.templates, lambda template: F.size(bigrams).between(template.fewest, template.most))
-            return F.array_min(F.filter(F.transform(sized, score), lambda match: -match.minus_dice >= self.threshold))
+        def sweep_if_any(templates: Column) -> Column:
+            split = F.transform(F.split(text, rf"{_SENTENCE_BREAK}|\n"), lambda sentence: matches(sentence, _WORD))
+            found = bind(F.filter(split, lambda words: F.size(words) > 0), lambda worded: sweep(worded, templates))
+            return F.when(F.size(templates) > 0, found).otherwise(F.array())
 
-        return bind(_bigrams(passage), compare)
+        return bind(self.within_reach(text), sweep_if_any)
 
 
 def _summarise(found: Column) -> Column:

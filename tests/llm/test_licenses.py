@@ -57,6 +57,25 @@ def test_licences_are_found_inside_longer_texts(spark):
     assert rows[5].licenses == [("CC-BY-NC-4.0", "non_commercial", 1.0), ("MIT", "permissive", 1.0)]
 
 
+def test_full_licences_are_found_without_blank_lines_and_as_nothing_else(spark):
+    before, after = (". ".join(prose((side, n), 15) for n in range(20)) + "." for side in "ab")
+    names = ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "Apache-2.0", "GPL-3.0", "LGPL-2.1"]
+    cases = [
+        (name, gap.join([before, *textwrap.wrap(longest_wording(name), 60), after]))
+        for name in names
+        for gap in ("\n", " ")
+    ]
+    rows = scan(spark, [text for _, text in cases])
+    found = [[(match.license, match.dice) for match in row.licenses] for row in rows]
+    assert found == [[(name, 1.0)] for name, _ in cases]
+
+
+def test_a_run_is_bounded_by_its_bigrams_and_not_by_its_lines(spark):
+    word_by_word = "\n".join([prose(1, 300), *longest_wording("MIT").split(), prose(2, 300)])
+    interrupted = word_by_word.replace("conditions:", "conditions:" + "\nka" * 400)
+    assert [row.license for row in scan(spark, [word_by_word, interrupted])] == ["MIT", "MIT"]
+
+
 def test_ties_go_to_the_smaller_name_and_the_threshold_itself_matches(spark):
     templates = [Template("B", "permissive", "a b c d e x"), Template("A", "copyleft", "a b c d e y")]
     assert scan(spark, ["a b c d e z"], templates=templates)[0].licenses == [("A", "copyleft", 0.8)]
