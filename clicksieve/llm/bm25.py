@@ -11,14 +11,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from clicksieve.llm.arrays import byte_grams, join_rows, ranges, scramble
+from clicksieve.llm.arrays import byte_grams, hash_words, join_rows, ranges, scramble
 
-# Document frequencies are counted by term hash in this many slots, whatever the vocabulary's size.
-FREQUENCY_SLOTS = 1 << 18
-
-# A posting is a 24-bit term hash above an 8-bit count. BM25 has long saturated where that count ends.
-_TERM_BITS, _COUNT_BITS = 24, 8
-_MAX_COUNT = (1 << _COUNT_BITS) - 1
+# A term's 64-bit hash, and how often a text holds it.
+POSTING = np.dtype([("term", "<i8"), ("count", "<u4")])
 
 QUERIES_AT_ONCE = 128
 
@@ -33,7 +29,7 @@ _TERM_BYTES = bytes(byte if byte >= 128 or chr(byte).isalnum() else ord(" ") for
 def postings_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct terms with their counts, sorted by hash, and the edges between the texts' postings.
 
-    ASCII case and punctuation are ignored. A term is known by its length and its first and last eight bytes.
+    ASCII case and punctuation are ignored. Terms of up to sixteen bytes are hashed together, from both their ends.
     """
     data, text_edges = join_rows(pc.binary_replace_slice(texts, 0, 0, " "))
     data = data.translate(_TERM_BYTES) + b" " * 8
@@ -41,36 +37,40 @@ def postings_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     lengths, grams = (ends - starts).view(np.uint64), byte_grams(data, 8)
     beyond = 64 - 8 * np.minimum(lengths, 8)
     first, last = grams[starts] << beyond, grams[np.maximum(starts, ends - 8)] << beyond
-    terms = scramble(scramble(first + lengths) + last) >> (64 - _TERM_BITS)
-
-    owners = np.arange(len(text_edges), dtype=np.uint64) << _TERM_BITS
-    terms |= np.repeat(owners[:-1], np.diff(np.searchsorted(starts, text_edges)))
-    owned, counts = np.unique(terms, return_counts=True)
-    postings = owned.astype(np.uint32) << _COUNT_BITS | np.minimum(counts, _MAX_COUNT).astype(np.uint32)
+    hashes, is_long = scramble(scramble(first + lengths) + last), lengths > 16
+    hashes[is_long] = hash_words([data[start:end] for start, end in zip(starts[is_long], ends[is_long])])
+    terms, numbers = np.unique(hashes.view(np.int64), return_inverse=True)
+
+    owners = np.arange(len(text_edges)) << 32
+    numbers |= np.repeat(owners[:-1], np.diff(np.searchsorted(starts, text_edges)))
+    owned, counts = np.unique(numbers, return_counts=True)
+    postings = np.empty(len(owned), POSTING)
+    postings["term"], postings["count"] = terms[owned & 0xFFFFFFFF], counts
     return postings, np.searchsorted(owned, owners)
 
 
 def terms_in(postings: np.ndarray) -> np.ndarray:
     """The term of each posting."""
-    return postings >> _COUNT_BITS
+    return postings["term"]
 
 
 def counts_in(postings: np.ndarray) -> np.ndarray:
     """How often the term of each posting occurs."""
-    return postings & _MAX_COUNT
+    return postings["count"]
 
 
 @dataclass(frozen=True)
 class CorpusStatistics:
-    """The number of documents, their mean length in terms, and how many hold a term of each slot."""
+    """The number of documents, their mean length in terms, and how many hold each of some sorted ``terms``."""
 
     documents: int
     mean_length: float
+    terms: np.ndarray
     frequencies: np.ndarray
 
     def rarity(self, terms: np.ndarray) -> np.ndarray:
         """The inverse document frequency, in the form that is always positive."""
-        holding = np.minimum(self.frequencies[terms % FREQUENCY_SLOTS], self.documents)
+        holding = self.frequencies[np.searchsorted(self.terms, terms)]
         return np.log1p((self.documents - holding + 0.5) / (holding + 0.5))
 
 

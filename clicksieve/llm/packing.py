@@ -27,13 +27,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from clicksieve.llm.arrays import in_portions, join_rows, split_rows
-from clicksieve.llm.bm25 import FREQUENCY_SLOTS, CorpusStatistics, Index, counts_in, postings_of, terms_in
+from clicksieve.llm.bm25 import POSTING, CorpusStatistics, Index, counts_in, postings_of, terms_in
 from clicksieve.llm.expressions import text_or_empty
 from clicksieve.llm.frames import run_steps
 from clicksieve.llm.lanes import fill_lanes
 from clicksieve.llm.neighbours import best_neighbours
 from clicksieve.llm.tokens import Encoder
-from clicksieve.sources.storage import materialize
+from clicksieve.session import session_settings
+from clicksieve.sources.storage import materialize, materialize_result, scratch_scope
 
 _TOPICS = 1 << 16
 _SEQUENCE_BITS = 32
@@ -84,7 +85,9 @@ def pack(
     depend on how the input is partitioned.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.make_valid_utf8(text_or_empty(text_col)).alias("text"))
-    pieces = run_steps(docs.sparkSession, lambda: _pack(rows, tokenizer, packing), "packing")
+    # Token ids and term hashes recur but form few long repeats, so the default codec hardly shrinks them.
+    with session_settings(docs.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+        pieces = run_steps(docs.sparkSession, lambda: _pack(rows, tokenizer, packing), "packing")
     return pieces.withColumnRenamed("id", id_col)
 
 
@@ -116,7 +119,7 @@ def fill_order(index: Index, lengths: np.ndarray, contents: np.ndarray, packing:
 
 def _pack(rows: DataFrame, tokenizer: str, packing: Packing) -> DataFrame:
     id_type, token_type = rows.schema["id"].dataType.simpleString(), Encoder(tokenizer).id_type
-    corpus, topic_sizes = _gather_statistics(rows)
+    mean_length, topic_sizes = _gather_statistics(rows)
     n_shards = int(topic_sizes.sum()) // packing.shard_size + 1
     # A worker keeps a broadcast value from task to task, and with it the words that its encoder knows.
     shared = rows.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
@@ -131,7 +134,9 @@ def _pack(rows: DataFrame, tokenizer: str, packing: Packing) -> DataFrame:
 
     def pack_alone(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by(_ORDER)
-        index = Index(*_postings_in(shard), corpus)
+        postings, edges = _postings_in(shard)
+        terms, frequencies = np.unique(terms_in(postings), return_counts=True)
+        index = Index(postings, edges, CorpusStatistics(len(shard), mean_length, terms, frequencies))
         order = fill_order(index, shard["length"].to_numpy(), shard["content"].to_numpy(), packing)
         return cut(shard.append_column("lane", shard["shard"]).append_column("turn", [np.argsort(order)]))
 
@@ -142,7 +147,7 @@ def _pack(rows: DataFrame, tokenizer: str, packing: Packing) -> DataFrame:
     if n_shards == 1:
         return _by_shard(prepared, 1).applyInArrow(pack_alone, pieces)
     prepared = materialize(prepared, "prepared")
-    dealt = prepared.select("row", "id", "tokens").join(_deal(prepared, corpus, n_shards, packing), "row")
+    dealt = prepared.select("row", "id", "tokens").join(_deal(prepared, mean_length, n_shards, packing), "row")
     return _by_shard(dealt.withColumn("shard", F.col("lane") % n_shards), n_shards).applyInArrow(cut, pieces)
 
 
@@ -152,26 +157,42 @@ def _by_shard(rows: DataFrame, n_shards: int) -> GroupedData:
 
 def _postings_in(documents: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     postings, edges = join_rows(documents["postings"].combine_chunks())
-    return np.frombuffer(postings, np.uint32), edges // 4
+    return np.frombuffer(postings, POSTING), edges // POSTING.itemsize
 
 
-def _store_index(prepared: DataFrame, corpus: CorpusStatistics, sizes: np.ndarray) -> DataFrame:
+def _frequencies(shards: GroupedData) -> DataFrame:
+    """Each ``term`` of each ``shard``, with the number of documents in the whole corpus that hold it."""
+
+    def count(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
+        terms, holding = np.unique(terms_in(_postings_in(shard)[0]), return_counts=True)
+        return pa.table({"shard": pa.repeat(key[0], len(terms)), "term": terms, "holding": holding})
+
+    held = materialize(shards.applyInArrow(count, "shard int, term long, holding long"), "terms")
+    return held.drop("holding").join(held.groupBy("term").agg(F.sum("holding").alias("frequency")), "term")
+
+
+def _store_index(prepared: DataFrame, mean_length: float, sizes: np.ndarray) -> DataFrame:
     """One row of posting lists for each shard, given the number of documents in each."""
     firsts = np.cumsum(sizes) - sizes
 
-    def build(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
+    def build(key: tuple[pa.Scalar], shard: pa.Table, held: pa.Table) -> pa.Table:
+        held = held.sort_by("term")
+        corpus = CorpusStatistics(sizes.sum(), mean_length, held["term"].to_numpy(), held["frequency"].to_numpy())
         lists = Index(*_postings_in(shard.sort_by(_ORDER)), corpus).lists
         return pa.table({"first": [firsts[key[0].as_py()]], "size": [len(shard)], "lists": [lists.to_bytes()]})
 
     shards = _by_shard(prepared.drop("id", "tokens"), len(sizes))
-    return materialize(shards.applyInArrow(build, "first long, size long, lists binary"), "index")
+    frequencies = materialize_result(prepared.sparkSession, lambda: _frequencies(shards), "frequencies")
+    with_terms = shards.cogroup(_by_shard(frequencies, len(sizes)))
+    return materialize(with_terms.applyInArrow(build, "first long, size long, lists binary"), "index")
 
 
-def _deal(prepared: DataFrame, corpus: CorpusStatistics, n_shards: int, packing: Packing) -> DataFrame:
+@scratch_scope()
+def _deal(prepared: DataFrame, mean_length: float, n_shards: int, packing: Packing) -> DataFrame:
     """The ``lane`` that takes each ``row``, and at which ``turn``."""
     listed = prepared.select("shard", "place", "content", "row", "length").toArrow().sort_by(_ORDER)
     shards, rows, lengths, contents = (listed[name].to_numpy() for name in ("shard", "row", "length", "content"))
-    index = _store_index(prepared, corpus, np.bincount(shards))
+    index = _store_index(prepared, mean_length, np.bincount(shards))
 
     def search(seeds: list[int], wanted: np.ndarray, depth: int) -> list[np.ndarray]:
         asked = rows[seeds].tolist()
@@ -187,19 +208,18 @@ def _deal(prepared: DataFrame, corpus: CorpusStatistics, n_shards: int, packing:
 
 def _topics(postings: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Each text's smallest term hash, or 0 if it has no term."""
-    return terms_in(np.append(postings, 0)[edges[:-1]]) % _TOPICS * (np.diff(edges) > 0)
+    return np.append(terms_in(postings), 0)[edges[:-1]] % _TOPICS * (np.diff(edges) > 0)
 
 
-def _gather_statistics(rows: DataFrame) -> tuple[CorpusStatistics, np.ndarray]:
-    """BM25's statistics and the size of each topic, over all documents. They are summed as one vector of counts."""
-    parts = np.cumsum([FREQUENCY_SLOTS, _TOPICS, 2])
+def _gather_statistics(rows: DataFrame) -> tuple[float, np.ndarray]:
+    """The documents' mean length in terms, and the size of each topic. They are summed as one vector of counts."""
+    parts = np.cumsum([_TOPICS, 2])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(parts[-1], np.int64)
-        frequencies, topic_sizes, totals = np.split(counts, parts[:-1])
+        topic_sizes, totals = np.split(counts, parts[:-1])
         for texts in (batch["text"][portion] for batch in batches for portion in in_portions(batch["text"], _AT_ONCE)):
             postings, edges = postings_of(texts)
-            np.add.at(frequencies, terms_in(postings) % FREQUENCY_SLOTS, 1)
             np.add.at(topic_sizes, _topics(postings, edges), pc.binary_length(texts).to_numpy() + _ROW_SIZE)
             totals += (len(texts), int(counts_in(postings).sum()))
         slots = np.flatnonzero(counts)
@@ -208,8 +228,8 @@ def _gather_statistics(rows: DataFrame) -> tuple[CorpusStatistics, np.ndarray]:
     summed = rows.select("text").mapInArrow(count, "slot long, amount long").groupBy("slot").sum("amount").toArrow()
     counts = np.zeros(parts[-1], np.int64)
     counts[summed[0].to_numpy()] = summed[1].to_numpy()
-    frequencies, topic_sizes, (documents, terms) = np.split(counts, parts[:-1])
-    return CorpusStatistics(documents, terms / max(documents, 1), frequencies), topic_sizes
+    topic_sizes, (documents, terms) = np.split(counts, parts[:-1])
+    return terms / max(documents, 1), topic_sizes
 
 
 def _prepare(

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from clicksieve.llm.bm25 import FREQUENCY_SLOTS, CorpusStatistics, Index, Queries, postings_of, terms_in
+from clicksieve.llm.bm25 import CorpusStatistics, Index, Queries, postings_of, terms_in
 from clicksieve.llm.lanes import fill_lanes
 from clicksieve.llm.packing import Packing, assemble, fill_order, pack
 from clicksieve.llm.queries import packed_sequences, read_documents
@@ -49,9 +49,9 @@ def sequences_of(pieces, window):
 
 def index_of(texts):
     postings, edges = postings_of(pa.array(texts))
-    frequencies = np.bincount(terms_in(postings) % FREQUENCY_SLOTS, minlength=FREQUENCY_SLOTS)
+    terms, frequencies = np.unique(terms_in(postings), return_counts=True)
     mean_length = np.mean([len(text.split()) for text in texts])
-    return Index(postings, edges, CorpusStatistics(len(texts), mean_length, frequencies))
+    return Index(postings, edges, CorpusStatistics(len(texts), mean_length, terms, frequencies))
 
 
 @given(st.lists(st.lists(st.sampled_from(AWKWARD_PIECES) | st.text(max_size=3)).map("".join), max_size=4))
@@ -89,6 +89,30 @@ def test_scores_equal_the_bm25_formula():
     assert index_of(texts).scores_for(3) == pytest.approx(expected, rel=1e-5)
 
 
+def test_terms_of_a_large_vocabulary_keep_their_own_frequencies():
+    index = index_of([" ".join(f"{letter}{number}" for number in range(100_000)) for letter in "abc"])
+    assert index.scores_for(0) == pytest.approx([100_000 * math.log(1 + 2.5 / 1.5), 0, 0], rel=1e-5)
+
+
+def test_long_terms_that_differ_only_in_the_middle_stay_apart():
+    assert index_of(["kalominuXperasito", "kalominuYperasito"]).scores_for(0)[1] == 0
+
+
+def test_many_shards_rank_as_one_index_of_the_whole_corpus(spark, definition, monkeypatch):
+    docs = documents(spark, enumerate([*(prose(n, 2 + n % 20, "a b c d") for n in range(40)), *[""] * 40]))
+    text_of = dict(docs.selectExpr("xxhash64(text)", "text").collect())
+
+    def compare_rankings(search, lengths, contents, *_):
+        index = index_of([text_of[content] for content in contents])
+        for seed, hits in zip(range(80), search(list(range(80)), np.ones(80, bool), 9), strict=True):
+            scores = index.scores_for(seed)
+            assert scores[hits] == pytest.approx(np.sort(scores[scores > 0])[::-1][:9], rel=1e-5)
+        return np.zeros(80, np.int32), np.arange(80)
+
+    monkeypatch.setattr("clicksieve.llm.packing.fill_lanes", compare_rankings)
+    assert {piece.sequence_id >> 32 for piece in pack(docs, definition, Packing(shard_size=8000)).collect()} == {0}
+
+
 def test_the_commonest_term_of_a_long_seed_still_finds_a_neighbour():
     rare = " ".join(f"rare{number} rare{number}" for number in range(200))
     scores = index_of([f"{rare} common", rare, "common ant", "common bee", "cow"]).scores_for(0)
