@@ -4,7 +4,7 @@ Rules catch what has a known shape. Everything else that could be a key is a *ca
 of the characters that keys are written in. Within a candidate, a window slides over each run of one
 character class. The window's counts change by one character in and one out, so its Shannon entropy
 is updated from two counts at each step. A run is reported if any window is nearly as random as its
-class allows, unless the allow list explains it.
+class allows, unless the allow list explains it. A run shorter than the window is measured whole.
 
 The scan is one projection: it shuffles nothing and holds one text at a time.
 """
@@ -38,7 +38,9 @@ class Rule:
 class CharacterClass:
     """An alphabet of keys, with the bits per character that one window must reach.
 
-    A run must also match ``mix``, which sets keys apart from long words and long numbers.
+    A run must also match ``mix``, which sets keys apart from long words and long numbers. One
+    of at least ``min_length`` characters that does not fill the window must reach the same share of the
+    most that its length allows, which is the logarithm of that length.
     """
 
     kind: str
@@ -46,6 +48,12 @@ class CharacterClass:
     min_entropy: float
     mix: str
     window: int = 24
+    min_length: int = 16
+
+    @property
+    def shortest(self) -> int:
+        """The length of the shortest run that is measured."""
+        return min(self.min_length, self.window)
 
 
 @dataclass(frozen=True)
@@ -146,6 +154,16 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
     return bind(F.transform(F.split(run, ""), lambda character: F.position(character, F.lit(alphabet)) - 1), slide)
 
 
+def _whole_entropy(run: Column) -> Column:
+    """The entropy of a string, in bits per character."""
+
+    def add(entropy: Column, character: Column) -> Column:
+        share = 1 - F.length(F.replace(run, character)) / F.length(run)
+        return entropy - share * F.log2(share)
+
+    return F.aggregate(F.array_distinct(F.split(run, "")), F.lit(0.0), add)
+
+
 def _span(start: Column, end: Column, kind: str, rank: int, entropy: Column) -> Column:
     return record(start=start, rank=F.lit(rank), end=end, kind=F.lit(kind), entropy=entropy.cast("double"))
 
@@ -165,20 +183,31 @@ def _run_pattern(alphabet: str, min_length: int) -> str:
 
 
 def _entropy_spans(text: Column, classes: Sequence[CharacterClass], allow: AllowList, first_rank: int) -> Column:
-    any_class = _run_pattern("".join(kind.alphabet for kind in classes), min(kind.window for kind in classes))
-    candidates = F.filter(located_matches(text, any_class), lambda match: ~allow.allows(match.value, match.gap))
+    any_class = _run_pattern("".join(kind.alphabet for kind in classes), min(kind.shortest for kind in classes))
+
+    def unexplained(found: Column) -> Column:
+        def text_before(match: Column, at: Column) -> Column:
+            """A context can lie within the candidates just before."""
+            last, second_last = F.get(found, at - 1), F.get(found, at - 2)
+            return F.concat_ws("", second_last.value, last.gap, last.value, match.gap)
+
+        return F.filter(found, lambda match, at: ~allow.allows(match.value, text_before(match, at)))
 
     def spans_within(candidate: Column) -> Column:
         return F.concat(*(_class_spans(candidate, kind, rank) for rank, kind in enumerate(classes, first_rank)))
 
-    return F.flatten(F.transform(candidates, spans_within))
+    return F.flatten(F.transform(bind(located_matches(text, any_class), unexplained), spans_within))
 
 
 def _class_spans(candidate: Column, characters: CharacterClass, rank: int) -> Column:
     def measure(run: Column) -> Column:
-        entropy = peak_entropy(run.value, characters.alphabet, characters.window)
+        peak = peak_entropy(run.value, characters.alphabet, characters.window)
+        entropy = F.when(run.end - run.start < characters.window, _whole_entropy(run.value)).otherwise(peak)
         return _span(candidate.start + run.start, candidate.start + run.end, characters.kind, rank, entropy)
 
-    runs = located_matches(candidate.value, _run_pattern(characters.alphabet, characters.window))
-    measured = F.transform(F.filter(runs, lambda run: run.value.rlike(characters.mix)), measure)
-    return F.filter(measured, lambda span: span.entropy >= characters.min_entropy)
+    def is_random(span: Column) -> Column:
+        scale = F.log2(F.least(span.end - span.start, F.lit(characters.window))) / F.log2(F.lit(characters.window))
+        return span.entropy >= characters.min_entropy * scale
+
+    runs = located_matches(candidate.value, _run_pattern(characters.alphabet, characters.shortest))
+    return F.filter(F.transform(F.filter(runs, lambda run: run.value.rlike(characters.mix)), measure), is_random)

@@ -67,6 +67,13 @@ def test_random_keys_of_each_class_are_found(spark, characters):
     assert sum((characters.kind, 2, 42) in spans for spans in found) >= 97
 
 
+def test_keys_shorter_than_the_window_are_measured_whole(spark):
+    texts = [f"{KEY[:22]}==", "seed K5XW2ZLQ7NBR4HJT", "9f3c07ab5e12d846", KEY[:15], "Zz1" * 7]
+    first, second, third, *harmless = scan(spark, texts)
+    assert (first, second) == ([("entropy_base64", 0, 22)], [("entropy_base32", 5, 21)])
+    assert (third, harmless) == ([("entropy_hex", 0, 16)], [[], []])
+
+
 def test_a_window_finds_a_key_that_padding_dilutes(spark):
     assert scan(spark, ["x" * 300 + KEY + "x" * 300]) == [[("entropy_base64", 0, 628)]]
 
@@ -79,6 +86,7 @@ def test_words_numbers_and_allowed_strings_are_left_alone(spark):
         "A3BB189E-8BF9-3888-9912-ACE4E6543002",
         f"data:image/png;base64,{KEY}",
         f"{KEY}EXAMPLE",
+        f"expected-checksum: {KEY}",
     ]
     assert scan(spark, harmless, rules=[]) == [[]] * len(harmless)
 
