@@ -222,3 +222,9 @@ def test_sample_table(spark, sample_dir, ids_of):
         placed[piece.doc_id] += piece.length
     assert placed == {doc_id: len(each) for doc_id, each in ids.items()}
     assert len(sequences_of(pieces, 1024)) <= placed.total() // 1024 + 10
+
+
+def test_the_tokenizer_is_loaded_only_by_the_tasks(spark, definition, ids_of, monkeypatch):
+    monkeypatch.setattr(Tokenizer, "from_str", None)
+    (piece,) = pack(documents(spark, [(1, "the")]), definition).collect()
+    assert np.frombuffer(piece.ids, "<u4").tolist() == [*ids_of("the"), 0]
