@@ -2,6 +2,7 @@ import math
 import zlib
 from collections import Counter, defaultdict
 from itertools import groupby, pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from clicksieve.llm.arrays import ranges
 from clicksieve.llm.bm25 import CorpusStatistics, Index, Queries, postings_of, terms_in
 from clicksieve.llm.lanes import fill_lanes
 from clicksieve.llm.packing import Packing, assemble, fill_order, pack
@@ -228,3 +230,12 @@ def test_the_tokenizer_is_loaded_only_by_the_tasks(spark, definition, ids_of, mo
     monkeypatch.setattr(Tokenizer, "from_str", None)
     (piece,) = pack(documents(spark, [(1, "the")]), definition).collect()
     assert np.frombuffer(piece.ids, "<u4").tolist() == [*ids_of("the"), 0]
+
+
+def test_a_block_of_queries_gathers_its_posting_lists_at_once():
+    texts = [prose(number, 30) for number in range(100)]
+    postings, edges = postings_of(pa.array(texts))
+    queries = Queries.of(np.split(terms_in(postings), edges[1:-1]))
+    with patch("clicksieve.llm.bm25.ranges", wraps=ranges) as gather:
+        (scores,) = index_of(texts).lists.scores(queries, np.ones(100, bool))
+    assert gather.call_count == 2 and scores.argmax(axis=1).tolist() == list(range(100))
