@@ -16,7 +16,7 @@ from clicksieve.functions.events import event_key
 from clicksieve.functions.parsing import parse
 from clicksieve.functions.times import Clock, moment
 from clicksieve.operators.ordering import assign_ids
-from clicksieve.operators.skew import join_groups, join_lookup, salts_seen
+from clicksieve.operators.skew import join_lookup
 from clicksieve.operators.violations import count_failed, flag_events, is_bad
 from clicksieve.schemas import EVENTS, FIELD_DEFAULTS, PAYLOAD_FIELDS, SENT_FIELDS, SEVERITIES, TEXT_LIMITS
 from clicksieve.sources.storage import materialize
@@ -97,9 +97,16 @@ def batch_verdicts(lines: DataFrame) -> DataFrame:
 
 
 def lines_by_batch(lines: DataFrame, batches: DataFrame, how: str) -> DataFrame:
-    """Keep (``left_semi``) or drop (``left_anti``) the lines of some batches, of which one may be a huge backlog."""
-    present = lines.groupBy("batch_id").agg(salts_seen("line_no")).join(batches, "batch_id", "left_semi")
-    return join_groups(lines, present, ["batch_id"], "line_no", how)
+    """Keep (``left_semi``) or drop (``left_anti``) the lines of some batches, of which one may be a huge backlog.
+
+    The batches of each range of 64 ids are looked up as the bits of one long, so a long ledger makes a short table.
+    """
+    id_range, place = F.shiftright("batch_id", 6), F.col("batch_id").bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    listed = batches.groupBy(id_range.alias("_range")).agg(F.bit_or(bit).alias("_listed"))
+    joined = join_lookup(lines.withColumn("_range", id_range), listed, ["_range"], "line_no", "left")
+    is_listed = F.bit_get("_listed", place).eqNullSafe(1)
+    return joined.where({"left_semi": is_listed, "left_anti": ~is_listed}[how]).select(*lines.columns)
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:

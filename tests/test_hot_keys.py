@@ -105,3 +105,7 @@ def test_salts_grow_with_the_shuffle_partitions(spark, lopsided):
 
 def test_unseen_keeps_only_new_keys(spark):
     assert sorted(row.id for row in unseen(spark.range(8, 12), spark.range(10), ["id"]).collect()) == [10, 11]
+
+
+def test_the_salted_copies_of_groups_are_never_broadcast(lopsided):
+    assert "Broadcast" not in executed_plan(with_group_aggregates(lopsided, ["key"], F.min("id").alias("first")))

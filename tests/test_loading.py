@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from clicksieve.jobs import load, refresh
 from clicksieve.jobs.cleanse import publish_audited_batches, publish_deduplicated
-from clicksieve.operators.feed import contract_breaches
+from clicksieve.operators.feed import contract_breaches, lines_by_batch
 from clicksieve.operators.feed_mending import mend_feed, repair_suggestions
 from clicksieve.plans.inputs import AS_OF, event_feed, events_path, feed_path, history_path
 from clicksieve.plans.loading.queries import full_refresh_run
 from clicksieve.schemas import FEED
 from clicksieve.sources.event_table import EventTable
 from clicksieve.sources.tables import read_events
-from tests.compare import assert_same_rows, expected_rows
+from tests.compare import assert_same_rows, executed_plan, expected_rows
 from tests.rows import audit_row, dicts, event, feed_line, files, frame, read_rows, write_rows, write_tables
 
 
@@ -65,6 +65,18 @@ def test_load_stopped_between_events_and_ledger_shows_neither(spark, locations,
     assert [row_id for row_id, _ in stored_ids(spark, locations[1])] == [7, 8, 9, 10]
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(5, True), (4, False)])
+def test_a_ledger_is_looked_up_exactly_and_broadcast_only_if_it_is_short(spark, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr("clicksieve.operators.skew.MAX_BROADCAST_ROWS", limit)
+    done, waiting = [-(2**63), -1, *range(1, 64), 127, 2**63 - 1], [-64, 0, 64, 2**40]
+    lines = frame(spark, [feed_line(batch, 1, event(1)) for batch in done + waiting], FEED)
+    ledger = lines.where(F.col("batch_id").isin(done))
+    for how, expected in {"left_semi": done, "left_anti": waiting}.items():
+        found = lines_by_batch(lines, ledger, how)
+        assert found.columns == FEED.names and sorted(row.batch_id for row in found.collect()) == expected
+    assert ("SortMergeJoin" not in executed_plan(found)) == is_broadcast
+
+
 def test_load_refuses_a_table_in_another_layout(spark, locations, tmp_path):
     write_rows(tmp_path / "events" / "event_date=2024-01-15" / "a.parquet", [event(1)])
     with pytest.raises(ValueError, match="not a table of commits"):
