@@ -12,11 +12,12 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Struc
 from clicksieve.jobs.compaction import finish_compaction
 from clicksieve.operators import feed
 from clicksieve.operators.ordering import assign_ids
+from clicksieve.operators.sieve import sift
 from clicksieve.operators.skew import join_lookup
 from clicksieve.schemas import EVENTS, FEED, LEDGER
 from clicksieve.sources.event_table import CLEAN_UP, PARTITIONS, REPLACED, RESTATES, STORED_EVENTS, EventTable, log_path
-from clicksieve.sources.storage import exists, make_folder, materialize, publishing, scratch_scope
-from clicksieve.sources.tables import commit_path, last_commit, read_table, rewrite_partitions, writer
+from clicksieve.sources.storage import DENSE_CODEC, exists, make_folder, materialize, publishing, scratch_scope
+from clicksieve.sources.tables import as_stored, commit_path, last_commit, read_table, rewrite_partitions, writer
 
 # What a merge did with each line that it used, and where the row that it matched was stored.
 MERGE_LOG = (
@@ -28,6 +29,7 @@ MERGE_LOG = (
     .add("commit", IntegerType())
     .add("event_date", DateType())
 )
+MERGED_LINES = StructType([*(MERGE_LOG[name] for name in (*feed.LINE_KEY, "action")), *EVENTS])
 
 
 @scratch_scope()
@@ -65,22 +67,27 @@ def merge_batches(spark: SparkSession, feed_path: str, table_path: str, seed_pat
     """
     table = _open_table(spark, table_path, seed_path)
     lines = _waiting_lines(table, feed_path)
-    if not lines.isEmpty():
-        with table.next_commit() as (folder, after_id):
-            changes = feed.merge_changes(table.read(STORED_EVENTS), feed.accepted_lines(lines), after_id)
-            changes = materialize(changes, "changes")
-            new_rows = changes.where(F.col("action") != "UNCHANGED")
-            writer(new_rows.select(*EVENTS.names), "event_date").mode("append").parquet(folder)
-            old_partition = (f"old.{name}" for name in PARTITIONS)
-            changes.select(*feed.LINE_KEY, "action", "id", *old_partition).write.parquet(log_path(folder, "merged"))
-            _record_batches(lines, new_rows, folder)
-            replaced = changes.where(F.col("action") == "UPDATED").select("old.*")
-            if not replaced.isEmpty():
-                replaced.write.parquet(log_path(folder, REPLACED))
-                make_folder(spark, log_path(folder, RESTATES))
-        _finish_merge(table)
-    used = table.log("merged", MERGE_LOG).drop(*PARTITIONS)
-    return used.join(table.read(), "id").select(*feed.LINE_KEY, "action", *EVENTS.names)
+    earlier = table.log("merged", MERGE_LOG)
+    if lines.isEmpty():
+        return _with_stored_rows(earlier, table)
+    with table.next_commit() as (folder, after_id):
+        changes = feed.merge_changes(table.read(STORED_EVENTS), feed.accepted_lines(lines), after_id)
+        changes = materialize(changes, "changes", DENSE_CODEC)
+        # The files keep each row's line and action, so that the new rows need no join to be reported.
+        new_rows = changes.where(F.col("action") != "UNCHANGED").select(*MERGED_LINES.names)
+        with as_stored(new_rows) as rows:
+            writer(rows, "event_date").mode("append").parquet(folder)
+        old_partition = (f"old.{name}" for name in PARTITIONS)
+        changes.select(*feed.LINE_KEY, "action", "id", *old_partition).write.parquet(log_path(folder, "merged"))
+        _record_batches(lines, new_rows, folder)
+        replaced = changes.where(F.col("action") == "UPDATED").select("old.*")
+        if not replaced.isEmpty():
+            replaced.write.parquet(log_path(folder, REPLACED))
+            make_folder(spark, log_path(folder, RESTATES))
+    _finish_merge(table)
+    folder = commit_path(table_path, last_commit(spark, table_path))
+    unchanged = read_table(spark, log_path(folder, "merged"), MERGE_LOG).where(F.col("action") == "UNCHANGED")
+    return read_table(spark, folder, MERGED_LINES).union(_with_stored_rows(earlier.union(unchanged), table))
 
 
 @scratch_scope()
@@ -122,7 +129,12 @@ def _waiting_lines(table: EventTable, feed_path: str, through_batch: int | None
     waiting = feed.lines_by_batch(read_table(table.spark, feed_path, FEED), table.ledger(), "left_anti")
     if through_batch is not None:
         waiting = waiting.where(F.col("batch_id") <= through_batch)
-    return materialize(feed.distinct_lines(waiting), "lines")
+    return materialize(feed.distinct_lines(waiting), "lines", DENSE_CODEC)
+
+
+def _with_stored_rows(logged: DataFrame, table: EventTable) -> DataFrame:
+    stored = sift(table.read(), logged, ["id"]).suspects
+    return logged.drop(*PARTITIONS).join(stored, "id").select(*MERGED_LINES.names)
 
 
 def _record_batches(lines: DataFrame, written: DataFrame, folder: str) -> None:
@@ -148,6 +160,7 @@ def _finish_merge(table: EventTable) -> None:
         # Literal days, of which a calendar has few, let the scan skip the partitions of all others.
         days = [day for (day,) in touched.select("event_date").distinct().collect()]
         old_rows = table.read(STORED_EVENTS).where(F.col("event_date").isin(days))
-        return join_lookup(old_rows, touched, PARTITIONS, "id", "left_semi").join(corrected, "id", "left_anti")
+        suspects, others = sift(join_lookup(old_rows, touched, PARTITIONS, "id", "left_semi"), corrected, ["id"])
+        return others.unionByName(suspects.join(corrected, "id", "left_anti"))
 
     rewrite_partitions(touched, survivors, table.path, log_path(folder, CLEAN_UP))

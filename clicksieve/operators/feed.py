@@ -16,10 +16,12 @@ from clicksieve.functions.events import event_key
 from clicksieve.functions.parsing import parse
 from clicksieve.functions.times import Clock, moment
 from clicksieve.operators.ordering import assign_ids
+from clicksieve.operators.sieve import sift
 from clicksieve.operators.skew import join_lookup
 from clicksieve.operators.violations import count_failed, flag_events, is_bad
 from clicksieve.schemas import EVENTS, FIELD_DEFAULTS, PAYLOAD_FIELDS, SENT_FIELDS, SEVERITIES, TEXT_LIMITS
 from clicksieve.sources.storage import materialize
+from clicksieve.sources.tables import stack
 
 LINE_KEY = ("batch_id", "line_no")
 TYPED_LINE = (*LINE_KEY, *SENT_FIELDS, "ingested_at")
@@ -80,8 +82,9 @@ def type_lines(feed: DataFrame, *keep: Column | str) -> DataFrame:
 
 def distinct_lines(feed: DataFrame) -> DataFrame:
     """Every line once, typed, with the number of its ``deliveries``. Redeliveries are exact copies."""
-    once = feed.groupBy(*feed.columns).agg(F.count("*").alias("deliveries"))
-    return type_lines(once, *LINE_KEY, "deliveries")
+    suspects, single = sift(feed, feed.groupBy(*LINE_KEY).count().where("count > 1"), LINE_KEY)
+    counted = suspects.groupBy(*feed.columns).agg(F.count("*").alias("deliveries"))
+    return type_lines(counted.union(single.selectExpr("*", "1L")), *LINE_KEY, "deliveries")
 
 
 def batch_verdicts(lines: DataFrame) -> DataFrame:
@@ -150,22 +153,20 @@ def merge_changes(stored: DataFrame, lines: DataFrame, after_id: int) -> DataFra
 
     The last line of an event id corrects the stored row with that event id and the lowest id. Other
     lines are inserted with new ids. ``old`` holds the matched row as it was, with all its columns.
+
+    The event ids are compared alone. Whole lines and rows are only joined if theirs may occur again.
     """
     keyed = lines.select(*TYPED_LINE, event_key())
+    resent = materialize(_resent_keys(stored, keyed), "resent")
+    suspects, fresh = sift(keyed, resent, ["event_key"])
     latest = (
-        keyed.where(F.col("event_id").isNotNull())
+        suspects.where(F.col("event_id").isNotNull())
         .groupBy("event_key")
         .agg(F.max(F.struct(*TYPED_LINE)).alias("line"))
         .select("event_key", "line.*")
     )
-    targets = (
-        stored.select("id", event_key())
-        .groupBy("event_key")
-        .agg(F.min("id").alias("id"))
-        .join(latest, "event_key", "left_semi")
-        .join(stored.select("id", F.struct("*").alias("old")), "id")
-    )
-    anonymous = keyed.where(F.col("event_id").isNull())
+    targets = resent.join(sift(stored, resent, ["id"]).suspects.select("id", F.struct("*").alias("old")), "id")
+    anonymous = suspects.where(F.col("event_id").isNull())
     matched = latest.join(targets, "event_key", "left").unionByName(anonymous, allowMissingColumns=True)
     used = materialize(matched, "merge")
 
@@ -177,5 +178,18 @@ def merge_changes(stored: DataFrame, lines: DataFrame, after_id: int) -> DataFra
             "ingested_at": F.col("old.ingested_at"),
         }
     )
-    inserts = assign_ids(used.where(F.col("id").isNull()), LINE_KEY, after_id).withColumn("action", F.lit("INSERTED"))
-    return corrections.unionByName(inserts).select(*LINE_KEY, "action", *EVENTS.names, "old")
+    unmatched = stack(part.select(*TYPED_LINE) for part in (fresh, used.where(F.col("id").isNull())))
+    inserts = assign_ids(unmatched, LINE_KEY, after_id).withColumn("action", F.lit("INSERTED"))
+    return stack([corrections, inserts]).select(*LINE_KEY, "action", *EVENTS.names, "old")
+
+
+def _resent_keys(stored: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Each ``event_key`` that a line shares with another line or a stored row, and its lowest stored ``id``."""
+    return (
+        stack([keyed.selectExpr("event_key", "true AS is_line"), stored.select(event_key(), "id")])
+        .where(F.col("event_key").isNotNull())
+        .groupBy("event_key")
+        .agg(F.count("is_line").alias("n_lines"), F.min("id").alias("id"))
+        .where("n_lines > 1 OR n_lines = 1 AND id IS NOT NULL")
+        .drop("n_lines")
+    )

@@ -14,6 +14,7 @@ from clicksieve.schemas import EVENTS, LEDGER
 from clicksieve.sources.storage import exists, has_staged_rows, list_names, make_folder, publishing
 from clicksieve.sources.tables import (
     append_commit,
+    as_stored,
     commit_path,
     empty_table,
     is_rewritten,
@@ -54,7 +55,8 @@ class EventTable:
         if any(not name.startswith(("commit=", "_", ".")) for name in list_names(self.spark, f"{self.path}/*")):
             raise ValueError(f"{self.path} is not a table of commits; give it as the seed of a new table instead")
         if seed_path and last_commit(self.spark, self.path) < 0:
-            append_commit(read_events(self.spark, seed_path), self.path, 0, "event_date")
+            with as_stored(read_events(self.spark, seed_path)) as seed:
+                append_commit(seed, self.path, 0, "event_date")
 
     def read(self, schema: StructType = EVENTS) -> DataFrame:
         """All stored events; none if the table is missing."""
