@@ -20,18 +20,13 @@ from clicksieve.functions.text import label
 from clicksieve.functions.times import moment
 from clicksieve.jobs.running_mart import RunningMart
 from clicksieve.operators.checks import STANDARD_CHECKS, Check
-from clicksieve.operators.conversion import (
-    COUNTS,
-    SESSION_COUNTS,
-    add_channel_counts,
-    session_measures,
-    with_session_flags,
-)
+from clicksieve.operators.conversion import COUNTS, SESSION_COUNTS, add_channel_counts, with_session_flags
 from clicksieve.operators.gate import gate_conditions, is_clean
+from clicksieve.operators.sieve import sift
 from clicksieve.operators.violations import count_violations, suite_failures, validate, verdict
 from clicksieve.schemas import CHANNEL_COUNTS, EVENTS
 from clicksieve.sources.increments import Increment, last_state, next_increment
-from clicksieve.sources.storage import materialize, scratch_scope
+from clicksieve.sources.storage import DENSE_CODEC, materialize, scratch_scope
 from clicksieve.sources.tables import last_commit, read_table
 
 INCREMENTAL_AUDIT = (
@@ -110,8 +105,8 @@ def _tally(run: Increment, name: str, entries: DataFrame) -> DataFrame:
     """Store each key's net ``change`` in rows; add ``entered``: 1 if it had none before, -1 if it has none left."""
     keys = entries.drop("change").columns
     net = run.store(name, entries.groupBy(*keys).agg(*totals("change")).where("change != 0"))
-    # Narrowed to the changed keys first, the state is only scanned whenever Spark finds those few enough to broadcast.
-    earlier = run.all_state(name, net.schema).join(net, keys, "left_semi")
+    # The state is only scanned, except for those of its keys that may have changed.
+    earlier = sift(run.all_state(name, net.schema), net, keys).suspects
     tallied = net.join(earlier.groupBy(*keys).agg(F.sum("change").alias("before")), keys, "left")
     before = F.zeroifnull("before")
     return tallied.withColumn("entered", (F.signum(before + F.col("change")) - F.signum(before)).cast("long"))
@@ -195,7 +190,7 @@ def _mark_due_events(run: Increment) -> DataFrame:
     is_sound = is_clean(run.run_at, waived="clock").alias("is_sound")
     new = run.changes.select("source_medium", "session_id", "event_name", "event_ts", is_sound, "change")
     events = (
-        materialize(new, "increment")
+        materialize(new, "increment", DENSE_CODEC)
         .withColumn("updated_at", moment(run.run_at))
         .unionByName(run.last_state("waiting", new.schema), allowMissingColumns=True)
     )
@@ -206,7 +201,11 @@ def _mark_due_events(run: Increment) -> DataFrame:
 
 def _changed_sessions(run: Increment, marked: DataFrame) -> DataFrame:
     """A session enters a count with the first event that qualifies it, and leaves it with the last."""
-    sessions = _tally(run, "sessions", session_measures(marked, "change"))
+    changes = F.array(*(total("change", F.col(flag)) for flag in SESSION_COUNTS.values())).alias("changes")
+    # A session is shuffled as one row, and only then parted into its measures.
+    by_session = marked.dropna(subset="session_id").groupBy("channel_key", "session_id").agg(changes)
+    measures = F.explode(F.map_from_arrays(F.lit(list(SESSION_COUNTS)), "changes")).alias("measure", "change")
+    sessions = _tally(run, "sessions", by_session.select("channel_key", "session_id", measures))
     return sessions.groupBy("channel_key").agg(
         *(total("entered", F.col("measure") == name).alias(name) for name in SESSION_COUNTS)
     )

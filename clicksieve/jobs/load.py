@@ -51,8 +51,10 @@ def load_batches(
     if not lines.isEmpty():
         with table.next_commit() as (folder, after_id):
             numbered = assign_ids(feed.accepted_lines(lines), feed.LINE_KEY, after_id)
+            numbered = materialize(numbered, "numbered", DENSE_CODEC)
             # The files keep each row's batch and line, so the ledger can count what was really written.
-            writer(numbered, "event_date").mode("append").parquet(folder)
+            with as_stored(numbered) as rows:
+                writer(rows, "event_date").mode("append").parquet(folder)
             _record_batches(lines, read_table(spark, folder, numbered.schema), folder)
     return table.ledger()
 

@@ -76,10 +76,10 @@ def session_aggregates() -> list[Column]:
     return [F.count_if(is_session & F.col(flag)).alias(name) for name, flag in SESSION_COUNTS.items()]
 
 
-def session_measures(marked: DataFrame, *keep: str) -> DataFrame:
+def session_measures(marked: DataFrame) -> DataFrame:
     """One row for each event and each of its channel's counts, named as ``measure``, that it puts its session in."""
     measures = F.array(*(F.when(F.col(flag), name) for name, flag in SESSION_COUNTS.items()))
-    return marked.select("channel_key", "session_id", F.explode(measures).alias("measure"), *keep).dropna()
+    return marked.select("channel_key", "session_id", F.explode(measures).alias("measure")).dropna()
 
 
 def session_entries(marked: DataFrame) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from datetime import datetime
 
-from clicksieve.jobs.incremental import update_figures
+from clicksieve.jobs.incremental import update_audit, update_figures
 from clicksieve.jobs.load import merge_batches
 from clicksieve.plans.inputs import AS_OF
 from clicksieve.plans.loading import queries
 from clicksieve.schemas import FEED, MART
+from clicksieve.session import session_settings
 from clicksieve.sources.event_table import EventTable
 from tests.compare import expected_rows
+from tests.effort import measuring
 from tests.rows import dicts, event, feed_line, files, make_unreadable, read_rows, write_rows, write_tables
 
 MART_COUNTS = [field.name for field in MART if field.dataType.typeName() == "long"]
@@ -58,3 +60,15 @@ def test_corrections_are_retracted_without_reading_the_counted_rows(spark, tmp_p
     written = files(root)
     assert sorted(update_figures(spark, table.path, root, AS_OF).collect()) == expected
     assert files(root) == written
+
+
+def test_an_update_does_not_shuffle_the_state_of_unchanged_keys(spark, tmp_path):
+    events, audit = tmp_path / "events", str(tmp_path / "audit")
+    write_rows(events / "commit=0" / "a.parquet", [event(number) for number in range(1, 5001)])
+    update_audit(spark, str(events), audit, AS_OF)
+    write_rows(events / "commit=1" / "a.parquet", [event(5001, event_id="e-1"), event(5002)])
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), measuring(spark) as effort:
+        runs = update_audit(spark, str(events), audit, AS_OF)
+    assert 0 < effort.shuffled_rows < 500
+    assert [(row.new_records, row.violations) for row in runs.collect() if row.violations] == [(2, 1)]
