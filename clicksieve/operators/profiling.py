@@ -24,7 +24,9 @@ _BANDS_PER_E_FOLD = 100
 def column_profile(rows: DataFrame) -> DataFrame:
     """Nulls, exact distinct values and the commonest value's count for every column, from one scan."""
     as_text = rows.select(*(F.col(name).cast("string") for name in rows.columns))
-    values = as_text.unpivot([], rows.columns, "column_name", "text").groupBy("column_name", "text").count()
+    # A task holds every distinct value that it reads. So it gets a portion of fixed size, and not a compressed split.
+    portions = as_text.hint("rebalance", *as_text.columns)
+    values = portions.unpivot([], rows.columns, "column_name", "text").groupBy("column_name", "text").count()
     # These keep a row for every column of a table without rows.
     placeholders = rows.sparkSession.range(1).select(F.explode(F.lit(rows.columns)).alias("column_name"))
     text = F.col("text")
