@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
 from clicksieve.llm.arrays import ranges
@@ -17,6 +18,7 @@ from clicksieve.llm.lanes import fill_lanes
 from clicksieve.llm.packing import Packing, assemble, fill_order, pack
 from clicksieve.llm.queries import packed_sequences, read_documents
 from clicksieve.llm.tokens import Encoder, read_tokenizer
+from clicksieve.sources.storage import exists, stored_bytes
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
 AWKWARD_PIECES = [" ", "  ", "\n", "\t", "\x1c", "\x85", " ", "　", "'s", "'", "the", "7", ".", "<|endoftext|>"]
@@ -239,3 +241,18 @@ def test_a_block_of_queries_gathers_its_posting_lists_at_once():
     with patch("clicksieve.llm.bm25.ranges", wraps=ranges) as gather:
         (scores,) = index_of(texts).lists.scores(queries, np.ones(100, bool))
     assert gather.call_count == 2 and scores.argmax(axis=1).tolist() == list(range(100))
+
+
+def test_the_stored_steps_together_take_less_room_than_the_plain_texts(spark, definition, monkeypatch):
+    texts = [prose(n, 400, "ka lo mi nu pe ra si to") for n in range(1200)]
+    write, paths, totals = DataFrameWriter.parquet, [], []
+
+    def write_and_measure(writer, path, **options):
+        write(writer, path, **options)
+        paths.append(path)
+        totals.append(sum(stored_bytes(spark, each) for each in paths if exists(spark, each)))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_measure)
+    pieces = pack(documents(spark, enumerate(texts)), definition, Packing(shard_size=2 << 20))
+    assert pieces.where("start = 0").count() == len(texts)
+    assert max(totals) < sum(map(len, texts))
