@@ -13,8 +13,9 @@ from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
 from clicksieve.llm.arrays import ranges
-from clicksieve.llm.bm25 import CorpusStatistics, Index, Queries, postings_of, terms_in
+from clicksieve.llm.bm25 import CorpusStatistics, CountedLists, Index, Queries, postings_of, terms_in
 from clicksieve.llm.lanes import fill_lanes
+from clicksieve.llm.neighbours import best_neighbours
 from clicksieve.llm.packing import Packing, assemble, fill_order, pack
 from clicksieve.llm.queries import packed_sequences, read_documents
 from clicksieve.llm.tokens import Encoder, read_tokenizer
@@ -256,3 +257,35 @@ def test_the_stored_steps_together_take_less_room_than_the_plain_texts(spark, de
     pieces = pack(documents(spark, enumerate(texts)), definition, Packing(shard_size=2 << 20))
     assert pieces.where("start = 0").count() == len(texts)
     assert max(totals) < sum(map(len, texts))
+
+
+def equal_shards(spark, texts, copies):
+    """A stored index that holds the texts once in each shard, all in one partition. All terms are equally rare."""
+    lists = CountedLists.of(*postings_of(pa.array(texts)), mean_length=10)
+    shard = {"size": len(texts), "lists": lists.to_bytes(), "rarity": np.ones(len(lists.terms), np.float32).tobytes()}
+    rows = [shard | {"first": copy * len(texts)} for copy in reversed(range(copies))]
+    return spark.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1)
+
+
+def test_a_searching_task_holds_one_large_shard_at_a_time(spark, monkeypatch):
+    texts = [" ".join(f"own{n}x{word}" for word in range(1500)) for n in range(60)]
+    index, seed = equal_shards(spark, texts, 12), terms_in(postings_of(pa.array(texts[7:8]))[0])
+    map_in_arrow, lone_shards = type(index).mapInArrow, spark.sparkContext.accumulator(0)
+
+    def noted(batch):
+        lone_shards.add(int("lists" in batch.schema.names and len(batch) == 1))
+        return batch
+
+    def map_and_note(rows, step, schema):
+        return map_in_arrow(rows, lambda batches: step(map(noted, batches)), schema)
+
+    monkeypatch.setattr(type(index), "mapInArrow", map_and_note)
+    (hits,) = best_neighbours(index, [seed], np.ones(720, bool), 99)
+    assert hits.tolist() == list(range(7, 720, 60)) and lone_shards.value == 12
+
+
+def test_ties_go_to_the_earliest_documents_even_if_their_shard_is_searched_last(spark):
+    postings, edges = postings_of(pa.array(["ant bee", "cow", "unknown"]))
+    index, seeds = equal_shards(spark, ["ant elk", "ant bee", "cow"], 20), np.split(terms_in(postings), edges[1:-1])
+    found = best_neighbours(index, seeds, np.arange(60) != 4, 3)
+    assert [hits.tolist() for hits in found] == [[1, 7, 10], [2, 5, 8], []]
