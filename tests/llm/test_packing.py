@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from clicksieve.llm.arrays import ranges
 from clicksieve.llm.bm25 import CorpusStatistics, CountedLists, Index, Queries, postings_of, terms_in
 from clicksieve.llm.lanes import fill_lanes
-from clicksieve.llm.neighbours import best_neighbours
+from clicksieve.llm.neighbours import ShrinkingIndex, best_neighbours
 from clicksieve.llm.packing import Packing, assemble, fill_order, pack
 from clicksieve.llm.queries import packed_sequences, read_documents
 from clicksieve.llm.tokens import Encoder, read_tokenizer
@@ -289,3 +289,37 @@ def test_ties_go_to_the_earliest_documents_even_if_their_shard_is_searched_last(
     index, seeds = equal_shards(spark, ["ant elk", "ant bee", "cow"], 20), np.split(terms_in(postings), edges[1:-1])
     found = best_neighbours(index, seeds, np.arange(60) != 4, 3)
     assert [hits.tolist() for hits in found] == [[1, 7, 10], [2, 5, 8], []]
+
+
+def test_a_search_among_few_unused_documents_reads_little(spark, definition, monkeypatch):
+    docs = documents(spark, ((n, prose(n, 300)) for n in range(400)))
+    map_in_arrow, scanned, read = type(docs).mapInArrow, [], []
+
+    def map_and_measure(rows, step, schema):
+        scanned.extend(stored_bytes(spark, path) for path in rows.inputFiles())
+        return map_in_arrow(rows, step, schema)
+
+    def search_all_and_then_few(search, *_):
+        for unused in (400, 20, 19):
+            scanned.clear()
+            search([0], np.arange(400) < unused, 5)
+            read.append(sum(scanned))
+        return np.zeros(400, np.int32), np.arange(400)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", map_and_measure)
+    monkeypatch.setattr("clicksieve.llm.packing.fill_lanes", search_all_and_then_few)
+    pack(docs, definition, Packing(shard_size=600_000))
+    assert 0 < read[-1] < read[0] / 5
+
+
+def test_a_shrinking_index_ranks_as_the_whole_one(spark):
+    texts = ["", *(prose(n, 3 + n, "a b c") for n in range(9))]
+    whole, (postings, edges) = equal_shards(spark, texts, 4), postings_of(pa.array(texts * 4))
+    index, terms = ShrinkingIndex(spark, lambda: whole, np.ones(40, int)), np.split(terms_in(postings), edges[1:-1])
+    for seeds, unused in [([39, 0, 15], range(40)), ([39, 0, 15], range(20, 35)), ([39, 0], [21, 28]), ([28], [])]:
+        wanted = np.isin(np.arange(40), unused)
+        expected = best_neighbours(whole, [terms[seed] for seed in seeds], wanted, 12)
+        assert [hits.tolist() for hits in index.search(seeds, wanted, 12)] == [hits.tolist() for hits in expected]
+    assert index.shards.count() == 1
+    with pytest.raises(ValueError, match="used up"):
+        index.search([28], np.ones(40, bool), 12)
