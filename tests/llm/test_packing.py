@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from clicksieve.llm.arrays import ranges
 from clicksieve.llm.bm25 import CorpusStatistics, CountedLists, Index, Queries, postings_of, terms_in
 from clicksieve.llm.lanes import fill_lanes
-from clicksieve.llm.neighbours import ShrinkingIndex, best_neighbours
+from clicksieve.llm.neighbours import ShrinkingIndex, _BestHits, best_neighbours
 from clicksieve.llm.packing import Packing, assemble, fill_order, pack
 from clicksieve.llm.queries import packed_sequences, read_documents
 from clicksieve.llm.tokens import Encoder, read_tokenizer
@@ -323,3 +323,27 @@ def test_a_shrinking_index_ranks_as_the_whole_one(spark):
     assert index.shards.count() == 1
     with pytest.raises(ValueError, match="used up"):
         index.search([28], np.ones(40, bool), 12)
+
+
+def test_long_queries_gather_their_posting_lists_in_small_portions():
+    texts = [" ".join(f"subject{n % 70}x{word}" for word in range(100 + n % 3)) for n in range(1400)] + [""]
+    index, (postings, edges) = index_of(texts), postings_of(pa.array(texts))
+    queries = Queries.of(np.split(terms_in(postings), edges[1:-1]))
+    with patch("clicksieve.llm.bm25.ranges", wraps=ranges) as gather:
+        found = np.vstack(list(index.lists.scores(queries, np.ones(len(texts), bool))))
+    np.testing.assert_allclose(found, [index.scores_for(n) for n in range(len(texts))], rtol=1e-6)
+    assert max(call.args[1].sum() for call in gather.call_args_list) < 50_000
+
+
+def test_scores_below_the_best_of_their_own_shard_never_become_hits():
+    scores = np.array([np.arange(1000), np.arange(1000) // 4, np.arange(1000) == 7], np.float32)
+    best = _BestHits(n_seeds=3, depth=6)
+    with patch.object(best, "add", wraps=best.add) as add:
+        best.add_scores(0, scores, earliness=np.arange(1000, dtype=np.uint64))
+    assert [sorted(best.of(seed) & 0xFFFFFFFF) for seed in range(3)] == [[*range(994, 1000)], [*range(994, 1000)], [7]]
+    assert [len(call.args[1]) for call in add.call_args_list] == [6, 8, 1]
+
+
+def test_queries_without_any_term_score_nothing():
+    (scores,) = index_of(["ant", "bee"]).lists.scores(Queries.of([np.zeros(0, np.int64)] * 3), np.ones(2, bool))
+    assert scores.tolist() == [[0, 0]] * 3
